@@ -2,27 +2,30 @@
 
 from quayside.functions.sql import literal, matches
 
+_BACKSLASH = "\\"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OBJECT_START = rf"^ *+\{{ *+(?:\}}|{_STRING} *+:)"
 _TOKEN = rf"(?s){_STRING}|[-+.0-9eE]++|."
 _EXPONENT_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?[eE][-+]?\d{1,3}\z"
 
 
-def _when_valid(text: str, result: str) -> str:
-    """`result`, in which `parsed` is a VARIANT array that starts with the value of `text`; null for invalid JSON.
+def _parsed(text: str) -> str:
+    """A VARIANT array that starts with the value of `text`. Check it with `_is_whole`.
 
     The parser rejects repeated member names but ignores whatever follows the first value. So the text is parsed
     inside an array, followed by its own hash, which is found in second place only if nothing came between.
     """
-    parsed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    complete = f"try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text})"
-    return f"transform(array({parsed}), parsed -> CASE WHEN {complete} THEN {result} END)[0]"
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+
+
+def _is_whole(parsed: str, text: str) -> str:
+    return f"try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text})"
 
 
 def is_json_object(text: str) -> str:
     """Whether printable `text` is exactly one JSON object with no repeated member name; never null."""
     # A failed parse costs an exception, so text that does not even start like an object is turned away first.
-    return f"(CASE WHEN {matches(text, _OBJECT_START)} THEN {_when_valid(text, 'true')} END IS TRUE)"
+    return f"(CASE WHEN {matches(text, _OBJECT_START)} THEN {_is_whole(_parsed(text), text)} END IS TRUE)"
 
 
 def _without_exponents(text: str) -> str:
@@ -36,8 +39,22 @@ def _without_exponents(text: str) -> str:
 
 def canonical_json(text: str) -> str:
     """One spelling per JSON value, whatever its member order, spacing, escapes or number format; null if invalid."""
-    spelled = _when_valid("plain", "to_json(variant_get(parsed, '$[0]'))")
-    return f"transform(array({_without_exponents(text)}), plain -> {spelled})[0]"
+    spelled = f"CASE WHEN {_is_whole('parsed', 'plain')} THEN to_json(variant_get(parsed, '$[0]')) END"
+    return _let("plain", _without_exponents(text), _let("parsed", _parsed("plain"), spelled))
+
+
+def json_outline(text: str) -> str:
+    """A hash that equal JSON values share and most others do not, at a fraction of the cost of `canonical_json`.
+
+    It covers the quoted strings in any order. Only text with escapes has to be parsed to find those.
+    """
+    unescaped = f"if(contains({text}, {literal(_BACKSLASH)}), {canonical_json(text)}, {text})"
+    return f"""xxhash64(sort_array(regexp_extract_all({unescaped}, '"[^"]*+"', 0)))"""
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def same_json(left: str, right: str) -> str:

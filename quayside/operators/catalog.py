@@ -21,6 +21,8 @@ MAX_STATISTICS_AGE_DAYS = 7
 ORACLE_SPLIT_TYPES = ("DATE", "NUMBER", "VARCHAR2")
 TERADATA_SPLIT_TYPES = ("DA", "I", "I1", "I2", "I8", "TS", "TZ", "D", "CV")
 
+_IS_ORACLE = "db_type = 'ORACLE'"
+_IS_TERADATA = "db_type = 'TERADATA'"
 _BASE_TABLE = ("source_db_name", "base_schema", "source_table_name")
 
 
@@ -119,22 +121,7 @@ def _with_presence(sources: DataFrame) -> DataFrame:
 
 def split_by_unique_index(columns: DataFrame) -> DataFrame:
     """The split column of each Oracle table: the most distinct one in its narrowest unique index, else overall."""
-    typed = one_of("data_type", ORACLE_SPLIT_TYPES)
-    unique = "filter(indexes, entry -> entry.uniqueness = 'UNIQUE' AND entry.index_name IS NOT NULL).index_name"
-    # Every column also counts as part of a nameless index, so one aggregation finds the fallback as well.
-    memberships = f"concat(coalesce(if({typed}, array_distinct({unique}), NULL), array()), array(NULL))"
-    preference = "struct(num_distinct IS NULL, ~num_distinct, column_position, column_name, data_type)"
-    members = columns.where("db_type = 'ORACLE'").selectExpr(
-        *TABLE, f"if({typed} AND nullable = 'N', {preference}, NULL) AS choice", f"explode({memberships}) AS index_name"
-    )
-    indexes = aggregate(members, [*TABLE, "index_name"], width="count(*)", choice="min(choice)")
-    tables = aggregate(
-        indexes,
-        TABLE,
-        indexed="min(if(index_name IS NULL, NULL, struct(width, index_name, choice))).choice",
-        overall="min(choice)",
-    )
-    return tables.selectExpr(
+    return _weigh_indexes(columns.where(_IS_ORACLE)).selectExpr(
         *TABLE,
         "coalesce(indexed, overall).column_name AS split_column",
         "coalesce(indexed, overall).data_type AS data_type",
@@ -144,25 +131,50 @@ def split_by_unique_index(columns: DataFrame) -> DataFrame:
 
 def split_by_primary_index(columns: DataFrame) -> DataFrame:
     """The split column of each Teradata table: the first of its primary index, text columns coming last."""
-    described = derive(
-        columns.where("db_type = 'TERADATA'"),
-        data_type="trim(data_type)",
-        places="filter(indexes, entry -> entry.index_type IN ('P', 'Q')).index_position",
-    )
-    eligible = f"nullable = 'N' AND size(places) > 0 AND {one_of('data_type', TERADATA_SPLIT_TYPES)}"
-    place = "array_min(places)"
-    preference = f"struct(data_type = 'CV', {place} IS NULL, {place}, column_position, column_name, data_type)"
-    tables = aggregate(described, TABLE, choice=f"min(if({eligible}, {preference}, NULL))")
+    tables = aggregate(columns.where(_IS_TERADATA), TABLE, choice=f"min({_primary_index_choice()})")
     return tables.selectExpr(*TABLE, "choice.column_name AS split_column", "choice.data_type")
 
 
 def describe_tables(columns: DataFrame) -> DataFrame:
     """Per table its `typed_columns`, whether it `is_teradata`, and the `split_column` by its family's rule."""
-    families = aggregate(columns, TABLE, typed_columns="count(data_type)", is_teradata="max(db_type = 'TERADATA')")
-    by_unique = split_by_unique_index(columns).selectExpr(*TABLE, "split_column AS by_unique")
-    by_primary = split_by_primary_index(columns).selectExpr(*TABLE, "split_column AS by_primary")
-    described = families.join(by_unique, list(TABLE), "left").join(by_primary, list(TABLE), "left")
-    return derive(described, split_column="if(is_teradata, by_primary, by_unique)").drop("by_unique", "by_primary")
+    chosen = "if(whole.is_teradata, whole.primary.column_name, coalesce(indexed, overall).column_name) AS split_column"
+    whole = f"""struct(count(data_type) AS typed_columns, max({_IS_TERADATA}) AS is_teradata,
+        min({_primary_index_choice()}) AS primary)"""
+    return _weigh_indexes(columns, whole).selectExpr(*TABLE, "whole.typed_columns", "whole.is_teradata", chosen)
+
+
+def _primary_index_choice() -> str:
+    """A column's claim to be the Teradata split column: the least wins, and null has none."""
+    places = "filter(indexes, entry -> entry.index_type IN ('P', 'Q')).index_position"
+    has_type = one_of("trim(data_type)", TERADATA_SPLIT_TYPES)
+    order = f"trim(data_type) = 'CV', array_min({places}) IS NULL, array_min({places}), column_position, column_name"
+    eligible = f"{_IS_TERADATA} AND nullable = 'N' AND {has_type} AND size({places}) > 0"
+    return f"if({eligible}, struct({order}, trim(data_type) AS data_type), NULL)"
+
+
+def _weigh_indexes(columns: DataFrame, whole: str = "count(*)") -> DataFrame:
+    """Per table, the best Oracle split column that is `indexed` and the best `overall`, in one scan and no join.
+
+    Every column also counts as part of a nameless index, over which the aggregate `whole` is taken.
+    """
+    typed = f"{_IS_ORACLE} AND {one_of('data_type', ORACLE_SPLIT_TYPES)}"
+    unique = "filter(indexes, entry -> entry.uniqueness = 'UNIQUE' AND entry.index_name IS NOT NULL).index_name"
+    memberships = f"concat(coalesce(if({typed}, array_distinct({unique}), NULL), array()), array(NULL))"
+    order = "struct(num_distinct IS NULL, ~num_distinct, column_position, column_name, data_type)"
+    indexes = aggregate(
+        columns.selectExpr("*", f"explode({memberships}) AS index_name"),
+        [*TABLE, "index_name"],
+        width="count(*)",
+        choice=f"min(if({typed} AND nullable = 'N', {order}, NULL))",
+        whole=whole,
+    )
+    return aggregate(
+        indexes,
+        TABLE,
+        indexed="min(if(index_name IS NULL, NULL, struct(width, index_name, choice))).choice",
+        overall="min(choice)",
+        whole="min(if(index_name IS NULL, whole, NULL))",
+    )
 
 
 def with_split_columns(sources: DataFrame, view_schemas: DataFrame, columns: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import none_null
-from quayside.model import RECORD_KEY, STAGE_KEY, Status
+from quayside.model import RECORD_KEY, Status
 from quayside.operators.classify import compare
 from quayside.operators.ranking import cut_points, range_number
-from quayside.operators.skew import HotKeys, with_key_facts
+from quayside.operators.skew import HotKeys
 
 _KEY = ", ".join(RECORD_KEY)
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -63,9 +63,3 @@ def _with_earlier_in_blocks(queue: DataFrame) -> DataFrame:
     within = _with_earlier(blocked, f"{_KEY}, _block").join(carried, block_key, "left")
     whole = derive(within, _turns="_turns + coalesce(_turns_before, 0)", _latest="greatest(_latest, _latest_before)")
     return whole.drop("_block", "_turns_before", "_latest_before")
-
-
-def as_one_batch(accepted: DataFrame) -> DataFrame:
-    """Prepare changes accepted in turn for a single merge: an inserted row keeps the object id of the first."""
-    first = with_key_facts(accepted, STAGE_KEY, _first="min(struct(record_sequence_id, object_id))")
-    return derive(first, object_id="if(_first IS NULL, object_id, _first.object_id)").drop("_first")

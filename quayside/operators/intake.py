@@ -16,7 +16,7 @@ from quayside.frames import aggregate, derive, where_once
 from quayside.functions.json_values import is_json_object
 from quayside.functions.paths import folder_of, loaded_name
 from quayside.functions.payloads import cleaned, repaired, with_replacements
-from quayside.functions.sql import literal, matches, one_of, switch
+from quayside.functions.sql import literal, matches, one_of
 from quayside.functions.times import compact_time, source_time
 from quayside.model import RECORD_FIELDS
 from quayside.objects import Objects
@@ -25,13 +25,14 @@ from quayside.operators.skew import lookup
 
 LINE_KEY = ("file_path", "line_number")
 
+_FEED_TYPE = "STRUCT<feed_name: STRING, feed_object: STRING, separator: STRING, separator_pattern: STRING>"
 _LEADING_FIELDS = RECORD_FIELDS[:5]
 _NAMES_OBJECT = "startswith(string_prefix, feed_object)"
 _HAS_FLAG = "(left(string_suffix, 1) IN ('N', 'Y'))"
 _ENDS_UNPROCESSED = matches("string_suffix", r"(?i)unprocessed\z")
 
 # These need the columns of `split_lines`.
-WELL_FORMED = f"(({_NAMES_OBJECT} AND string_payload IS NOT NULL AND {_HAS_FLAG} AND {_ENDS_UNPROCESSED}) IS TRUE)"
+WELL_FORMED = f"(({_NAMES_OBJECT} AND has_payload AND {_HAS_FLAG} AND {_ENDS_UNPROCESSED}) IS TRUE)"
 
 
 def prefix_field(number: int) -> str:
@@ -46,18 +47,15 @@ def _field(text: str, number: int) -> str:
 
 def with_feeds(lines: DataFrame, objects: Objects) -> DataFrame:
     """Add each line's `file_name` and what its folder says about it. `feed_name` is null in unknown folders."""
-
-    def of_feed(value) -> str:
-        return switch("folder", {feed.folder: literal(value(feed)) for feed in objects.feeds})
-
-    return derive(
-        derive(lines, folder=folder_of("file_path")),
-        file_name=loaded_name("file_path"),
-        feed_name=of_feed(lambda feed: feed.name),
-        feed_object=of_feed(lambda feed: feed.object_name),
-        separator=of_feed(lambda feed: feed.separator),
-        separator_pattern=of_feed(lambda feed: feed.separator if feed.separator.isalnum() else "\\" + feed.separator),
-    ).drop("folder")
+    entries = []
+    for feed in objects.feeds:
+        pattern = feed.separator if feed.separator.isalnum() else "\\" + feed.separator
+        values = ", ".join(map(literal, (feed.name, feed.object_name, feed.separator, pattern)))
+        entries += [literal(feed.folder), f"struct({values})"]
+    # A constant map keeps the generated code the same size for any number of feeds, and so small enough for the JIT.
+    feeds = f"CAST(map({', '.join(entries)}) AS MAP<STRING, {_FEED_TYPE}>)"
+    tagged = derive(lines, file_name=loaded_name("file_path"), _feed=f"{feeds}[{folder_of('file_path')}]")
+    return tagged.selectExpr("*", "_feed.*").drop("_feed")
 
 
 def feed_lines(lines: DataFrame, objects: Objects) -> DataFrame:
@@ -66,8 +64,11 @@ def feed_lines(lines: DataFrame, objects: Objects) -> DataFrame:
     return with_feeds(lines.where(in_a_feed), objects)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Cut lines at the outermost braces into `string_prefix`, a cleaned `string_payload` and `string_suffix`."""
+def split_lines(lines: DataFrame, payload_if: str = "true") -> DataFrame:
+    """Cut lines at the outermost braces into `string_prefix`, a cleaned `string_payload` and `string_suffix`.
+
+    Every line learns whether it `has_payload`, but the payload is only cut out where `payload_if` holds.
+    """
     opening, closing = "concat(separator, '{')", "concat('}', separator)"
     located = derive(lines, _prefix_length=f"nullif(instr(full_string, {opening}), 0)")
     opened = derive(located, _rest="substr(full_string, _prefix_length + 1)")
@@ -75,24 +76,37 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return derive(
         opened,
         string_prefix="left(full_string, _prefix_length)",
-        string_payload=f"CASE WHEN contains(_rest, {closing}) THEN {cleaned(payload)} END",
+        has_payload=f"contains(_rest, {closing})",
+        string_payload=f"CASE WHEN {payload_if} AND contains(_rest, {closing}) THEN {cleaned(payload)} END",
         string_suffix="CASE WHEN contains(full_string, '}') THEN substr(substring_index(full_string, '}', -1), 2) END",
     ).drop("_prefix_length", "_rest")
 
 
-def repair_payloads(lines: DataFrame) -> DataFrame:
+def repair_payloads(lines: DataFrame, only_if: str = "true") -> DataFrame:
     """Split lines into `fields`, and add the seventh as `repaired_payload` with whether it `is_repaired` to JSON."""
     split = derive(lines, fields="split(full_string, separator_pattern, 10)")
-    with_payload = derive(split, repaired_payload=repaired("get(fields, 6)"))
+    with_payload = derive(split, repaired_payload=f"CASE WHEN {only_if} THEN {repaired('get(fields, 6)')} END")
     return derive(with_payload, is_repaired=is_json_object("repaired_payload"))
 
 
+def _read_by_position(lines: DataFrame) -> DataFrame:
+    """Add the nine record fields as the first pass reads them, and whether it accepts them, as `_by_position`."""
+    # Repair would double the quote before a name that has one, so such payloads are left to the second pass.
+    worth_repair = "NOT " + matches("left(get(fields, 6), 3)", r'^\{"\w')
+    read = derive(
+        repair_payloads(lines, only_if=worth_repair),
+        **{name: f"get(fields, {place})" for place, name in enumerate(RECORD_FIELDS)}
+        | {"source_ts": source_time("get(fields, 5)"), "payload_json": "repaired_payload"},
+    )
+    return derive(read, _by_position="is_repaired AND source_ts IS NOT NULL").drop(
+        "fields", "repaired_payload", "is_repaired"
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the nine record fields and either the `load_pass` that accepts the line or its `reject_reason`."""
-    pieces = derive(repair_payloads(split_lines(lines)), source_ts=source_time("get(fields, 5)"))
-    positional = derive(pieces, _by_position="is_repaired AND source_ts IS NOT NULL")
     judged = derive(
-        positional,
+        split_lines(_read_by_position(lines), payload_if="NOT _by_position"),
         reject_reason=f"""CASE
             WHEN _by_position THEN NULL
             WHEN feed_name IS NULL THEN 'unknown_folder'
@@ -110,16 +124,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return derive(
         judged,
         load_pass="CASE WHEN _by_position THEN 1 WHEN reject_reason IS NULL THEN 2 END",
-        **{name: f"get(fields, {place})" for place, name in enumerate(_LEADING_FIELDS)},
-        payload_json="if(_by_position, repaired_payload, string_payload)",
-        deleted=f"if(_by_position, get(fields, 7), {_field('string_suffix', 1)})",
-        status=f"if(_by_position, get(fields, 8), {_field('string_suffix', 2)})",
-    ).drop("fields", "repaired_payload", "is_repaired", "_by_position")
+        payload_json="if(_by_position, payload_json, string_payload)",
+        deleted=f"if(_by_position, deleted, {_field('string_suffix', 1)})",
+        status=f"if(_by_position, status, {_field('string_suffix', 2)})",
+    ).drop("_by_position")
+
+
+def first_pass(lines: DataFrame) -> DataFrame:
+    """The records that are read by position."""
+    return where_once(_read_by_position(lines), "_by_position").selectExpr(*LINE_KEY, "file_name", *RECORD_FIELDS)
 
 
-def records_of_pass(parsed: DataFrame, load_pass: int) -> DataFrame:
-    """The records that one pass loads from the result of `parse_lines`."""
-    return where_once(parsed, f"load_pass = {load_pass}").selectExpr(*LINE_KEY, "file_name", *RECORD_FIELDS)
+def second_pass(lines: DataFrame) -> DataFrame:
+    """The records that the first pass skips and that are recovered by cutting at the braces."""
+    return where_once(parse_lines(lines), "load_pass = 2").selectExpr(*LINE_KEY, "file_name", *RECORD_FIELDS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from quayside.operators.skew import lookup
 
 # What a stage row takes over from a change. In this order the greatest of a key's changes is also its winner.
 _CARRIED = ("source_ts", "record_sequence_id", "payload_json", "deleted")
+_CHANGE = f"struct({', '.join(_CARRIED)}, object_id)"
 
 # A condition for `upsert`: the change is later than the row, or tied with it and loaded after the change it holds.
 IS_LATER = """(source_ts IS NULL OR source_ts < change.source_ts
@@ -24,17 +25,19 @@ def with_guard(changes: DataFrame, stage: DataFrame) -> DataFrame:
     return derive(lookup(changes, guards, RECORD_KEY), is_held_back="(guard_source_ts > source_ts) IS TRUE")
 
 
-def upsert(stage: DataFrame, changes: DataFrame, run: Run, update_if: str = "true") -> DataFrame:
+def upsert(
+    stage: DataFrame, changes: DataFrame, run: Run, *, update_if: str = "true", turn: str | None = None
+) -> DataFrame:
     """The stage after merging `changes`.
 
     Per key the latest source time wins, then the highest sequence id. A change with a null in its key is always
     inserted. `update_if` restricts updates; it sees the stage row's columns and the winner as `change`.
+    `turn` names a number column; the result is then that of one merge per turn, in ascending order.
 
     This is a left join and an anti join instead of one full join, so that the stage is not shuffled for a small batch.
     """
-    change = f"struct({', '.join(_CARRIED)}, object_id)"
     keyed = none_null(STAGE_KEY)
-    winners = aggregate(changes.where(keyed), STAGE_KEY, change=f"max({change})")
+    winners = _winners(changes.where(keyed), turn)
     merged = {
         **{column: f"change.{column}" for column in _CARRIED},
         "status": literal(Status.UNPROCESSED),
@@ -46,13 +49,22 @@ def upsert(stage: DataFrame, changes: DataFrame, run: Run, update_if: str = "tru
     kept = derive(matched, **{column: f"if(_update, {value}, {column})" for column, value in merged.items()})
 
     new_keys = winners.join(stage.selectExpr(*STAGE_KEY).distinct(), list(STAGE_KEY), "left_anti")
-    keyless = changes.where(f"NOT {keyed}").selectExpr(*STAGE_KEY, f"{change} AS change")
+    keyless = changes.where(f"NOT {keyed}").selectExpr(*STAGE_KEY, f"{_CHANGE} AS change")
     inserted = derive(
         new_keys.unionByName(keyless), **merged, object_id="change.object_id", created_ts=literal(run.time)
     )
     return kept.selectExpr(*stage.columns).union(inserted.selectExpr(*stage.columns))
 
 
+def _winners(changes: DataFrame, turn: str | None) -> DataFrame:
+    if not turn:
+        return aggregate(changes, STAGE_KEY, change=f"max({_CHANGE})")
+    # The last turn decides the content of a row, but it was the first that inserted it and gave it its object id.
+    last, first = (f"max(struct({order}, {_CHANGE} AS change)).change" for order in (turn, f"-{turn}"))
+    content = ", ".join(f"{last}.{column} AS {column}" for column in _CARRIED)
+    return aggregate(changes, STAGE_KEY, change=f"struct({content}, {first}.object_id AS object_id)")
+
+
 def consumed(stage: DataFrame) -> DataFrame:
     """The stage after the downstream consumer has taken every row."""
     return derive(stage, status=literal(Status.COMPLETED))

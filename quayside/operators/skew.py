@@ -7,7 +7,7 @@ about their key is aggregated map-side and broadcast to them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,26 +38,35 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a modest input out to all cores before costly per-row work. A large one has enough splits already."""
+    """Deal a few modest files out to all cores before costly per-row work. Other inputs have enough splits already."""
     size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return frame.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else frame
+    if size >= cores * _SCAN_TASK_BYTES or tasks <= 2 * len(frame.inputFiles()):
+        return frame
+    return frame.repartition(tasks, *unique_key)
+
+
+def for_partitioned_write(frame: DataFrame, column: str, partitions: int) -> DataFrame:
+    """Size the tasks of a write in which each task may open a file per partition, so that the files are not tiny."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2 * cores, estimated_bytes(frame) // (partitions * _SCAN_TASK_BYTES))
+    return spread(frame, column).coalesce(min(tasks, 2**31 - 1))
 
 
 class HotKeys:
     """The keys of `rows` that would each fill half a shuffle partition or more.
 
     There can be only about twice as many as there are partitions, which bounds everything broadcast for them.
-    `prepare` adds key columns that are costly to compute; it is applied to the sample alone.
+    `keys` may be expressions; finding the hot ones evaluates them on the sample alone.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._hash = f"xxhash64({', '.join(keys)})"
         self._hashes: list[int] = []
         if not is_small(rows):
             wanted = 2 * shuffle_partitions(rows) * _HOT_SIGHTINGS
             sample = rows.sample(fraction=wanted / max(rows.count(), wanted), seed=1)
-            seen = aggregate(prepare(sample) if prepare else sample, [f"{self._hash} AS hash"], times="count(*)")
+            seen = aggregate(sample, [f"{self._hash} AS hash"], times="count(*)")
             self._hashes = [row.hash for row in seen.where(f"times >= {_HOT_SIGHTINGS}").collect()]
 
     def __bool__(self) -> bool:

@@ -39,12 +39,17 @@ class SlicePlan:
             return [*ranges, f"{column} IS NULL"]
         return [*ranges[:-1], f"{ranges[-1]} OR {column} IS NULL"]
 
-    def measure(self, rows: DataFrame) -> DataFrame:
-        """The least and greatest value, row count and condition of every slice that has rows."""
+    @property
+    def slice_number(self) -> str:
+        """The number of the slice whose condition a row meets, found by binary search."""
         column = identifier(self.column)
         in_range = range_number(column, self.upper_bounds[:-1], self.data_type)
+        return f"if({column} IS NULL, {len(self.conditions) - 1}, {in_range})"
+
+    def measure(self, rows: DataFrame) -> DataFrame:
+        """The least and greatest value, row count and condition of every slice that has rows."""
         measured = aggregate(
-            rows.selectExpr(f"{column} AS value", f"nvl2({column}, {in_range}, {len(self.upper_bounds)}) AS slice_id"),
+            rows.selectExpr(f"{identifier(self.column)} AS value", f"{self.slice_number} AS slice_id"),
             ["slice_id"],
             min_value="min(value)",
             max_value="max(value)",

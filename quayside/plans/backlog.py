@@ -1,13 +1,15 @@
-"""Jobs that work off a whole backlog as if the downstream consumer had kept up between runs."""
+"""Jobs that work off a whole backlog as if the downstream consumer had kept up between runs.
+
+Each publishes once. In the stage it leaves, the rows that it merged are UnProcessed and all others Completed.
+"""
 
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from quayside.frames import aggregate, derive
+from quayside.frames import aggregate, derive, local_frame
 from quayside.functions.sql import literal, none_null
 from quayside.functions.statuses import IS_WAITING
 from quayside.model import RECORD_KEY, STAGE_KEY, Run, Status
@@ -15,13 +17,18 @@ from quayside.operators import drain
 from quayside.operators.classify import CONTENT, classify, conclude, waiting
 from quayside.operators.ledgers import OUTCOME_COUNTS
 from quayside.operators.merge import consumed, upsert
-from quayside.operators.skew import HotKeys, lookup, spread
+from quayside.operators.skew import HotKeys, lookup, spread, with_key_facts
 from quayside.plans.staging_tables import PRESTAGE, STAGE, Rewrite
 from quayside.session import concurrently
-from quayside.sources.store import Store, Transaction
+from quayside.sources.store import Store, Table, Transaction
 
 BACKFILL_SUMMARY = "backfill_summary"
 
+_SUMMARY_SCHEMA = (
+    "txn_id string, run_date date, records bigint, passed_dup_prestg bigint, passed_dup_stg bigint, passed bigint, "
+    "completed bigint, stage_rows bigint"
+)
+_LOAD_DAY = "CAST(created_ts AS DATE)"
 _ACCEPTED = f"status = '{Status.COMPLETED}'"
 
 
@@ -39,7 +46,7 @@ def drain_fifo(store: Store, run: Run) -> DataFrame:
         settled = conclude(drain.take_turns(change.work_table(queue) if skew else queue, skew), run)
         everything = settled.unionByName(prestage.rows.where(f"{drainable} IS NOT TRUE"), allowMissingColumns=True)
         stored = store.read(prestage.replace(change, everything, run)).where("round_number IS NOT NULL")
-        stage.replace(change, upsert(consumed(stage.rows), drain.as_one_batch(stored.where(_ACCEPTED)), run))
+        stage.replace(change, upsert(consumed(stage.rows), stored.where(_ACCEPTED), run, turn="round_number"))
     return stored
 
 
@@ -47,78 +54,62 @@ def backfill_by_day(store: Store, run: Run) -> DataFrame:
     """Run latest-wins staging once per load day of the waiting records, each day on the stage of the day before.
 
     The days work on digests in place of payloads, and only on the stage rows of keys in the backlog. So payloads are
-    parsed once before the first day and moved once after the last, however many days there are. Everything is
-    published in one commit. Returns the appended summary rows.
+    parsed once before the first day and moved once after the last, however many days there are.
+    Returns the appended summary rows, one per day.
     """
     prestage, stage = Rewrite(store, PRESTAGE), Rewrite(store, STAGE)
     records = waiting(prestage.rows)
-    load_day = "CAST(created_ts AS DATE)"
-    days = sorted(row[0] for row in records.selectExpr(load_day).distinct().collect())
-    if not days:
-        return store.append(BACKFILL_SUMMARY, _day_summary(records, stage.rows, run, run.time.date(), 0).where("false"))
-
+    days = sorted(row[0] for row in records.selectExpr(_LOAD_DAY).distinct().collect())
     with store.transaction() as change:
-        digests = spread(records, "record_sequence_id").selectExpr(
-            "record_sequence_id", *STAGE_KEY, "object_id", "source_ts", f"{CONTENT} AS payload_json", "deleted",
-            "status", "created_ts",
-        )
-        day_number = f"array_position(array({', '.join(map(literal, days))}), {load_day}) - 1"
-        affected = lookup(stage.rows, records.selectExpr(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
-        state = derive(affected, payload_json=CONTENT, record_sequence_id="CAST(NULL AS BIGINT)")
-        by_day, state, stage_rows = concurrently(
-            store.spark,
-            [
-                lambda: change.write(digests, [str(day) for day in days], day_number),
-                lambda: change.work_table(state),
-                stage.rows.count,
-            ],
-        )
-        unaffected_rows = stage_rows - state.count()
-
-        verdicts, summaries = [], []
+        by_day, history = _write_digests(change, records, stage.rows, days)
         for day in days:
-            day_run = run.part(f"{day:%Y%m%d}")
-            classified = classify(store.read(by_day.only([str(day)])), consumed(state), content="payload_json")
-            settled = change.work_table(conclude(classified, day_run))
-            state = change.work_table(upsert(consumed(state), settled.where(_ACCEPTED), day_run))
-            verdicts.append(settled)
-            summaries.append(_day_summary(settled, state, day_run, day, unaffected_rows))
-
-        return concurrently(
-            store.spark,
-            [
-                lambda: change.append(BACKFILL_SUMMARY, reduce(DataFrame.union, summaries).coalesce(1)),
-                lambda: _store_verdicts(change, prestage, reduce(DataFrame.union, verdicts), run),
-                lambda: _store_final_state(change, stage, state, records),
-            ],
-        )[0]
-
-
-def _day_summary(settled: DataFrame, state: DataFrame, run: Run, day: date, unaffected_rows: int) -> DataFrame:
-    rows = settled.select("status").union(state.selectExpr("NULL AS status"))
-    outcomes = {name: OUTCOME_COUNTS[name] for name in ("passed_dup_prestg", "passed_dup_stg", "passed", "completed")}
-    return aggregate(
-        rows,
-        [],
-        txn_id=literal(run.id),
-        run_date=literal(day),
-        records="count(status)",
-        **outcomes,
-        stage_rows=f"count_if(status IS NULL) + {unaffected_rows}",
-    )
-
-
-def _store_verdicts(change: Transaction, prestage: Rewrite, verdicts: DataFrame, run: Run) -> None:
-    outcome = ("status", "execution_id", "txn_id")
-    decided = verdicts.selectExpr("record_sequence_id", *outcome)
-    settled = waiting(prestage.rows).drop(*outcome).join(decided, "record_sequence_id")
-    prestage.replace(change, prestage.rows.where(f"{IS_WAITING} IS NOT TRUE").unionByName(settled), run)
-
-
-def _store_final_state(change: Transaction, stage: Rewrite, state: DataFrame, records: DataFrame) -> None:
-    """Give the merged rows their payloads back and put them in place of the old rows of their keys."""
-    merged = state.where("record_sequence_id IS NOT NULL").drop("payload_json")
-    payloads = records.select("record_sequence_id", "payload_json")
-    merged_keys = merged.where(none_null(STAGE_KEY)).selectExpr(*STAGE_KEY).distinct()
-    untouched = lookup(consumed(stage.rows), merged_keys, STAGE_KEY, "left_anti")
-    stage.replace(change, untouched.unionByName(lookup(merged, payloads, ["record_sequence_id"], "inner")))
+            verdicts = classify(store.read(by_day.only([str(day)])), _held(store.read(history)), digested=True)
+            history = history.plus(change.write(conclude(verdicts, _run_of(day, run))))
+
+        def publish() -> None:
+            outcome = ("status", "execution_id", "txn_id")
+            decided = store.read(history).where("turn > 0").selectExpr("record_sequence_id", "turn", *outcome)
+            settled = records.drop(*outcome).join(decided, "record_sequence_id")
+            everything = prestage.rows.where(f"{IS_WAITING} IS NOT TRUE").unionByName(settled, allowMissingColumns=True)
+            accepted = store.read(prestage.replace(change, everything, run)).where(f"turn > 0 AND {_ACCEPTED}")
+            stage.replace(change, upsert(consumed(stage.rows), accepted, run, turn="turn"))
+
+        def summarize() -> DataFrame:
+            rows = _day_summaries(store.read(history), stage.rows.count(), days, run)
+            return change.append(BACKFILL_SUMMARY, local_frame(store.spark, rows, _SUMMARY_SCHEMA))
+
+        return concurrently(store.spark, [summarize, publish] if days else [summarize])[0]
+
+
+def _run_of(day: date, run: Run) -> Run:
+    return run.part(f"{day:%Y%m%d}")
+
+
+def _write_digests(change: Transaction, records: DataFrame, stage: DataFrame, days: list[date]) -> list[Table]:
+    """The records by day, whose `turn` counts the days from 1, and the stage rows of their keys as turn 0."""
+    shared = (*STAGE_KEY, "source_ts", f"{CONTENT} AS payload_json", "deleted", "status")
+    turn = f"array_position(CAST(array({', '.join(map(literal, days))}) AS ARRAY<DATE>), {_LOAD_DAY}) AS turn"
+    by_day = spread(records, "record_sequence_id").selectExpr(*shared, "record_sequence_id", turn)
+    affected = lookup(consumed(stage), records.selectExpr(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
+    start = affected.selectExpr(*shared, "CAST(NULL AS BIGINT) AS record_sequence_id", "0L AS turn")
+    writes = [lambda: change.write(by_day, list(map(str, days)), "turn - 1"), lambda: change.write(start)]
+    return concurrently(records.sparkSession, writes)
+
+
+def _held(history: DataFrame) -> DataFrame:
+    """What the stage holds after the days in `history`: per key the last winner, or else its original rows."""
+    ranked = derive(history.where(_ACCEPTED), _rank="if(turn > 0, struct(turn, source_ts, record_sequence_id), NULL)")
+    return with_key_facts(ranked, STAGE_KEY, _best="max(_rank)").where("_best IS NULL OR _rank = _best")
+
+
+def _day_summaries(history: DataFrame, stage_rows: int, days: list[date], run: Run) -> list[dict]:
+    """The stage grows by a row on the first day of each key, and by one for each accepted record without a key."""
+    row_key = [*STAGE_KEY, f"if({none_null(STAGE_KEY)}, NULL, record_sequence_id)"]
+    first_turns = aggregate(history.where(_ACCEPTED), row_key, turn="min(turn)").selectExpr("turn", "NULL AS status")
+    counts = {"records": "count(status)", "inserted": "count_if(status IS NULL)", **OUTCOME_COUNTS}
+    per_turn = aggregate(history.select("turn", "status").union(first_turns).where("turn > 0"), ["turn"], **counts)
+    summaries = []
+    for day, row in zip(days, sorted(per_turn.collect()), strict=True):
+        stage_rows += row.inserted
+        summaries.append(row.asDict() | {"txn_id": _run_of(day, run).id, "run_date": day, "stage_rows": stage_rows})
+    return summaries

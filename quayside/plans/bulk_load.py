@@ -27,6 +27,7 @@ from quayside.model import Run, utc_now
 from quayside.operators import job_control
 from quayside.operators.job_control import JobStatus, retire_slices, set_statuses
 from quayside.operators.marks import advance_marks
+from quayside.operators.skew import for_partitioned_write
 from quayside.plans.load_planning import plan_load
 from quayside.plans.loads import (
     JOB_CONTROL,
@@ -135,12 +136,7 @@ class BulkLoader:
         self._step("measure", [load for load in loads if load.stored_slices], self._measure)
         self._step("reconcile", _running(loads), self._reconcile)
         loaded = [load for load in loads if load.status == LoadStatus.LOADED]
-        job_status = {
-            LoadStatus.LOADED: JobStatus.COMPLETE,
-            LoadStatus.INCOMPLETE: JobStatus.AWAITING_SLICES,
-            LoadStatus.MISMATCH: JobStatus.PENDING,
-        }
-        control = set_statuses(self.control, {load.id: job_status[load.status] for load in loads if load.status in job_status})
+        control = set_statuses(self.control, {load.id: JobStatus.COMPLETE for load in loaded})
         control = retire_slices(control, [load.id for load in loaded])
         control = advance_marks(control, {load.id: load.mark for load in loaded if load.mark is not None})
         with self.store.transaction() as change:
@@ -227,7 +223,13 @@ class BulkLoader:
             raise RuntimeError(f"gave up on {len(failures)} slices, first {failures[0]}")
 
     def _write(self, write: Callable[..., Table], load: Load, slices: list[Slice]) -> None:
-        rows = self._database(load).read_slices(self._source(load), [part.condition for part in slices])
+        database = self._database(load)
+        if load.all_slices is not None and len(slices) == len(load.slices):
+            rows = load.all_slices
+        else:
+            rows = database.read_slices(self._source(load), [part.condition for part in slices])
+        if len(slices) > 1 and not database.is_remote:
+            rows = for_partitioned_write(rows, SLICE_POSITION, len(slices))
         numbers = ", ".join(str(part.number) for part in slices)
         numbered = derive(rows, **{SLICE_NUMBER: f"array({numbers})[{SLICE_POSITION}]"})
         written = write(numbered, [part.stream_id for part in slices], SLICE_POSITION)

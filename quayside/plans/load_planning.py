@@ -10,7 +10,7 @@ from quayside.operators.marks import ExtractType, Mark, above, high_water, mark_
 from quayside.operators.profiling import best_split_column
 from quayside.operators.slicing import by_equal_width, by_sketch
 from quayside.plans.loads import Load, LoadJob, Slice, Slicing, UnusableJob
-from quayside.sources.databases import Database
+from quayside.sources.databases import SLICE_POSITION, Database
 
 
 def plan_load(load: Load, database: Database, slicing: Slicing, run: Run, catalog_choice: str | None = None) -> None:
@@ -34,7 +34,10 @@ def plan_load(load: Load, database: Database, slicing: Slicing, run: Run, catalo
         load.split_column = slicing.column or _choose_column(selected, database, catalog_choice, job.incremental_column)
     if load.split_column:
         method = slicing.method or (by_equal_width if database.is_remote else by_sketch)
-        ranges = method(selected, load.split_column, count).conditions
+        plan = method(selected, load.split_column, count)
+        ranges = plan.conditions
+        if not database.is_remote:
+            load.all_slices = selected.selectExpr("*", f"{plan.slice_number} AS {SLICE_POSITION}")
     load.slices = [
         Slice(f"{load.id}_{run.stamp}_{number}", number, all_of(*selection, condition))
         for number, condition in enumerate(ranges)

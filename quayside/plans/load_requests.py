@@ -20,6 +20,7 @@ from quayside.operators.job_control import (
     parse_job_lines,
     set_statuses,
 )
+from quayside.operators.skew import lookup
 from quayside.plans.bulk_load import JOBS_PER_BATCH, BulkLoader
 from quayside.plans.loads import JOB_CONTROL, REQUEST_LOG, Load, LoadJob, LoadStatus, Slicing
 from quayside.session import materialize
@@ -120,8 +121,10 @@ def check_job_list(store: Store, lines: DataFrame) -> DataFrame:
     return parsed
 
 
-def load_job_list(loader: BulkLoader, lines: DataFrame, view_schemas: DataFrame, columns: DataFrame) -> DataFrame:
-    """Load the tables that the `lines` of one parameter file list. Returns the stored report, one row per entry.
+def load_job_list(
+    loader: BulkLoader, lines: DataFrame, view_schemas: DataFrame, columns: DataFrame, slicing: Slicing = Slicing()
+) -> tuple[DataFrame, list[Load]]:
+    """Load the tables in the `lines` of one parameter file. Returns the stored report per entry, and the loads.
 
     Of several lines for one job, the first that loads counts and the later ones are skipped, as are all lines of
     a job that is complete already. Only lines that can start a load leave the cluster.
@@ -129,7 +132,8 @@ def load_job_list(loader: BulkLoader, lines: DataFrame, view_schemas: DataFrame,
     parsed = derive(parse_job_lines(lines), source_db_name="source_db", source_table_name="source_table")
     entries = materialize(catalog.with_split_columns(parsed, view_schemas, columns))
     runnable = entries.where(f"is_valid AND is_present AND {one_of('source_db_name', loader.databases)}")
-    loaded = _load_in_turn(loader, sorted(runnable.toLocalIterator(), key=lambda line: line.line_number))
+    in_order = sorted(runnable.toLocalIterator(), key=lambda line: line.line_number)
+    loaded, loads = _load_in_turn(loader, in_order, slicing)
 
     status = """CASE WHEN NOT is_valid THEN 'rejected'
                      WHEN loaded_line < line_number THEN 'skipped'
@@ -137,22 +141,24 @@ def load_job_list(loader: BulkLoader, lines: DataFrame, view_schemas: DataFrame,
                      WHEN loaded_line = line_number THEN 'loaded'
                      ELSE 'failed' END"""
     results = ("source_rows", "target_rows", "mark_dtm", "mark_id")
-    report = entries.join(local_frame(loader.store.spark, loaded, _LOADED_LINE_SCHEMA), "job_stream_id", "left")
-    return loader.store.append(
-        JOB_LIST_REPORT,
-        report.selectExpr(
-            f"{literal(loader.run.id)} AS request_id",
-            "file_path",
-            "line_number",
-            "job_stream_id",
-            f"{status} AS status",
-            *(f"if(loaded_line = line_number, {column}, NULL) AS {column}" for column in results),
-        ),
+    outcomes = local_frame(loader.store.spark, loaded, _LOADED_LINE_SCHEMA)
+    report = lookup(entries, outcomes, ["job_stream_id"]).selectExpr(
+        f"{literal(loader.run.id)} AS request_id",
+        "file_path",
+        "line_number",
+        "job_stream_id",
+        f"{status} AS status",
+        *(f"if(loaded_line = line_number, {column}, NULL) AS {column}" for column in results),
     )
+    return loader.store.append(JOB_LIST_REPORT, report), loads
 
 
-def _load_in_turn(loader: BulkLoader, lines: list[Row]) -> list[dict]:
-    """Try the first line of every job at once, then the next line of those that failed, and so on."""
+def _load_in_turn(loader: BulkLoader, lines: list[Row], slicing: Slicing) -> tuple[list[dict], list[Load]]:
+    """Try the first line of every job at once, then the next line of those that failed, and so on.
+
+    Returns for each loaded job the `loaded_line` with its counts and mark, and all loads that were tried.
+    """
+    tried: list[Load] = []
     queues: dict[str, list[Row]] = {}
     for line in lines:
         queues.setdefault(line.job_stream_id, []).append(line)
@@ -163,12 +169,13 @@ def _load_in_turn(loader: BulkLoader, lines: list[Row]) -> list[dict]:
         turn = [queue.pop(0) for queue in queues.values()]
         jobs = [registered.get(line.job_stream_id) or _listed_job(line) for line in turn]
         choices = {line.job_stream_id: line.split_column for line in turn}
-        for line, load in zip(turn, loader.load(jobs, catalog_choices=choices)):
+        for line, load in zip(turn, loader.load(jobs, slicing, choices)):
+            tried.append(load)
             if load.status == LoadStatus.LOADED:
                 loaded.append(load.log_rows(loader.run)[REQUEST_LOG][0] | {"loaded_line": line.line_number})
             if load.status == LoadStatus.LOADED or not queues[load.id]:
                 del queues[load.id]
-    return loaded
+    return loaded, tried
 
 
 def _listed_job(line: Row) -> LoadJob:

@@ -7,7 +7,7 @@ from datetime import datetime
 from enum import StrEnum
 from itertools import count
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from quayside.model import Run
 from quayside.operators.catalog import ORACLE_RULE, SliceRule
@@ -114,7 +114,7 @@ class Slice:
 
 @dataclass
 class Load:
-    """One job's way through one request."""
+    """One job's way through one request. `all_slices` are the rows of a fresh plan, each with its slice's position."""
 
     job: LoadJob
     status: LoadStatus = LoadStatus.RUNNING
@@ -124,6 +124,7 @@ class Load:
     target_rows: int | None = None
     mark: Mark | None = None
     slices: list[Slice] = field(default_factory=list)
+    all_slices: DataFrame | None = None
     output: Table | None = None
     steps: list[tuple[str, datetime, datetime]] = field(default_factory=list)
 

@@ -35,7 +35,7 @@ STAGE_SCHEMA = SCHEMAS["stage_records"] + ", record_sequence_id bigint"
 PRESTAGE_COLUMNS = tuple(column.split()[0] for column in PRESTAGE_SCHEMA.split(", "))
 
 _OBJECT = "object/"
-_HISTORY = "history/"
+HISTORY = "history/"
 
 
 def create_staging_tables(store: Store, prestage_path: str | None = None, stage_path: str | None = None) -> None:
@@ -49,7 +49,7 @@ def create_staging_tables(store: Store, prestage_path: str | None = None, stage_
 
 def records_touched_by(store: Store, run: Run, object_names: Iterable[str]) -> DataFrame:
     """The part of the pre-stage in which the records of the latest run lie."""
-    partitions = [_HISTORY + run.id, *(_OBJECT + name for name in object_names)]
+    partitions = [HISTORY + run.id, *(_OBJECT + name for name in object_names)]
     return store.read(store.tables[PRESTAGE].only(partitions))
 
 
@@ -77,7 +77,7 @@ class Rewrite:
         position = switch("object_name", {name: str(place) for place, name in enumerate(self._objects, 1)}, "0")
         if settled_by:
             position = f"if({IS_FINAL} AND NOT {AWAITS_FEED}, {len(partitions)}, {position})"
-            partitions.append(_HISTORY + settled_by.id)
+            partitions.append(HISTORY + settled_by.id)
         written = change.write(rows, partitions, position if len(partitions) > 1 else None)
         kept = change.tables[self._table].without(self._replaced)
         change.tables[self._table] = kept.plus(Table(kept.schema, written.partitions))

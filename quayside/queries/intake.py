@@ -36,12 +36,12 @@ def payload_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_pass_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that can be read by position: those with a real time and a repairable payload."""
-    return intake.records_of_pass(intake.parse_lines(_feed_lines(spark, data_dir)), 1)
+    return intake.first_pass(_feed_lines(spark, data_dir))
 
 
 def second_pass_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records among the lines that the first pass skips, mostly those whose payload is JSON already."""
-    return intake.records_of_pass(intake.parse_lines(_feed_lines(spark, data_dir)), 2)
+    return intake.second_pass(_feed_lines(spark, data_dir))
 
 
 def string_intake(spark: SparkSession, data_dir: str) -> DataFrame:

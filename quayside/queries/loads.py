@@ -112,7 +112,8 @@ def bulk_load_job_list(spark: SparkSession, data_dir: str, parameter_file: str =
     """Load every table that a parameter file lists, going on past bad lines, and return the report per line."""
     lines, view_schemas, columns = read_tables(spark, data_dir, "job_lines", "view_schemas", "catalog_columns")
     loader = new_loader(spark, data_dir, registered_jobs=False)
-    report = load_requests.load_job_list(loader, lines.where(lines.file_path == parameter_file), view_schemas, columns)
+    listed = lines.where(lines.file_path == parameter_file)
+    report, _ = load_requests.load_job_list(loader, listed, view_schemas, columns)
     return report.drop("request_id", "file_path")
 
 

@@ -35,12 +35,13 @@ def claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records that were sent again, each with the id of the last copy, which is kept."""
-    return classify.resent_records(_waiting(spark, data_dir))
+    return classify.resent_records(_waiting(spark, data_dir)).selectExpr("record_sequence_id", "kept_sequence_id")
 
 
 def stage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records whose content the stage holds already."""
-    return classify.staged_records(_waiting(spark, data_dir), _stage(spark, data_dir))
+    staged = classify.staged_records(_waiting(spark, data_dir), _stage(spark, data_dir))
+    return staged.selectExpr("record_sequence_id", *RECORD_KEY)
 
 
 def latest_change_wins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,18 +46,18 @@ SELECT * EXCLUDE (value, copy) REPLACE (CASE
 FROM copies r)"""
 
 
-def _guard(stage: str) -> str:
-    return f"""(SELECT max(o.source_ts) FROM {stage} o WHERE {same(KEY)} AND o.source_ts > r.source_ts
+def _guard(stage: str, key: tuple[str, ...] = KEY) -> str:
+    return f"""(SELECT max(o.source_ts) FROM {stage} o WHERE {same(key)} AND o.source_ts > r.source_ts
         AND (o.deleted = 'Y' OR o.status IN ('InProgress', 'UnProcessed', 'Reprocess')))"""
 
 
-def merged(changes: str, stage: str) -> str:
-    """`stage` after the guarded merge of `changes`."""
+def merged(changes: str, stage: str, guard_key: tuple[str, ...] = STAGE_KEY) -> str:
+    """`stage` after the guarded merge of `changes`. In a staging run only an object's own rows guard its keys."""
     key = ", ".join(STAGE_KEY)
     taken = "r.record_sequence_id IS NOT NULL"
     return f"""(
 WITH winners AS (
-    SELECT * FROM {changes} r WHERE {_guard(stage)} IS NULL
+    SELECT * FROM {changes} r WHERE {_guard(stage, guard_key)} IS NULL
     QUALIFY {" OR ".join(f"{column} IS NULL" for column in STAGE_KEY)}
         OR row_number() OVER (PARTITION BY {key} ORDER BY source_ts DESC NULLS LAST, record_sequence_id DESC) = 1)
 SELECT o.source, o.object_name, o.table_name, o.table_key, o.object_id, if({taken}, r.source_ts, o.source_ts) AS source_ts,
@@ -119,7 +119,7 @@ MERGE_GUARD = f"""
 FROM (SELECT record_sequence_id, source_ts, {_guard("stage_records")} AS guard_source_ts FROM {WAITING} r)
 WHERE guard_source_ts IS NOT NULL"""
 
-STAGE_UPSERT = f"FROM {merged(WAITING, 'stage_records')}"
+STAGE_UPSERT = f"FROM {merged(WAITING, 'stage_records', guard_key=KEY)}"
 
 CHANGE_FEED_APPEND = f"""
 SELECT record_sequence_id, object_name, object_id, source, table_name, table_key, source_ts, payload_json, deleted,
