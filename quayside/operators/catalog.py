@@ -21,6 +21,7 @@ MAX_STATISTICS_AGE_DAYS = 7
 ORACLE_SPLIT_TYPES = ("DATE", "NUMBER", "VARCHAR2")
 TERADATA_SPLIT_TYPES = ("DA", "I", "I1", "I2", "I8", "TS", "TZ", "D", "CV")
 
+_SECONDS_PER_DAY = 24 * 60 * 60
 _IS_ORACLE = "db_type = 'ORACLE'"
 _IS_TERADATA = "db_type = 'TERADATA'"
 _BASE_TABLE = ("source_db_name", "base_schema", "source_table_name")
@@ -35,8 +36,9 @@ class SliceRule:
     @classmethod
     def oracle(cls, split: int = 1_000, large: int = 1_000_000) -> SliceRule:
         """Many slices. A count of exactly 5 or 10 times `split` belongs to no band and gets the fallback of 10."""
-        middle = ((split, 2), (5 * split, 10), (5 * split + 1, 3), (10 * split, 10), (10 * split + 1, 5), (50 * split, 10))
-        return cls((*middle, (large, 20), (2 * large, 30), (3 * large, 50), (5 * large, 100)))
+        small = ((split, 2), (5 * split, 10), (5 * split + 1, 3))
+        middle = ((10 * split, 10), (10 * split + 1, 5), (50 * split, 10))
+        return cls((*small, *middle, (large, 20), (2 * large, 30), (3 * large, 50), (5 * large, 100)))
 
     @classmethod
     def teradata(cls, split: int = 1_000) -> SliceRule:
@@ -61,9 +63,7 @@ def latest_statistics(stats: DataFrame, now: datetime) -> DataFrame:
     total = f"aggregate({sizes}, CAST(0 AS DECIMAL(38, 0)), (total, bytes) -> total + bytes)"
     sized = derive(stats, size_kb=f"CASE WHEN size({sizes}) > 0 THEN CAST({total} AS DOUBLE) / 1024 END")
     latest = aggregate(sized, TABLE, latest="max(struct(collected_at, row_count, size_kb))")
-    # The difference is cut toward zero, so one day more is taken off for part of a day in the future.
-    days = f"timestampdiff(DAY, latest.collected_at, {literal(now)})"
-    age = f"CAST({days} - if(timestampadd(DAY, {days}, latest.collected_at) > {literal(now)}, 1, 0) AS INT)"
+    age = f"CAST(floor(CAST({literal(now)} - latest.collected_at AS DECIMAL(24, 6)) / {_SECONDS_PER_DAY}) AS INT)"
     return latest.selectExpr(*TABLE, "latest.collected_at", "latest.row_count", f"{age} AS age_days", "latest.size_kb")
 
 
@@ -196,7 +196,8 @@ def plan_pending_loads(
     jobs = start_decisions(control, [*SOURCE_TABLE, "where_clause", "extract_type"]).where("decision = 'start'")
     tables = describe_tables(columns).join(usable_row_counts(stats, now), list(TABLE), "left")
     by_rule = [rule.expression("estimated_rows") for rule in (TERADATA_RULE, ORACLE_RULE)]
-    sized = derive(_with_table_facts(jobs, view_schemas, tables, control), slices=f"if(is_teradata, {', '.join(by_rule)})")
+    described = _with_table_facts(jobs, view_schemas, tables, control)
+    sized = derive(described, slices=f"if(is_teradata, {', '.join(by_rule)})")
     is_whole_table = f"{is_blank('where_clause')} AND coalesce(extract_type, '') IN ('', 'ALL_DATA')"
     outcome = f"""CASE
         WHEN NOT is_present THEN 'no_metadata'

@@ -9,26 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.frames import aggregate, derive
-from quayside.functions.json_values import canonical_json, json_outline
 from quayside.functions.sql import literal, none_null
 from quayside.functions.statuses import IS_BUSY, IS_NEW, IS_WAITING
 from quayside.model import RECORD_KEY, Run, Status
-from quayside.operators.skew import HotKeys, is_small, lookup, with_key_facts
-
-# What a change says, in 32 bytes: its deleted flag and the JSON value of its payload. Null equals no other content.
-CONTENT = f"unhex(sha2(concat(length(deleted), ':', deleted, {canonical_json('payload_json')}), 256))"
-
-_CONTENDS = "NOT (in_stage OR is_resent OR is_staged)"
-_KEY_FACTS = {
-    "latest_ts": f"max(if({_CONTENDS}, source_ts, NULL))",
-    "first_id": f"min(if({_CONTENDS}, record_sequence_id, NULL))",
-    "stage_ts": "max(if(in_stage, source_ts, NULL))",
-    "stage_busy": f"max(in_stage AND {IS_BUSY})",
-    "stage_deleted": "max(in_stage AND deleted = 'Y')",
-}
+from quayside.operators.compare import compare, together, with_copy_facts
+from quayside.operators.skew import lookup, with_key_facts
 
 
 def waiting(records: DataFrame) -> DataFrame:
@@ -65,15 +52,19 @@ def classify(
     key: Sequence[str] = RECORD_KEY,
     fifo: str = "false",
     pass_deleted_keys: bool = False,
-    digested: bool = False,
 ) -> DataFrame:
     """Set the status of every record; InProgress means accepted. Other columns pass through.
 
     `fifo` is a condition on the key. Where it holds, a key's first loaded change proceeds and the others wait;
     elsewhere the latest by source time wins. `pass_deleted_keys` also passes over changes to deleted keys.
-    With `digested`, `payload_json` holds the `CONTENT` already, in the records as well as in the stage.
     """
-    verdict = f"""CASE
+    decided = derive(compare(records, stage, key), status=verdict(key, fifo, pass_deleted_keys))
+    return decided.selectExpr(*records.columns)
+
+
+def verdict(key: Sequence[str] = RECORD_KEY, fifo: str = "false", pass_deleted_keys: bool = False) -> str:
+    """The rules in their order, as an expression on the result of `compare`."""
+    return f"""CASE
         WHEN NOT {none_null(key)} THEN '{Status.IN_PROGRESS}'
         WHEN is_resent THEN '{Status.BATCH_DUPLICATE}'
         WHEN is_staged THEN '{Status.STAGE_DUPLICATE}'
@@ -84,108 +75,17 @@ def classify(
         WHEN stage_busy THEN '{Status.DEFERRED}'
         ELSE '{Status.IN_PROGRESS}'
     END"""
-    return derive(compare(records, stage, key, digested), status=verdict).selectExpr(*records.columns)
-
-
-def compare(records: DataFrame, stage: DataFrame, key: Sequence[str] = RECORD_KEY, digested: bool = False) -> DataFrame:
-    """Add what the rules need to know about each record and its key. It means nothing for a key with a null in it.
-
-    `is_resent`: a later record has the same content. `is_staged`: a stage row has. `latest_ts` and `first_id`
-    describe the key's records that are neither; `stage_ts`, `stage_busy` and `stage_deleted` its stage rows.
-    """
-    rows = _together(records, stage, key)
-    skew = HotKeys(rows, key)
-    compared = _compare_by_window(skew.ordinary(rows), key, digested)
-    if skew:
-        compared = compared.unionByName(_compare_by_aggregation(skew.hot(rows), key, digested))
-    return compared.drop("in_stage")
-
-
-def _together(records: DataFrame, stage: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Records and stage rows in one frame. A small batch first sifts a large stage, which then need not be shuffled."""
-    staged = stage.where(none_null(key))
-    if not is_small(stage) and is_small(batch_keys := records.selectExpr(*key)):
-        staged = staged.join(F.broadcast(batch_keys.distinct()), list(key), "left_semi")
-    staged = staged.selectExpr(*key, "source_ts", "payload_json", "deleted", "status", "true AS in_stage")
-    return derive(records, in_stage="false").unionByName(staged, allowMissingColumns=True)
-
-
-def _over_copies(rows: DataFrame, key: Sequence[str], **facts: str) -> DataFrame:
-    """Give every row aggregates over the rows of its key and content; null for a row that is sure to have no copy.
-
-    Parsing payloads costs more than all the rest, so it is done only where another payload has the same outline.
-    """
-    alike = ", ".join([*key, "_outline"])
-    outlined = derive(rows, _outline=json_outline("payload_json"))
-    counted = derive(outlined, _alike=f"count(*) OVER (PARTITION BY {alike})")
-    digested = derive(counted, _content=f"CASE WHEN _alike > 1 THEN {CONTENT} END")
-    return _over_content(digested, alike, facts).drop("_outline", "_alike")
-
-
-def _over_content(rows: DataFrame, partition: str, facts: dict[str, str]) -> DataFrame:
-    window = f"OVER (PARTITION BY {partition}, _content)"
-    known = {name: f"CASE WHEN _content IS NOT NULL THEN {sql} {window} END" for name, sql in facts.items()}
-    return derive(rows, **known).drop("_content")
-
-
-def _compare_by_window(rows: DataFrame, key: Sequence[str], digested: bool) -> DataFrame:
-    """One shuffle brings each key's records and stage rows together; all windows work within it."""
-    together = rows.repartition(*key)
-    copy_facts = {"_last_copy": "max(record_sequence_id)", "is_staged": "max(in_stage)"}
-    if digested:
-        copies = _over_content(derive(together, _content="payload_json"), ", ".join(key), copy_facts)
-    else:
-        copies = _over_copies(together, key, **copy_facts)
-    matched = derive(copies, is_resent="(record_sequence_id < _last_copy) IS TRUE", is_staged="is_staged IS TRUE")
-    known = derive(matched, **{name: f"{sql} OVER (PARTITION BY {', '.join(key)})" for name, sql in _KEY_FACTS.items()})
-    return known.where("NOT in_stage").drop("_last_copy")
-
-
-def _compare_by_aggregation(rows: DataFrame, key: Sequence[str], digested: bool) -> DataFrame:
-    """The same facts for a few hot keys. Copies collapse map-side, and records meet their group's verdict by id."""
-    groups = aggregate(
-        derive(rows.where(none_null(key)), _content="payload_json" if digested else CONTENT),
-        [*key, "_content", "if(_content IS NULL, record_sequence_id, NULL) AS _alone"],
-        record_sequence_id="max(record_sequence_id)",
-        source_ts="max_by(source_ts, record_sequence_id)",
-        is_staged="max(in_stage)",
-    )
-    last_copies = derive(groups.where("record_sequence_id IS NOT NULL"), in_stage="false", is_resent="false")
-    key_facts = aggregate(last_copies.unionByName(rows.where("in_stage"), allowMissingColumns=True), key, **_KEY_FACTS)
-    # Both uses of the groups take the same aggregates, which lets Spark compute and shuffle them once.
-    kept = last_copies.selectExpr("record_sequence_id", "struct(source_ts, is_staged) AS _kept")
-    matched = rows.where("NOT in_stage").join(kept, "record_sequence_id", "left")
-    judged = derive(matched, is_resent="_kept IS NULL", is_staged="_kept.is_staged").drop("_kept")
-    return judged.join(F.broadcast(key_facts), list(key), "left")
-
-
-def with_copy_group(records: DataFrame) -> DataFrame:
-    """Add a `copy_group` that is equal exactly for copies of one change. A record that equals nothing has its own."""
-    key = ", ".join(f"length({column}), ':', {column}" for column in RECORD_KEY)
-    shared = f"unhex(sha2(concat(encode(concat({key}), 'UTF-8'), {CONTENT}), 256))"
-    return derive(records, copy_group=f"coalesce({shared}, encode(CAST(record_sequence_id AS STRING), 'UTF-8'))")
-
-
-def _with_copy_facts(rows: DataFrame, **facts: str) -> DataFrame:
-    """`_over_copies` for the rows with a whole key. A hot key falls apart by outline; a hot outline is aggregated."""
-    keyed = rows.where(none_null(RECORD_KEY))
-    skew = HotKeys(keyed, [*RECORD_KEY, json_outline("payload_json")])
-    known = _over_copies(skew.ordinary(keyed), RECORD_KEY, **facts)
-    if not skew:
-        return known
-    hot = with_key_facts(derive(skew.hot(keyed), _content=CONTENT), [*RECORD_KEY, "_content"], **facts)
-    return known.unionByName(hot.drop("_content"))
 
 
 def resent_records(records: DataFrame) -> DataFrame:
     """The records that were sent again later, each with the `kept_sequence_id` of the last copy."""
-    last = _with_copy_facts(records, kept_sequence_id="max(record_sequence_id)")
+    last = with_copy_facts(records, kept_sequence_id="max(record_sequence_id)")
     return last.where("record_sequence_id < kept_sequence_id")
 
 
 def staged_records(records: DataFrame, stage: DataFrame) -> DataFrame:
     """The records whose content some stage row of their key holds."""
-    matched = _with_copy_facts(_together(records, stage, RECORD_KEY), is_staged="max(in_stage)")
+    matched = with_copy_facts(together(records, stage), is_staged="max(in_stage)")
     return matched.where("is_staged AND NOT in_stage").selectExpr(*records.columns)
 
 

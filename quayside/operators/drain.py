@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import none_null
 from quayside.model import RECORD_KEY, Status
-from quayside.operators.classify import compare
+from quayside.operators.compare import compare
 from quayside.operators.ranking import cut_points, range_number
 from quayside.operators.skew import HotKeys
 

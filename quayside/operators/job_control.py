@@ -59,7 +59,8 @@ def parse_job_lines(lines: DataFrame) -> DataFrame:
     listed = lines.where(matches("full_string", r"^[ \t]*+[^#]"))
     split = derive(listed, fields=f"transform(split(full_string, '~'), field -> regexp_replace(field, {padding}, ''))")
     width = len(JOB_LINE_FIELDS)
-    checked = derive(split, is_valid=f"size(fields) = {width} AND NOT array_contains(slice(fields, 1, {width - 2}), '')")
+    has_gap = f"array_contains(slice(fields, 1, {width - 2}), '')"
+    checked = derive(split, is_valid=f"size(fields) = {width} AND NOT {has_gap}")
     named = derive(
         checked, **{name: f"if(is_valid, nullif(fields[{i}], ''), NULL)" for i, name in enumerate(JOB_LINE_FIELDS)}
     )
@@ -118,7 +119,8 @@ def set_statuses(control: DataFrame, statuses: Mapping[str, JobStatus], workflow
         f"WHEN {one_of('job_stream_id', (row_id for row_id in statuses if statuses[row_id] == status))} THEN '{status}'"
         for status in JobStatus
     )
-    return derive(control, run_status=f"CASE WHEN workflow_type <> '{workflow}' THEN run_status {branches} ELSE run_status END")
+    status = f"CASE WHEN workflow_type <> '{workflow}' THEN run_status {branches} ELSE run_status END"
+    return derive(control, run_status=status)
 
 
 def retire_slices(control: DataFrame, job_ids: Iterable[str]) -> DataFrame:

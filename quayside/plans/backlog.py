@@ -14,13 +14,14 @@ from quayside.functions.sql import literal, none_null
 from quayside.functions.statuses import IS_WAITING
 from quayside.model import RECORD_KEY, STAGE_KEY, Run, Status
 from quayside.operators import drain
-from quayside.operators.classify import CONTENT, classify, conclude, waiting
+from quayside.operators.classify import conclude, waiting
 from quayside.operators.ledgers import OUTCOME_COUNTS
 from quayside.operators.merge import consumed, upsert
-from quayside.operators.skew import HotKeys, lookup, spread, with_key_facts
+from quayside.operators.replay import replay_runs
+from quayside.operators.skew import HotKeys
 from quayside.plans.staging_tables import PRESTAGE, STAGE, Rewrite
 from quayside.session import concurrently
-from quayside.sources.store import Store, Table, Transaction
+from quayside.sources.store import Store
 
 BACKFILL_SUMMARY = "backfill_summary"
 
@@ -53,63 +54,42 @@ def drain_fifo(store: Store, run: Run) -> DataFrame:
 def backfill_by_day(store: Store, run: Run) -> DataFrame:
     """Run latest-wins staging once per load day of the waiting records, each day on the stage of the day before.
 
-    The days work on digests in place of payloads, and only on the stage rows of keys in the backlog. So payloads are
-    parsed once before the first day and moved once after the last, however many days there are.
     Returns the appended summary rows, one per day.
     """
     prestage, stage = Rewrite(store, PRESTAGE), Rewrite(store, STAGE)
-    records = waiting(prestage.rows)
-    days = sorted(row[0] for row in records.selectExpr(_LOAD_DAY).distinct().collect())
+    days = sorted(row[0] for row in waiting(prestage.rows).selectExpr(_LOAD_DAY).distinct().collect())
+    if not days:
+        return local_frame(store.spark, [], _SUMMARY_SCHEMA)
+    turn = f"array_position(array({', '.join(map(literal, days))}), {_LOAD_DAY})"
+    records = derive(waiting(prestage.rows), turn=turn)
     with store.transaction() as change:
-        by_day, history = _write_digests(change, records, stage.rows, days)
-        for day in days:
-            verdicts = classify(store.read(by_day.only([str(day)])), _held(store.read(history)), digested=True)
-            history = history.plus(change.write(conclude(verdicts, _run_of(day, run))))
-
-        def publish() -> None:
-            outcome = ("status", "execution_id", "txn_id")
-            decided = store.read(history).where("turn > 0").selectExpr("record_sequence_id", "turn", *outcome)
-            settled = records.drop(*outcome).join(decided, "record_sequence_id")
-            everything = prestage.rows.where(f"{IS_WAITING} IS NOT TRUE").unionByName(settled, allowMissingColumns=True)
-            accepted = store.read(prestage.replace(change, everything, run)).where(f"turn > 0 AND {_ACCEPTED}")
-            stage.replace(change, upsert(consumed(stage.rows), accepted, run, turn="turn"))
+        statuses = replay_runs(records, stage.rows, len(days), change.work_table)
+        settled = conclude(records.drop("status").join(statuses, "record_sequence_id"), run)
+        everything = settled.unionByName(prestage.rows.where(f"{IS_WAITING} IS NOT TRUE"), allowMissingColumns=True)
+        stored = store.read(prestage.replace(change, everything, run)).where("turn IS NOT NULL")
 
         def summarize() -> DataFrame:
-            rows = _day_summaries(store.read(history), stage.rows.count(), days, run)
+            rows = _day_summaries(stored, stage.rows, days, run)
             return change.append(BACKFILL_SUMMARY, local_frame(store.spark, rows, _SUMMARY_SCHEMA))
 
-        return concurrently(store.spark, [summarize, publish] if days else [summarize])[0]
-
-
-def _run_of(day: date, run: Run) -> Run:
-    return run.part(f"{day:%Y%m%d}")
-
-
-def _write_digests(change: Transaction, records: DataFrame, stage: DataFrame, days: list[date]) -> list[Table]:
-    """The records by day, whose `turn` counts the days from 1, and the stage rows of their keys as turn 0."""
-    shared = (*STAGE_KEY, "source_ts", f"{CONTENT} AS payload_json", "deleted", "status")
-    turn = f"array_position(CAST(array({', '.join(map(literal, days))}) AS ARRAY<DATE>), {_LOAD_DAY}) AS turn"
-    by_day = spread(records, "record_sequence_id").selectExpr(*shared, "record_sequence_id", turn)
-    affected = lookup(consumed(stage), records.selectExpr(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
-    start = affected.selectExpr(*shared, "CAST(NULL AS BIGINT) AS record_sequence_id", "0L AS turn")
-    writes = [lambda: change.write(by_day, list(map(str, days)), "turn - 1"), lambda: change.write(start)]
-    return concurrently(records.sparkSession, writes)
-
-
-def _held(history: DataFrame) -> DataFrame:
-    """What the stage holds after the days in `history`: per key the last winner, or else its original rows."""
-    ranked = derive(history.where(_ACCEPTED), _rank="if(turn > 0, struct(turn, source_ts, record_sequence_id), NULL)")
-    return with_key_facts(ranked, STAGE_KEY, _best="max(_rank)").where("_best IS NULL OR _rank = _best")
-
-
-def _day_summaries(history: DataFrame, stage_rows: int, days: list[date], run: Run) -> list[dict]:
-    """The stage grows by a row on the first day of each key, and by one for each accepted record without a key."""
-    row_key = [*STAGE_KEY, f"if({none_null(STAGE_KEY)}, NULL, record_sequence_id)"]
-    first_turns = aggregate(history.where(_ACCEPTED), row_key, turn="min(turn)").selectExpr("turn", "NULL AS status")
-    counts = {"records": "count(status)", "inserted": "count_if(status IS NULL)", **OUTCOME_COUNTS}
-    per_turn = aggregate(history.select("turn", "status").union(first_turns).where("turn > 0"), ["turn"], **counts)
-    summaries = []
-    for day, row in zip(days, sorted(per_turn.collect()), strict=True):
-        stage_rows += row.inserted
-        summaries.append(row.asDict() | {"txn_id": _run_of(day, run).id, "run_date": day, "stage_rows": stage_rows})
+        def merge() -> None:
+            stage.replace(change, upsert(consumed(stage.rows), stored.where(_ACCEPTED), run, turn="turn"))
+
+        return concurrently(store.spark, [summarize, merge])[0]
+
+
+def _day_summaries(settled: DataFrame, stage: DataFrame, days: list[date], run: Run) -> list[dict]:
+    """Count each day's outcomes. The stage gains a row on a new key's first day, and one per keyless record."""
+    original = stage.selectExpr(*STAGE_KEY, "NULL AS alone", "0L AS turn")
+    alone = f"if({none_null(STAGE_KEY)}, NULL, record_sequence_id) AS alone"
+    merged = original.union(settled.where(_ACCEPTED).selectExpr(*STAGE_KEY, alone, "turn"))
+    new_rows = aggregate(merged, [*STAGE_KEY, "alone"], turn="min(turn)", added="greatest(count_if(turn = 0), 1)")
+    facts = settled.select("turn", "status").unionByName(new_rows.select("turn", "added"), allowMissingColumns=True)
+    per_turn = aggregate(facts, ["turn"], records="count(status)", added="coalesce(sum(added), 0)", **OUTCOME_COUNTS)
+    summaries, stage_rows = [], 0
+    for row in sorted(per_turn.collect()):
+        stage_rows += row.added
+        if row.turn:
+            day = days[row.turn - 1]
+            summaries.append(row.asDict() | {"txn_id": run.id, "run_date": day, "stage_rows": stage_rows})
     return summaries

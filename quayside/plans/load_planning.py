@@ -67,7 +67,7 @@ def _read_mark(table: DataFrame, column: str | None) -> Mark | None:
 
 
 def _choose_column(rows: DataFrame, database: Database, *suggested: str | None) -> str | None:
-    """An integer or time column to slice on. Without any, the load is one slice, which Spark still reads in parallel."""
+    """An integer or time column to slice on. Without one the load is one slice, still read in parallel."""
     candidates = list(mark_types(rows.schema))
     for column in suggested:
         if column in candidates:

@@ -8,7 +8,7 @@ from quayside.sources.store import REST, Store
 
 
 def compact(store: Store, name: str) -> None:
-    """Rewrite the many small appends of a ledger, or the history of the pre-stage, as one folder of full-sized files."""
+    """Rewrite the many small appends of a ledger, or the pre-stage's history, as one folder of full-sized files."""
     if OPEN_RUN in store.notes:
         raise RuntimeError("finish the open staging run first; it still looks up its own partitions")
     if name == STAGE or name.startswith("slices/"):

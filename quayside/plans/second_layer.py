@@ -28,7 +28,7 @@ _LOG_SCHEMA = (
 
 
 def promote(store: Store, loads: Sequence[Load], layer: str, run: Run, key: Sequence[str] = ()) -> DataFrame:
-    """Apply each successful load to the table `<layer>/<target name>`. Logs whether that worked and returns the log rows.
+    """Apply each successful load to the table `<layer>/<target name>`, and return the stored log of that.
 
     A full load replaces the table. An incremental load is added to it and, given a `key`, displaces the older rows
     with that key. Only that last case rewrites any data.

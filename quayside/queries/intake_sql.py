@@ -51,7 +51,8 @@ repairs AS (
         .replace('", ', '", "').replace(': "', '": "').replace('\\"', '\\\\"').replace('" , "', '\\" \\, \\"')
         .replace('","', '\\"\\,\\"').replace('"\"', '\\"\\\"').replace('"\\"', '\\"\\\\"') AS repaired
     FROM fed),
-checked AS (SELECT *, coalesce(starts_with(trim(repaired), '{{') AND {strict_json("repaired")}, false) AS is_valid FROM repairs),
+checked AS (SELECT *, coalesce(starts_with(trim(repaired), '{{') AND {strict_json("repaired")}, false) AS is_valid
+    FROM repairs),
 first_pass AS (
     SELECT file_path, line_number, file_name, feed, folder_object, f[1] AS object_name, f[2] AS object_id,
            f[3] AS source, f[4] AS table_name, f[5] AS table_key, {_time("f[6]")} AS source_ts,
@@ -88,7 +89,8 @@ blocks AS (
     FROM fed GROUP BY 1),
 loaded AS (
     SELECT b.* REPLACE ({_replaced("payload_json")} AS payload_json),
-           ((SELECT greatest(max(record_sequence_id), 0) FROM {prestage}) + shift + line_number)::BIGINT AS record_sequence_id
+           ((SELECT greatest(max(record_sequence_id), 0) FROM {prestage}) + shift + line_number)::BIGINT
+               AS record_sequence_id
     FROM both_passes b JOIN blocks USING (file_path) LEFT JOIN rule_lists ON rule_object = folder_object),
 unloaded AS (
     FROM pieces ANTI JOIN (FROM both_passes WHERE status = 'Deferred' OR lower(status) = 'unprocessed')
@@ -109,16 +111,20 @@ SECOND_PASS_LOAD = f"{PASSES} SELECT {_RECORD} FROM second_pass"
 TWO_PASS_INTAKE = f"{PASSES} SELECT {_RECORD}, record_sequence_id, load_pass FROM loaded"
 
 STRING_INTAKE = f"""{PASSES}
-SELECT file_path, line_number, file_name, split_part(prefix, s, 1) AS object_name, split_part(prefix, s, 2) AS object_id,
-       split_part(prefix, s, 3) AS source, split_part(prefix, s, 4) AS table_name, split_part(prefix, s, 5) AS table_key,
+SELECT file_path, line_number, file_name, split_part(prefix, s, 1) AS object_name,
+       split_part(prefix, s, 2) AS object_id,
+       split_part(prefix, s, 3) AS source, split_part(prefix, s, 4) AS table_name,
+       split_part(prefix, s, 5) AS table_key,
        split_part(prefix, s, 6) AS source_ts_text, payload AS payload_text, split_part(suffix, s, 1) AS deleted,
        split_part(suffix, s, 2) AS status
 FROM pieces WHERE {WELL_FORMED} AND payload <> '{{}}' AND starts_with(suffix, 'N')"""
 
 PAYLOAD_TEXT_REPLACE = f"""WITH {_RULES},
 replaced AS (
-    SELECT *, {_replaced("payload_json")} AS result FROM prestage_records LEFT JOIN rule_lists ON rule_object = object_name)
-SELECT record_sequence_id, result AS payload_json, result IS DISTINCT FROM replaced.payload_json AS changed FROM replaced"""
+    SELECT *, {_replaced("payload_json")} AS result FROM prestage_records
+           LEFT JOIN rule_lists ON rule_object = object_name)
+SELECT record_sequence_id, result AS payload_json, result IS DISTINCT FROM replaced.payload_json AS changed
+       FROM replaced"""
 
 VALIDATE_ONLY = f"""{PASSES}
 SELECT file_path, line_number, category, full_string AS rejected_record FROM tested WHERE category IS NOT NULL
@@ -139,7 +145,8 @@ FROM readable"""
 LINE_RECONCILIATION = f"""{PASSES}
 SELECT o.object_name, count(DISTINCT p.file_path) AS files, count(p.line_number) AS lines,
        count(*) FILTER ({WELL_FORMED}) AS well_formed, count(*) FILTER (load_pass = 1) AS first_pass,
-       lines - first_pass AS pass_gap, count(*) FILTER (load_pass = 2) AS second_pass, pass_gap - second_pass AS unloaded
+       lines - first_pass AS pass_gap, count(*) FILTER (load_pass = 2) AS second_pass,
+       pass_gap - second_pass AS unloaded
 FROM object_params o LEFT JOIN pieces p ON feed = o.object_name
 LEFT JOIN (SELECT file_path, line_number, load_pass FROM both_passes) USING (file_path, line_number)
 GROUP BY 1"""

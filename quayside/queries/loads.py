@@ -16,16 +16,7 @@ from quayside.operators.slicing import by_equal_count, by_rank
 from quayside.plans import load_requests
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.load_requests import UnknownJob
-from quayside.plans.loads import (
-    JOB_CONTROL,
-    REQUEST_LOG,
-    SLICE_NUMBER,
-    Load,
-    LoadJob,
-    LoadStatus,
-    Slicing,
-    target_table,
-)
+from quayside.plans.loads import REQUEST_LOG, SLICE_NUMBER, Load, LoadJob, LoadStatus, Slicing, target_table
 from quayside.plans.second_layer import promote
 from quayside.queries.common import LOCAL, LOCAL_SCHEMA, RUN, new_loader, read_tables
 from quayside.sources.tables import read_table
@@ -33,7 +24,7 @@ from quayside.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 POSTINGS = f"{LOCAL}.{LOCAL_SCHEMA}.source_postings"
-ALL_POSTINGS = LoadJob(f"{JOB_ID_PREFIX}{LOCAL}_source_postings", *POSTINGS.split("."), target_table_name="stg_postings")
+ALL_POSTINGS = LoadJob(f"{JOB_ID_PREFIX}{LOCAL}_source_postings", *POSTINGS.split("."), "stg_postings")
 
 
 def _sliced_target(spark: SparkSession, data_dir: str, job: LoadJob, slicing: Slicing) -> DataFrame:
@@ -104,7 +95,7 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all pending jobs, and return their stored marks afterwards. Only a successful load moves its marks."""
     loader = new_loader(spark, data_dir, registered_jobs=True)
     load_requests.load_pending(loader)
-    jobs = loader.store.read(JOB_CONTROL).where(IS_EXTRACT).join(loader.store.read(REQUEST_LOG), "job_stream_id", "left_semi")
+    jobs = loader.control.where(IS_EXTRACT).join(loader.store.read(REQUEST_LOG), "job_stream_id", "left_semi")
     return jobs.select("job_stream_id", "extract_type", *(column for column in jobs.columns if "_extract_" in column))
 
 

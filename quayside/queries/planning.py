@@ -51,7 +51,8 @@ def row_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = catalog.estimate_rows(*read_tables(spark, data_dir, "catalog_columns", "table_stats"), RUN.time)
     database = local_database(spark, data_dir)
     uncounted = f"method = 'count_needed' AND db_name = {literal(LOCAL)} AND {one_of('table_name', database.names)}"
-    tables = database.tables(row.table_name for row in estimates.where(uncounted).select("table_name").distinct().collect())
+    names = estimates.where(uncounted).select("table_name").distinct().collect()
+    tables = database.tables(row.table_name for row in names)
     counts = concurrently(spark, [table.count for table in tables.values()])
     return catalog.with_exact_counts(estimates, LOCAL, dict(zip(tables, counts)))
 
@@ -111,7 +112,7 @@ def rank_bucket_bounds(spark: SparkSession, data_dir: str, buckets: int = 10) ->
 
 
 def slice_plan(spark: SparkSession, data_dir: str, slices: int = 30) -> DataFrame:
-    """Slice the postings by account, a skewed and nullable column, and store each slice's condition, bounds and rows."""
+    """Slice the postings by account, which is skewed and nullable; stores each slice's condition, bounds and rows."""
     postings = _postings(spark, data_dir)
     measured = slicing.by_equal_count(postings, "account_id", slices).measure(postings)
     return new_store(spark).append("slice_plans", measured).drop("condition")

@@ -35,7 +35,8 @@ WITH bounds AS (
     SELECT DISTINCT max({column}) AS bound
     FROM (SELECT {column}, ntile({slices}) OVER (ORDER BY {column}) AS bucket FROM {rows} WHERE {column} IS NOT NULL)
     GROUP BY bucket)
-SELECT *, (SELECT count(*) FROM bounds WHERE r.{column} IS NULL OR bound < r.{column})::INT AS slice_id FROM {rows} r)"""
+SELECT *, (SELECT count(*) FROM bounds WHERE r.{column} IS NULL OR bound < r.{column})::INT AS slice_id
+       FROM {rows} r)"""
 
 
 JOB_LIST_PARSE = """
@@ -43,7 +44,8 @@ WITH split AS (
     SELECT file_path, line_number, [trim(field, ' ' || chr(9)) FOR field IN string_split(full_string, '~')] AS fields
     FROM job_lines WHERE left(trim(full_string, ' ' || chr(9)), 1) NOT IN ('', '#')),
 checked AS (
-    SELECT *, len(fields) = 12 AND NOT list_contains(fields[1:10], '') AS is_valid, if(is_valid, fields, NULL) AS f FROM split)
+    SELECT *, len(fields) = 12 AND NOT list_contains(fields[1:10], '') AS is_valid, if(is_valid, fields, NULL) AS f
+           FROM split)
 SELECT file_path, line_number, is_valid, 'JOB_SRC2STG_' || f[4] || '_' || f[6] AS job_stream_id, f[1] AS environment,
        f[2] AS job_group, f[3] AS db_type, f[4] AS source_db, f[5] AS source_schema, f[6] AS source_table,
        f[7] AS target_db, f[8] AS target_schema, f[9] AS target_table, f[10] AS connection_name,
@@ -51,7 +53,8 @@ SELECT file_path, line_number, is_valid, 'JOB_SRC2STG_' || f[4] || '_' || f[6] A
 FROM checked"""
 
 JOB_LOOKUP_BY_TABLE = f"""
-SELECT {_SOURCE}, job_stream_id, job_group_id, target_table_name, coalesce(incremental_column, '') AS incremental_column,
+SELECT {_SOURCE}, job_stream_id, job_group_id, target_table_name,
+       coalesce(incremental_column, '') AS incremental_column,
        coalesce(where_clause, '') AS where_clause
 FROM job_streams WHERE workflow_type = 'SRC2STG' AND active_ind = 'Y'
 QUALIFY row_number() OVER (PARTITION BY {_SOURCE} ORDER BY length(job_stream_id), job_stream_id) = 1"""
@@ -78,12 +81,14 @@ PENDING_SLICES = f"""{JOBS_AND_SLICES}
 SELECT job_stream_id AS work_id, job_id AS job_stream_id, seq_num, target_table_name, where_clause
 FROM (FROM open WHERE job_id IN (SELECT job_id FROM jobs WHERE active_ind = 'Y' AND run_status = 'A')
       UNION ALL
-      FROM jobs WHERE active_ind = 'Y' AND (run_status = 'R' OR run_status = 'P' AND job_id IN (SELECT job_id FROM open)))"""
+      FROM jobs WHERE active_ind = 'Y'
+          AND (run_status = 'R' OR run_status = 'P' AND job_id IN (SELECT job_id FROM open)))"""
 
 SCHEMA_PRESENCE_CHECK = f"""
 WITH based AS (
     SELECT *, coalesce((SELECT min(db_schema_name) FROM view_schemas
-                        WHERE view_schema_name = source_schema AND source_schema ILIKE '%VWDB%'), source_schema) AS base_schema
+                        WHERE view_schema_name = source_schema AND source_schema ILIKE '%VWDB%'), source_schema)
+                            AS base_schema
     FROM (SELECT DISTINCT {_SOURCE} FROM job_streams WHERE workflow_type = 'SRC2STG'))
 SELECT {_SOURCE}, base_schema, count(data_type) AS typed_columns, count(data_type) > 0 AS is_present
 FROM based LEFT JOIN catalog_columns
@@ -96,20 +101,23 @@ SELECT {_TABLE}, collected_at, row_count,
        list_sum(segment_bytes) / 1024 AS size_kb
 FROM table_stats
 QUALIFY row_number() OVER (
-    PARTITION BY {_TABLE} ORDER BY collected_at DESC NULLS LAST, row_count DESC NULLS LAST, size_kb DESC NULLS LAST) = 1"""
+    PARTITION BY {_TABLE} ORDER BY collected_at DESC NULLS LAST, row_count DESC NULLS LAST,
+    size_kb DESC NULLS LAST) = 1"""
 
 ROW_ESTIMATE = f"""
 WITH usable AS (FROM ({LATEST_TABLE_STATISTICS}) WHERE row_count IS NOT NULL AND (age_days IS NULL OR age_days <= 7)),
 counted (db_name, table_name, exact) AS (
     {" UNION ALL ".join(f"SELECT 'LOCAL', '{table}', count(*) FROM {table}" for table in _MARKABLE)})
 SELECT {_TABLE},
-       CASE WHEN row_count IS NOT NULL THEN 'statistics' WHEN exact IS NOT NULL THEN 'count' ELSE 'count_needed' END AS method,
+       CASE WHEN row_count IS NOT NULL THEN 'statistics' WHEN exact IS NOT NULL THEN 'count'
+           ELSE 'count_needed' END AS method,
        coalesce(row_count, exact) AS estimated_rows
 FROM (SELECT DISTINCT {_TABLE} FROM catalog_columns) LEFT JOIN usable USING ({_TABLE})
 LEFT JOIN counted USING (db_name, table_name)"""
 
 SLICE_COUNT_RULES = f"""
-SELECT {_TABLE}, row_count, {oracle_slices("row_count")} AS oracle_slices, {teradata_slices("row_count")} AS teradata_slices
+SELECT {_TABLE}, row_count, {oracle_slices("row_count")} AS oracle_slices,
+       {teradata_slices("row_count")} AS teradata_slices
 FROM ({LATEST_TABLE_STATISTICS})"""
 
 SPLIT_COLUMN_UNIQUE_INDEX = f"""
@@ -126,7 +134,8 @@ chosen AS (
     FROM typed LEFT JOIN (FROM members JOIN narrowest USING ({_TABLE}, index_name)) USING ({_TABLE}, column_name)
     WHERE nullable = 'N'
     QUALIFY row_number() OVER (
-        PARTITION BY {_TABLE} ORDER BY index_name IS NULL, num_distinct DESC NULLS LAST, column_position, column_name) = 1)
+        PARTITION BY {_TABLE} ORDER BY index_name IS NULL, num_distinct DESC NULLS LAST, column_position,
+        column_name) = 1)
 SELECT {_TABLE}, column_name AS split_column, data_type, coalesce(basis, 'none') AS basis
 FROM (SELECT DISTINCT {_TABLE} FROM own) LEFT JOIN chosen USING ({_TABLE})"""
 
@@ -134,16 +143,19 @@ SPLIT_COLUMN_PRIMARY_INDEX = f"""
 WITH own AS (SELECT * REPLACE (trim(data_type, ' ') AS data_type) FROM catalog_columns WHERE db_type = 'TERADATA'),
 chosen AS (
     FROM (SELECT *, unnest(indexes) AS entry FROM own)
-    WHERE nullable = 'N' AND entry.index_type IN ('P', 'Q') AND data_type IN ('DA', 'I', 'I1', 'I2', 'I8', 'TS', 'TZ', 'D', 'CV')
+    WHERE nullable = 'N' AND entry.index_type IN ('P', 'Q')
+        AND data_type IN ('DA', 'I', 'I1', 'I2', 'I8', 'TS', 'TZ', 'D', 'CV')
     QUALIFY row_number() OVER (
-        PARTITION BY {_TABLE} ORDER BY data_type = 'CV', entry.index_position NULLS LAST, column_position, column_name) = 1)
+        PARTITION BY {_TABLE} ORDER BY data_type = 'CV', entry.index_position NULLS LAST, column_position,
+        column_name) = 1)
 SELECT {_TABLE}, column_name AS split_column, data_type
 FROM (SELECT DISTINCT {_TABLE} FROM own) LEFT JOIN chosen USING ({_TABLE})"""
 
 INGESTION_PLAN = f"""
 WITH starting AS (
     SELECT j.*, source_db_name AS db_name, base_schema AS schema_name, source_table_name AS table_name, is_present
-    FROM job_streams j JOIN ({JOB_START_DECISION}) USING (job_stream_id) JOIN ({SCHEMA_PRESENCE_CHECK}) USING ({_SOURCE})
+    FROM job_streams j JOIN ({JOB_START_DECISION}) USING (job_stream_id)
+    JOIN ({SCHEMA_PRESENCE_CHECK}) USING ({_SOURCE})
     WHERE workflow_type = 'SRC2STG' AND decision = 'start'),
 known AS (
     SELECT job_stream_id, s.row_count, if(t.table_name IS NULL, oracle_slices, teradata_slices) AS wanted,
@@ -151,22 +163,25 @@ known AS (
            CASE WHEN NOT is_present THEN 'no_metadata'
                 WHEN regexp_matches(where_clause, '\\S') OR extract_type NOT IN ('', 'ALL_DATA') OR s.row_count IS NULL
                      OR age_days > 7 THEN 'count_needed' END AS blocked
-    FROM starting LEFT JOIN ({LATEST_TABLE_STATISTICS}) s USING ({_TABLE}) LEFT JOIN ({SLICE_COUNT_RULES}) USING ({_TABLE})
-    LEFT JOIN ({SPLIT_COLUMN_UNIQUE_INDEX}) u USING ({_TABLE}) LEFT JOIN ({SPLIT_COLUMN_PRIMARY_INDEX}) t USING ({_TABLE}))
+    FROM starting LEFT JOIN ({LATEST_TABLE_STATISTICS}) s USING ({_TABLE})
+    LEFT JOIN ({SLICE_COUNT_RULES}) USING ({_TABLE})
+    LEFT JOIN ({SPLIT_COLUMN_UNIQUE_INDEX}) u USING ({_TABLE})
+    LEFT JOIN ({SPLIT_COLUMN_PRIMARY_INDEX}) t USING ({_TABLE}))
 SELECT job_stream_id, coalesce(blocked, if(wanted > 1 AND found IS NULL, 'no_split_column', 'ready')) AS outcome,
        if(blocked IS NULL, row_count, NULL) AS estimated_rows, if(blocked IS NULL, wanted, NULL) AS slices,
        if(blocked IS NULL AND wanted > 1, found, NULL) AS split_column
 FROM known"""
 
 _COLUMN_COUNTS = " UNION ALL ".join(
-    f"SELECT '{column}', {position}, count(*), count(*) - count({column}), count(DISTINCT {column}) FROM source_postings"
-    for position, column in enumerate(_POSTING_COLUMNS)
+    f"SELECT '{column}', {place}, count(*), count(*) - count({column}), count(DISTINCT {column}) FROM source_postings"
+    for place, column in enumerate(_POSTING_COLUMNS)
 )
 
 SPLIT_COLUMN_FROM_DATA = f"""
 WITH counts (column_name, place, row_count, null_count, distinct_count) AS ({_COLUMN_COUNTS})
 SELECT column_name, null_count, distinct_count, distinct_count = row_count AS is_key_like,
-       if(null_count = 0, row_number() OVER (ORDER BY null_count > 0, distinct_count DESC, place), NULL)::INT AS split_rank
+       if(null_count = 0, row_number() OVER (ORDER BY null_count > 0, distinct_count DESC, place), NULL)::INT
+           AS split_rank
 FROM counts"""
 
 EQUAL_COUNT_BOUNDS = " UNION ALL BY NAME ".join(
@@ -187,10 +202,11 @@ SELECT slice_id, min(account_id) AS min_value, max(account_id) AS max_value, cou
        max(account_id) IS NULL AS is_null_slice
 FROM {sliced("source_postings", "account_id", 30)} GROUP BY 1"""
 
+_MARK_OF_KIND = ("'DATE', date_trunc('second', max({})::TIMESTAMP), NULL", "'ID', NULL, max({})")
 _ALL_MARKS = " UNION ALL ".join(
     f"SELECT '{table}', '{column}', {mark.format(column)} FROM {table}"
     for table, columns_by_kind in _MARKABLE.items()
-    for mark, columns in zip(("'DATE', date_trunc('second', max({})::TIMESTAMP), NULL", "'ID', NULL, max({})"), columns_by_kind)
+    for mark, columns in zip(_MARK_OF_KIND, columns_by_kind)
     for column in columns
 )
 
@@ -206,7 +222,8 @@ WITH marks AS (
                       WHERE committed_at::DATE <= run_date) AS to_mark
     FROM (SELECT DISTINCT committed_at::DATE AS run_date FROM source_postings)),
 seen AS (
-    SELECT *, coalesce(from_mark IS NULL OR updated_at > from_mark, false) AS taken, committed_at::DATE = run_date AS is_new
+    SELECT *, coalesce(from_mark IS NULL OR updated_at > from_mark, false) AS taken,
+           committed_at::DATE = run_date AS is_new
     FROM (SELECT *, lag(to_mark) OVER (ORDER BY run_date) AS from_mark FROM marks)
     JOIN source_postings ON committed_at::DATE <= run_date)
 SELECT run_date, from_mark, to_mark, count(*) FILTER (taken) AS extracted_rows,

@@ -13,7 +13,8 @@ _WHOLE_NUMBER = r'("(?:[^"\\]|\\.)*")|(\d)\.0\b'
 
 def json_value(text: str) -> str:
     """One spelling per JSON value; null for invalid JSON."""
-    return rf"CASE WHEN {strict_json(text)} THEN regexp_replace(json_normalize({text}), '{_WHOLE_NUMBER}', '\1\2', 'g') END"
+    spelled = rf"regexp_replace(json_normalize({text}), '{_WHOLE_NUMBER}', '\1\2', 'g')"
+    return f"CASE WHEN {strict_json(text)} THEN {spelled} END"
 
 
 def same(columns: tuple[str, ...]) -> str:
@@ -32,13 +33,15 @@ def classified(records: str, stage: str, fifo: str = "false", key: tuple[str, ..
 WITH batch AS {_valued(records)}, held AS {_valued(stage)},
 copies AS (
     SELECT *, CASE
-        WHEN EXISTS (FROM batch o WHERE {content} AND o.record_sequence_id > r.record_sequence_id) THEN 'Passed_Dup_PreStg'
+        WHEN EXISTS (FROM batch o WHERE {content} AND o.record_sequence_id > r.record_sequence_id)
+            THEN 'Passed_Dup_PreStg'
         WHEN EXISTS (FROM held o WHERE {content}) THEN 'Passed_Dup_Stg' END AS copy
     FROM batch r),
 undecided AS (FROM copies WHERE copy IS NULL)
 SELECT * EXCLUDE (value, copy) REPLACE (CASE
     WHEN copy IS NOT NULL THEN copy
-    WHEN {fifo} AND record_sequence_id > (SELECT min(record_sequence_id) FROM undecided o WHERE {same(key)}) THEN 'Deferred'
+    WHEN {fifo} AND record_sequence_id > (SELECT min(record_sequence_id) FROM undecided o WHERE {same(key)})
+        THEN 'Deferred'
     WHEN NOT {fifo} AND source_ts < (SELECT max(source_ts) FROM undecided o WHERE {same(key)}) THEN 'Passed'
     WHEN EXISTS (FROM held o WHERE {same(key)} AND o.source_ts >= r.source_ts) THEN 'Passed'
     WHEN EXISTS (FROM held o WHERE {same(key)} AND o.status <> 'Completed') THEN 'Deferred'
@@ -60,7 +63,8 @@ WITH winners AS (
     SELECT * FROM {changes} r WHERE {_guard(stage, guard_key)} IS NULL
     QUALIFY {" OR ".join(f"{column} IS NULL" for column in STAGE_KEY)}
         OR row_number() OVER (PARTITION BY {key} ORDER BY source_ts DESC NULLS LAST, record_sequence_id DESC) = 1)
-SELECT o.source, o.object_name, o.table_name, o.table_key, o.object_id, if({taken}, r.source_ts, o.source_ts) AS source_ts,
+SELECT o.source, o.object_name, o.table_name, o.table_key, o.object_id,
+       if({taken}, r.source_ts, o.source_ts) AS source_ts,
        if({taken}, r.payload_json, o.payload_json) AS payload_json, if({taken}, r.deleted, o.deleted) AS deleted,
        if({taken}, 'UnProcessed', o.status) AS status, if({taken}, '900001', o.txn_id) AS txn_id, o.created_ts,
        if({taken}, {RUN_TIME}, o.last_updated) AS last_updated
@@ -72,7 +76,8 @@ FROM winners r WHERE NOT EXISTS (FROM {stage} o WHERE {same(STAGE_KEY)}))"""
 
 CLAIM_BATCH = """
 SELECT record_sequence_id, if(waits, 'InProgress', status) AS status,
-       if(waits OR is_new, '900001', execution_id) AS execution_id, if(waits OR is_new, '900001', txn_id) AS txn_id, is_new
+       if(waits OR is_new, '900001', execution_id) AS execution_id, if(waits OR is_new, '900001', txn_id) AS txn_id,
+       is_new
 FROM (SELECT *, status IN ('UnProcessed', 'Unprocessed', 'Deferred') AS waits,
              coalesce(lower(status) = 'unprocessed', false) AS is_new FROM prestage_records)"""
 
@@ -99,7 +104,8 @@ SELECT record_sequence_id,
 FROM {WAITING} r"""
 
 STALE_CHANGES = f"""
-FROM (SELECT record_sequence_id, source_ts, (SELECT max(source_ts) FROM stage_records o WHERE {same(KEY)}) AS stage_source_ts
+FROM (SELECT record_sequence_id, source_ts,
+(SELECT max(source_ts) FROM stage_records o WHERE {same(KEY)}) AS stage_source_ts
       FROM {WAITING} r)
 WHERE source_ts <= stage_source_ts"""
 
@@ -127,9 +133,12 @@ SELECT record_sequence_id, object_name, object_id, source, table_name, table_key
 FROM prestage_records WHERE cdc_status = 'UNPROCESSED'"""
 
 RUN_STATUS_SUMMARY = f"""
-SELECT txn_id, count(DISTINCT file_name) AS files, count(*) AS in_batch, count(*) FILTER (status = 'Deferred') AS deferred,
-       count(*) FILTER (status = 'Passed') AS passed, count(*) FILTER (status = 'Passed_Dup_PreStg') AS passed_dup_prestg,
-       count(*) FILTER (status = 'Passed_Dup_Stg') AS passed_dup_stg, count(*) FILTER (status = 'Completed') AS completed,
+SELECT txn_id, count(DISTINCT file_name) AS files, count(*) AS in_batch,
+       count(*) FILTER (status = 'Deferred') AS deferred,
+       count(*) FILTER (status = 'Passed') AS passed,
+       count(*) FILTER (status = 'Passed_Dup_PreStg') AS passed_dup_prestg,
+       count(*) FILTER (status = 'Passed_Dup_Stg') AS passed_dup_stg,
+       count(*) FILTER (status = 'Completed') AS completed,
        count(*) FILTER (status = 'Error') AS errored
 FROM {_CLAIMED} GROUP BY 1"""
 
@@ -154,13 +163,15 @@ STAGE_COMPLETION_AUDIT = f"""
 WITH last_changes AS (
     SELECT *, coalesce('value ' || value, 'text ' || payload_json) AS content FROM {_valued("prestage_records")}
     WHERE status = 'Completed' AND {" AND ".join(f"{column} IS NOT NULL" for column in (*STAGE_KEY, "source_ts"))}
-    QUALIFY row_number() OVER (PARTITION BY {", ".join(STAGE_KEY)} ORDER BY source_ts DESC, record_sequence_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY {", ".join(STAGE_KEY)} ORDER BY source_ts DESC,
+    record_sequence_id DESC) = 1),
 held AS (SELECT *, coalesce('value ' || value, 'text ' || payload_json) AS content FROM {_valued("stage_records")})
 SELECT r.source, r.object_name, r.table_name, r.table_key, r.record_sequence_id, count(o.created_ts) AS stage_rows,
        CASE WHEN stage_rows = 0 THEN 'missing' WHEN stage_rows > 1 THEN 'repeated'
             WHEN bool_or(o.source_ts IS NULL OR o.source_ts < r.source_ts) THEN 'behind'
             WHEN bool_or(o.source_ts = r.source_ts
-                         AND (o.deleted IS DISTINCT FROM r.deleted OR o.content IS DISTINCT FROM r.content)) THEN 'different'
+                         AND (o.deleted IS DISTINCT FROM r.deleted OR o.content IS DISTINCT FROM r.content))
+                             THEN 'different'
        END AS finding
 FROM last_changes r LEFT JOIN held o ON {same(STAGE_KEY)}
 GROUP BY 1, 2, 3, 4, 5 HAVING finding IS NOT NULL"""

@@ -25,7 +25,8 @@ _IS_NEW = f"loaded_by <=> {literal(RUN.id)}"
 
 def _staged(spark: SparkSession, data_dir: str, *names: str) -> Store:
     """The store after a run over the landing lines of the named objects, or of all."""
-    job = StagingJob(staging_store(spark, data_dir), read_objects(spark, data_dir, replacements=True), RUN, names or None)
+    objects = read_objects(spark, data_dir, replacements=True)
+    job = StagingJob(staging_store(spark, data_dir), objects, RUN, names or None)
     job.execute(read_table(spark, data_dir, "landing_lines"))
     return job.store
 
@@ -51,7 +52,7 @@ def staging_run_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_run_family_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run staging for the product family, whose tables are cleared first if its records still wait. Returns the stage."""
+    """The stage after a run for the product family, whose tables are cleared first if its records still wait."""
     return published_stage(_staged(spark, data_dir, FAMILY_FEED))
 
 

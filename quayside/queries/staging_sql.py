@@ -7,8 +7,10 @@ _ALL_FEEDS = "upper(object_name) <> 'PRODUCT_BC'"
 _FAMILY = "table_name IN ('PRODUCT_CLASSIFICATION_V', 'MAST', 'STPO')"
 
 
-def run(feeds: str = _ALL_FEEDS, *, lines: str = "landing_lines", redrive: bool = False, accepted: str = "Completed") -> str:
-    """Common table expressions for a run over the `feeds`, up to its `accepted` records and the pre-stage `after` it."""
+def run(
+    feeds: str = _ALL_FEEDS, *, lines: str = "landing_lines", redrive: bool = False, accepted: str = "Completed"
+) -> str:
+    """Common table expressions for a run over `feeds`, up to its `accepted` records and the pre-stage `after` it."""
     batch = "(FROM claimed WHERE is_ours AND status IN ('UnProcessed', 'Unprocessed', 'Deferred'))"
     return f"""WITH
 chosen AS (
@@ -33,7 +35,8 @@ accepted AS (FROM verdicts WHERE status = 'InProgress'),
 after AS (
     SELECT c.* REPLACE (
         CASE WHEN v.status = 'InProgress' THEN '{accepted}' ELSE coalesce(v.status, c.status) END AS status,
-        CASE WHEN v.status <> 'InProgress' THEN '' WHEN c.in_batch THEN '900001' ELSE c.execution_id END AS execution_id,
+        CASE WHEN v.status <> 'InProgress' THEN '' WHEN c.in_batch THEN '900001'
+            ELSE c.execution_id END AS execution_id,
         if(c.in_batch, '900001', c.txn_id) AS txn_id)
     FROM claimed c LEFT JOIN verdicts v USING (record_sequence_id))"""
 
@@ -67,8 +70,10 @@ SELECT carried AS object_name, '900001' AS txn_id,
        (SELECT count(*) FROM fed WHERE folder_object = carried) AS lines,
        (SELECT count(*) FROM loaded WHERE folder_object = carried) AS new_records,
        count(record_sequence_id) AS in_batch, count(*) FILTER (status = 'Deferred') AS deferred,
-       count(*) FILTER (status = 'Passed') AS passed, count(*) FILTER (status = 'Passed_Dup_PreStg') AS passed_dup_prestg,
-       count(*) FILTER (status = 'Passed_Dup_Stg') AS passed_dup_stg, count(*) FILTER (status = 'Completed') AS completed
+       count(*) FILTER (status = 'Passed') AS passed,
+       count(*) FILTER (status = 'Passed_Dup_PreStg') AS passed_dup_prestg,
+       count(*) FILTER (status = 'Passed_Dup_Stg') AS passed_dup_stg,
+       count(*) FILTER (status = 'Completed') AS completed
 FROM chosen LEFT JOIN after ON after.object_name = carried AND after.in_batch GROUP BY carried"""
 
 STAGING_RUN_RESTART = f"""{run()}
@@ -80,7 +85,8 @@ FROM (SELECT DISTINCT file_path FROM fed) r"""
 FIFO_DRAIN = f"""
 WITH first_verdicts AS {classified(f"(FROM {WAITING} WHERE source_ts IS NOT NULL)", "stage_records", fifo="true")},
 flagged AS (
-    SELECT *, NOT starts_with(status, 'Passed_Dup') AND {" AND ".join(f"{column} IS NOT NULL" for column in KEY)} AS queues
+    SELECT *, NOT starts_with(status, 'Passed_Dup')
+           AND {" AND ".join(f"{column} IS NOT NULL" for column in KEY)} AS queues
     FROM first_verdicts),
 queued AS (
     SELECT record_sequence_id, source_ts, row_number() OVER turns AS turn,

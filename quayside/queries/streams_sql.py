@@ -16,10 +16,12 @@ FROM pieces GROUP BY 1, 2"""
 STREAM_STAGE_UPSERT = f"""
 WITH winners AS (
     FROM {WAITING} WHERE {" AND ".join(f"{column} IS NOT NULL" for column in (*STAGE_KEY, "source_ts"))}
-    QUALIFY row_number() OVER (PARTITION BY {", ".join(STAGE_KEY)} ORDER BY source_ts DESC, record_sequence_id DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY {", ".join(STAGE_KEY)} ORDER BY source_ts DESC,
+    record_sequence_id DESC) = 1)
 SELECT o.source, o.object_name, o.table_name, o.table_key, coalesce(r.source_ts, o.source_ts) AS source_ts,
        if(r.source_ts IS NULL, o.payload_json, r.payload_json) AS payload_json,
-       if(r.source_ts IS NULL, o.deleted, r.deleted) AS deleted, if(r.source_ts IS NULL, o.status, 'UnProcessed') AS status
+       if(r.source_ts IS NULL, o.deleted, r.deleted) AS deleted,
+       if(r.source_ts IS NULL, o.status, 'UnProcessed') AS status
 FROM stage_records o LEFT JOIN winners r ON {same(STAGE_KEY)} AND coalesce(o.source_ts, '-infinity') < r.source_ts
 UNION ALL
 SELECT {", ".join(STAGE_KEY)}, source_ts, payload_json, deleted, 'UnProcessed'

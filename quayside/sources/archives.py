@@ -43,4 +43,5 @@ def read_members(contents: DataFrame, processing: Folder) -> DataFrame:
 def move(files: DataFrame, root: Folder) -> None:
     """Move each `file_path` below `root` to its `archive_path` now, in parallel. Files moved before are skipped."""
     moves = files.select("file_path", "archive_path").repartition(shuffle_partitions(files), "file_path")
-    moves.mapInArrow(partial(task_files.move_files, root.location), moves.schema).write.format("noop").mode("append").save()
+    moved = moves.mapInArrow(partial(task_files.move_files, root.location), moves.schema)
+    moved.write.format("noop").mode("append").save()

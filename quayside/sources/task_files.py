@@ -52,9 +52,8 @@ def unpack_archives(root: str, processing: str, batches: Iterator[pa.RecordBatch
                     # Spark's text reader tells a compressed member by its ending.
                     unpacked = f"{folder}/{place}{'.gz' if name.endswith('.gz') else ''}"
                     _write_whole(target, f"{processing_path}/{unpacked}", content)
-                    yield pa.RecordBatch.from_pylist(
-                        [{"archive_name": archive, "member_name": name, "packed_at": packed_at, "unpacked_path": unpacked}]
-                    )
+                    entry = {"archive_name": archive, "member_name": name, "packed_at": packed_at}
+                    yield pa.RecordBatch.from_pylist([entry | {"unpacked_path": unpacked}])
 
 
 def _tar_members(packed: IO[bytes]) -> Iterator[tuple[str, datetime, IO[bytes]]]:

@@ -13,7 +13,8 @@ from quayside.functions.sql import literal, none_null
 from quayside.functions.statuses import AWAITS_FEED
 from quayside.model import RECORD_KEY, STAGE_KEY, Run, utc_now
 from quayside.operators.change_feed import feed_rows
-from quayside.operators.classify import waiting, with_copy_group
+from quayside.operators.classify import waiting
+from quayside.operators.compare import with_copy_group
 from quayside.operators.merge import IS_LATER, upsert
 from quayside.plans.staging_tables import CHANGE_FEED, STAGE, Rewrite
 from quayside.sources.store import Store, Transaction

@@ -58,9 +58,10 @@ def _maybe(random: Random, value, share: float = 0.05):
 def _change(random: Random) -> dict:
     """A third of all changes belong to one key, and times are few enough to tie."""
     is_hot = random.random() < 0.35
+    objects = ["CUSTOMER"] * (12 if is_hot else 2) + ["ORDER", "PRODUCT", "CONTRACT", "OLD", None]
     return {
         "source": _maybe(random, "ERP", 0.02),
-        "object_name": random.choice(["CUSTOMER"] * (12 if is_hot else 2) + ["ORDER", "PRODUCT", "CONTRACT", "OLD", None]),
+        "object_name": random.choice(objects),
         "table_name": "T" if is_hot else random.choice(["T", "MAST", "MAST", "T", "t", None]),
         "table_key": "1" if is_hot else _maybe(random, str(random.randrange(2, 25))),
         "object_id": _maybe(random, f"id{random.randrange(5)}"),
@@ -72,10 +73,10 @@ def _change(random: Random) -> dict:
 
 
 def _record(random: Random, number: int) -> dict:
-    other_statuses = ["Unprocessed", "Deferred", "UNPROCESSED", "UnProcessed ", "Completed", "InProgress", "Reprocess", None]
+    others = ["Unprocessed", "Deferred", "UNPROCESSED", "UnProcessed ", "Completed", "InProgress", "Reprocess", None]
     return _change(random) | {
         "record_sequence_id": (number * 7919) % 100_003 - 50,
-        "status": random.choice(["UnProcessed"] * 10 + other_statuses),
+        "status": random.choice(["UnProcessed"] * 10 + others),
         "execution_id": random.choice(["", "41", None]),
         "txn_id": random.choice(["", "41", "42", None]),
         "file_name": random.choice(["a.txt", "old/a.txt", "B.TXT"]),
@@ -105,7 +106,7 @@ def _landing_lines(random: Random) -> list[dict]:
                     random.choice(["UnProcessed"] * 12 + ["UNPROCESSED", "Deferred", "Done", "UnProcessed ", "}"]),
                 ]
                 line = separator.join(fields)
-                broken = [None, "", "  ", line[:40], line + line, separator.join(fields[3:]), separator.join(fields[:7])]
+                broken = [None, "", "  ", line[:40], line + line, *map(separator.join, (fields[3:], fields[:7]))]
                 lines.append(
                     {
                         "file_path": f"{folder}/{file_name}",
@@ -127,8 +128,9 @@ def _write_control(folder: Path) -> None:
         *((8, "PRODUCT", "x", "xx"), (9, "PRODUCT", "x", "xx"), (10, None, "a", "b"), (11, "ORDER", None, "b")),
     ]
     write_table(folder, "text_replacements", [dict(zip(("rule_id", "object_name", "src", "tgt"), r)) for r in rules])
-    manifest = ["a.tgz|a.txt|20240310023000", "a.tgz|x/A.TXT|20240230000000|more", "|gone.txt", "a.tgz||202403100230001"]
-    write_table(folder, "manifest_lines", _numbered("logs/contents.log", [*manifest, "only", " ", "", None]))
+    manifest = ["a.tgz|a.txt|20240310023000", "a.tgz|x/A.TXT|20240230000000|more", "|gone.txt"]
+    manifest += ["a.tgz||202403100230001", "only", " ", "", None]
+    write_table(folder, "manifest_lines", _numbered("logs/contents.log", manifest))
 
 
 def _numbered(path: str, texts: list) -> list[dict]:
@@ -144,7 +146,9 @@ def _posting(random: Random, number: int) -> dict:
         "account_id": random.choice([5, 5, None, random.randrange(-50, 50), random.randrange(200), 2**62]),
         "document_no": random.choice(["", " a", "Z'", "\\", "\U0001f600", "\uffe5", f"D{random.randrange(400)}"]),
         "posting_date": START.date() + timedelta(days=random.choice([3, random.randrange(12)])),
-        "amount": random.choice([None, Decimal(0), Decimal("49.90"), Decimal(random.randrange(-(10**17), 10**17)) / 100]),
+        "amount": random.choice(
+            [None, Decimal(0), Decimal("49.90"), Decimal(random.randrange(-(10**17), 10**17)) / 100]
+        ),
         "currency": random.choice(["EUR", "eur", "USD", None]),
         "state": random.choice(["POSTED", "VOID", None]),
         "updated_at": None if number < 140 else _maybe(random, updated),
@@ -155,7 +159,7 @@ def _posting(random: Random, number: int) -> dict:
 def _write_catalog(folder: Path, random: Random) -> None:
     columns, stats = [], []
     tables = [("FAR", random.choice(["S", "BASE"]), f"T{number}") for number in range(60)]
-    for table in [*tables, ("LOCAL", "MAIN", "source_postings"), ("LOCAL", "MAIN", "orders"), ("LOCAL", "MAIN", "gone")]:
+    for table in tables + [("LOCAL", "MAIN", name) for name in ("source_postings", "orders", "gone")]:
         named = dict(zip(("db_name", "schema_name", "table_name"), table))
         family = random.choice(["ORACLE", "TERADATA"])
         types = ["NUMBER", "DATE", "VARCHAR2", "CLOB"] if family == "ORACLE" else ["I ", "CV", "DA", "BO"]
@@ -241,7 +245,8 @@ def _write_jobs(folder: Path, random: Random) -> None:
 
     nightly = [
         *("  # comment", " \t", None, line("LOCAL", "MAIN", "source_postings", "~no_such_column > 1")),
-        *(line("LOCAL", "MAIN", "\tsource_postings ", "updated_at~ state = 'VOID'"), line("LOCAL", "X", "source_postings")),
+        line("LOCAL", "MAIN", "\tsource_postings ", "updated_at~ state = 'VOID'"),
+        line("LOCAL", "X", "source_postings"),
         *(line("LOCAL", "MAIN", "gone"), line("LOCAL", "MAIN", "events"), line("LOCAL", " ", "orders")),
         *(line("LOCAL", "MAIN", "orders", "~~"), line("LOCAL", "MAIN", "orders", "o_orderkey~")),
     ]

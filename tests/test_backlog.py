@@ -3,6 +3,8 @@
 from collections import Counter
 from itertools import count
 
+import pytest
+
 from quayside.operators.classify import classify, waiting
 from quayside.plans.backlog import backfill_by_day, drain_fifo
 from quayside.plans.staging_tables import PRESTAGE, STAGE, create_staging_tables
@@ -46,7 +48,8 @@ def test_drain_equals_redriving_until_nothing_is_deferred(at_scale, odd_dir):
     assert_published(store, statuses, stage)
 
 
-def test_backfill_equals_one_run_per_day(at_scale, odd_dir):
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_backfill_equals_one_run_per_day(request, session, odd_dir):
     records, stage, statuses = backlog(odd_dir)
     expected = []
     for day in sorted({record["created_ts"].date() for record in records}):
@@ -56,7 +59,7 @@ def test_backfill_equals_one_run_per_day(at_scale, odd_dir):
         counts = [outcomes[status] for status in ("Passed_Dup_PreStg", "Passed_Dup_Stg", "Passed", "Completed")]
         expected.append((day, len(verdicts), *counts, len(stage)))
 
-    store = staging_store(at_scale, odd_dir)
+    store = staging_store(request.getfixturevalue(session), odd_dir)
     assert sorted(map(tuple, backfill_by_day(store, RUN).drop("txn_id").collect())) == expected
     assert_published(store, statuses, stage)
     assert store.superseded_folders() == []

@@ -38,7 +38,8 @@ def pending_jobs(data_dir: str) -> list[dict]:
     """The pending local jobs, each with its `mark` and the `sql` for its rows, which is None if it cannot be loaded."""
     database = connect(data_dir)
     marks = {tuple(row[:2]): row[2:] for row in database.execute(HIGH_WATER_MARKS).fetchall()}
-    cursor = database.execute(f"{JOBS_AND_SLICES} FROM jobs WHERE (active_ind, run_status, source_db_name) = ('Y', 'P', 'LOCAL')")
+    is_pending = "(active_ind, run_status, source_db_name) = ('Y', 'P', 'LOCAL')"
+    cursor = database.execute(f"{JOBS_AND_SLICES} FROM jobs WHERE {is_pending}")
     jobs = [dict(zip((column[0] for column in cursor.description), row)) for row in cursor.fetchall()]
     for job in jobs:
         kind, time, number = marks.get((job["source_table_name"], job["incremental_column"]), (None, None, None))
@@ -48,7 +49,8 @@ def pending_jobs(data_dir: str) -> list[dict]:
         try:
             database.execute(sql).fetchall()
             if job["load_type"] != "ALL_DATA":
-                sql = f"FROM ({sql}) WHERE {job['incremental_column']} > '{stored}'" if stored and kind == job["load_type"] else None
+                is_usable = stored and kind == job["load_type"]
+                sql = f"FROM ({sql}) WHERE {job['incremental_column']} > '{stored}'" if is_usable else None
         except duckdb.Error:
             sql = None
         job |= {"sql": sql, "rows": sql and len(database.execute(sql).fetchall())}
@@ -187,7 +189,10 @@ def test_unusable_requests_are_reported(loader_of):
     with pytest.raises(ValueError, match="database.schema.table"):
         load_requests.load_by_table(loader, "items")
     failed = loader.load([JOB, replace(JOB, job_stream_id="K", source_db_name="FAR")], Slicing("no_such_column"))
-    assert [load.message for load in failed] == ["items has no split column no_such_column", "database FAR cannot be reached"]
+    assert [load.message for load in failed] == [
+        "items has no split column no_such_column",
+        "database FAR cannot be reached",
+    ]
     assert {row.status for row in promote(loader.store, failed, "BR", RUN).collect()} == {"skipped"}
 
 

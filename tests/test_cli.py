@@ -38,7 +38,8 @@ def test_files_and_archives_are_staged_and_put_away(quayside, store, odd_dir, tm
 
 
 def test_parameter_file_is_loaded_once(quayside, store, odd_dir, tmp_path, capsys):
-    listing = put(tmp_path, "nightly.txt", b"# tables\nP~G~ORACLE~LOCAL~MAIN~orders~L~S~ORDERS~C~o_orderkey~\nshort~line\n")
+    entries = b"# tables\nP~G~ORACLE~LOCAL~MAIN~orders~L~S~ORDERS~C~o_orderkey~\nshort~line\n"
+    listing = put(tmp_path, "nightly.txt", entries)
     request = ("--database", f"LOCAL={odd_dir}", "--list", listing, "--inputs", odd_dir)
     assert quayside("init") == quayside("load", *request, "--second-layer", "BR") == quayside("load", *request) == 0
     assert values(store, "job_list_report", "status") == ["loaded", "rejected", "rejected", "skipped"]

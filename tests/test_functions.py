@@ -26,7 +26,8 @@ def test_literals_come_back_unchanged(at_scale):
 
 
 def test_conditions_are_combined_as_wholes(spark):
-    assert [row.id for row in spark.range(9).where(all_of("id = 1 or id = 7 -- two", " ", None, "id > 3")).collect()] == [7]
+    condition = all_of("id = 1 or id = 7 -- two", " ", None, "id > 3")
+    assert [row.id for row in spark.range(9).where(condition).collect()] == [7]
 
 
 def test_only_one_strict_object_is_valid(spark):
@@ -37,7 +38,8 @@ def test_only_one_strict_object_is_valid(spark):
 
 
 def test_canonical_form_is_equal_exactly_for_equal_values(spark):
-    texts = ['{"a":100,"b":[1,"x"]}', '{"b":[1.0,"\\u0078"], "a":1e2}', '{"a":"100","b":[1,"x"]}', '{"a":100,"b":["x",1]}']
+    texts = ['{"a":100,"b":[1,"x"]}', '{"b":[1.0,"\\u0078"], "a":1e2}']
+    texts += ['{"a":"100","b":[1,"x"]}', '{"a":100,"b":["x",1]}']
     texts += ['"1e2"', '"100"', "1E+2", "100.0", "0.00000015", "15e-8", "-0e0", "0", "null", '"null"', '"a\\/"', '"a/"']
     texts += ["12345678901234567890123", "12345678901234567890124", '["\\"",1e1]', '["\\u0022",10]', "1e-30", "2e-30"]
     canonical = evaluate(spark, json_values.canonical_json("given"), texts)
@@ -49,7 +51,8 @@ def test_canonical_form_is_equal_exactly_for_equal_values(spark):
 
 
 def test_invalid_json_has_no_canonical_form(spark):
-    check(spark, json_values.canonical_json("given"), dict.fromkeys([None, "", " ", "1 2", "1,2", "01e2", "{} x", "[1"]))
+    invalid = [None, "", " ", "1 2", "1,2", "01e2", "{} x", "[1"]
+    check(spark, json_values.canonical_json("given"), dict.fromkeys(invalid))
 
 
 def test_source_times(at_scale):
@@ -63,8 +66,8 @@ def test_source_times(at_scale):
 
 
 def test_repair_quotes_member_names(spark):
-    expected = {'{ID: "7", NOTE: "é\x07x"}': '{"ID": "7", "NOTE": "x"}', '{A: "b","c"}': r'{"A": "b\\"\\,\\"c"}', None: None}
-    check(spark, payloads.repaired("given"), expected)
+    expected = {'{ID: "7", NOTE: "é\x07x"}': '{"ID": "7", "NOTE": "x"}', '{A: "b","c"}': r'{"A": "b\\"\\,\\"c"}'}
+    check(spark, payloads.repaired("given"), expected | {None: None})
 
 
 def test_cleaning_drops_pairs_of_backslashes(spark):

@@ -16,7 +16,7 @@ JIT_LIMIT = 8000
 def test_intake_is_one_scan_without_shuffle_that_parses_each_payload_once_per_pass(spark, data_dir):
     recovered = intake.second_pass_load(spark, data_dir)
     plan = physical_plan(recovered)
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("parseJson"), plan.count("Python")) == (1, 0, 2, 0)
+    assert [plan.count(node) for node in ("FileScan", "Exchange", "parseJson", "Python")] == [1, 0, 2, 0]
     code = spark._jvm.PythonSQLUtils.explainString(recovered._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
 
@@ -34,7 +34,8 @@ def test_exact_bounds_need_no_global_sort(at_scale, data_dir):
 
 def test_resumed_slices_share_one_scan_with_their_ranges_pushed_down(spark, data_dir):
     database = local_database(spark, data_dir)
-    plan = physical_plan(database.read_slices(database.table("", "source_postings"), ["posting_id < 5", "posting_id > 9"]))
+    postings = database.table("", "source_postings")
+    plan = physical_plan(database.read_slices(postings, ["posting_id < 5", "posting_id > 9"]))
     assert plan.count("FileScan") == 1 and "Or(LessThan(posting_id,5),GreaterThan(posting_id,9))" in plan
 
 
@@ -45,6 +46,7 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark):
     rows = session.range(0, 9000, 1, 8).selectExpr(
         "id AS record_sequence_id",
         "'S' AS source",
+        "'O' AS object_name",
         "'T' AS table_name",
         "CAST(if(id % 3 = 0, 0, id) AS STRING) AS table_key",
         "TIMESTAMP_NTZ '2024-03-01' AS source_ts",

@@ -50,7 +50,8 @@ def test_no_rows_give_no_buckets(spark, operator):
 
 def test_slice_counts_around_every_threshold(odd_dir):
     counts = [edge * 1000 + step for edge in (0, 1, 5, 10, 50, 100, 500, 1000, 2000, 3000, 5000) for step in (-1, 0, 1)]
-    stated = connect(odd_dir).execute(f"SELECT n, {oracle_slices('n')}, {teradata_slices('n')} FROM unnest({counts}) t(n)")
+    sql = f"SELECT n, {oracle_slices('n')}, {teradata_slices('n')} FROM unnest({counts}) t(n)"
+    stated = connect(odd_dir).execute(sql)
     assert [(n, ORACLE_RULE.slices(n), TERADATA_RULE.slices(n)) for n in counts] == stated.fetchall()
 
 

@@ -87,7 +87,10 @@ def test_run_accounts_for_every_line(finished):
     ]
     assert stored(finished, tables.STAGE, "payload_json") == [('{"N": "first"}',), ('{"N": "new"}',)]
     assert stored(finished, tables.CHANGE_FEED, "record_sequence_id", "status") == [(5, "Completed"), (6, "Deferred")]
-    assert stored(finished, tables.ERROR_LEDGER, "line_number", "reason") == [(3, "unclaimable_status"), (4, "no_payload")]
+    assert stored(finished, tables.ERROR_LEDGER, "line_number", "reason") == [
+        (3, "unclaimable_status"),
+        (4, "no_payload"),
+    ]
     assert stored(finished, tables.FILE_LOG, "lines", "loaded") == [(1, None), (2, 2), (3, 3)]
     assert stored(finished, tables.RECORD_COUNTS, "object_id", "records") == [("c1", 2), ("o1", 2)]
     assert finished.read(tables.RECORD_LIST).count() == 4
@@ -144,7 +147,10 @@ def test_failed_merge_keeps_the_stage_and_feeds_nothing(spark, empty):
     with pytest.raises(MergeFailed, match="failure drill"):
         FailureDrill(empty, OBJECTS, RUN, ["ORDER"]).execute(lines(spark))
     assert empty.tables[tables.STAGE] == stage and tables.CHANGE_FEED not in empty.tables
-    assert stored(empty, tables.PRESTAGE, "status", "cdc_status") == [("Deferred", "UNPROCESSED"), ("Error", "UNPROCESSED")]
+    assert stored(empty, tables.PRESTAGE, "status", "cdc_status") == [
+        ("Deferred", "UNPROCESSED"),
+        ("Error", "UNPROCESSED"),
+    ]
     assert stored(empty, tables.EXECUTION_LOG, "status", "errored_rows") == [("FAILED", 1)]
     assert StagingJob(empty, OBJECTS, NEXT_RUN).step == Step.NEW
 

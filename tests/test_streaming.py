@@ -1,15 +1,16 @@
 """Streams end the same however their input is ordered, cut into batches, stopped and replayed."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from quayside.model import RECORD_FIELDS, STAGE_KEY
-from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, PRESTAGE, RUN_SUMMARY, STAGE
 from quayside.plans.staging import StagingJob
 from quayside.plans.staging_steps import acknowledge_stage
+from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, PRESTAGE, RUN_SUMMARY, STAGE
 from quayside.queries import intake_sql, records_sql, staging_sql, streams_sql
 from quayside.queries.common import read_objects, run_time, staging_store
 from quayside.sources.store import Store
@@ -28,7 +29,8 @@ def replayed(spark, odd_dir, tmp_path):
         rows = pq.read_table(f"{odd_dir}/{table}.parquet")
         (tmp_path / f"{table}.parquet").mkdir()
         for half in (1, 0):
-            pq.write_table(rows.take(list(range(half, len(rows), 2))), tmp_path / f"{table}.parquet" / f"{half}.parquet")
+            part = rows.take(list(range(half, len(rows), 2)))
+            pq.write_table(part, tmp_path / f"{table}.parquet" / f"{half}.parquet")
             with pytest.MonkeyPatch.context() as patch:
                 store = Store(folder)
                 if half:
@@ -66,7 +68,8 @@ def test_change_feed(replayed, odd_dir):
 
 
 def test_file_log(spark, replayed, odd_dir):
-    store = replayed("landing_lines", lambda rows, store: landing.log_arrivals(rows, store, read_objects(spark, odd_dir)))
+    objects = read_objects(spark, odd_dir)
+    store = replayed("landing_lines", lambda rows, store: landing.log_arrivals(rows, store, objects))
     assert_matches_sql(store.read(landing.ARRIVAL_LOG), odd_dir, streams_sql.STREAM_FILE_LOG)
 
 
@@ -82,7 +85,8 @@ def test_file_intake(spark, replayed, odd_dir):
 
 def test_incremental_copy_takes_rows_behind_its_moving_mark(replayed, odd_dir):
     start = datetime(2024, 3, 12)
-    store = replayed("source_postings", lambda rows, store: incremental.copy_new_rows(rows, store, "T", "updated_at", start))
+    copy = partial(incremental.copy_new_rows, target="T", column="updated_at", starting_mark=start)
+    store = replayed("source_postings", copy)
     assert_matches_sql(store.read("target/T"), odd_dir, f"FROM source_postings WHERE updated_at > '{start}'")
     latest = max(row["updated_at"] or start for row in table_rows(odd_dir, "source_postings"))
     assert incremental.stored_mark(store, "T") == latest.replace(microsecond=0)
@@ -91,12 +95,14 @@ def test_incremental_copy_takes_rows_behind_its_moving_mark(replayed, odd_dir):
 def test_staging_equals_one_run_per_delivery_despite_a_stop(spark, odd_dir, monkeypatch):
     database = connect(odd_dir)
     columns = ", ".join(table_rows(odd_dir, "prestage_records")[0])
-    for number, (day,) in enumerate(database.execute("SELECT DISTINCT landed_at::DATE FROM landing_lines ORDER BY 1").fetchall()):
+    days = database.execute("SELECT DISTINCT landed_at::DATE FROM landing_lines ORDER BY 1").fetchall()
+    for number, (day,) in enumerate(days):
         run = staging_sql.run(lines=f"(FROM landing_lines WHERE landed_at::DATE = '{day}')")
         database.execute(f"CREATE TABLE stage{number} AS {run} FROM {records_sql.merged('accepted', 'stage_records')}")
         database.execute(f"CREATE TABLE prestage{number} AS {run} SELECT {columns} FROM after")
         database.execute(f"CREATE OR REPLACE VIEW prestage_records AS FROM prestage{number}")
-        database.execute(f"CREATE OR REPLACE VIEW stage_records AS SELECT * REPLACE ('Completed' AS status) FROM stage{number}")
+        consumed = f"SELECT * REPLACE ('Completed' AS status) FROM stage{number}"
+        database.execute(f"CREATE OR REPLACE VIEW stage_records AS {consumed}")
 
     folder, objects = staging_store(spark, odd_dir).folder, read_objects(spark, odd_dir, replacements=True)
 
