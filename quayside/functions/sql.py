@@ -41,6 +41,12 @@ def none_null(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
+def partition_by(columns: Iterable[str]) -> str:
+    """A window's PARTITION BY clause. The leading hash changes no result, but spares its sort most comparisons."""
+    listed = ", ".join(columns)
+    return f"PARTITION BY xxhash64({listed}), {listed}"
+
+
 def all_of(*conditions: str | None) -> str:
     """The conjunction of the conditions that are not blank, each taken as a whole even if it ends in a comment."""
     given = [condition.strip() for condition in conditions if condition and condition.strip()]

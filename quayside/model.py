@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 from enum import StrEnum
 
 # Changes compete with each other per RECORD_KEY; the stage holds one row per STAGE_KEY.
-RECORD_KEY = ("source", "table_name", "table_key")
-STAGE_KEY = ("source", "object_name", "table_name", "table_key")
+# The most distinct column comes first because Spark's sorts settle most comparisons on a prefix of the first.
+RECORD_KEY = ("table_key", "table_name", "source")
+STAGE_KEY = (*RECORD_KEY, "object_name")
 
 # The fields of a change record, in the order of a landing line.
 RECORD_FIELDS = (

@@ -51,8 +51,8 @@ def together(records: DataFrame, stage: DataFrame, key: Sequence[str] = RECORD_K
     A small batch first sifts a large stage, so that only the stage rows of its own keys are ever shuffled.
     """
     staged = stage.where(none_null(key))
-    if not is_small(stage) and is_small(batch_keys := records.selectExpr(*key)):
-        staged = staged.join(F.broadcast(batch_keys), list(key), "left_semi")
+    if not is_small(stage) and is_small(records):
+        staged = staged.join(F.broadcast(records.selectExpr(*key)), list(key), "left_semi")
     columns = dict.fromkeys([*key, "object_name", "source_ts", "payload_json", "deleted", "status"])
     marked = staged.selectExpr(*columns, "true AS in_stage")
     return derive(records, in_stage="false").unionByName(marked, allowMissingColumns=True)
@@ -63,14 +63,19 @@ def with_shared_content(rows: DataFrame, key: Sequence[str] = RECORD_KEY) -> Dat
 
     Parsing payloads costs more than all the rest, and most rows are spared it this way.
     """
-    alike = f"count(*) OVER (PARTITION BY {', '.join(key)}, outline)"
-    counted = derive(derive(rows, outline=_OUTLINE), _alike=alike)
+    outlined = derive(rows, outline=_OUTLINE, key_hash=f"xxhash64({', '.join(key)})")
+    counted = derive(outlined, _alike=f"count(*) {over_key(key, 'outline')}")
     return derive(counted, content=f"CASE WHEN _alike > 1 THEN {CONTENT} END").drop("_alike")
 
 
+def over_key(key: Sequence[str], *finer: str) -> str:
+    """A window on the result of `with_shared_content`. All start with one hash, so they sort fast and share sorts."""
+    return f"OVER (PARTITION BY {', '.join(['key_hash', *key, *finer])})"
+
+
 def _over_copies(rows: DataFrame, key: Sequence[str], **facts: str) -> DataFrame:
     """Give every row aggregates over the rows of its key and content; null for a row that is sure to have no copy."""
-    window = f"OVER (PARTITION BY {', '.join(key)}, outline, content)"
+    window = over_key(key, "outline", "content")
     known = {name: f"CASE WHEN content IS NOT NULL THEN {sql} {window} END" for name, sql in facts.items()}
     return derive(with_shared_content(rows, key), **known).drop("outline")
 
@@ -78,8 +83,8 @@ def _over_copies(rows: DataFrame, key: Sequence[str], **facts: str) -> DataFrame
 def _compare_by_window(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     copies = _over_copies(rows.repartition(*key), key, _last_copy="max(record_sequence_id)", is_staged="max(in_stage)")
     matched = derive(copies, is_resent="(record_sequence_id < _last_copy) IS TRUE", is_staged="is_staged IS TRUE")
-    known = derive(matched, **{name: f"{sql} OVER (PARTITION BY {', '.join(key)})" for name, sql in _KEY_FACTS.items()})
-    return known.where("NOT in_stage").drop("_last_copy")
+    known = derive(matched, **{name: f"{sql} {over_key(key)}" for name, sql in _KEY_FACTS.items()})
+    return known.where("NOT in_stage").drop("_last_copy", "key_hash")
 
 
 def compare_hot_keys(rows: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
@@ -110,7 +115,7 @@ def with_copy_facts(rows: DataFrame, **facts: str) -> DataFrame:
     """
     keyed = rows.where(none_null(RECORD_KEY))
     skew = HotKeys(keyed, [*RECORD_KEY, _OUTLINE])
-    known = _over_copies(skew.ordinary(keyed), RECORD_KEY, **facts)
+    known = _over_copies(skew.ordinary(keyed), RECORD_KEY, **facts).drop("key_hash")
     if skew:
         hot = derive(skew.hot(keyed), content=CONTENT)
         known = known.unionByName(with_key_facts(hot, [*RECORD_KEY, "content"], **facts))

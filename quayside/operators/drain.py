@@ -7,16 +7,17 @@ and one is accepted exactly if it is later than everything before it. That is a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quayside.frames import aggregate, derive
-from quayside.functions.sql import none_null
+from quayside.functions.sql import none_null, partition_by
 from quayside.model import RECORD_KEY, Status
 from quayside.operators.compare import compare
 from quayside.operators.ranking import cut_points, range_number
 from quayside.operators.skew import HotKeys
 
-_KEY = ", ".join(RECORD_KEY)
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _TURNS = "count_if(status IS NULL)"
 _LATEST = "max(if(status IS NULL, source_ts, NULL))"
@@ -35,7 +36,7 @@ def take_turns(queue: DataFrame, skew: HotKeys) -> DataFrame:
 
     Every record must have a source time. `queue` is read more than once if there are hot keys.
     """
-    placed = _with_earlier(skew.ordinary(queue), _KEY)
+    placed = _with_earlier(skew.ordinary(queue), RECORD_KEY)
     if skew:
         placed = placed.unionByName(_with_earlier_in_blocks(skew.hot(queue)))
     is_stale = "source_ts <= greatest(stage_ts, _latest)"
@@ -46,8 +47,8 @@ def take_turns(queue: DataFrame, skew: HotKeys) -> DataFrame:
     ).drop("stage_ts", "_turns", "_latest")
 
 
-def _with_earlier(queue: DataFrame, partition: str) -> DataFrame:
-    earlier = f"OVER (PARTITION BY {partition} ORDER BY record_sequence_id {_EARLIER})"
+def _with_earlier(queue: DataFrame, group: Sequence[str]) -> DataFrame:
+    earlier = f"OVER ({partition_by(group)} ORDER BY record_sequence_id {_EARLIER})"
     return derive(queue, _turns=f"{_TURNS} {earlier}", _latest=f"{_LATEST} {earlier}")
 
 
@@ -56,10 +57,10 @@ def _with_earlier_in_blocks(queue: DataFrame) -> DataFrame:
     id_type = queue.schema["record_sequence_id"].dataType
     blocked = derive(queue, _block=range_number("record_sequence_id", cut_points(queue, "record_sequence_id"), id_type))
     block_key = [*RECORD_KEY, "_block"]
-    earlier = f"OVER (PARTITION BY {_KEY} ORDER BY _block {_EARLIER})"
+    earlier = f"OVER ({partition_by(RECORD_KEY)} ORDER BY _block {_EARLIER})"
     carried = aggregate(blocked, block_key, turns=_TURNS, latest=_LATEST).selectExpr(
         *block_key, f"sum(turns) {earlier} AS _turns_before", f"max(latest) {earlier} AS _latest_before"
     )
-    within = _with_earlier(blocked, f"{_KEY}, _block").join(carried, block_key, "left")
+    within = _with_earlier(blocked, block_key).join(carried, block_key, "left")
     whole = derive(within, _turns="_turns + coalesce(_turns_before, 0)", _latest="greatest(_latest, _latest_before)")
     return whole.drop("_block", "_turns_before", "_latest_before")

@@ -146,6 +146,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.selectExpr(*LINE_KEY, "reject_reason AS category", "full_string AS rejected_record")
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that lack a payload or the closing status. This finds torn deliveries without parsing any JSON."""
+    torn = f"(has_payload AND {_ENDS_UNPROCESSED}) IS NOT TRUE"
+    return where_once(split_lines(lines), torn).selectExpr(*LINE_KEY, "file_name", "full_string")
+
+
 def text_records(lines: DataFrame) -> DataFrame:
     """Undeleted records with time and payload left as unchecked text, to inspect what conversion would reject."""
     admitted = f"{WELL_FORMED} AND string_payload <> '{{}}' AND startswith(string_suffix, 'N')"
@@ -187,7 +193,7 @@ class LineSequence:
         self.length = self._blocks.total
 
     def number(self, lines: DataFrame, after: int) -> DataFrame:
-        """Add a `record_sequence_id` above `after` and at most `length` beyond it."""
+        """The lines of the listed files, each with a `record_sequence_id` above `after` by at most `length`."""
         offsets = self._blocks.values().selectExpr("value AS file_path", "before - first_line + 1 AS _offset")
         numbered = lookup(lines, offsets, ["file_path"], "inner")
         return derive(numbered, record_sequence_id=f"{after}L + (_offset + line_number)").drop("_offset")

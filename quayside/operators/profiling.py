@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quayside.functions.sql import identifier, literal
+from quayside.operators.skew import for_sketching
 
 # 2 ** 14 registers give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -31,7 +32,7 @@ def estimate_distincts(rows: DataFrame) -> DataFrame:
         sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_BITS})"
         return f"least(hll_sketch_estimate({sketch}), count({column}))"
 
-    return _profile(rows, estimate).drop("position")
+    return _profile(for_sketching(rows), estimate).drop("position")
 
 
 def best_split_column(rows: DataFrame) -> str | None:

@@ -19,7 +19,9 @@ from quayside.frames import aggregate
 from quayside.functions.sql import identifier, literal, one_of
 from quayside.operators.skew import is_small, shuffle_partitions
 
+# Many ranges let a search for a few ranks skip most rows; the upper limit keeps the cut points small enough for a plan.
 _RANGES_PER_PARTITION = 16
+_MAX_RANGES = 2**15
 
 
 def as_text(value: str, data_type: DataType) -> str:
@@ -42,7 +44,7 @@ def cut_points(rows: DataFrame, column: str) -> list[str]:
     if is_small(rows):
         return []
     values = rows.selectExpr(f"{identifier(column)} AS value").where("value IS NOT NULL")
-    wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows)
+    wanted = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_RANGES)
     sample = values.sample(fraction=wanted / max(values.count(), wanted), seed=1)
     text = as_text("cut", rows.schema[column].dataType)
     return sample.selectExpr(f"transform(array_sort(collect_set(value)), cut -> {text})").first()[0]

@@ -17,7 +17,7 @@ from quayside.functions.sql import literal, none_null
 from quayside.model import RECORD_KEY, STAGE_KEY, Status
 from quayside.operators import replay_task
 from quayside.operators.classify import verdict
-from quayside.operators.compare import CONTENT, compare_hot_keys, together, with_shared_content
+from quayside.operators.compare import CONTENT, compare_hot_keys, over_key, together, with_shared_content
 from quayside.operators.merge import consumed
 from quayside.operators.skew import HotKeys, lookup
 
@@ -46,7 +46,7 @@ def replay_runs(
 
 def _replay_in_tasks(rows: DataFrame) -> DataFrame:
     changes = with_shared_content(rows.repartition(*RECORD_KEY)).selectExpr(
-        f"min(record_sequence_id) OVER (PARTITION BY {', '.join(RECORD_KEY)}) AS key",
+        f"min(record_sequence_id) {over_key(RECORD_KEY)} AS key",
         "turn",
         "record_sequence_id AS id",
         "object_name",

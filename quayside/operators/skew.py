@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.frames import aggregate, derive
-from quayside.functions.sql import none_null, one_of
+from quayside.functions.sql import none_null, one_of, partition_by
 
 # How often a key must turn up in the sample to count as hot.
 _HOT_SIGHTINGS = 50
@@ -46,10 +46,18 @@ def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     return frame.repartition(tasks, *unique_key)
 
 
+def _tasks_to_fill_cluster(frame: DataFrame) -> int:
+    return max(2 * frame.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(frame))
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Scan in few, long tasks. Each task sends one sketch, and a single task has to merge them all."""
+    return frame.coalesce(_tasks_to_fill_cluster(frame))
+
+
 def for_partitioned_write(frame: DataFrame, column: str, partitions: int) -> DataFrame:
     """Size the tasks of a write in which each task may open a file per partition, so that the files are not tiny."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2 * cores, estimated_bytes(frame) // (partitions * _SCAN_TASK_BYTES))
+    tasks = max(_tasks_to_fill_cluster(frame), estimated_bytes(frame) // (partitions * _SCAN_TASK_BYTES))
     return spread(frame, column).coalesce(min(tasks, 2**31 - 1))
 
 
@@ -99,7 +107,7 @@ def lookup(
 def with_key_facts(rows: DataFrame, keys: Sequence[str], skew: HotKeys | None = None, /, **facts: str) -> DataFrame:
     """Give every row the named aggregates over all rows of its key; they are null for a key with a null in it."""
     skew = HotKeys(rows, keys) if skew is None else skew
-    window = f"OVER (PARTITION BY {', '.join(keys)})"
+    window = f"OVER ({partition_by(keys)})"
     windowed = {name: f"CASE WHEN {none_null(keys)} THEN {sql} {window} END" for name, sql in facts.items()}
     result = derive(skew.ordinary(rows), **windowed)
     if not skew:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType
 
 from quayside.frames import aggregate, derive
-from quayside.functions.sql import identifier, literal
+from quayside.functions.sql import all_of, identifier, literal
 from quayside.operators.ranking import Ranking, as_text, range_number
+from quayside.operators.skew import for_sketching
 
 # The quantile sketch misplaces a bound by at most one in this many rows.
 SKETCH_ACCURACY = 2_000
@@ -107,7 +108,7 @@ def _sketched_bounds(rows: DataFrame, column: str, slices: int) -> tuple[list[st
     shares = ", ".join(f"{number / slices}D" for number in range(1, slices + 1))
     sketch = f"percentile_approx({name}, array({shares}), {SKETCH_ACCURACY})"
     texts = f"transform({sketch}, bound -> {as_text('bound', rows.schema[column].dataType)})"
-    bounds, has_nulls = rows.selectExpr(texts, f"count({name}) < count(*)").collect()[0]
+    bounds, has_nulls = for_sketching(rows).selectExpr(texts, f"count({name}) < count(*)").collect()[0]
     return bounds or [], has_nulls
 
 
@@ -153,3 +154,16 @@ def sketched_slices(rows: DataFrame, column: str, slices: int) -> DataFrame:
         "coalesce(get(filter(filled, one -> one.place = slice_id).size, 0), 0) AS row_count",
         "total_rows",
     )
+
+
+def coverage(rows: DataFrame, selection: str | None, conditions: Sequence[str | None]) -> DataFrame:
+    """One row that says how well slice `conditions` cover a `selection`: the rows they miss, repeat or add."""
+    hits = " + ".join(["0", *(f"if({all_of(condition)}, 1, 0)" for condition in conditions)])
+    return aggregate(
+        rows.selectExpr(f"{all_of(selection)} IS TRUE AS selected", f"{hits} AS hits"),
+        [],
+        selected_rows="count_if(selected)",
+        missed_rows="count_if(selected AND hits = 0)",
+        repeated_rows="count_if(hits > 1)",
+        stray_rows="count_if(NOT selected AND hits > 0)",
+    )

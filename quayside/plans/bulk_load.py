@@ -72,6 +72,9 @@ class BulkLoader:
     def control(self) -> DataFrame:
         return self.store.read(JOB_CONTROL)
 
+    def source(self, load: Load) -> DataFrame:
+        return self._database(load).table(load.job.source_schema, load.job.source_table_name)
+
     def is_interrupted(self, job: LoadJob) -> bool:
         """Whether this store holds a load of the job that was registered but not published."""
         return job.job_stream_id in self.interrupted_ids
@@ -169,13 +172,10 @@ class BulkLoader:
             raise UnusableJob(f"database {load.job.source_db_name} cannot be reached")
         return self.databases[load.job.source_db_name]
 
-    def _source(self, load: Load) -> DataFrame:
-        return self._database(load).table(load.job.source_schema, load.job.source_table_name)
-
     def _register(self, loads: list[Load]) -> None:
         if not loads:
             return
-        rows = []
+        started, rows = utc_now(), []
         for load in loads:
             job = asdict(load.job) | {"workflow_type": job_control.EXTRACT_WORKFLOW, "active_ind": "Y", "seq_num": 1}
             rows += [job] if load.job.is_new else []
@@ -193,6 +193,7 @@ class BulkLoader:
                 mark = load.mark.isoformat() if isinstance(load.mark, datetime) else load.mark
                 change.notes[_note(load.id)] = [load.source_rows, load.split_column, mark]
                 change.tables.pop(slices_table(load.id), None)
+                load.steps.append(("register", started, utc_now()))
 
     @staticmethod
     def _due_slices(load: Load) -> list[Slice]:
@@ -227,7 +228,7 @@ class BulkLoader:
         if load.all_slices is not None and len(slices) == len(load.slices):
             rows = load.all_slices
         else:
-            rows = database.read_slices(self._source(load), [part.condition for part in slices])
+            rows = database.read_slices(self.source(load), [part.condition for part in slices])
         if len(slices) > 1 and not database.is_remote:
             rows = for_partitioned_write(rows, SLICE_POSITION, len(slices))
         numbers = ", ".join(str(part.number) for part in slices)
@@ -252,7 +253,7 @@ class BulkLoader:
 
     def _count_source(self, load: Load) -> int:
         """Count for a load that was planned elsewhere. A filter that cannot be evaluated selects nothing."""
-        source = self._source(load)
+        source = self.source(load)
         try:
             return source.where(all_of(load.job.where_clause)).count()
         except PySparkException as error:

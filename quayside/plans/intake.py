@@ -31,32 +31,36 @@ class Delivery:
     lines: int = 0
 
 
-def load_lines(store: Store, lines: DataFrame, objects: Objects, run: Run) -> dict[str, Delivery]:
-    """Load the files among `lines` that this store has not loaded yet, so that a rerun adds nothing."""
-    with store.transaction() as change:
-        return add_lines(store, change, in_new_files(store, lines), objects, run)
+@dataclass(frozen=True)
+class Intake:
+    """The records that a load stored, and what arrived by object name."""
 
+    records: DataFrame
+    deliveries: dict[str, Delivery]
 
-def in_new_files(store: Store, lines: DataFrame, ledger: str = LOADED_FILES) -> DataFrame:
-    """The lines whose file the table `ledger` does not name."""
-    if ledger not in store.tables:
-        return lines
-    arrived = lines.select("file_path").distinct()
-    return lookup(lines, arrived.join(store.read(ledger), "file_path", "left_anti"), ["file_path"], "left_semi")
 
+def load_lines(store: Store, lines: DataFrame, objects: Objects, run: Run) -> Intake:
+    """`add_lines` in a commit of its own."""
+    with store.transaction() as change:
+        return add_lines(store, change, lines, objects, run)
 
-def add_lines(store: Store, change: Transaction, lines: DataFrame, objects: Objects, run: Run) -> dict[str, Delivery]:
+
+def add_lines(
+    store: Store, change: Transaction, lines: DataFrame, objects: Objects, run: Run, *, reload: bool = False
+) -> Intake:
     """Append the records among `lines` to the pre-stage, the other lines to the error ledger, and log the files.
 
-    Returns what arrived, by object name. Lines outside the folders of `objects` are left alone.
+    Lines outside the folders of `objects` are left alone. So are, unless `reload` is set, those of files that the
+    store has loaded before; a rerun therefore adds nothing.
     """
-    files = change.append(
-        LOADED_FILES, derive(intake.list_files(intake.feed_lines(lines, objects)), txn_id=literal(run.id)), run.id
+    arrived = derive(intake.list_files(intake.feed_lines(lines, objects)), txn_id=literal(run.id))
+    if LOADED_FILES in store.tables and not reload:
+        arrived = arrived.join(store.read(LOADED_FILES), "file_path", "left_anti")
+    files, last_id = concurrently(
+        store.spark, [partial(change.append, LOADED_FILES, arrived, run.id), partial(_last_sequence_id, store)]
     )
     per_object = aggregate(files, ["object_name"], files="count(*)", lines="sum(lines)")
-    totals, sequence, last_id = concurrently(
-        store.spark, [per_object.collect, partial(intake.LineSequence, files), partial(_last_sequence_id, store)]
-    )
+    totals, sequence = concurrently(store.spark, [per_object.collect, partial(intake.LineSequence, files)])
     change.notes[_LAST_SEQUENCE_ID] = last_id + sequence.length
 
     numbered = sequence.number(intake.feed_lines(spread(lines, *intake.LINE_KEY), objects), last_id)
@@ -75,7 +79,7 @@ def add_lines(store: Store, change: Transaction, lines: DataFrame, objects: Obje
     # Parsing is the costly part, so the first write keeps its result for the other two.
     audited.persist()
     try:
-        change.append(PRESTAGE, audited.where("load_pass IS NOT NULL").selectExpr(*PRESTAGE_COLUMNS))
+        records = change.append(PRESTAGE, audited.where("load_pass IS NOT NULL").selectExpr(*PRESTAGE_COLUMNS))
         concurrently(
             store.spark,
             [
@@ -85,7 +89,7 @@ def add_lines(store: Store, change: Transaction, lines: DataFrame, objects: Obje
         )
     finally:
         audited.unpersist()
-    return {row.object_name: Delivery(row.files, row.lines) for row in totals}
+    return Intake(records, {row.object_name: Delivery(row.files, row.lines) for row in totals})
 
 
 def _last_sequence_id(store: Store) -> int:
@@ -104,4 +108,6 @@ def validate_lines(store: Store, lines: DataFrame, objects: Objects, run: Run) -
 
 def load_manifests(store: Store, lines: DataFrame) -> DataFrame:
     """Append the manifests that the contents table does not hold yet, and return the new rows."""
-    return store.append(MANIFEST_CONTENTS, intake.parse_manifests(in_new_files(store, lines, MANIFEST_CONTENTS)))
+    if MANIFEST_CONTENTS in store.tables:
+        lines = lookup(lines, store.read(MANIFEST_CONTENTS).select("file_path").distinct(), ["file_path"], "left_anti")
+    return store.append(MANIFEST_CONTENTS, intake.parse_manifests(lines))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from quayside.functions.sql import all_of, identifier
@@ -10,6 +12,7 @@ from quayside.operators.marks import ExtractType, Mark, above, high_water, mark_
 from quayside.operators.profiling import best_split_column
 from quayside.operators.slicing import by_equal_width, by_sketch
 from quayside.plans.loads import Load, LoadJob, Slice, Slicing, UnusableJob
+from quayside.session import concurrently
 from quayside.sources.databases import SLICE_POSITION, Database
 
 
@@ -24,9 +27,9 @@ def plan_load(load: Load, database: Database, slicing: Slicing, run: Run, catalo
     selection = _selection(job, table)
     selected = table.where(all_of(*selection))
 
-    # The mark is read first: a row that arrives during the extraction is then read twice instead of never.
-    load.mark = _read_mark(table, job.incremental_column)
-    load.source_rows = selected.count()
+    # The mark is read before extraction: a row that arrives meanwhile is then read twice instead of never.
+    probes = [partial(_read_mark, table, job.incremental_column), selected.count]
+    load.mark, load.source_rows = concurrently(table.sparkSession, probes)
 
     ranges: list[str | None] = [None]
     count = slicing.count or slicing.rule.slices(load.source_rows)

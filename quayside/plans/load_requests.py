@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from functools import reduce
+from itertools import batched, chain
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 
 from quayside.frames import derive, local_frame
@@ -21,6 +23,7 @@ from quayside.operators.job_control import (
     set_statuses,
 )
 from quayside.operators.skew import lookup
+from quayside.operators.slicing import coverage
 from quayside.plans.bulk_load import JOBS_PER_BATCH, BulkLoader
 from quayside.plans.loads import JOB_CONTROL, REQUEST_LOG, Load, LoadJob, LoadStatus, Slicing
 from quayside.session import materialize
@@ -32,6 +35,9 @@ REJECTED_JOB_LINES = "rejected_job_lines"
 JOB_LIST_REPORT = "job_list_report"
 
 _IS_ACTIVE_JOB = f"{IS_ACTIVE_EXTRACT} AND NOT {IS_SLICE}"
+_COVERAGE_SCHEMA = (
+    "job_stream_id string, selected_rows bigint, missed_rows bigint, repeated_rows bigint, stray_rows bigint"
+)
 _LOADED_LINE_SCHEMA = (
     "job_stream_id string, loaded_line bigint, source_rows bigint, target_rows bigint, mark_dtm timestamp_ntz, "
     "mark_id bigint"
@@ -99,6 +105,22 @@ def recombine_stopped(loader: BulkLoader, among: str = "true") -> list[Load]:
     return finished
 
 
+def check_coverage(loader: BulkLoader) -> DataFrame:
+    """For each of the `stopped_loads`, the `coverage` of its stored slices: what resuming it would get wrong.
+
+    The counts are null for a job whose table or conditions cannot be resolved.
+    """
+    spark, checked, unusable = loader.store.spark, [], []
+    for load in chain.from_iterable(stopped_loads(loader)):
+        try:
+            counts = coverage(loader.source(load), load.job.where_clause, [part.condition for part in load.slices])
+            checked.append(counts.selectExpr(literal(load.id), "*"))
+        except (PySparkException, LookupError) as error:
+            log.warning("%s cannot be checked: %s", load.id, error)
+            unusable.append({"job_stream_id": load.id})
+    return reduce(DataFrame.union, checked, local_frame(spark, unusable, _COVERAGE_SCHEMA))
+
+
 def reopen_jobs(store: Store, job_ids: Iterable[str]) -> None:
     """Make jobs pending again, so that their next load goes on from their stored marks."""
     with store.transaction() as change:

@@ -7,11 +7,11 @@ rewrite. Newly loaded and adopted rows lie in the rest partition until a run sor
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.sql import switch
+from quayside.functions.sql import one_of, switch
 from quayside.functions.statuses import AWAITS_FEED, IS_FINAL
 from quayside.model import Run
 from quayside.sources.store import REST, Store, Table, Transaction
@@ -47,10 +47,10 @@ def create_staging_tables(store: Store, prestage_path: str | None = None, stage_
         change.tables[STAGE] = Table(STAGE_SCHEMA, {REST: [stage_path] if stage_path else []})
 
 
-def records_touched_by(store: Store, run: Run, object_names: Iterable[str]) -> DataFrame:
-    """The part of the pre-stage in which the records of the latest run lie."""
+def records_touched_by(store: Store, run: Run, object_names: Collection[str]) -> DataFrame:
+    """The part of the pre-stage in which the records of the latest run over these objects lie."""
     partitions = [HISTORY + run.id, *(_OBJECT + name for name in object_names)]
-    return store.read(store.tables[PRESTAGE].only(partitions))
+    return store.read(store.tables[PRESTAGE].only(partitions)).where(one_of("object_name", object_names))
 
 
 class Rewrite:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.model import STAGE_KEY, Run
+from quayside.model import Run
 from quayside.objects import Objects
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.loads import create_job_control
@@ -24,7 +25,10 @@ LOCAL = "LOCAL"
 LOCAL_SCHEMA = "MAIN"
 LOCAL_TABLES = ("source_postings", "orders", "lineitem", "customer", "events")
 
-STAGE_CONTENT = (*STAGE_KEY, "object_id", "source_ts", "payload_json", "deleted", "status", "txn_id")
+# The key columns in the order in which results show them.
+KEY_COLUMNS = ("source", "table_name", "table_key")
+STAGE_KEY_COLUMNS = ("source", "object_name", "table_name", "table_key")
+STAGE_CONTENT = (*STAGE_KEY_COLUMNS, "object_id", "source_ts", "payload_json", "deleted", "status", "txn_id")
 
 
 def run_time() -> datetime:
@@ -59,8 +63,10 @@ def local_database(spark: SparkSession, data_dir: str) -> ParquetDatabase:
     return ParquetDatabase(spark, data_dir, LOCAL_TABLES)
 
 
-def new_loader(spark: SparkSession, data_dir: str, *, registered_jobs: bool) -> BulkLoader:
-    """A loader on a new store, whose job control starts from the given one or empty."""
+def new_loader(
+    spark: SparkSession, data_dir: str, *, registered_jobs: bool, tables: Iterable[str] = LOCAL_TABLES
+) -> BulkLoader:
+    """A loader for the local `tables` on a new store, whose job control starts from the given one or empty."""
     store = new_store(spark)
     create_job_control(store, table_path(data_dir, "job_streams") if registered_jobs else None)
-    return BulkLoader(store, {LOCAL: local_database(spark, data_dir)}, RUN)
+    return BulkLoader(store, {LOCAL: ParquetDatabase(spark, data_dir, tables)}, RUN)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.sql import literal
 from quayside.model import RECORD_FIELDS
 from quayside.objects import Objects, read_replacements
 from quayside.operators import intake, ledgers
@@ -12,7 +11,7 @@ from quayside.operators.audits import reconcile_files
 from quayside.operators.intake import LINE_KEY
 from quayside.operators.skew import spread
 from quayside.plans.intake import load_lines, load_manifests, validate_lines
-from quayside.plans.staging_tables import ERROR_LEDGER, FILE_LOG, PRESTAGE
+from quayside.plans.staging_tables import ERROR_LEDGER, FILE_LOG
 from quayside.queries.common import RUN, new_store, read_objects, read_tables, staging_store
 from quayside.sources.tables import read_table
 
@@ -49,6 +48,11 @@ def string_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.text_records(_feed_lines(spark, data_dir))
 
 
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines without a payload or a closing status: a quick check of a delivery, far cheaper than a dry run."""
+    return intake.malformed_lines(_feed_lines(spark, data_dir))
+
+
 def payload_text_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pre-stage payload after its object's text replacements, and whether they changed it."""
     records, rules = read_tables(spark, data_dir, "prestage_records", "text_replacements")
@@ -60,8 +64,7 @@ def two_pass_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines of all feeds into the pre-stage, quarantine the rest, and return the new records as stored."""
     store = staging_store(spark, data_dir)
     objects = read_objects(spark, data_dir, replacements=True)
-    load_lines(store, read_table(spark, data_dir, "landing_lines"), objects, RUN)
-    loaded = store.read(PRESTAGE).where(f"loaded_by = {literal(RUN.id)}")
+    loaded = load_lines(store, read_table(spark, data_dir, "landing_lines"), objects, RUN).records
     return loaded.selectExpr(*LINE_KEY, "record_sequence_id", "load_pass", "file_name", *RECORD_FIELDS)
 
 

@@ -119,6 +119,10 @@ SELECT file_path, line_number, file_name, split_part(prefix, s, 1) AS object_nam
        split_part(suffix, s, 2) AS status
 FROM pieces WHERE {WELL_FORMED} AND payload <> '{{}}' AND starts_with(suffix, 'N')"""
 
+MALFORMED_LINES = f"""{PASSES}
+SELECT file_path, line_number, file_name, full_string
+FROM pieces WHERE payload IS NULL OR NOT ends_with(lower(suffix), 'unprocessed')"""
+
 PAYLOAD_TEXT_REPLACE = f"""WITH {_RULES},
 replaced AS (
     SELECT *, {_replaced("payload_json")} AS result FROM prestage_records

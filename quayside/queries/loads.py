@@ -61,7 +61,7 @@ def bulk_load_with_overrides(
 
 def _requested_postings(spark: SparkSession, data_dir: str, request: Callable[[BulkLoader], Load | None]) -> DataFrame:
     """The target that a request writes, or no postings if its job is unknown, complete or unusable."""
-    loader = new_loader(spark, data_dir, registered_jobs=True)
+    loader = new_loader(spark, data_dir, registered_jobs=True, tables=["source_postings"])
     try:
         load = request(loader)
     except UnknownJob as unknown:
@@ -108,6 +108,11 @@ def bulk_load_job_list(spark: SparkSession, data_dir: str, parameter_file: str =
     return report.drop("request_id", "file_path")
 
 
+def slice_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stopped load, the rows that its stored slice conditions would miss, take twice or take wrongly."""
+    return load_requests.check_coverage(new_loader(spark, data_dir, registered_jobs=True))
+
+
 def second_layer_load(spark: SparkSession, data_dir: str, layer: str = "BR") -> DataFrame:
     """Run the pending jobs on the postings, push each target on into the second layer, and return the log of that."""
     loader = new_loader(spark, data_dir, registered_jobs=True)

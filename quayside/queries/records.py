@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.model import RECORD_KEY
 from quayside.operators import audits, classify, ledgers
 from quayside.operators.merge import with_guard
 from quayside.plans import staging_steps
 from quayside.plans.staging_tables import CHANGE_FEED, RECORD_COUNTS, RECORD_LIST
-from quayside.queries.common import RUN, new_store, published_stage, staging_store
+from quayside.queries.common import KEY_COLUMNS, RUN, STAGE_KEY_COLUMNS, new_store, published_stage, staging_store
 from quayside.sources.tables import read_table
 
 _VERDICT = ("record_sequence_id", "status")
@@ -41,7 +40,7 @@ def batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records whose content the stage holds already."""
     staged = classify.staged_records(_waiting(spark, data_dir), _stage(spark, data_dir))
-    return staged.selectExpr("record_sequence_id", *RECORD_KEY)
+    return staged.selectExpr("record_sequence_id", *KEY_COLUMNS)
 
 
 def latest_change_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +62,13 @@ def stale_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deleted_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records that the optional rule for keys deleted in the stage would pass over."""
     passed = classify.records_of_deleted_keys(_waiting(spark, data_dir), _stage(spark, data_dir))
-    return passed.selectExpr("record_sequence_id", *RECORD_KEY, "status")
+    return passed.selectExpr("record_sequence_id", *KEY_COLUMNS, "status")
 
 
 def busy_key_deferral(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records that must wait because the consumer has not finished with their key's stage row."""
     deferred = classify.records_of_busy_keys(_waiting(spark, data_dir), _stage(spark, data_dir))
-    return deferred.selectExpr("record_sequence_id", *RECORD_KEY, "status")
+    return deferred.selectExpr("record_sequence_id", *KEY_COLUMNS, "status")
 
 
 def classify_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +81,12 @@ def classify_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classify(_waiting(spark, data_dir), _stage(spark, data_dir), fifo="true").selectExpr(*_VERDICT)
 
 
+def classify_deleted_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `classify_latest`, with the optional rule switched on that passes over changes to deleted keys."""
+    classified = classify.classify(_waiting(spark, data_dir), _stage(spark, data_dir), pass_deleted_keys=True)
+    return classified.selectExpr(*_VERDICT)
+
+
 def merge_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records that would overwrite a newer stage row which is deleted or still being worked on."""
     guarded = with_guard(_waiting(spark, data_dir), _stage(spark, data_dir))
@@ -124,9 +129,11 @@ def source_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deferred_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, how many changes are deferred, since when, and whether the stage still blocks them."""
-    return audits.deferred_keys(_prestage(spark, data_dir), _stage(spark, data_dir))
+    backlog = audits.deferred_keys(_prestage(spark, data_dir), _stage(spark, data_dir))
+    return backlog.selectExpr(*KEY_COLUMNS, "deferred_records", "next_sequence_id", "waiting_since", "is_blocked")
 
 
 def stage_completion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose last completed change is missing from the stage, repeated there, newer or different."""
-    return audits.unapplied_changes(_prestage(spark, data_dir), _stage(spark, data_dir))
+    findings = audits.unapplied_changes(_prestage(spark, data_dir), _stage(spark, data_dir))
+    return findings.selectExpr(*STAGE_KEY_COLUMNS, "record_sequence_id", "stage_rows", "finding")

@@ -121,6 +121,11 @@ CLASSIFY_LATEST = f"SELECT record_sequence_id, status FROM {classified(WAITING,
 
 CLASSIFY_FIFO = f"SELECT record_sequence_id, status FROM {classified(WAITING, 'stage_records', fifo='true')}"
 
+CLASSIFY_DELETED_GUARD = f"""
+SELECT record_sequence_id,
+       if(c.status IN ('InProgress', 'Deferred'), coalesce(d.status, c.status), c.status) AS status
+FROM ({CLASSIFY_LATEST}) c LEFT JOIN ({DELETED_KEY_GUARD}) d USING (record_sequence_id)"""
+
 MERGE_GUARD = f"""
 FROM (SELECT record_sequence_id, source_ts, {_guard("stage_records")} AS guard_source_ts FROM {WAITING} r)
 WHERE guard_source_ts IS NOT NULL"""

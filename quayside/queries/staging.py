@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.frames import aggregate
 from quayside.functions.sql import literal
-from quayside.model import RECORD_KEY, Status
+from quayside.model import Status
 from quayside.objects import CHANGE_FEED_OBJECT, FAMILY_FEED
 from quayside.operators.change_feed import feed_rows
 from quayside.plans.backlog import backfill_by_day, drain_fifo
 from quayside.plans.staging import MergeFailed, StagingJob
-from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, PRESTAGE, RUN_SUMMARY
-from quayside.queries.common import RUN, published_stage, read_objects, staging_store
+from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, EXECUTION_LOG, PRESTAGE, RUN_SUMMARY
+from quayside.queries.common import KEY_COLUMNS, RUN, published_stage, read_objects, staging_store
 from quayside.sources.store import Store
 from quayside.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def staging_run_one_object(spark: SparkSession, data_dir: str, name: str = "CUST
     """Run staging for one object, and return what became of each of its records, old or new."""
     records = _staged(spark, data_dir, name).read(PRESTAGE).where(f"object_name = {literal(name.upper())}")
     origin = ("record_sequence_id", f"{_IS_NEW} AS is_new", "file_name", "line_number")
-    return records.selectExpr(*origin, *RECORD_KEY, "source_ts", "status", "execution_id", "txn_id")
+    return records.selectExpr(*origin, *KEY_COLUMNS, "source_ts", "status", "execution_id", "txn_id")
 
 
 def staging_run_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,13 @@ def staging_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged(spark, data_dir).read(RUN_SUMMARY).drop("started_at", "ended_at")
 
 
+def staging_execution_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run staging for all objects, and return its stored execution log with one row per file that it names."""
+    entries = _staged(spark, data_dir).read(EXECUTION_LOG)
+    per_file = "explode(file_names) AS file_path"
+    return entries.selectExpr("execution_id", "object_name", per_file, "merged_rows", "status")
+
+
 def staging_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify and merge what waits in the pre-stage without reading any file, and return the published stage."""
     job = StagingJob(staging_store(spark, data_dir), read_objects(spark, data_dir), RUN)

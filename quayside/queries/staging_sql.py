@@ -76,6 +76,11 @@ SELECT carried AS object_name, '900001' AS txn_id,
        count(*) FILTER (status = 'Completed') AS completed
 FROM chosen LEFT JOIN after ON after.object_name = carried AND after.in_batch GROUP BY carried"""
 
+STAGING_EXECUTION_LOG = f"""{run()}
+SELECT DISTINCT '900001' AS execution_id, folder_object AS object_name, file_path,
+       (SELECT count(*) FROM accepted a WHERE a.object_name = fed.folder_object) AS merged_rows, 'SUCCESS' AS status
+FROM fed"""
+
 STAGING_RUN_RESTART = f"""{run()}
 SELECT file_path, (SELECT count(*) FROM after o WHERE o.file_path = r.file_path) AS prestage_rows,
        (SELECT count(*) FROM accepted o WHERE o.file_path = r.file_path) AS completed_rows,

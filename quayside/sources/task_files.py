@@ -25,6 +25,7 @@ CONTENTS_SCHEMA = "archive_name string, member_name string, packed_at timestamp_
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_GZIP_START = b"\x1f\x8b"
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -50,7 +51,7 @@ def unpack_archives(root: str, processing: str, batches: Iterator[pa.RecordBatch
                 members = _zip_members(packed) if archive.lower().endswith(".zip") else _tar_members(packed)
                 for place, (name, packed_at, content) in enumerate(members):
                     # Spark's text reader tells a compressed member by its ending.
-                    unpacked = f"{folder}/{place}{'.gz' if name.endswith('.gz') else ''}"
+                    unpacked = f"{folder}/{place}{'.gz' if content.peek(2).startswith(_GZIP_START) else ''}"
                     _write_whole(target, f"{processing_path}/{unpacked}", content)
                     entry = {"archive_name": archive, "member_name": name, "packed_at": packed_at}
                     yield pa.RecordBatch.from_pylist([entry | {"unpacked_path": unpacked}])

@@ -69,4 +69,4 @@ def distinct_changes(store: Store) -> DataFrame:
     current = aggregate(
         store.read(COPY_COUNTS), _COPY_GROUP, record_sequence_id="max(record_sequence_id)", copies="max(copies)"
     )
-    return current.selectExpr("record_sequence_id", *RECORD_KEY, "deleted", "copies")
+    return current.drop("copy_group")

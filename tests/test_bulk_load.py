@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from quayside.model import Run
-from quayside.operators.slicing import by_equal_count
+from quayside.operators.slicing import by_equal_count, coverage
 from quayside.plans import load_requests
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.loads import (
@@ -128,7 +128,7 @@ def test_full_load_then_incremental_load_with_backup_and_second_layer(loader_of)
         (1, "3", "4", 2),
         (2, "5", "6", 2),
     ]
-    assert column(first.store, STEP_LOG, "step") == ["extract", "measure", "plan", "reconcile"]
+    assert column(first.store, STEP_LOG, "step") == ["extract", "measure", "plan", "reconcile", "register"]
     assert job_state(first.store) == ("C", 6) and "slices/J" not in first.store.tables
     assert load_requests.load_by_job(first, "J") is None
 
@@ -200,3 +200,21 @@ def test_second_layer_gets_each_loaded_target(spark, data_dir):
     jobs = [job for job in pending_jobs(data_dir) if job["source_table_name"] == "source_postings"]
     log = loads.second_layer_load(spark, data_dir).select("job_stream_id", "status", "table_rows")
     assert sorted(map(tuple, log.collect())) == sorted((job["job_stream_id"], "promoted", job["rows"]) for job in jobs)
+
+
+def test_coverage_counts_missed_repeated_and_stray_rows(spark):
+    rows = spark.range(10).selectExpr("nullif(id, 0) AS n")
+    counts = coverage(rows, "n IS NULL OR n < 8", ["n <= 3", "n BETWEEN 3 AND 5", "n > 6"])
+    assert counts.first().asDict() == {"selected_rows": 8, "missed_rows": 2, "repeated_rows": 1, "stray_rows": 2}
+
+
+def test_coverage_audit_finds_the_rows_between_stored_slices(spark, data_dir):
+    database, expected = connect(data_dir), []
+    stopped = f"""{JOBS_AND_SLICES}
+        SELECT job_id, coalesce(j.where_clause, 'true'), string_agg('(' || s.where_clause || ')', ' OR ')
+        FROM jobs j JOIN slices s USING (job_id) WHERE j.run_status = 'A' AND j.source_db_name = 'LOCAL' GROUP BY ALL"""
+    for job_id, selection, any_slice in database.execute(stopped).fetchall():
+        counts = f"SELECT count(*), count(*) FILTER (({any_slice}) IS NOT TRUE) FROM source_postings WHERE {selection}"
+        expected.append((job_id, *database.execute(counts).fetchall()[0], 0, 0))
+    assert sorted(map(tuple, loads.slice_coverage_audit(spark, data_dir).collect())) == sorted(expected)
+    assert any(missed for _, _, missed, _, _ in expected)

@@ -93,7 +93,7 @@ def test_run_accounts_for_every_line(finished):
     ]
     assert stored(finished, tables.FILE_LOG, "lines", "loaded") == [(1, None), (2, 2), (3, 3)]
     assert stored(finished, tables.RECORD_COUNTS, "object_id", "records") == [("c1", 2), ("o1", 2)]
-    assert finished.read(tables.RECORD_LIST).count() == 4
+    assert finished.read(tables.RECORD_LIST).count() == 4 and finished.superseded_folders() == []
     assert stored(finished, tables.RUN_SUMMARY, "object_name", "files", "lines", "new_records", "in_batch") == [
         ("CUSTOMER", 1, 4, 3, 2),
         ("IDLE", 0, 0, 0, 0),
