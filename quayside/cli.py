@@ -9,7 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from quayside.model import Run, utc_now
 from quayside.objects import Objects, UnknownObject
@@ -102,7 +102,7 @@ def build_parser() -> ArgumentParser:
 
     for name, command in (("validate", _validate), ("manifests", _manifests)):
         add(name, command, inputs=True).add_argument("--landing", help="read the files below this folder instead")
-    add("acknowledge", _acknowledge)
+    add("acknowledge", _acknowledge).add_argument("--where", default="true", help="a condition on the rows taken")
     add("feed", _feed)
     add("drain", _drain)
     add("backfill", _backfill)
@@ -155,12 +155,6 @@ def _objects(store: Store, options: Namespace) -> Objects:
     return Objects.read(*(read_table(store.spark, options.inputs, name) for name in tables))
 
 
-def _lines(store: Store, options: Namespace, table: str) -> DataFrame:
-    if options.landing:
-        return read_lines(Folder(store.spark, options.landing))
-    return read_table(store.spark, options.inputs, table)
-
-
 def _init(store: Store, run: Run, options: Namespace) -> None:
     """Start a store, empty or from existing tables."""
     given = (options.prestage, options.stage, options.job_control)
@@ -176,23 +170,32 @@ def _stage(store: Store, run: Run, options: Namespace) -> None:
     if options.landing:
         landing.stage_files(job, Folder(store.spark, options.landing))
     else:
-        job.execute(None if options.skip_files else _lines(store, options, "landing_lines"), reload=options.reload)
+        lines = None if options.skip_files else read_table(store.spark, options.inputs, "landing_lines")
+        job.execute(lines, reload=options.reload)
 
 
 def _validate(store: Store, run: Run, options: Namespace) -> None:
     """Report the lines that a load would reject, and load nothing."""
-    rejected = intake.validate_lines(store, _lines(store, options, "landing_lines"), _objects(store, options), run)
-    rejected.groupBy("category").count().show()
+    objects = _objects(store, options)
+    if options.landing:
+        lines = landing.delivered_lines(store, Folder(store.spark, options.landing), objects)
+    else:
+        lines = read_table(store.spark, options.inputs, "landing_lines")
+    intake.validate_lines(store, lines, objects, run).groupBy("category").count().show()
 
 
 def _manifests(store: Store, run: Run, options: Namespace) -> None:
     """Load new logs of archive contents."""
-    intake.load_manifests(store, _lines(store, options, "manifest_lines"))
+    if options.landing:
+        lines = read_lines(Folder(store.spark, options.landing))
+    else:
+        lines = read_table(store.spark, options.inputs, "manifest_lines")
+    intake.load_manifests(store, lines)
 
 
 def _acknowledge(store: Store, run: Run, options: Namespace) -> None:
-    """Record that the downstream consumer has taken every stage row."""
-    staging_steps.acknowledge_stage(store)
+    """Record that the downstream consumer has taken the stage rows."""
+    staging_steps.acknowledge_stage(store, options.where)
 
 
 def _feed(store: Store, run: Run, options: Namespace) -> None:

@@ -15,7 +15,7 @@ from quayside.functions.json_values import canonical_json, json_outline
 from quayside.functions.sql import none_null
 from quayside.functions.statuses import IS_BUSY
 from quayside.model import RECORD_KEY
-from quayside.operators.skew import HotKeys, is_small, with_key_facts
+from quayside.operators.skew import HotKeys, is_small, shuffle_partitions, with_key_facts
 
 # What a change says, in 32 bytes: its deleted flag and the JSON value of its payload. Null equals no other content.
 CONTENT = f"unhex(sha2(concat(length(deleted), ':', deleted, {canonical_json('payload_json')}), 256))"
@@ -103,7 +103,9 @@ def compare_hot_keys(rows: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFr
     key_facts = aggregate(last_copies.unionByName(rows.where("in_stage"), allowMissingColumns=True), key, **_KEY_FACTS)
     # Both uses of the groups take the same aggregates, which lets Spark compute and shuffle them once.
     kept = last_copies.selectExpr("record_sequence_id", "struct(source_ts, is_staged) AS _kept")
-    matched = rows.where("NOT in_stage").join(kept, "record_sequence_id", "left")
+    # Rows of one key compress so well that adaptive execution would merge too many partitions; a fixed number stays.
+    by_id = kept.repartition(shuffle_partitions(rows), "record_sequence_id")
+    matched = rows.where("NOT in_stage").join(by_id, "record_sequence_id", "left")
     judged = derive(matched, is_resent="_kept IS NULL", is_staged="_kept.is_staged").drop("_kept")
     return judged.join(F.broadcast(key_facts), list(key), "left")
 

@@ -45,6 +45,11 @@ def _field(text: str, number: int) -> str:
     return f"CASE WHEN {text} IS NOT NULL THEN coalesce({found}, '') END"
 
 
+def _folder(lines: DataFrame) -> str:
+    """The landing folder of a line. Lines from inside an archive name it in a `folder` column."""
+    return "folder" if "folder" in lines.columns else folder_of("file_path")
+
+
 def with_feeds(lines: DataFrame, objects: Objects) -> DataFrame:
     """Add each line's `file_name` and what its folder says about it. `feed_name` is null in unknown folders."""
     entries = []
@@ -54,13 +59,13 @@ def with_feeds(lines: DataFrame, objects: Objects) -> DataFrame:
         entries += [literal(feed.folder), f"struct({values})"]
     # A constant map keeps the generated code the same size for any number of feeds, and so small enough for the JIT.
     feeds = f"CAST(map({', '.join(entries)}) AS MAP<STRING, {_FEED_TYPE}>)"
-    tagged = derive(lines, file_name=loaded_name("file_path"), _feed=f"{feeds}[{folder_of('file_path')}]")
+    tagged = derive(lines, file_name=loaded_name("file_path"), _feed=f"{feeds}[{_folder(lines)}]")
     return tagged.selectExpr("*", "_feed.*").drop("_feed")
 
 
 def feed_lines(lines: DataFrame, objects: Objects) -> DataFrame:
     """The lines in the folders of `objects`, with the columns of `with_feeds`. Every step below starts from these."""
-    in_a_feed = one_of(folder_of("file_path"), [feed.folder for feed in objects.feeds])
+    in_a_feed = one_of(_folder(lines), [feed.folder for feed in objects.feeds])
     return with_feeds(lines.where(in_a_feed), objects)
 
 

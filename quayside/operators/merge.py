@@ -34,7 +34,7 @@ def upsert(
     inserted. `update_if` restricts updates; it sees the stage row's columns and the winner as `change`.
     `turn` names a number column; the result is then that of one merge per turn, in ascending order.
 
-    This is a left join and an anti join instead of one full join, so that the stage is not shuffled for a small batch.
+    Updates and inserts are two joins instead of one full join, so that the stage is not shuffled for a small batch.
     """
     keyed = none_null(STAGE_KEY)
     winners = _winners(changes.where(keyed), turn)
@@ -48,7 +48,9 @@ def upsert(
     matched = derive(lookup(stage, winners, STAGE_KEY), _update=f"change IS NOT NULL AND {update_if}")
     kept = derive(matched, **{column: f"if(_update, {value}, {column})" for column, value in merged.items()})
 
-    new_keys = winners.join(stage.selectExpr(*STAGE_KEY).distinct(), list(STAGE_KEY), "left_anti")
+    # Catalyst would move an anti join below the aggregation, and the winners would then be computed twice.
+    staged_keys = stage.selectExpr(*STAGE_KEY, "true AS _staged").distinct()
+    new_keys = winners.join(staged_keys, list(STAGE_KEY), "left").where("_staged IS NULL").drop("_staged")
     keyless = changes.where(f"NOT {keyed}").selectExpr(*STAGE_KEY, f"{_CHANGE} AS change")
     inserted = derive(
         new_keys.unionByName(keyless), **merged, object_id="change.object_id", created_ts=literal(run.time)
@@ -65,6 +67,6 @@ def _winners(changes: DataFrame, turn: str | None) -> DataFrame:
     return aggregate(changes, STAGE_KEY, change=f"struct({content}, {first}.object_id AS object_id)")
 
 
-def consumed(stage: DataFrame) -> DataFrame:
-    """The stage after the downstream consumer has taken every row."""
-    return derive(stage, status=literal(Status.COMPLETED))
+def consumed(stage: DataFrame, among: str = "true") -> DataFrame:
+    """The stage after the downstream consumer has taken the rows that meet `among`."""
+    return derive(stage, status=f"if({among}, '{Status.COMPLETED}', status)")

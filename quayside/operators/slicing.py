@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import all_of, identifier, literal
@@ -17,6 +17,8 @@ from quayside.operators.skew import for_sketching
 # The quantile sketch misplaces a bound by at most one in this many rows.
 SKETCH_ACCURACY = 2_000
 
+_MEASURABLE = (NumericType, DateType, TimestampType, TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class SlicePlan:
@@ -79,17 +81,20 @@ def by_rank(rows: DataFrame, column: str, slices: int) -> SlicePlan:
 def by_sketch(rows: DataFrame, column: str, slices: int) -> SlicePlan:
     """Nearly equal slices from one pass without a shuffle. Text cannot be sketched and is ranked exactly."""
     data_type = rows.schema[column].dataType
-    if isinstance(data_type, StringType):
+    if not isinstance(data_type, _MEASURABLE):
         return by_equal_count(rows, column, slices)
     bounds, has_nulls = _sketched_bounds(rows, column, slices)
     return SlicePlan(column, data_type, tuple(dict.fromkeys(bounds)), has_nulls)
 
 
 def by_equal_width(rows: DataFrame, column: str, slices: int) -> SlicePlan:
-    """Equal steps from the least to the greatest integer or time. A database can answer that without sending rows."""
+    """Equal steps from the least to the greatest number or time, which a database finds without sending rows."""
+    data_type = rows.schema[column].dataType
+    if not isinstance(data_type, _MEASURABLE):
+        return by_equal_count(rows, column, slices)
     low, high = rows.selectExpr(f"min({identifier(column)})", f"max({identifier(column)})").collect()[0]
     steps = [] if low is None else [low + (high - low) * number // slices for number in range(1, slices + 1)]
-    return SlicePlan(column, rows.schema[column].dataType, tuple(dict.fromkeys(map(str, steps))), has_nulls=False)
+    return SlicePlan(column, data_type, tuple(dict.fromkeys(map(str, steps))), has_nulls=False)
 
 
 def _ending_at(rows: DataFrame, column: str, ranking: Ranking, ranks: list[int]) -> SlicePlan:

@@ -40,11 +40,12 @@ from quayside.plans.loads import (
     SliceAction,
     Slicing,
     UnusableJob,
+    plan_note,
     replace_with_backup,
     slices_table,
     target_table,
 )
-from quayside.session import concurrently
+from quayside.session import concurrently, error_summary
 from quayside.sources.databases import SLICE_POSITION, Database
 from quayside.sources.store import Store, Table
 from quayside.sources.tables import SCHEMAS
@@ -60,9 +61,9 @@ class BulkLoader:
     `slices_per_commit` limits how much work a stop can lose, at the price of one scan of the source per commit.
     """
 
-    def __init__(
-        self, store: Store, databases: Mapping[str, Database], run: Run, slices_per_commit: int | None = None
-    ):
+    def __init__(self, store: Store, databases: Mapping[str, Database], run: Run, slices_per_commit: int | None = None):
+        if slices_per_commit is not None and slices_per_commit < 1:
+            raise ValueError("a commit needs at least one slice")
         self.store = store
         self.databases = databases
         self.run = run
@@ -77,11 +78,11 @@ class BulkLoader:
 
     def is_interrupted(self, job: LoadJob) -> bool:
         """Whether this store holds a load of the job that was registered but not published."""
-        return job.job_stream_id in self.interrupted_ids
+        return not job.is_new and plan_note(job.job_stream_id) in self.store.notes
 
     @property
     def interrupted_ids(self) -> list[str]:
-        return [key.removeprefix(_note("")) for key in self.store.notes if key.startswith(_note(""))]
+        return [key.removeprefix(plan_note("")) for key in self.store.notes if key.startswith(plan_note(""))]
 
     def load(
         self, jobs: Iterable[LoadJob], slicing: Slicing = Slicing(), catalog_choices: Mapping[str, str] | None = None
@@ -116,7 +117,7 @@ class BulkLoader:
             load.output = self.store.tables.get(slices_table(load.id))
             for part in load.stored_slices:
                 part.action = SliceAction.KEPT
-            if planned := self.store.notes.get(_note(load.id)):
+            if planned := self.store.notes.get(plan_note(load.id)):
                 load.source_rows, load.split_column, mark = planned
                 load.mark = datetime.fromisoformat(mark) if isinstance(mark, str) else mark
         return list(loads.values())
@@ -147,7 +148,7 @@ class BulkLoader:
                 if load.status in (LoadStatus.LOADED, LoadStatus.MISMATCH):
                     recombined = load.output.only(part.stream_id for part in load.slices)
                     replace_with_backup(change, target_table(load.job.target_table_name), recombined, self.run)
-                    change.notes.pop(_note(load.id), None)
+                    change.notes.pop(plan_note(load.id), None)
                 if load.status == LoadStatus.LOADED:
                     del change.tables[slices_table(load.id)]
             appends = [partial(change.append, name, rows) for name, rows in self._logs(loads)]
@@ -161,7 +162,7 @@ class BulkLoader:
             try:
                 work(load)
             except Exception as error:
-                load.status, load.message = LoadStatus.FAILED, _summary(error)
+                load.status, load.message = LoadStatus.FAILED, error_summary(error)
                 log.error("%s failed in step %s: %s", load.id, name, load.message)
             load.steps.append((name, started, utc_now()))
 
@@ -191,7 +192,7 @@ class BulkLoader:
             change.replace(JOB_CONTROL, set_statuses(control, dict.fromkeys(job_ids, JobStatus.AWAITING_SLICES)))
             for load in loads:
                 mark = load.mark.isoformat() if isinstance(load.mark, datetime) else load.mark
-                change.notes[_note(load.id)] = [load.source_rows, load.split_column, mark]
+                change.notes[plan_note(load.id)] = [load.source_rows, load.split_column, mark]
                 change.tables.pop(slices_table(load.id), None)
                 load.steps.append(("register", started, utc_now()))
 
@@ -213,13 +214,13 @@ class BulkLoader:
             self._write(write, load, slices)
             return
         except Exception as error:
-            log.warning("%s: retrying %d slices one by one after: %s", load.id, len(slices), _summary(error))
+            log.warning("%s: retrying %d slices one by one after: %s", load.id, len(slices), error_summary(error))
         failures = []
         for part in slices:
             try:
                 self._write(write, load, [part])
             except Exception as error:
-                failures.append(f"slice {part.number}: {_summary(error)}")
+                failures.append(f"slice {part.number}: {error_summary(error)}")
         if failures:
             raise RuntimeError(f"gave up on {len(failures)} slices, first {failures[0]}")
 
@@ -257,7 +258,7 @@ class BulkLoader:
         try:
             return source.where(all_of(load.job.where_clause)).count()
         except PySparkException as error:
-            log.warning("%s: its filter cannot be evaluated: %s", load.id, _summary(error))
+            log.warning("%s: its filter cannot be evaluated: %s", load.id, error_summary(error))
             return 0
 
     def _measure(self, load: Load) -> None:
@@ -286,15 +287,5 @@ class BulkLoader:
             yield name, local_frame(self.store.spark, (row for entry in entries for row in entry[name]), schema)
 
 
-def _note(job_id: str) -> str:
-    """The note that keeps what planning found until the load is published."""
-    return f"load/{job_id}"
-
-
 def _running(loads: list[Load]) -> list[Load]:
     return [load for load in loads if load.status == LoadStatus.RUNNING]
-
-
-def _summary(error: Exception) -> str:
-    """An error's message without the stack trace or plan that Spark appends."""
-    return " ".join(line.strip() for line in str(error).strip().splitlines()[:2])

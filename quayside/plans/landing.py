@@ -6,8 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from quayside.frames import derive
-from quayside.functions.paths import archive_path, base_name, folder_of
+from quayside.frames import aggregate, derive
+from quayside.functions.paths import archive_path, folder_of
 from quayside.functions.sql import literal
 from quayside.model import Run
 from quayside.objects import Objects
@@ -44,28 +44,36 @@ def archive_files(store: Store, root: Folder, objects: Objects, run: Run) -> Dat
     return listed
 
 
+def delivered_lines(store: Store, root: Folder, objects: Objects) -> DataFrame:
+    """The lines of the text files and archives in the folders of `objects`, and the file each was `delivered_as`.
+
+    A member's path runs through its archive, so members of one name in two deliveries are different files.
+    """
+    folders = [feed.folder for feed in objects.feeds]
+    plain = derive(read_lines(root, folders, skip_names=archives.ARCHIVE_NAME), delivered_as="file_path")
+    packed = unpack_deliveries(store, root, folders).selectExpr(
+        "concat_ws('/', archive_name, member_number, member_name) AS file_path",
+        "line_number",
+        "full_string",
+        "packed_at AS landed_at",
+        "archive_name AS delivered_as",
+    )
+    return derive(plain.unionByName(packed), folder=folder_of("delivered_as"))
+
+
 def stage_files(job: StagingJob, root: Folder) -> None:
     """Run a staging job on the text files and archives in its folders below `root`, then archive them.
 
     Only what the run has read is archived, so a file that lands meanwhile waits for the next run.
     """
-    store, folders = job.store, [feed.folder for feed in job.objects.feeds]
     if job.step == Step.NEW:
-        plain = derive(read_lines(root, folders, skip_names=archives.ARCHIVE_NAME), delivered_as="file_path")
-        packed = unpack_deliveries(store, root, folders).selectExpr(
-            f"concat({folder_of('archive_name')}, '/', {base_name('member_name')}) AS file_path",
-            "line_number",
-            "full_string",
-            "packed_at AS landed_at",
-            "archive_name AS delivered_as",
-        )
-        lines = plain.unionByName(packed)
-        files = lines.groupBy("delivered_as").count().toDF("file_path", "lines")
-        _list_for_archive(store, files, job.objects, job.run)
-        job.load(lines.drop("delivered_as"))
+        lines = delivered_lines(job.store, root, job.objects)
+        files = aggregate(lines, ["delivered_as AS file_path"], lines="count(*)")
+        _list_for_archive(job.store, files, job.objects, job.run)
+        job.load(lines)
     job.merge()
     job.report()
-    archives.move(_listed(store, job.run), root)
+    archives.move(_listed(job.store, job.run), root)
 
 
 def _list_for_archive(store: Store, files: DataFrame, objects: Objects, run: Run) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 from itertools import batched, chain
 
@@ -25,8 +25,8 @@ from quayside.operators.job_control import (
 from quayside.operators.skew import lookup
 from quayside.operators.slicing import coverage
 from quayside.plans.bulk_load import JOBS_PER_BATCH, BulkLoader
-from quayside.plans.loads import JOB_CONTROL, REQUEST_LOG, Load, LoadJob, LoadStatus, Slicing
-from quayside.session import materialize
+from quayside.plans.loads import JOB_CONTROL, REQUEST_LOG, Load, LoadJob, LoadStatus, Slicing, plan_note
+from quayside.session import error_summary, materialize
 from quayside.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -116,14 +116,16 @@ def check_coverage(loader: BulkLoader) -> DataFrame:
             counts = coverage(loader.source(load), load.job.where_clause, [part.condition for part in load.slices])
             checked.append(counts.selectExpr(literal(load.id), "*"))
         except (PySparkException, LookupError) as error:
-            log.warning("%s cannot be checked: %s", load.id, error)
+            log.warning("%s cannot be checked: %s", load.id, error_summary(error))
             unusable.append({"job_stream_id": load.id})
     return reduce(DataFrame.union, checked, local_frame(spark, unusable, _COVERAGE_SCHEMA))
 
 
-def reopen_jobs(store: Store, job_ids: Iterable[str]) -> None:
-    """Make jobs pending again, so that their next load goes on from their stored marks."""
+def reopen_jobs(store: Store, job_ids: Collection[str]) -> None:
+    """Make jobs pending again, so that their next load is planned anew from their stored marks."""
     with store.transaction() as change:
+        for job_id in job_ids:
+            change.notes.pop(plan_note(job_id), None)
         change.replace(JOB_CONTROL, set_statuses(store.read(JOB_CONTROL), dict.fromkeys(job_ids, JobStatus.PENDING)))
 
 

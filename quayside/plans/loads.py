@@ -186,6 +186,11 @@ def slices_table(job_id: str) -> str:
     return f"slices/{job_id}"
 
 
+def plan_note(job_id: str) -> str:
+    """The note that keeps what planning found until the load is published."""
+    return f"load/{job_id}"
+
+
 def replace_with_backup(change: Transaction, name: str, table: Table, run: Run) -> None:
     """Put `table` under `name`. What was there stays readable as `<name>.bak.<run time>`; no row is copied."""
     if name in change.tables:

@@ -14,7 +14,7 @@ from quayside.operators.job_control import SECOND_LAYER_WORKFLOW, JobStatus, set
 from quayside.operators.marks import ExtractType
 from quayside.operators.skew import lookup
 from quayside.plans.loads import JOB_CONTROL, SLICE_NUMBER, Load, LoadStatus
-from quayside.session import concurrently
+from quayside.session import concurrently, error_summary
 from quayside.sources.store import REST, Store, Table, Transaction
 
 log = logging.getLogger(__name__)
@@ -54,8 +54,8 @@ def _promote_one(store: Store, change: Transaction, load: Load, layer: str, key:
         table = _applied(store, change, load, name, key)
         rows = store.read(table).count()
     except Exception as error:
-        log.error("%s was not promoted: %s", load.id, error)
-        return entry | {"status": "failed", "message": str(error).partition("\n")[0]}
+        log.error("%s was not promoted: %s", load.id, error_summary(error))
+        return entry | {"status": "failed", "message": error_summary(error)}
     change.tables[name] = table
     return entry | {"status": "promoted", "table_rows": rows}
 

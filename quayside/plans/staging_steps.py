@@ -47,8 +47,8 @@ def feed_changes(store: Store, run: Run) -> None:
         )
 
 
-def acknowledge_stage(store: Store) -> None:
-    """Record that the downstream consumer has taken every stage row, which lets deferred changes proceed."""
+def acknowledge_stage(store: Store, among: str = "true") -> None:
+    """Record that the consumer has taken the stage rows that meet `among`, which lets their deferred changes go on."""
     stage = Rewrite(store, STAGE)
     with store.transaction() as change:
-        stage.replace(change, consumed(stage.rows))
+        stage.replace(change, consumed(stage.rows, among))

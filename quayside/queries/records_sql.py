@@ -1,4 +1,4 @@
-"""The results of the record queries in DuckDB SQL, with every rule as the EXISTS test that defines it."""
+"""The results of the record queries in DuckDB SQL, with every rule as a subquery of its own."""
 
 from quayside.queries.intake_sql import strict_json
 
@@ -33,8 +33,7 @@ def classified(records: str, stage: str, fifo: str = "false", key: tuple[str, ..
 WITH batch AS {_valued(records)}, held AS {_valued(stage)},
 copies AS (
     SELECT *, CASE
-        WHEN EXISTS (FROM batch o WHERE {content} AND o.record_sequence_id > r.record_sequence_id)
-            THEN 'Passed_Dup_PreStg'
+        WHEN record_sequence_id < (SELECT max(record_sequence_id) FROM batch o WHERE {content}) THEN 'Passed_Dup_PreStg'
         WHEN EXISTS (FROM held o WHERE {content}) THEN 'Passed_Dup_Stg' END AS copy
     FROM batch r),
 undecided AS (FROM copies WHERE copy IS NULL)
@@ -43,14 +42,14 @@ SELECT * EXCLUDE (value, copy) REPLACE (CASE
     WHEN {fifo} AND record_sequence_id > (SELECT min(record_sequence_id) FROM undecided o WHERE {same(key)})
         THEN 'Deferred'
     WHEN NOT {fifo} AND source_ts < (SELECT max(source_ts) FROM undecided o WHERE {same(key)}) THEN 'Passed'
-    WHEN EXISTS (FROM held o WHERE {same(key)} AND o.source_ts >= r.source_ts) THEN 'Passed'
+    WHEN source_ts <= (SELECT max(source_ts) FROM held o WHERE {same(key)}) THEN 'Passed'
     WHEN EXISTS (FROM held o WHERE {same(key)} AND o.status <> 'Completed') THEN 'Deferred'
     ELSE 'InProgress' END AS status)
 FROM copies r)"""
 
 
 def _guard(stage: str, key: tuple[str, ...] = KEY) -> str:
-    return f"""(SELECT max(o.source_ts) FROM {stage} o WHERE {same(key)} AND o.source_ts > r.source_ts
+    return f"""(SELECT max(o.source_ts) FROM {stage} o WHERE {same(key)}
         AND (o.deleted = 'Y' OR o.status IN ('InProgress', 'UnProcessed', 'Reprocess')))"""
 
 
@@ -60,7 +59,7 @@ def merged(changes: str, stage: str, guard_key: tuple[str, ...] = STAGE_KEY) ->
     taken = "r.record_sequence_id IS NOT NULL"
     return f"""(
 WITH winners AS (
-    SELECT * FROM {changes} r WHERE {_guard(stage, guard_key)} IS NULL
+    SELECT * FROM {changes} r WHERE ({_guard(stage, guard_key)} > source_ts) IS NOT TRUE
     QUALIFY {" OR ".join(f"{column} IS NULL" for column in STAGE_KEY)}
         OR row_number() OVER (PARTITION BY {key} ORDER BY source_ts DESC NULLS LAST, record_sequence_id DESC) = 1)
 SELECT o.source, o.object_name, o.table_name, o.table_key, o.object_id,
@@ -128,7 +127,7 @@ FROM ({CLASSIFY_LATEST}) c LEFT JOIN ({DELETED_KEY_GUARD}) d USING (record_seque
 
 MERGE_GUARD = f"""
 FROM (SELECT record_sequence_id, source_ts, {_guard("stage_records")} AS guard_source_ts FROM {WAITING} r)
-WHERE guard_source_ts IS NOT NULL"""
+WHERE guard_source_ts > source_ts"""
 
 STAGE_UPSERT = f"FROM {merged(WAITING, 'stage_records', guard_key=KEY)}"
 

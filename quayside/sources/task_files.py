@@ -21,7 +21,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 
-CONTENTS_SCHEMA = "archive_name string, member_name string, packed_at timestamp_ntz, unpacked_path string"
+CONTENTS_SCHEMA = (
+    "archive_name string, member_number bigint, member_name string, packed_at timestamp_ntz, unpacked_path string"
+)
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -49,12 +51,12 @@ def unpack_archives(root: str, processing: str, batches: Iterator[pa.RecordBatch
             target.create_dir(f"{processing_path}/{folder}")
             with source.open_input_file(f"{root_path}/{archive}") as packed:
                 members = _zip_members(packed) if archive.lower().endswith(".zip") else _tar_members(packed)
-                for place, (name, packed_at, content) in enumerate(members):
+                for place, (name, packed_at, content) in enumerate(members, 1):
                     # Spark's text reader tells a compressed member by its ending.
                     unpacked = f"{folder}/{place}{'.gz' if content.peek(2).startswith(_GZIP_START) else ''}"
                     _write_whole(target, f"{processing_path}/{unpacked}", content)
-                    entry = {"archive_name": archive, "member_name": name, "packed_at": packed_at}
-                    yield pa.RecordBatch.from_pylist([entry | {"unpacked_path": unpacked}])
+                    entry = {"archive_name": archive, "member_number": place, "member_name": name}
+                    yield pa.RecordBatch.from_pylist([entry | {"packed_at": packed_at, "unpacked_path": unpacked}])
 
 
 def _tar_members(packed: IO[bytes]) -> Iterator[tuple[str, datetime, IO[bytes]]]:

@@ -25,16 +25,19 @@ def test_files_and_archives_are_staged_and_put_away(quayside, store, odd_dir, tm
     root = tmp_path / "files"
     put(root, "landing/customer/Current/a.txt", b'CUSTOMER|c|S|T|1|20240301000000|{N: "Str."}|N|UnProcessed\r\nbad\r\n')
     member = b'CUSTOMER|c|S|T|2|20240301000000|{"N": "x|y"}|N|UnProcessed\n'
-    put(root, "landing/customer/Current/b.tgz", tar_of({"export/b.txt": member}))
+    put(root, "landing/customer/Current/b.tgz", tar_of({"export/a.txt": member}))
+    put(root, "landing/customer/Current/c.tgz", tar_of({"export/a.txt": member.replace(b"|2|", b"|3|")}))
 
     assert quayside("stage", "--inputs", odd_dir, "--landing", root) == 1
     assert quayside("init") == 0
     assert quayside("stage", "--inputs", odd_dir, "--landing", root, "--object", "nobody") == 1
     assert quayside("stage", "--inputs", odd_dir, "--landing", root, "--object", "customer") == 0
-    assert values(store, "stage", "payload_json") == ['{"N": "St, "}', '{"N": "x|y"}']
+    assert values(store, "stage", "payload_json") == ['{"N": "St, "}', '{"N": "x|y"}', '{"N": "x|y"}']
+    assert values(store, "prestage", "record_sequence_id") == [1, 3, 4]
+    assert set(values(store, "prestage", "file_name")) == {"a.txt"}
     assert values(store, "error_ledger", "full_string") == ["bad"]
     left = sorted(str(path.relative_to(root)) for path in root.rglob("*.*"))
-    assert left == ["landing/customer/Archive/a.txt", "landing/customer/Archive/b.tgz"]
+    assert left == [f"landing/customer/Archive/{name}" for name in ("a.txt", "b.tgz", "c.tgz")]
 
 
 def test_parameter_file_is_loaded_once(quayside, store, odd_dir, tmp_path, capsys):
