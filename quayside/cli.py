@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import logging
-import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -76,14 +75,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quayside", description="Change-record staging and bulk table loads on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    now = utc_now()
 
     def add(name: str, command: Callable[[Store, Run, Namespace], None], *, inputs: bool = False) -> ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--store", required=True, help="the folder that holds the published tables")
         sub.add_argument("--master", help="Spark master, where spark-submit does not give one")
-        sub.add_argument("--run-id", default=uuid.uuid4().hex[:12], help="give a stopped run's id to continue it")
-        sub.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now().replace(microsecond=0))
+        sub.add_argument("--run-id", default=f"{now:%Y%m%d%H%M%S%f}", help="give a stopped run's id to continue it")
+        sub.add_argument("--run-time", type=datetime.fromisoformat, default=now.replace(microsecond=0))
         if inputs:
             sub.add_argument("--inputs", required=True, help="the folder with the input and control tables")
         return sub

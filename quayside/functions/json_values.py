@@ -1,6 +1,6 @@
 """Strict validation and value comparison of JSON text, on Spark's VARIANT parser."""
 
-from quayside.functions.sql import literal, matches
+from quayside.functions.sql import let, literal, matches
 
 _BACKSLASH = "\\"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -40,7 +40,7 @@ def _without_exponents(text: str) -> str:
 def canonical_json(text: str) -> str:
     """One spelling per JSON value, whatever its member order, spacing, escapes or number format; null if invalid."""
     spelled = f"CASE WHEN {_is_whole('parsed', 'plain')} THEN to_json(variant_get(parsed, '$[0]')) END"
-    return _let("plain", _without_exponents(text), _let("parsed", _parsed("plain"), spelled))
+    return let("plain", _without_exponents(text), let("parsed", _parsed("plain"), spelled))
 
 
 def json_outline(text: str) -> str:
@@ -52,11 +52,6 @@ def json_outline(text: str) -> str:
     return f"""xxhash64(sort_array(regexp_extract_all({unescaped}, '"[^"]*+"', 0)))"""
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """`body` with `name` standing for `value`, which is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def same_json(left: str, right: str) -> str:
     """Whether two texts are the same JSON value. Invalid JSON compares as text, and null equals null."""
     return f"({left} <=> {right} OR ({canonical_json(left)} = {canonical_json(right)}) IS TRUE)"

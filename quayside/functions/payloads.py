@@ -27,10 +27,19 @@ def printable(text: str) -> str:
     return f"regexp_replace({text}, {literal(_UNPRINTABLE)}, '')"
 
 
-def repaired(payload: str) -> str:
+def with_quoted_names(payload: str) -> str:
     """Quote the member names of a payload such as `{ID: "7", NOTE: "x"}`. It usually breaks one that is JSON."""
-    text = f"""regexp_replace({printable(payload)}, '^[{{]', '{{"')"""
-    for found, put in REPAIRS:
+    return _replaced(f"""regexp_replace({printable(payload)}, '^[{{]', '{{"')""", REPAIRS[:2])
+
+
+def with_escaped_quotes(column: str) -> str:
+    """The repairs that follow `with_quoted_names`. Few payloads need them, and looking is cheaper than replacing."""
+    is_needed = " OR ".join(f"contains({column}, {literal(found)})" for found, _ in REPAIRS[2:])
+    return f"if({is_needed}, {_replaced(column, REPAIRS[2:])}, {column})"
+
+
+def _replaced(text: str, replacements: Replacements) -> str:
+    for found, put in replacements:
         text = f"replace({text}, {literal(found)}, {literal(put)})"
     return text
 

@@ -36,6 +36,11 @@ def switch(value: str, results: Mapping[str, str], otherwise: str = "CAST(NULL A
     return f"CASE {value} {branches} ELSE {otherwise} END" if branches else otherwise
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed once. This ends a stage of generated code."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def none_null(columns: Iterable[str]) -> str:
     """Whether all of `columns` have a value. A key with a null in it equals no other key."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"

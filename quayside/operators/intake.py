@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from quayside.frames import aggregate, derive, where_once
 from quayside.functions.json_values import is_json_object
 from quayside.functions.paths import folder_of, loaded_name
-from quayside.functions.payloads import cleaned, repaired, with_replacements
-from quayside.functions.sql import literal, matches, one_of
+from quayside.functions.payloads import cleaned, with_escaped_quotes, with_quoted_names, with_replacements
+from quayside.functions.sql import let, literal, matches, one_of
 from quayside.functions.times import compact_time, source_time
 from quayside.model import RECORD_FIELDS
 from quayside.objects import Objects
@@ -37,12 +37,15 @@ WELL_FORMED = f"(({_NAMES_OBJECT} AND has_payload AND {_HAS_FLAG} AND {_ENDS_UNP
 
 def prefix_field(number: int) -> str:
     """A field before the payload, counted from 1: empty if there are fewer, null for a line without a prefix."""
-    return _field("string_prefix", number)
+    return _field("prefix_fields", number)
 
 
-def _field(text: str, number: int) -> str:
-    found = f"get(split({text}, separator_pattern, {number + 1}), {number - 1})"
-    return f"CASE WHEN {text} IS NOT NULL THEN coalesce({found}, '') END"
+def _suffix_field(number: int) -> str:
+    return _field("suffix_fields", number)
+
+
+def _field(fields: str, number: int) -> str:
+    return f"CASE WHEN {fields} IS NOT NULL THEN coalesce(get({fields}, {number - 1}), '') END"
 
 
 def _folder(lines: DataFrame) -> str:
@@ -57,9 +60,10 @@ def with_feeds(lines: DataFrame, objects: Objects) -> DataFrame:
         pattern = feed.separator if feed.separator.isalnum() else "\\" + feed.separator
         values = ", ".join(map(literal, (feed.name, feed.object_name, feed.separator, pattern)))
         entries += [literal(feed.folder), f"struct({values})"]
-    # A constant map keeps the generated code the same size for any number of feeds, and so small enough for the JIT.
     feeds = f"CAST(map({', '.join(entries)}) AS MAP<STRING, {_FEED_TYPE}>)"
-    tagged = derive(lines, file_name=loaded_name("file_path"), _feed=f"{feeds}[{_folder(lines)}]")
+    # With `let`, the scan and the parsing get separate generated methods. Together they are too long for the JIT.
+    own_feed = let("own_folder", _folder(lines), f"{feeds}[own_folder]")
+    tagged = derive(lines, file_name=loaded_name("file_path"), _feed=own_feed)
     return tagged.selectExpr("*", "_feed.*").drop("_feed")
 
 
@@ -78,20 +82,26 @@ def split_lines(lines: DataFrame, payload_if: str = "true") -> DataFrame:
     located = derive(lines, _prefix_length=f"nullif(instr(full_string, {opening}), 0)")
     opened = derive(located, _rest="substr(full_string, _prefix_length + 1)")
     payload = f"left(_rest, length(_rest) - length(substring_index(_rest, {closing}, -1)) - 1)"
-    return derive(
+    pieces = derive(
         opened,
         string_prefix="left(full_string, _prefix_length)",
         has_payload=f"contains(_rest, {closing})",
         string_payload=f"CASE WHEN {payload_if} AND contains(_rest, {closing}) THEN {cleaned(payload)} END",
         string_suffix="CASE WHEN contains(full_string, '}') THEN substr(substring_index(full_string, '}', -1), 2) END",
-    ).drop("_prefix_length", "_rest")
+    )
+    return derive(
+        pieces.drop("_prefix_length", "_rest"),
+        prefix_fields="split(string_prefix, separator_pattern, 7)",
+        suffix_fields="split(string_suffix, separator_pattern, 3)",
+    )
 
 
 def repair_payloads(lines: DataFrame, only_if: str = "true") -> DataFrame:
     """Split lines into `fields`, and add the seventh as `repaired_payload` with whether it `is_repaired` to JSON."""
     split = derive(lines, fields="split(full_string, separator_pattern, 10)")
-    with_payload = derive(split, repaired_payload=f"CASE WHEN {only_if} THEN {repaired('get(fields, 6)')} END")
-    return derive(with_payload, is_repaired=is_json_object("repaired_payload"))
+    quoted = derive(split, repaired_payload=f"CASE WHEN {only_if} THEN {with_quoted_names('get(fields, 6)')} END")
+    escaped = derive(quoted, repaired_payload=with_escaped_quotes("repaired_payload"))
+    return derive(escaped, is_repaired=is_json_object("repaired_payload"))
 
 
 def _read_by_position(lines: DataFrame) -> DataFrame:
@@ -122,7 +132,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             WHEN NOT {is_json_object("string_payload")} THEN 'bad_json'
             WHEN NOT {_HAS_FLAG} THEN 'bad_flag'
             WHEN NOT {_ENDS_UNPROCESSED} THEN 'bad_status'
-            WHEN source_ts IS NULL OR {prefix_field(6)} = '' THEN 'bad_time'
+            WHEN source_ts IS NULL OR size(prefix_fields) < 7 THEN 'bad_time'
         END""",
     )
     # A prefix that reaches the time field agrees with the positional split up to there.
@@ -130,8 +140,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         judged,
         load_pass="CASE WHEN _by_position THEN 1 WHEN reject_reason IS NULL THEN 2 END",
         payload_json="if(_by_position, payload_json, string_payload)",
-        deleted=f"if(_by_position, deleted, {_field('string_suffix', 1)})",
-        status=f"if(_by_position, status, {_field('string_suffix', 2)})",
+        deleted=f"if(_by_position, deleted, {_suffix_field(1)})",
+        status=f"if(_by_position, status, {_suffix_field(2)})",
     ).drop("_by_position")
 
 
@@ -165,8 +175,8 @@ def text_records(lines: DataFrame) -> DataFrame:
         "file_name",
         *(f"{prefix_field(number)} AS {name}" for number, name in enumerate((*_LEADING_FIELDS, "source_ts_text"), 1)),
         "string_payload AS payload_text",
-        f"{_field('string_suffix', 1)} AS deleted",
-        f"{_field('string_suffix', 2)} AS status",
+        f"{_suffix_field(1)} AS deleted",
+        f"{_suffix_field(2)} AS status",
     )
 
 

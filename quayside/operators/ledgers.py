@@ -59,18 +59,14 @@ def last_lines_by_source_time(records: DataFrame) -> DataFrame:
 
 
 def with_line_audit(parsed: DataFrame) -> DataFrame:
-    """Reduce the raw text of parsed lines to what `file_log` and `error_ledger` need.
-
-    That is each line's `line_table`, and the `error` details of those that miss the batch.
-    """
+    """Add what `file_log` and `error_ledger` need: each line's `line_table`, and its `error` if it misses the batch."""
     names_object = f"{prefix_field(1)} = feed_object"
     readable = {"source": 3, "table_name": 4, "table_key": 5}
     keys = ", ".join(f"if({names_object}, {prefix_field(number)}, '') AS {name}" for name, number in readable.items())
     details = f"struct({keys}, full_string, coalesce(reject_reason, '{UNCLAIMABLE}') AS reason)"
-    audited = derive(
+    return derive(
         parsed, line_table=prefix_field(4), error=f"CASE WHEN load_pass IS NULL OR NOT {JOINS_BATCH} THEN {details} END"
     )
-    return audited.drop("full_string", "string_prefix", "string_payload", "string_suffix")
 
 
 def file_log(audited: DataFrame, run: Run) -> DataFrame:

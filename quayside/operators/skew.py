@@ -37,11 +37,15 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a few modest files out to all cores before costly per-row work. Other inputs have enough splits already."""
-    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+def spread(frame: DataFrame, *unique_key: str, like: DataFrame | None = None) -> DataFrame:
+    """Deal a few modest files out to all cores before costly per-row work. Other inputs have enough splits already.
+
+    A stream has no size, so it is judged by the table it is `like`.
+    """
+    sized = frame if like is None else like
+    size, cores = estimated_bytes(sized), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSE_TASK_BYTES)
-    if size >= cores * _SCAN_TASK_BYTES or tasks <= 2 * len(frame.inputFiles()):
+    if size >= cores * _SCAN_TASK_BYTES or tasks <= 2 * len(sized.inputFiles()):
         return frame
     return frame.repartition(tasks, *unique_key)
 

@@ -13,9 +13,16 @@ from quayside.model import Run
 from quayside.objects import CHANGE_FEED_OBJECT, Objects
 from quayside.operators import intake, ledgers
 from quayside.operators.skew import lookup, spread
-from quayside.plans.staging_tables import ERROR_LEDGER, FILE_LOG, LOADED_FILES, PRESTAGE, PRESTAGE_COLUMNS
+from quayside.plans.staging_tables import (
+    ERROR_LEDGER,
+    FILE_LOG,
+    LOADED_FILES,
+    PRESTAGE,
+    PRESTAGE_COLUMNS,
+    PRESTAGE_SCHEMA,
+)
 from quayside.session import concurrently
-from quayside.sources.store import Store, Transaction
+from quayside.sources.store import REST, Store, Table, Transaction
 
 LOAD_ERRORS = "load_errors"
 MANIFEST_CONTENTS = "manifest_contents"
@@ -76,20 +83,20 @@ def add_lines(
         loaded_by=literal(run.id),
     ).selectExpr(*PRESTAGE_COLUMNS, "feed_object", "line_table", "error")
 
-    # Parsing is the costly part, so the first write keeps its result for the other two.
-    audited.persist()
-    try:
-        records = change.append(PRESTAGE, audited.where("load_pass IS NOT NULL").selectExpr(*PRESTAGE_COLUMNS))
-        concurrently(
-            store.spark,
-            [
-                lambda: change.append(ERROR_LEDGER, ledgers.error_ledger(audited, run)),
-                lambda: change.append(FILE_LOG, ledgers.file_log(audited, run), run.id),
-            ],
-        )
-    finally:
-        audited.unpersist()
-    return Intake(records, {row.object_name: Delivery(row.files, row.lines) for row in totals})
+    # Lines are parsed and written once. The pre-stage takes over the files of the loaded ones as they are,
+    # and the ledgers read the few columns that they need.
+    written = change.write(audited, ["loaded", "rejected"], "if(load_pass IS NULL, 1, 0)")
+    records = Table(PRESTAGE_SCHEMA, {REST: written.partitions["loaded"]})
+    change.add(PRESTAGE, records)
+    stored = store.read(written)
+    concurrently(
+        store.spark,
+        [
+            lambda: change.append(ERROR_LEDGER, ledgers.error_ledger(stored, run)),
+            lambda: change.append(FILE_LOG, ledgers.file_log(stored, run), run.id),
+        ],
+    )
+    return Intake(store.read(records), {row.object_name: Delivery(row.files, row.lines) for row in totals})
 
 
 def _last_sequence_id(store: Store) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from quayside.plans.loads import slices_table
 from quayside.plans.staging import OPEN_RUN
 from quayside.plans.staging_tables import HISTORY, PRESTAGE, STAGE
 from quayside.sources.store import REST, Store
@@ -11,8 +12,8 @@ def compact(store: Store, name: str) -> None:
     """Rewrite the many small appends of a ledger, or the pre-stage's history, as one folder of full-sized files."""
     if OPEN_RUN in store.notes:
         raise RuntimeError("finish the open staging run first; it still looks up its own partitions")
-    if name == STAGE or name.startswith("slices/"):
-        raise ValueError(f"{name} is not append-only")
+    if name not in store.tables or name == STAGE or name.startswith(slices_table("")):
+        raise ValueError(f"there is no append-only table {name}")
     table = store.tables[name]
     combined = HISTORY if name == PRESTAGE else REST
     appended = table.only(partition for partition in table.partitions if partition.startswith(combined))

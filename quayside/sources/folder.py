@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
@@ -72,8 +73,13 @@ class Draft:
     """A subfolder that this process names and fills, and therefore the only kind it may remove."""
 
     def __init__(self, parent: Folder):
-        self.name = uuid.uuid4().hex
-        self.folder = parent.child(self.name)
-
-    def discard(self) -> None:
-        self.folder._files.delete(self.folder._path(), True)
+        self.folder = parent.child(uuid.uuid4().hex)
+        self.parts: list[Folder] = []
+
+    def discard_except(self, kept: Container[str]) -> None:
+        """Remove this folder, apart from the locations in `kept`: itself, or some of its `parts`."""
+        if self.folder.location in kept:
+            return
+        unwanted = [part for part in self.parts if part.location not in kept]
+        for folder in unwanted if len(unwanted) < len(self.parts) else [self.folder]:
+            folder._files.delete(folder._path(), True)

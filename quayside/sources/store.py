@@ -80,7 +80,8 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """Data folders that the latest commit does not use. The store never removes published data itself."""
         data = self.folder.child("data")
-        used = _data_folders(data, self.tables)
+        folders = (folder for table in self.tables.values() for folder in table.folders)
+        used = {folder.removeprefix(f"{data.location}/").partition("/")[0] for folder in folders}
         return sorted(data.child(name).location for name in data.names() if name not in used) if data.exists() else []
 
     @contextmanager
@@ -130,7 +131,8 @@ class Transaction:
         folders: dict[str, list[str]] = {name: [] for name in partitions}
         for subfolder in draft.folder.names():
             if subfolder.startswith("_part="):
-                folders[partitions[int(subfolder.removeprefix("_part="))]].append(f"{location}/{subfolder}")
+                draft.parts.append(draft.folder.child(subfolder))
+                folders[partitions[int(subfolder.removeprefix("_part="))]].append(draft.parts[-1].location)
         return Table(placed.drop("_part").schema.toDDL(), folders)
 
     def work_table(self, rows: DataFrame) -> DataFrame:
@@ -152,13 +154,6 @@ class Transaction:
 
     def discard_unused(self, published: dict[str, Table]) -> None:
         """Remove what this transaction wrote and `published` does not use."""
-        used = _data_folders(self._data, published)
+        used = {folder for table in published.values() for folder in table.folders}
         for draft in self._drafts:
-            if draft.name not in used:
-                draft.discard()
-
-
-def _data_folders(data: Folder, tables: dict[str, Table]) -> set[str]:
-    """The names directly below `data` that hold rows of `tables`."""
-    prefix = data.location + "/"
-    return {folder.removeprefix(prefix).split("/")[0] for table in tables.values() for folder in table.folders}
+            draft.discard_except(used)

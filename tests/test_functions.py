@@ -67,7 +67,7 @@ def test_source_times(at_scale):
 
 def test_repair_quotes_member_names(spark):
     expected = {'{ID: "7", NOTE: "é\x07x"}': '{"ID": "7", "NOTE": "x"}', '{A: "b","c"}': r'{"A": "b\\"\\,\\"c"}'}
-    check(spark, payloads.repaired("given"), expected | {None: None})
+    check(spark, payloads.with_escaped_quotes(payloads.with_quoted_names("given")), expected | {None: None})
 
 
 def test_cleaning_drops_pairs_of_backslashes(spark):

@@ -4,9 +4,11 @@ import re
 
 from quayside.model import RECORD_KEY
 from quayside.operators import classify
+from quayside.operators.intake import feed_lines, parse_lines
+from quayside.operators.ledgers import error_ledger, with_line_audit
 from quayside.operators.skew import HotKeys, lookup, with_key_facts
-from quayside.queries import intake, planning, records
-from quayside.queries.common import local_database, read_tables
+from quayside.queries import planning, records
+from quayside.queries.common import RUN, local_database, read_objects, read_tables
 from tests.support import physical_plan
 
 # The JVM does not compile methods with more bytecode than this.
@@ -14,10 +16,11 @@ JIT_LIMIT = 8000
 
 
 def test_intake_is_one_scan_without_shuffle_that_parses_each_payload_once_per_pass(spark, data_dir):
-    recovered = intake.second_pass_load(spark, data_dir)
-    plan = physical_plan(recovered)
+    lines = feed_lines(*read_tables(spark, data_dir, "landing_lines"), read_objects(spark, data_dir))
+    errors = error_ledger(with_line_audit(parse_lines(lines)), RUN)
+    plan = physical_plan(errors)
     assert [plan.count(node) for node in ("FileScan", "Exchange", "parseJson", "Python")] == [1, 0, 2, 0]
-    code = spark._jvm.PythonSQLUtils.explainString(recovered._jdf.queryExecution(), "codegen")
+    code = spark._jvm.PythonSQLUtils.explainString(errors._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
 
 
@@ -68,6 +71,5 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark):
 def test_small_inputs_are_not_sampled_and_large_ones_reveal_their_hot_key(spark, at_scale, odd_dir):
     (small,), (large,) = (read_tables(session, odd_dir, "prestage_records") for session in (spark, at_scale))
     assert not HotKeys(small, RECORD_KEY)
-    assert [tuple(row) for row in HotKeys(large, RECORD_KEY).hot(large).select(*RECORD_KEY).distinct().collect()] == [
-        ("ERP", "T", "1")
-    ]
+    hot_keys = HotKeys(large, RECORD_KEY).hot(large).select("source", "table_name", "table_key").distinct()
+    assert [tuple(row) for row in hot_keys.collect()] == [("ERP", "T", "1")]

@@ -55,6 +55,13 @@ def test_partitions_are_read_apart_and_may_be_empty(spark, store):
     assert (counts, store.read("a").columns) == ([3, 2, 0], ["id"])
 
 
+def test_unpublished_partitions_are_removed(spark, store):
+    with store.transaction() as change:
+        written = change.write(spark.range(4), ["kept", "work"], "id % 2")
+        change.add("a", written.only(["kept"]))
+    assert [Path(folder.removeprefix("file:")).exists() for folder in written.folders] == [True, False]
+
+
 def test_compaction_keeps_the_rows(spark, store):
     for _ in range(2):
         store.append("a", spark.range(2))
