@@ -17,8 +17,8 @@ from quayside.operators.catalog import ORACLE_RULE, TERADATA_RULE
 from quayside.plans import backlog, intake, landing, load_requests, maintenance, staging_steps
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.load_requests import UnknownJob
-from quayside.plans.loads import Load, LoadStatus, Slicing, create_job_control
-from quayside.plans.second_layer import promote
+from quayside.plans.loads import Load, LoadStatus, Promotion, Slicing, create_job_control
+from quayside.plans.second_layer import SecondLayer
 from quayside.plans.staging import MergeFailed, StagingJob, UnfinishedRun
 from quayside.plans.staging_tables import create_staging_tables
 from quayside.session import build_session
@@ -223,12 +223,9 @@ def _database(spark: SparkSession, name: str, location: str) -> Database:
 def _load(store: Store, run: Run, options: Namespace) -> None:
     """Copy source tables to targets, in full or from their stored marks."""
     databases = {name: _database(store.spark, name, location) for name, location in options.database}
-    loader = BulkLoader(store, databases, run, options.slices_per_commit)
-    loads = _requested_loads(loader, options)
-    failed = [load.id for load in loads if load.status != LoadStatus.LOADED]
-    if options.second_layer:
-        promotions = promote(store, loads, options.second_layer, run, options.key)
-        failed += [row.table_name for row in promotions.where("status = 'failed'").collect()]
+    second_layer = SecondLayer(options.second_layer, options.key) if options.second_layer else None
+    loads = _requested_loads(BulkLoader(store, databases, run, options.slices_per_commit, second_layer), options)
+    failed = [load.id for load in loads if load.status != LoadStatus.LOADED or load.promotion == Promotion.FAILED]
     if failed:
         raise Unsuccessful(f"not loaded: {', '.join(failed)}")
 

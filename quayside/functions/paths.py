@@ -12,7 +12,7 @@ def folder_of(path: str) -> str:
 
 
 def loaded_name(path: str) -> str:
-    """The name under which a file's records are stored: senders mark undelivered files with 'Current'."""
+    """The name under which a file's records are stored: its base name without the marker 'Current'."""
     return f"replace({base_name(path)}, 'Current', '')"
 
 

@@ -55,7 +55,3 @@ class Run:
     def stamp(self) -> str:
         """The run time as the 14 digits used in slice ids and backup names."""
         return f"{self.time:%Y%m%d%H%M%S}"
-
-    def part(self, suffix: object) -> Run:
-        """A run of its own for one piece of this one, such as a day or a micro-batch."""
-        return Run(f"{self.id}-{suffix}", self.time)

@@ -15,7 +15,8 @@ from quayside.functions.json_values import canonical_json, json_outline
 from quayside.functions.sql import none_null
 from quayside.functions.statuses import IS_BUSY
 from quayside.model import RECORD_KEY
-from quayside.operators.skew import HotKeys, is_small, shuffle_partitions, with_key_facts
+from quayside.operators.sizing import is_small, shuffle_partitions
+from quayside.operators.skew import HotKeys, with_key_facts
 
 # What a change says, in 32 bytes: its deleted flag and the JSON value of its payload. Null equals no other content.
 CONTENT = f"unhex(sha2(concat(length(deleted), ':', deleted, {canonical_json('payload_json')}), 256))"

@@ -108,14 +108,11 @@ def _read_by_position(lines: DataFrame) -> DataFrame:
     """Add the nine record fields as the first pass reads them, and whether it accepts them, as `_by_position`."""
     # Repair would double the quote before a name that has one, so such payloads are left to the second pass.
     worth_repair = "NOT " + matches("left(get(fields, 6), 3)", r'^\{"\w')
-    read = derive(
-        repair_payloads(lines, only_if=worth_repair),
-        **{name: f"get(fields, {place})" for place, name in enumerate(RECORD_FIELDS)}
-        | {"source_ts": source_time("get(fields, 5)"), "payload_json": "repaired_payload"},
-    )
-    return derive(read, _by_position="is_repaired AND source_ts IS NOT NULL").drop(
-        "fields", "repaired_payload", "is_repaired"
-    )
+    positional = {name: f"get(fields, {place})" for place, name in enumerate(RECORD_FIELDS)}
+    converted = {"source_ts": source_time(positional["source_ts"]), "payload_json": "repaired_payload"}
+    read = derive(repair_payloads(lines, only_if=worth_repair), **positional | converted)
+    judged = derive(read, _by_position="is_repaired AND source_ts IS NOT NULL")
+    return judged.drop("fields", "repaired_payload", "is_repaired")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

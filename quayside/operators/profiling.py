@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quayside.functions.sql import identifier, literal
-from quayside.operators.skew import for_sketching
+from quayside.operators.sizing import for_sketching
 
 # 2 ** 14 registers give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, TimestampType
 
 from quayside.frames import aggregate
 from quayside.functions.sql import identifier, literal, one_of
-from quayside.operators.skew import is_small, shuffle_partitions
+from quayside.operators.sizing import is_small, shuffle_partitions
 
 # Many ranges let a search for a few ranks skip most rows; the upper limit keeps the cut points small enough for a plan.
 _RANGES_PER_PARTITION = 16

@@ -14,56 +14,11 @@ from pyspark.sql import functions as F
 
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import none_null, one_of, partition_by
+from quayside.operators.sizing import is_small, shuffle_partitions
 
 # How often a key must turn up in the sample to count as hot.
 _HOT_SIGHTINGS = 50
 
-# Compressed input worth a task of its own when every row is parsed, and the size from which a scan spreads itself.
-_PARSE_TASK_BYTES = 128 * 1024
-_SCAN_TASK_BYTES = 32 * 1024 * 1024
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    return frame.sparkSession._jconf.numShufflePartitions()
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate. It costs no job, and is huge where the size is unknown."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether one task can hold all of `frame`, by the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread(frame: DataFrame, *unique_key: str, like: DataFrame | None = None) -> DataFrame:
-    """Deal a few modest files out to all cores before costly per-row work. Other inputs have enough splits already.
-
-    A stream has no size, so it is judged by the table it is `like`.
-    """
-    sized = frame if like is None else like
-    size, cores = estimated_bytes(sized), frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    if size >= cores * _SCAN_TASK_BYTES or tasks <= 2 * len(sized.inputFiles()):
-        return frame
-    return frame.repartition(tasks, *unique_key)
-
-
-def _tasks_to_fill_cluster(frame: DataFrame) -> int:
-    return max(2 * frame.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(frame))
-
-
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """Scan in few, long tasks. Each task sends one sketch, and a single task has to merge them all."""
-    return frame.coalesce(_tasks_to_fill_cluster(frame))
-
-
-def for_partitioned_write(frame: DataFrame, column: str, partitions: int) -> DataFrame:
-    """Size the tasks of a write in which each task may open a file per partition, so that the files are not tiny."""
-    tasks = max(_tasks_to_fill_cluster(frame), estimated_bytes(frame) // (partitions * _SCAN_TASK_BYTES))
-    return spread(frame, column).coalesce(min(tasks, 2**31 - 1))
-
 
 class HotKeys:
     """The keys of `rows` that would each fill half a shuffle partition or more.

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import all_of, identifier, literal
 from quayside.operators.ranking import Ranking, as_text, range_number
-from quayside.operators.skew import for_sketching
+from quayside.operators.sizing import for_sketching
 
 # The quantile sketch misplaces a bound by at most one in this many rows.
 SKETCH_ACCURACY = 2_000

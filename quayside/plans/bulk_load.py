@@ -27,7 +27,7 @@ from quayside.model import Run, utc_now
 from quayside.operators import job_control
 from quayside.operators.job_control import JobStatus, retire_slices, set_statuses
 from quayside.operators.marks import advance_marks
-from quayside.operators.skew import for_partitioned_write
+from quayside.operators.sizing import for_partitioned_write
 from quayside.plans.load_planning import plan_load
 from quayside.plans.loads import (
     JOB_CONTROL,
@@ -36,6 +36,7 @@ from quayside.plans.loads import (
     Load,
     LoadJob,
     LoadStatus,
+    Promotion,
     Slice,
     SliceAction,
     Slicing,
@@ -45,6 +46,7 @@ from quayside.plans.loads import (
     slices_table,
     target_table,
 )
+from quayside.plans.second_layer import SecondLayer
 from quayside.session import concurrently, error_summary
 from quayside.sources.databases import SLICE_POSITION, Database
 from quayside.sources.store import Store, Table
@@ -54,20 +56,31 @@ log = logging.getLogger(__name__)
 
 JOBS_PER_BATCH = 32
 
+_STATUS_AFTER_PROMOTION = {Promotion.PROMOTED: JobStatus.COMPLETE, Promotion.FAILED: JobStatus.PENDING}
+
 
 class BulkLoader:
     """Runs loads for one request, from `databases` by name into a store that has job control.
 
     `slices_per_commit` limits how much work a stop can lose, at the price of one scan of the source per commit.
+    With a `second_layer`, each target goes on into it in the commit that publishes it.
     """
 
-    def __init__(self, store: Store, databases: Mapping[str, Database], run: Run, slices_per_commit: int | None = None):
+    def __init__(
+        self,
+        store: Store,
+        databases: Mapping[str, Database],
+        run: Run,
+        slices_per_commit: int | None = None,
+        second_layer: SecondLayer | None = None,
+    ):
         if slices_per_commit is not None and slices_per_commit < 1:
             raise ValueError("a commit needs at least one slice")
         self.store = store
         self.databases = databases
         self.run = run
         self._slices_per_commit = slices_per_commit
+        self._second_layer = second_layer
 
     @property
     def control(self) -> DataFrame:
@@ -146,11 +159,14 @@ class BulkLoader:
         with self.store.transaction() as change:
             for load in loads:
                 if load.status in (LoadStatus.LOADED, LoadStatus.MISMATCH):
-                    recombined = load.output.only(part.stream_id for part in load.slices)
-                    replace_with_backup(change, target_table(load.job.target_table_name), recombined, self.run)
+                    replace_with_backup(change, target_table(load.job.target_table_name), load.recombined, self.run)
                     change.notes.pop(plan_note(load.id), None)
                 if load.status == LoadStatus.LOADED:
                     del change.tables[slices_table(load.id)]
+            if self._second_layer:
+                self._second_layer.promote(self.store, change, loads, self.run)
+                pushed = {load.id: _STATUS_AFTER_PROMOTION[load.promotion] for load in loaded}
+                control = set_statuses(control, pushed, job_control.SECOND_LAYER_WORKFLOW)
             appends = [partial(change.append, name, rows) for name, rows in self._logs(loads)]
             concurrently(self.store.spark, [partial(change.replace, JOB_CONTROL, control), *appends])
 
@@ -263,7 +279,7 @@ class BulkLoader:
 
     def _measure(self, load: Load) -> None:
         """Read each slice's rows and bounds back from its files, so that the counts are of what is really stored."""
-        outputs = load.output.only(part.stream_id for part in load.stored_slices)
+        outputs = load.recombined
         column = identifier(load.split_column) if load.split_column else "NULL"
         measured = aggregate(
             self.store.read(outputs),
@@ -283,8 +299,9 @@ class BulkLoader:
 
     def _logs(self, loads: list[Load]) -> Iterator[tuple[str, DataFrame]]:
         entries = [load.log_rows(self.run) for load in loads]
-        for name, schema in LOG_SCHEMAS.items():
-            yield name, local_frame(self.store.spark, (row for entry in entries for row in entry[name]), schema)
+        for name in entries[0]:
+            rows = (row for entry in entries for row in entry[name])
+            yield name, local_frame(self.store.spark, rows, LOG_SCHEMAS[name])
 
 
 def _running(loads: list[Load]) -> list[Load]:

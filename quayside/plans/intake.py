@@ -12,7 +12,8 @@ from quayside.functions.sql import literal
 from quayside.model import Run
 from quayside.objects import CHANGE_FEED_OBJECT, Objects
 from quayside.operators import intake, ledgers
-from quayside.operators.skew import lookup, spread
+from quayside.operators.sizing import spread
+from quayside.operators.skew import lookup
 from quayside.plans.staging_tables import (
     ERROR_LEDGER,
     FILE_LOG,

@@ -21,6 +21,7 @@ JOB_CONTROL = "job_control"
 REQUEST_LOG = "request_log"
 STEP_LOG = "step_log"
 SLICE_AUDIT = "slice_audit"
+PROMOTION_LOG = "promotion_log"
 
 LOG_SCHEMAS = {
     REQUEST_LOG: (
@@ -33,6 +34,10 @@ LOG_SCHEMAS = {
         "request_id string, job_stream_id string, slice_stream_id string, seq_num int, split_column string, "
         "condition string, action string, status string, min_value string, max_value string, row_count bigint"
     ),
+    PROMOTION_LOG: (
+        "request_id string, job_stream_id string, table_name string, status string, staged_rows bigint, "
+        "table_rows bigint, message string, logged_at timestamp_ntz"
+    ),
 }
 
 # Targets carry one column more than their source: the number of the slice that brought the row.
@@ -47,6 +52,12 @@ class LoadStatus(StrEnum):
     MISMATCH = "mismatch"
 
 
+class Promotion(StrEnum):
+    PROMOTED = "promoted"
+    FAILED = "failed"
+    SKIPPED = "skipped"
+
+
 class SliceAction(StrEnum):
     KEPT = "kept"
     EXTRACTED = "extracted"
@@ -119,6 +130,7 @@ class Load:
     job: LoadJob
     status: LoadStatus = LoadStatus.RUNNING
     message: str | None = None
+    promotion: Promotion | None = None
     split_column: str | None = None
     source_rows: int | None = None
     target_rows: int | None = None
@@ -142,8 +154,13 @@ class Load:
         stored = self.output.partitions if self.output else {}
         return [part for part in self.slices if part.status == JobStatus.COMPLETE and part.stream_id in stored]
 
+    @property
+    def recombined(self) -> Table:
+        """The outputs of the stored slices as one table."""
+        return self.output.only(part.stream_id for part in self.stored_slices)
+
     def log_rows(self, run: Run) -> dict[str, list[dict]]:
-        """This load's rows for each of the logs."""
+        """This load's rows for the request log, the step log and the slice audit."""
         request = {"request_id": run.id, "job_stream_id": self.id}
         summary = {
             "target_table_name": self.job.target_table_name,

@@ -1,74 +1,61 @@
-"""Push loaded targets on into the second layer, where incremental loads add up to whole tables."""
+"""The second layer, where the targets of incremental loads add up to whole tables."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
 from quayside.frames import local_frame
 from quayside.functions.sql import identifier
 from quayside.model import Run, utc_now
-from quayside.operators.job_control import SECOND_LAYER_WORKFLOW, JobStatus, set_statuses
 from quayside.operators.marks import ExtractType
 from quayside.operators.skew import lookup
-from quayside.plans.loads import JOB_CONTROL, SLICE_NUMBER, Load, LoadStatus
-from quayside.session import concurrently, error_summary
+from quayside.plans.loads import LOG_SCHEMAS, PROMOTION_LOG, SLICE_NUMBER, Load, LoadStatus, Promotion
+from quayside.session import error_summary
 from quayside.sources.store import REST, Store, Table, Transaction
 
 log = logging.getLogger(__name__)
 
-PROMOTION_LOG = "promotion_log"
-
-_LOG_SCHEMA = (
-    "request_id string, job_stream_id string, table_name string, status string, staged_rows bigint, "
-    "table_rows bigint, message string, logged_at timestamp_ntz"
-)
-
 
-def promote(store: Store, loads: Sequence[Load], layer: str, run: Run, key: Sequence[str] = ()) -> DataFrame:
-    """Apply each successful load to the table `<layer>/<target name>`, and return the stored log of that.
+@dataclass(frozen=True)
+class SecondLayer:
+    """The tables `<name>/<target name>`.
 
-    A full load replaces the table. An incremental load is added to it and, given a `key`, displaces the older rows
+    A full load replaces its table. An incremental load is added to it and, given a `key`, displaces the older rows
     with that key. Only that last case rewrites any data.
     """
-    with store.transaction() as change:
-        entries = [_promote_one(store, change, load, layer, key) | {"request_id": run.id} for load in loads]
-        statuses = {
-            entry["job_stream_id"]: JobStatus.COMPLETE if entry["status"] == "promoted" else JobStatus.PENDING
-            for entry in entries
-        }
-        control = set_statuses(store.read(JOB_CONTROL), statuses, SECOND_LAYER_WORKFLOW)
-        rows = local_frame(store.spark, entries, _LOG_SCHEMA)
-        writes = [lambda: change.append(PROMOTION_LOG, rows), lambda: change.replace(JOB_CONTROL, control)]
-        return concurrently(store.spark, writes)[0]
-
-
-def _promote_one(store: Store, change: Transaction, load: Load, layer: str, key: Sequence[str]) -> dict:
-    name = f"{layer}/{load.job.target_table_name}"
-    entry = {"job_stream_id": load.id, "table_name": name, "staged_rows": load.target_rows, "logged_at": utc_now()}
-    if load.status != LoadStatus.LOADED:
-        return entry | {"status": "skipped", "message": f"the load ended as {load.status}"}
-    try:
-        table = _applied(store, change, load, name, key)
-        rows = store.read(table).count()
-    except Exception as error:
-        log.error("%s was not promoted: %s", load.id, error_summary(error))
-        return entry | {"status": "failed", "message": error_summary(error)}
-    change.tables[name] = table
-    return entry | {"status": "promoted", "table_rows": rows}
-
 
-def _applied(store: Store, change: Transaction, load: Load, name: str, key: Sequence[str]) -> Table:
-    staged = store.read(load.output).drop(SLICE_NUMBER)
-    increment = Table(staged.schema.toDDL(), {REST: load.output.folders})
-    if load.job.load_type == ExtractType.ALL_DATA or name not in change.tables:
-        return increment
-    existing = store.read(change.tables[name])
-    if existing.dtypes != staged.dtypes:
-        raise ValueError(f"the columns of {name} differ from those of the load")
-    if not key:
-        return change.tables[name].plus(increment)
-    changed_keys = staged.selectExpr(*map(identifier, key)).distinct()
-    return change.write(lookup(existing, changed_keys, key, "left_anti")).plus(increment)
+    name: str
+    key: Sequence[str] = ()
+
+    def promote(self, store: Store, change: Transaction, loads: Sequence[Load], run: Run) -> None:
+        """Apply the successful loads, and log for every load whether that worked. A failure spoils no other load."""
+        entries = []
+        for load in loads:
+            table = f"{self.name}/{load.job.target_table_name}"
+            entry = {"request_id": run.id, "job_stream_id": load.id, "table_name": table}
+            load.promotion = Promotion.SKIPPED
+            if load.status == LoadStatus.LOADED:
+                try:
+                    updated = self._updated(store, change, change.tables.get(table), load)
+                    entry["table_rows"] = store.read(updated).count()
+                    change.tables[table], load.promotion = updated, Promotion.PROMOTED
+                except Exception as error:
+                    entry["message"], load.promotion = error_summary(error), Promotion.FAILED
+                    log.error("%s was not promoted: %s", load.id, entry["message"])
+            entries.append(entry | {"status": load.promotion, "staged_rows": load.target_rows, "logged_at": utc_now()})
+        change.append(PROMOTION_LOG, local_frame(store.spark, entries, LOG_SCHEMAS[PROMOTION_LOG]))
+
+    def _updated(self, store: Store, change: Transaction, table: Table | None, load: Load) -> Table:
+        staged = store.read(load.recombined).drop(SLICE_NUMBER)
+        increment = Table(staged.schema.toDDL(), {REST: load.recombined.folders})
+        if table is None or load.job.load_type == ExtractType.ALL_DATA:
+            return increment
+        existing = store.read(table)
+        if existing.dtypes != staged.dtypes:
+            raise ValueError("the columns of the load differ from those of the second-layer table")
+        if not self.key:
+            return table.plus(increment)
+        changed_keys = staged.selectExpr(*map(identifier, self.key)).distinct()
+        return change.write(lookup(existing, changed_keys, self.key, "left_anti")).plus(increment)

@@ -11,6 +11,7 @@ from quayside.model import Run
 from quayside.objects import Objects
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.loads import create_job_control
+from quayside.plans.second_layer import SecondLayer
 from quayside.plans.staging_tables import STAGE, create_staging_tables
 from quayside.session import work_folder
 from quayside.sources.databases import ParquetDatabase
@@ -64,9 +65,14 @@ def local_database(spark: SparkSession, data_dir: str) -> ParquetDatabase:
 
 
 def new_loader(
-    spark: SparkSession, data_dir: str, *, registered_jobs: bool, tables: Iterable[str] = LOCAL_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registered_jobs: bool,
+    tables: Iterable[str] = LOCAL_TABLES,
+    second_layer: SecondLayer | None = None,
 ) -> BulkLoader:
     """A loader for the local `tables` on a new store, whose job control starts from the given one or empty."""
     store = new_store(spark)
     create_job_control(store, table_path(data_dir, "job_streams") if registered_jobs else None)
-    return BulkLoader(store, {LOCAL: ParquetDatabase(spark, data_dir, tables)}, RUN)
+    return BulkLoader(store, {LOCAL: ParquetDatabase(spark, data_dir, tables)}, RUN, second_layer=second_layer)

@@ -9,7 +9,7 @@ from quayside.objects import Objects, read_replacements
 from quayside.operators import intake, ledgers
 from quayside.operators.audits import reconcile_files
 from quayside.operators.intake import LINE_KEY
-from quayside.operators.skew import spread
+from quayside.operators.sizing import spread
 from quayside.plans.intake import load_lines, load_manifests, validate_lines
 from quayside.plans.staging_tables import ERROR_LEDGER, FILE_LOG
 from quayside.queries.common import RUN, new_store, read_objects, read_tables, staging_store

@@ -16,9 +16,18 @@ from quayside.operators.slicing import by_equal_count, by_rank
 from quayside.plans import load_requests
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.load_requests import UnknownJob
-from quayside.plans.loads import REQUEST_LOG, SLICE_NUMBER, Load, LoadJob, LoadStatus, Slicing, target_table
-from quayside.plans.second_layer import promote
-from quayside.queries.common import LOCAL, LOCAL_SCHEMA, RUN, new_loader, read_tables
+from quayside.plans.loads import (
+    PROMOTION_LOG,
+    REQUEST_LOG,
+    SLICE_NUMBER,
+    Load,
+    LoadJob,
+    LoadStatus,
+    Slicing,
+    target_table,
+)
+from quayside.plans.second_layer import SecondLayer
+from quayside.queries.common import LOCAL, LOCAL_SCHEMA, new_loader, read_tables
 from quayside.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -115,6 +124,6 @@ def slice_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def second_layer_load(spark: SparkSession, data_dir: str, layer: str = "BR") -> DataFrame:
     """Run the pending jobs on the postings, push each target on into the second layer, and return the log of that."""
-    loader = new_loader(spark, data_dir, registered_jobs=True)
-    loads = load_requests.load_pending(loader, among="source_table_name = 'source_postings'")
-    return promote(loader.store, loads, layer, RUN, key=["posting_id"]).drop("logged_at")
+    loader = new_loader(spark, data_dir, registered_jobs=True, second_layer=SecondLayer(layer, key=["posting_id"]))
+    load_requests.load_pending(loader, among="source_table_name = 'source_postings'")
+    return loader.store.read(PROMOTION_LOG).drop("logged_at")

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quayside.functions.sql import matches
-from quayside.operators.skew import lookup, shuffle_partitions
+from quayside.operators.sizing import shuffle_partitions
+from quayside.operators.skew import lookup
 from quayside.session import materialize
 from quayside.sources import task_files
 from quayside.sources.folder import Folder

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql import all_of, identifier
 from quayside.session import concurrently
-from quayside.sources.tables import read_table
+from quayside.sources.tables import table_path
 
 SLICE_POSITION = "_slice_position"
 
@@ -31,7 +31,7 @@ class Database(ABC):
 
 
 class ParquetDatabase(Database):
-    """Tables that lie as Parquet in one folder, which has no schemas."""
+    """Tables that lie as Parquet in one folder. Each is read with whatever columns it has; schema names are ignored."""
 
     def __init__(self, spark: SparkSession, data_dir: str, names: Iterable[str]):
         self.names = tuple(names)
@@ -43,7 +43,7 @@ class ParquetDatabase(Database):
         if name not in self.names:
             raise LookupError(f"there is no table {name}")
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, self._data_dir, name)
+            self._opened[name] = self._spark.read.parquet(table_path(self._data_dir, name))
         return self._opened[name]
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:

@@ -11,7 +11,8 @@ from pyspark.sql.readwriter import DataFrameReader
 from quayside.frames import aggregate
 from quayside.functions.sql import literal, matches
 from quayside.functions.times import utc_time
-from quayside.operators.skew import is_small, lookup
+from quayside.operators.sizing import is_small
+from quayside.operators.skew import lookup
 from quayside.session import materialize
 from quayside.sources.folder import Folder
 

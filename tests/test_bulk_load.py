@@ -13,6 +13,7 @@ from quayside.plans import load_requests
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.loads import (
     JOB_CONTROL,
+    PROMOTION_LOG,
     REQUEST_LOG,
     SLICE_AUDIT,
     STEP_LOG,
@@ -21,7 +22,7 @@ from quayside.plans.loads import (
     Slicing,
     create_job_control,
 )
-from quayside.plans.second_layer import promote
+from quayside.plans.second_layer import SecondLayer
 from quayside.queries import loads
 from quayside.queries.common import RUN
 from quayside.queries.planning_sql import HIGH_WATER_MARKS, JOBS_AND_SLICES
@@ -31,6 +32,7 @@ from tests.support import assert_matches_sql, bag, connect, table_rows, write_ta
 
 JOB = LoadJob("J", "DB", "MAIN", "items", "ITEMS", incremental_column="id")
 THIRDS = Slicing("id", 3, by_equal_count)
+BY_ITEM = SecondLayer("BR", key=["item"])
 NEXT_RUN = Run("900002", datetime(2024, 4, 2))
 
 
@@ -121,8 +123,8 @@ def job_state(store: Store) -> tuple:
 
 
 def test_full_load_then_incremental_load_with_backup_and_second_layer(loader_of):
-    first = loader_of(range(7))
-    promote(first.store, first.load([JOB], THIRDS), "BR", RUN, key=["item"])
+    first = loader_of(range(7), second_layer=BY_ITEM)
+    first.load([JOB], THIRDS)
     assert column(first.store, SLICE_AUDIT, "(seq_num, min_value, max_value, row_count)") == [
         (0, "0", "2", 3),
         (1, "3", "4", 2),
@@ -133,12 +135,21 @@ def test_full_load_then_incremental_load_with_backup_and_second_layer(loader_of)
     assert load_requests.load_by_job(first, "J") is None
 
     load_requests.reopen_jobs(first.store, ["J"])
-    second = loader_of(range(10), NEXT_RUN)
-    log = promote(second.store, [load_requests.load_by_table(second, "DB.MAIN.items")], "BR", NEXT_RUN, key=["item"])
+    second = loader_of(range(10), NEXT_RUN, second_layer=BY_ITEM)
+    load_requests.load_by_table(second, "DB.MAIN.items")
     assert column(second.store, "target/ITEMS", "id") == [7, 8, 9] and job_state(second.store) == ("C", 9)
     assert column(second.store, "target/ITEMS.bak.20240402000000", "id") == list(range(7))
     assert column(second.store, "BR/ITEMS", "id") == list(range(2, 10))
-    assert tuple(log.select("status", "staged_rows", "table_rows").first()) == ("promoted", 3, 8)
+
+    load_requests.reopen_jobs(second.store, ["J"])
+    third = loader_of(range(11), NEXT_RUN, second_layer=SecondLayer("BR", key=["no_such_column"]))
+    assert load_requests.load_by_job(third, "J").status == LoadStatus.LOADED
+    assert third.store.tables["BR/ITEMS"] == second.store.tables["BR/ITEMS"]
+    assert column(third.store, PROMOTION_LOG, "(status, staged_rows, table_rows)") == [
+        ("failed", 1, None),
+        ("promoted", 3, 8),
+        ("promoted", 7, 7),
+    ]
 
 
 def test_failing_slice_is_retried_once_and_resumed_alone(loader_of, monkeypatch):
@@ -180,7 +191,7 @@ def test_empty_source_gives_an_empty_target(loader_of):
 
 
 def test_unusable_requests_are_reported(loader_of):
-    loader = loader_of([1])
+    loader = loader_of([1], second_layer=BY_ITEM)
     for count in (0, 2.5, "3", True):
         with pytest.raises(ValueError, match="whole number"):
             Slicing(count=count)
@@ -193,7 +204,14 @@ def test_unusable_requests_are_reported(loader_of):
         "items has no split column no_such_column",
         "database FAR cannot be reached",
     ]
-    assert {row.status for row in promote(loader.store, failed, "BR", RUN).collect()} == {"skipped"}
+    assert column(loader.store, PROMOTION_LOG, "status") == ["skipped", "skipped"]
+
+
+def test_source_without_columns_stops_the_load_before_anything_is_registered(spark, store):
+    create_job_control(store)
+    columnless = Mock(table=Mock(return_value=spark.range(3).drop("id")))
+    (load,) = BulkLoader(store, {"DB": columnless}, RUN).load([JOB])
+    assert load.message == "no columns are known for items" and store.read(JOB_CONTROL).isEmpty()
 
 
 def test_second_layer_gets_each_loaded_target(spark, data_dir):

@@ -1,5 +1,6 @@
 """Streams end the same however their input is ordered, cut into batches, stopped and replayed."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -8,49 +9,55 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside.model import RECORD_FIELDS, STAGE_KEY
-from quayside.plans.staging import StagingJob
 from quayside.plans.staging_steps import acknowledge_stage
 from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, PRESTAGE, RUN_SUMMARY, STAGE
 from quayside.queries import intake_sql, records_sql, staging_sql, streams_sql
 from quayside.queries.common import read_objects, run_time, staging_store
+from quayside.sources.folder import Folder
 from quayside.sources.store import Store
 from quayside.sources.tables import stream_table
 from quayside.streaming import incremental, landing, records
 from tests.support import assert_matches_sql, connect, table_rows
 
 
+class DyingStore(Store):
+    """Fails right after its last allowed commit, as a job would that dies before Spark notes the batch as done."""
+
+    def __init__(self, folder: Folder, commits: int):
+        super().__init__(folder)
+        self._last_version = self.version + commits
+
+    @contextmanager
+    def transaction(self):
+        with super().transaction() as change:
+            yield change
+        if self.version == self._last_version:
+            raise RuntimeError("died")
+
+
 @pytest.fixture
 def replayed(spark, odd_dir, tmp_path):
-    """Streams a table in two interleaved halves. Between them the query stops as if it had died before Spark noted
-    the first batch as done, so that this batch comes again."""
+    """Streams a table in two interleaved halves, with a restart between them that brings the first one again."""
 
     def run(table: str, start) -> Store:
         folder = staging_store(spark, odd_dir).folder
         rows = pq.read_table(f"{odd_dir}/{table}.parquet")
         (tmp_path / f"{table}.parquet").mkdir()
-        for half in (1, 0):
+
+        def deliver(half: int, store: Store) -> None:
             part = rows.take(list(range(half, len(rows), 2)))
             pq.write_table(part, tmp_path / f"{table}.parquet" / f"{half}.parquet")
-            with pytest.MonkeyPatch.context() as patch:
-                store = Store(folder)
-                if half:
-                    patch.setattr("quayside.sources.store.Transaction.discard_unused", _die)
-                query = start(stream_table(spark, str(tmp_path), table, files_per_batch=1), store)
-                if half:
-                    with pytest.raises(Exception, match="died"):
-                        query.awaitTermination()
-                else:
-                    query.awaitTermination()
+            start(stream_table(spark, str(tmp_path), table, files_per_batch=1), store).awaitTermination()
+
+        with pytest.raises(Exception, match="died"):
+            deliver(1, DyingStore(folder, commits=1))
+        deliver(0, Store(folder))
         assert len(list(Path(folder.location.removeprefix("file:")).glob("streams/*/commits/[0-9]"))) == 2
         return Store(folder)
 
     return run
 
 
-def _die(*_):
-    raise RuntimeError("died")
-
-
 def test_stage_upsert(replayed, odd_dir):
     stage = replayed("prestage_records", records.keep_stage_current).read(STAGE)
     columns = (*STAGE_KEY, "source_ts", "payload_json", "deleted", "status")
@@ -92,7 +99,7 @@ def test_incremental_copy_takes_rows_behind_its_moving_mark(replayed, odd_dir):
     assert incremental.stored_mark(store, "T") == latest.replace(microsecond=0)
 
 
-def test_staging_equals_one_run_per_delivery_despite_a_stop(spark, odd_dir, monkeypatch):
+def test_staging_equals_one_run_per_delivery_despite_stops(spark, odd_dir):
     database = connect(odd_dir)
     columns = ", ".join(table_rows(odd_dir, "prestage_records")[0])
     days = database.execute("SELECT DISTINCT landed_at::DATE FROM landing_lines ORDER BY 1").fetchall()
@@ -106,14 +113,15 @@ def test_staging_equals_one_run_per_delivery_despite_a_stop(spark, odd_dir, monk
 
     folder, objects = staging_store(spark, odd_dir).folder, read_objects(spark, odd_dir, replacements=True)
 
-    def stream() -> None:
+    def stream(store: Store) -> None:
         lines = stream_table(spark, odd_dir, "landing_lines")
-        landing.stage_deliveries(lines, Store(folder), objects, between_runs=acknowledge_stage).awaitTermination()
+        landing.stage_deliveries(lines, store, objects, between_runs=acknowledge_stage).awaitTermination()
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="died"):
-        patch.setattr(StagingJob, "report", _die)
-        stream()
-    stream()
+    # The first stop comes after the first delivery's merge, the second after the second delivery's load.
+    for commits in (2, 3):
+        with pytest.raises(Exception, match="died"):
+            stream(DyingStore(folder, commits))
+    stream(Store(folder))
 
     stage = Store(folder).read(STAGE).select(*STAGE_KEY, "object_id", "source_ts", "payload_json", "deleted", "status")
     assert_matches_sql(stage, database, f"SELECT {', '.join(stage.columns)} FROM stage{number}")
