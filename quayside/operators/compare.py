@@ -38,12 +38,18 @@ def compare(records: DataFrame, stage: DataFrame, key: Sequence[str] = RECORD_KE
     `is_resent`: a later record has the same content. `is_staged`: a stage row has. `latest_ts` and `first_id`
     describe the key's records that are neither; `stage_ts`, `stage_busy` and `stage_deleted` its stage rows.
     """
+    ordinary, hot = compare_apart(records, stage, key)
+    return ordinary if hot is None else ordinary.unionByName(hot)
+
+
+def compare_apart(
+    records: DataFrame, stage: DataFrame, key: Sequence[str] = RECORD_KEY
+) -> tuple[DataFrame, DataFrame | None]:
+    """The result of `compare` for the ordinary keys, still partitioned by key, and for the hot ones, if any."""
     rows = together(records, stage, key)
     skew = HotKeys(rows, key)
-    compared = _compare_by_window(skew.ordinary(rows), key)
-    if skew:
-        compared = compared.unionByName(compare_hot_keys(derive(skew.hot(rows), content=CONTENT), key))
-    return compared.drop("in_stage", "content")
+    ordinary = _compare_by_window(skew.ordinary(rows), key)
+    return ordinary, compare_hot_keys(derive(skew.hot(rows), content=CONTENT), key) if skew else None
 
 
 def together(records: DataFrame, stage: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
@@ -93,17 +99,16 @@ def compare_hot_keys(rows: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFr
 
     Copies collapse map-side, and records meet the verdict on their group by id, so no task sees a whole key.
     """
+    # As one struct the aggregates cannot be pruned differently for their two uses, so Spark computes them once.
     groups = aggregate(
         rows.where(none_null(key)),
         [*key, "content", "if(content IS NULL, record_sequence_id, NULL) AS _alone"],
-        record_sequence_id="max(record_sequence_id)",
-        source_ts="max_by(source_ts, record_sequence_id)",
-        is_staged="max(in_stage)",
-    )
-    last_copies = derive(groups.where("record_sequence_id IS NOT NULL"), in_stage="false", is_resent="false")
+        _kept="""struct(max(record_sequence_id) AS record_sequence_id, max(in_stage) AS is_staged,
+            max_by(source_ts, record_sequence_id) AS source_ts)""",
+    ).where("_kept.record_sequence_id IS NOT NULL")
+    last_copies = groups.selectExpr(*key, "_kept.*", "false AS in_stage", "false AS is_resent")
     key_facts = aggregate(last_copies.unionByName(rows.where("in_stage"), allowMissingColumns=True), key, **_KEY_FACTS)
-    # Both uses of the groups take the same aggregates, which lets Spark compute and shuffle them once.
-    kept = last_copies.selectExpr("record_sequence_id", "struct(source_ts, is_staged) AS _kept")
+    kept = groups.selectExpr("_kept.record_sequence_id", "_kept")
     # Rows of one key compress so well that adaptive execution would merge too many partitions; a fixed number stays.
     by_id = kept.repartition(shuffle_partitions(rows), "record_sequence_id")
     matched = rows.where("NOT in_stage").join(by_id, "record_sequence_id", "left")

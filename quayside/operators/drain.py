@@ -7,38 +7,40 @@ and one is accepted exactly if it is later than everything before it. That is a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import none_null, partition_by
 from quayside.model import RECORD_KEY, Status
-from quayside.operators.compare import compare
+from quayside.operators.compare import compare_apart
 from quayside.operators.ranking import cut_points, range_number
-from quayside.operators.skew import HotKeys
 
+# Duplicates and keyless records do not queue. The others keep a null status until their turn.
+_SETTLED_AT_ONCE = f"""CASE
+    WHEN NOT {none_null(RECORD_KEY)} THEN '{Status.IN_PROGRESS}'
+    WHEN is_resent THEN '{Status.BATCH_DUPLICATE}'
+    WHEN is_staged THEN '{Status.STAGE_DUPLICATE}'
+END"""
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _TURNS = "count_if(status IS NULL)"
 _LATEST = "max(if(status IS NULL, source_ts, NULL))"
 
 
-def queue_up(records: DataFrame, stage: DataFrame) -> DataFrame:
-    """Settle duplicates and keyless records. Those that must queue get a null status, and their key's `stage_ts`."""
-    status = f"""CASE WHEN NOT {none_null(RECORD_KEY)} THEN '{Status.IN_PROGRESS}'
-                      WHEN is_resent THEN '{Status.BATCH_DUPLICATE}'
-                      WHEN is_staged THEN '{Status.STAGE_DUPLICATE}' END"""
-    return derive(compare(records, stage), status=status).selectExpr(*records.columns, "stage_ts")
+def take_turns(records: DataFrame, stage: DataFrame, work_table: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give each record its last status, InProgress meaning accepted, and the `round_number` that would set it.
 
+    Every record must have a source time. `work_table` stores an intermediate result.
+    """
+    ordinary, hot = compare_apart(records, stage)
 
-def take_turns(queue: DataFrame, skew: HotKeys) -> DataFrame:
-    """Give the result of `queue_up` its last status, InProgress meaning accepted, and the `round_number` that set it.
+    def queue_up(compared: DataFrame) -> DataFrame:
+        return derive(compared, status=_SETTLED_AT_ONCE).selectExpr(*records.columns, "stage_ts")
 
-    Every record must have a source time. `queue` is read more than once if there are hot keys.
-    """
-    placed = _with_earlier(skew.ordinary(queue), RECORD_KEY)
-    if skew:
-        placed = placed.unionByName(_with_earlier_in_blocks(skew.hot(queue)))
+    placed = _with_earlier(queue_up(ordinary), RECORD_KEY)
+    if hot is not None:
+        placed = placed.unionByName(_with_earlier_in_blocks(work_table(queue_up(hot))))
     is_stale = "source_ts <= greatest(stage_ts, _latest)"
     return derive(
         placed,

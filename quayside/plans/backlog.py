@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from quayside.frames import aggregate, derive, local_frame
 from quayside.functions.sql import literal, none_null
 from quayside.functions.statuses import IS_WAITING
-from quayside.model import RECORD_KEY, STAGE_KEY, Run, Status
+from quayside.model import STAGE_KEY, Run, Status
 from quayside.operators import drain
 from quayside.operators.classify import conclude, waiting
 from quayside.operators.ledgers import OUTCOME_COUNTS
 from quayside.operators.merge import consumed, upsert
 from quayside.operators.replay import replay_runs
-from quayside.operators.skew import HotKeys
 from quayside.plans.staging_tables import PRESTAGE, STAGE, Rewrite
 from quayside.session import concurrently
 from quayside.sources.store import Store
@@ -42,9 +41,7 @@ def drain_fifo(store: Store, run: Run) -> DataFrame:
     drainable = f"({IS_WAITING} AND source_ts IS NOT NULL)"
     records = prestage.rows.where(drainable)
     with store.transaction() as change:
-        skew = HotKeys(records, RECORD_KEY)
-        queue = drain.queue_up(records, stage.rows)
-        settled = conclude(drain.take_turns(change.work_table(queue) if skew else queue, skew), run)
+        settled = conclude(drain.take_turns(records, stage.rows, change.work_table), run)
         everything = settled.unionByName(prestage.rows.where(f"{drainable} IS NOT TRUE"), allowMissingColumns=True)
         stored = store.read(prestage.replace(change, everything, run)).where("round_number IS NOT NULL")
         stage.replace(change, upsert(consumed(stage.rows), stored.where(_ACCEPTED), run, turn="round_number"))

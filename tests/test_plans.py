@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from quayside.model import RECORD_KEY
 from quayside.operators import classify
 from quayside.operators.intake import feed_lines, parse_lines
@@ -15,6 +17,15 @@ from tests.support import physical_plan
 JIT_LIMIT = 8000
 
 
+@pytest.fixture
+def session(spark):
+    """A session in which nothing is small and plans are final before they run."""
+    fixed = spark.newSession()
+    fixed.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fixed.conf.set("spark.sql.adaptive.enabled", "false")
+    return fixed
+
+
 def test_intake_is_one_scan_without_shuffle_that_parses_each_payload_once_per_pass(spark, data_dir):
     lines = feed_lines(*read_tables(spark, data_dir, "landing_lines"), read_objects(spark, data_dir))
     errors = error_ledger(with_line_audit(parse_lines(lines)), RUN)
@@ -30,6 +41,12 @@ def test_classification_shuffles_once_and_pushes_its_filter_down(spark, data_dir
     assert "PushedFilters: [In(status" in plan
 
 
+@pytest.mark.parametrize("fifo", ["false", "true"])
+def test_payloads_of_hot_keys_are_parsed_once(session, odd_dir, fifo):
+    tables = read_tables(session, odd_dir, "prestage_records", "stage_records")
+    assert "ReusedExchange" in physical_plan(classify.classify(*tables, fifo=fifo))
+
+
 def test_exact_bounds_need_no_global_sort(at_scale, data_dir):
     plan = physical_plan(planning.equal_count_bounds(at_scale, data_dir))
     assert "SinglePartition" not in plan and "rangepartitioning" not in plan
@@ -42,10 +59,7 @@ def test_resumed_slices_share_one_scan_with_their_ranges_pushed_down(spark, data
     assert plan.count("FileScan") == 1 and "Or(LessThan(posting_id,5),GreaterThan(posting_id,9))" in plan
 
 
-def test_no_task_gets_all_rows_of_a_hot_key(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+def test_no_task_gets_all_rows_of_a_hot_key(session):
     rows = session.range(0, 9000, 1, 8).selectExpr(
         "id AS record_sequence_id",
         "'S' AS source",
