@@ -17,7 +17,12 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A staging run generates more classes than the default cache holds, so a stream would compile them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 # These apply unless the cluster or the caller says otherwise.
 SESSION_DEFAULTS = {

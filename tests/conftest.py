@@ -18,7 +18,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         # Tests run many plans once on few rows, which the quick compiler alone serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
