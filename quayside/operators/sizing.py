@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from quayside.functions.sql import identifier
 
 # Compressed input worth a task of its own when every row is parsed, and the size from which a scan spreads itself.
 _PARSE_TASK_BYTES = 128 * 1024
 _SCAN_TASK_BYTES = 32 * 1024 * 1024
 
+_HASHABLE = (NumericType, StringType)
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     return frame.sparkSession._jconf.numShufflePartitions()
@@ -23,9 +29,10 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(frame: DataFrame, *unique_key: str, like: DataFrame | None = None) -> DataFrame:
+def spread(frame: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
     """Deal a few modest files out to all cores before costly per-row work. Other inputs have enough splits already.
 
+    The expressions `by` should have many, evenly filled values.
     A stream has no size, so it is judged by the table it is `like`.
     """
     sized = frame if like is None else like
@@ -33,7 +40,7 @@ def spread(frame: DataFrame, *unique_key: str, like: DataFrame | None = None) ->
     tasks = min(cores, size // _PARSE_TASK_BYTES)
     if size >= cores * _SCAN_TASK_BYTES or tasks <= 2 * len(sized.inputFiles()):
         return frame
-    return frame.repartition(tasks, *unique_key)
+    return frame.repartition(tasks, *map(F.expr, by))
 
 
 def _tasks_to_fill_cluster(frame: DataFrame) -> int:
@@ -46,6 +53,12 @@ def for_sketching(frame: DataFrame) -> DataFrame:
 
 
 def for_partitioned_write(frame: DataFrame, column: str, partitions: int) -> DataFrame:
-    """Size the tasks of a write in which each task may open a file per partition, so that the files are not tiny."""
-    tasks = max(_tasks_to_fill_cluster(frame), estimated_bytes(frame) // (partitions * _SCAN_TASK_BYTES))
-    return spread(frame, column).coalesce(min(tasks, 2**31 - 1))
+    """Size the tasks of a write in which each task may open a file per partition, so that the files are not tiny.
+
+    An input that has to be `spread` goes by partition, each in a few pieces, since one may hold most of the rows.
+    """
+    wanted = _tasks_to_fill_cluster(frame)
+    values = ", ".join(identifier(field.name) for field in frame.schema if isinstance(field.dataType, _HASHABLE))
+    pieces = max(3, 3 * frame.sparkSession.sparkContext.defaultParallelism // partitions)
+    dealt = spread(frame, column, f"pmod(xxhash64({values}), {pieces})")
+    return dealt.coalesce(min(max(wanted, estimated_bytes(frame) // (partitions * _SCAN_TASK_BYTES)), 2**31 - 1))

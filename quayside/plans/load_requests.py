@@ -188,6 +188,7 @@ def _load_in_turn(loader: BulkLoader, lines: list[Row], slicing: Slicing) -> tup
         queues.setdefault(line.job_stream_id, []).append(line)
     registered = {job.job_stream_id: job for job in _reachable_jobs(loader, one_of("job_stream_id", queues))}
     done = [job_id for job_id, job in registered.items() if _is_done(loader, job)]
+    # A job that is complete counts as loaded just before its first line.
     loaded = [{"job_stream_id": job_id, "loaded_line": queues.pop(job_id)[0].line_number - 1} for job_id in done]
     while queues:
         turn = [queue.pop(0) for queue in queues.values()]

@@ -53,6 +53,10 @@ def records_touched_by(store: Store, run: Run, object_names: Collection[str]) ->
     return store.read(store.tables[PRESTAGE].only(partitions)).where(one_of("object_name", object_names))
 
 
+def _partitioned_objects(store: Store, table: str) -> list[str]:
+    return [name.removeprefix(_OBJECT) for name in store.tables[table].partitions if name.startswith(_OBJECT)]
+
+
 class Rewrite:
     """Reads the changeable part of the stage or the pre-stage as `rows`, and puts new rows in its place.
 
@@ -61,13 +65,19 @@ class Rewrite:
     """
 
     def __init__(self, store: Store, table: str, only: Sequence[str] | None = None, known: Iterable[str] = ()):
-        partitions = store.tables[table].partitions
-        present = [name.removeprefix(_OBJECT) for name in partitions if name.startswith(_OBJECT)]
+        present = _partitioned_objects(store, table)
         self._table = table
         self._objects = sorted({*present, *known})
         self._replaced = [REST, *(_OBJECT + name for name in (present if only is None else only))]
         self.rows = store.read(store.tables[table].only(self._replaced))
 
+    @classmethod
+    def for_changes(cls, store: Store, table: str, changes: DataFrame) -> Rewrite:
+        """A rewrite of just the objects that occur in `changes`."""
+        present = _partitioned_objects(store, table)
+        named = changes.select("object_name").where(one_of("object_name", present)).distinct()
+        return cls(store, table, [row.object_name for row in named.collect()] if present else [])
+
     def replace(self, change: Transaction, rows: DataFrame, settled_by: Run | None = None) -> Table:
         """Write `rows` in place of those read. With `settled_by`, finished records go to that run's history.
 

@@ -78,7 +78,7 @@ class Store:
             return change.append(name, rows)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the latest commit does not use. The store never removes published data itself."""
+        """Data folders that the latest commit does not use. Ask while no job writes, or its new ones are among them."""
         data = self.folder.child("data")
         folders = (folder for table in self.tables.values() for folder in table.folders)
         used = {folder.removeprefix(f"{data.location}/").partition("/")[0] for folder in folders}
@@ -87,20 +87,20 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all changes of the block together, or none of them if it raises."""
-        change = Transaction(self)
+        version, change = self.version + 1, Transaction(self)
         try:
             yield change
         except BaseException:
             change.discard_unused({})
             raise
         tables = {name: asdict(table) for name, table in change.tables.items()}
-        state = {"version": self.version + 1, "tables": tables, "notes": change.notes}
+        state = {"version": version, "tables": tables, "notes": change.notes}
         try:
-            self._commits.create_text(f"{self.version + 1:012d}.json", json.dumps(state))
+            self._commits.create_text(f"{version:012d}.json", json.dumps(state))
         except FileExistsError as taken:
             change.discard_unused({})
             raise ConcurrentCommit(f"{taken} was written by another job") from taken
-        self.version, self.tables, self.notes = self.version + 1, change.tables, change.notes
+        self.version, self.tables, self.notes = version, change.tables, change.notes
         change.discard_unused(self.tables)
 
 

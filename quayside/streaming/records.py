@@ -31,7 +31,7 @@ def keep_stage_current(
     """Merge waiting changes as they come. The stage is the state: it knows the time and id of what each row holds."""
 
     def apply(change: Transaction, batch: DataFrame, number: int) -> None:
-        stage = Rewrite(store, STAGE)
+        stage = Rewrite.for_changes(store, STAGE, batch)
         stage.replace(change, upsert(stage.rows, batch, Run(f"upsert-{number}", clock()), update_if=IS_LATER))
 
     changes = waiting(records).where(none_null([*STAGE_KEY, "source_ts"]))

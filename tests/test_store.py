@@ -41,6 +41,13 @@ def test_second_writer_is_refused(spark, store):
     assert ids(store, "a") == [0]
 
 
+def test_transaction_that_was_overtaken_on_the_same_store_is_refused(spark, store):
+    with pytest.raises(ConcurrentCommit), store.transaction() as slow:
+        store.append("a", spark.range(1))
+        slow.notes["late"] = True
+    assert (ids(store, "a"), store.notes) == ([0], {})
+
+
 def test_work_tables_go_but_replaced_versions_stay_readable(spark, store):
     earlier = store.append("a", spark.range(2))
     with store.transaction() as change:
