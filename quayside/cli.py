@@ -115,7 +115,9 @@ def build_parser() -> ArgumentParser:
     follow.add_argument("table")
     follow.add_argument("--column", required=True, help="the time column that selects rows")
     follow.add_argument("--after", required=True, type=datetime.fromisoformat, help="the starting mark")
-    for sub in (stream, follow):
+    watch = add("watch", _watch, inputs=True)
+    watch.add_argument("--landing", required=True, help="the folder below which the landing folders lie")
+    for sub in (stream, follow, watch):
         sub.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
 
     add("compact", _compact).add_argument("tables", nargs="+", metavar="TABLE")
@@ -268,6 +270,12 @@ def _stream(store: Store, run: Run, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _watch(store: Store, run: Run, options: Namespace) -> None:
+    """Stage and archive files as they arrive in the landing folders."""
+    root = Folder(store.spark, options.landing)
+    landing_streams.watch_folders(root, store, _objects(store, options), every=options.every).awaitTermination()
+
+
 def _follow(store: Store, run: Run, options: Namespace) -> None:
     """Copy the newly committed rows of a source table to a target of the same name."""
     rows = stream_table(store.spark, options.inputs, options.table)

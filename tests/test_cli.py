@@ -40,6 +40,15 @@ def test_files_and_archives_are_staged_and_put_away(quayside, store, odd_dir, tm
     assert left == [f"landing/customer/Archive/{name}" for name in ("a.txt", "b.tgz", "c.tgz")]
 
 
+def test_watching_stages_what_has_arrived_and_then_rests(quayside, store, odd_dir, tmp_path):
+    root = tmp_path / "files"
+    delivered = put(root, "landing/product/Current/a.txt", b'PRODUCT^p^S^T^1^20240301000000^{N: "1"}^N^UnProcessed\n')
+    assert quayside("init") == quayside("watch", "--inputs", odd_dir, "--landing", root) == 0
+    assert values(store, "stage", "txn_id") == ["files-0"] and not delivered.exists()
+    version = store.version
+    assert quayside("watch", "--inputs", odd_dir, "--landing", root) == 0 and store.version == version
+
+
 def test_parameter_file_is_loaded_once(quayside, store, odd_dir, tmp_path, capsys):
     entries = b"# tables\nP~G~ORACLE~LOCAL~MAIN~orders~L~S~ORDERS~C~o_orderkey~\nshort~line\n"
     listing = put(tmp_path, "nightly.txt", entries)
