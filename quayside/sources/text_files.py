@@ -43,6 +43,7 @@ def read_lines(root: Folder, folders: Iterable[str] | None = None, skip_names: s
 
     A task sees the lines of each piece of a file in order, and the pieces before tell where its numbers start.
     So no file passes through one task and no line is sorted. `skip_names` is a pattern for files to leave out.
+    Spark itself leaves out names that start with '_' or '.', which suits uploads in progress, and a byte-order mark.
     """
     scan = scan_files(root.spark.read.format("text").schema("value string"), root, folders)
     if skip_names:
