@@ -11,6 +11,8 @@ from quayside.functions.sql import identifier
 # Compressed input worth a task of its own when every row is parsed, and the size from which a scan spreads itself.
 _PARSE_TASK_BYTES = 128 * 1024
 _SCAN_TASK_BYTES = 32 * 1024 * 1024
+# Compressed rows below which starting a task costs more than its work.
+_SMALL_TASK_BYTES = 512 * 1024
 
 _HASHABLE = (NumericType, StringType)
 
@@ -52,6 +54,14 @@ def for_sketching(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_tasks_to_fill_cluster(frame))
 
 
+def compacted(frame: DataFrame, like: DataFrame) -> DataFrame:
+    """Finish a shuffle in no more tasks than the table that it is `like` in size gives work for.
+
+    A job's shuffle partitions suit its largest table. This spares its side tables thousands of tiny tasks and files.
+    """
+    return frame.coalesce(min(estimated_bytes(like) // _SMALL_TASK_BYTES + 1, 2**31 - 1))
+
+
 def for_partitioned_write(frame: DataFrame, column: str, partitions: int) -> DataFrame:
     """Size the tasks of a write in which each task may open a file per partition, so that the files are not tiny.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import none_null, one_of, partition_by
@@ -66,7 +67,8 @@ def lookup(
 def with_key_facts(rows: DataFrame, keys: Sequence[str], skew: HotKeys | None = None, /, **facts: str) -> DataFrame:
     """Give every row the named aggregates over all rows of its key; they are null for a key with a null in it."""
     skew = HotKeys(rows, keys) if skew is None else skew
-    window = f"OVER ({partition_by(keys)})"
+    sorts_fast = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    window = f"OVER (PARTITION BY {keys[0]})" if sorts_fast else f"OVER ({partition_by(keys)})"
     windowed = {name: f"CASE WHEN {none_null(keys)} THEN {sql} {window} END" for name, sql in facts.items()}
     result = derive(skew.ordinary(rows), **windowed)
     if not skew:

@@ -11,12 +11,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.folder import Folder
+from quayside.sources.folder import Draft, Folder
 
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -49,27 +51,63 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return spark
 
 
-def work_folder(spark: SparkSession) -> Folder:
-    """Make a new folder that every executor can reach and that lasts as long as this process.
-
-    It lies below `spark.checkpoint.dir`. Only a single-machine session may leave that unset.
-    """
+def _new_work(spark: SparkSession) -> Draft:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    folder = Folder(spark, shared).child(f"quayside-{uuid.uuid4().hex}")
-    folder.create_for_this_process()
-    return folder
+    draft = Folder(spark, shared).draft("quayside-")
+    draft.folder.create_for_this_process()
+    return draft
+
+
+def work_folder(spark: SparkSession) -> Folder:
+    """Make a new folder that every executor can reach and that lasts as long as this process.
+
+    It lies below `spark.checkpoint.dir`. Only a single-machine session may leave that unset.
+    """
+    return _new_work(spark).folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a work folder, where it survives the loss of executors, and read it from there."""
-    location = work_folder(frame.sparkSession).child("rows").location
-    frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+    return _written(frame, work_folder(frame.sparkSession).child("rows"))
+
+
+class Scratch:
+    """A work folder that lasts as long as a `with` block, for data that a job no longer needs once it has ended."""
+
+    def __init__(self, spark: SparkSession):
+        self._draft = _new_work(spark)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._draft.discard_except(())
+
+    def folder(self) -> Folder:
+        """A new place in this work folder."""
+        return self._draft.folder.child(uuid.uuid4().hex)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Like `materialize`, but readable only until the block ends."""
+        return _written(frame, self.folder())
+
+
+def _written(frame: DataFrame, folder: Folder) -> DataFrame:
+    """Once the rows are stored nothing reads their shuffle files again, so those are released at once."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(folder.location)
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(folder.location)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

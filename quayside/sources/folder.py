@@ -43,11 +43,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises FileExistsError instead of replacing one."""
         draft, final = self._path(f".draft-{uuid.uuid4().hex}"), self._path(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
@@ -61,9 +64,9 @@ class Folder:
         self._files.mkdirs(self._path())
         self._files.deleteOnExit(self._path())
 
-    def draft(self) -> Draft:
+    def draft(self, prefix: str = "") -> Draft:
         """Reserve a subfolder under a new random name."""
-        return Draft(self)
+        return Draft(self, prefix)
 
     def _path(self, name: str = ""):
         return self._path_class(f"{self.location}/{name}")
@@ -72,8 +75,8 @@ class Folder:
 class Draft:
     """A subfolder that this process names and fills, and therefore the only kind it may remove."""
 
-    def __init__(self, parent: Folder):
-        self.folder = parent.child(uuid.uuid4().hex)
+    def __init__(self, parent: Folder, prefix: str):
+        self.folder = parent.child(prefix + uuid.uuid4().hex)
         self.parts: list[Folder] = []
 
     def discard_except(self, kept: Container[str]) -> None:
