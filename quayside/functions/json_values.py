@@ -5,8 +5,14 @@ from quayside.functions.sql import let, literal, matches
 _BACKSLASH = "\\"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OBJECT_START = rf"^ *+\{{ *+(?:\}}|{_STRING} *+:)"
-_TOKEN = rf"(?s){_STRING}|[-+.0-9eE]++|."
-_EXPONENT_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?[eE][-+]?\d{1,3}\z"
+_NUMBERS_AND_REST = rf'(?s)(?:{_STRING}|[^-"0-9])++|[-+.0-9eE]++|.'
+_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
+_ESCAPES_AND_REST = r"(?s)\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w|\\u\w{4}|\\.?|[^\\]++"
+_NUL_OR_SURROGATE = r"^\\u(?:0000|[dD][89a-fA-F]\p{XDigit}{2})\z"
+
+# In the canonical form, NUL introduces what the parser would not keep exactly: a code unit, or after '#' a number.
+_MARK = r"\u0000"
+_MARKED_NUMBER = r'\["\\u0000#[^"]*+"\]'
 
 
 def _parsed(text: str) -> str:
@@ -28,19 +34,46 @@ def is_json_object(text: str) -> str:
     return f"(CASE WHEN {matches(text, _OBJECT_START)} THEN {_is_whole(_parsed(text), text)} END IS TRUE)"
 
 
-def _without_exponents(text: str) -> str:
-    """Write numbers such as 1e2 as plain decimals where that is exact; the parser would keep them apart from 100."""
-    plain = "try_cast(token AS DECIMAL(38, 18))"
-    exact = f"{matches('token', _EXPONENT_NUMBER)} AND CAST({plain} AS DOUBLE) = try_cast(token AS DOUBLE)"
-    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
-    rewritten = f"array_join(transform({tokens}, token -> if({exact}, try_cast({plain} AS STRING), token)), '')"
-    return f"if({matches(text, '[0-9][eE]')}, {rewritten}, {text})"
+def _with_tokens_replaced(text: str, tokens: str, chosen: str, replacement: str) -> str:
+    pieces = f"regexp_extract_all({text}, {literal(tokens)}, 0)"
+    return f"array_join(transform({pieces}, token -> if({matches('token', chosen)}, {replacement}, token)), '')"
+
+
+def _with_marked_surrogates(text: str) -> str:
+    """Spell out lone surrogates, which the parser would turn into question marks, and NUL, which marks them."""
+    spelled = f"concat({literal(_MARK)}, lower(substr(token, 3)))"
+    marked = _with_tokens_replaced(text, _ESCAPES_AND_REST, _NUL_OR_SURROGATE, spelled)
+    return f"if(contains({text}, {literal(_BACKSLASH + 'u')}), {marked}, {text})"
+
+
+def _with_marked_numbers(text: str) -> str:
+    """Write each number as text: its sign, its significant digits and their power of ten. Nothing is ever rounded."""
+    digits = "replace(ltrim('-', parts[0]), '.', '')"
+    shift = f"length({digits}) - length(rtrim('0', {digits})) - length(split_part(parts[0], '.', 2))"
+    power = _integer_sum("coalesce(get(parts, 1), '0')", shift)
+    sign, significant = "if(startswith(token, '-'), '-', '')", f"btrim({digits}, '0')"
+    normal = f"if({significant} = '', '0', concat({sign}, {significant}, 'e', {power}))"
+    # Inside an array, the string cannot pass for a member name.
+    opening, closing = literal(f'["{_MARK}#'), literal('"]')
+    marked = let("parts", "split(lower(token), 'e')", f"concat({opening}, {normal}, {closing})")
+    return _with_tokens_replaced(text, _NUMBERS_AND_REST, _NUMBER, marked)
+
+
+def _integer_sum(text: str, small: str) -> str:
+    """As text, the integer `text` of any length plus a 32-bit one. Beyond 64 bits it is added digit by digit."""
+    digits, negative = f"ltrim('+-0', {text})", f"startswith({text}, '-')"
+    column = "(sum.carry + int(digit))"
+    by_hand = f"""aggregate(reverse(split({digits}, '')),
+        struct(if({negative}, -1L, 1L) * ({small}) AS carry, '' AS done),
+        (sum, digit) -> struct(floor({column} / 10) AS carry, concat(pmod({column}, 10), sum.done) AS done),
+        sum -> concat(if({negative}, '-', ''), ltrim('0', concat(sum.carry, sum.done))))"""
+    return f"if(length({digits}) <= 18, string(bigint({text}) + ({small})), {by_hand})"
 
 
 def canonical_json(text: str) -> str:
     """One spelling per JSON value, whatever its member order, spacing, escapes or number format; null if invalid."""
     spelled = f"CASE WHEN {_is_whole('parsed', 'plain')} THEN to_json(variant_get(parsed, '$[0]')) END"
-    return let("plain", _without_exponents(text), let("parsed", _parsed("plain"), spelled))
+    return let("plain", _with_marked_numbers(_with_marked_surrogates(text)), let("parsed", _parsed("plain"), spelled))
 
 
 def json_outline(text: str) -> str:
@@ -48,7 +81,8 @@ def json_outline(text: str) -> str:
 
     It covers the quoted strings in any order. Only text with escapes has to be parsed to find those.
     """
-    unescaped = f"if(contains({text}, {literal(_BACKSLASH)}), {canonical_json(text)}, {text})"
+    parsed = f"regexp_replace({canonical_json(text)}, {literal(_MARKED_NUMBER)}, '')"
+    unescaped = f"if(contains({text}, {literal(_BACKSLASH)}), {parsed}, {text})"
     return f"""xxhash64(sort_array(regexp_extract_all({unescaped}, '"[^"]*+"', 0)))"""
 
 

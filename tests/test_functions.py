@@ -42,7 +42,12 @@ def test_canonical_form_is_equal_exactly_for_equal_values(spark):
     texts += ['{"a":"100","b":[1,"x"]}', '{"a":100,"b":["x",1]}']
     texts += ['"1e2"', '"100"', "1E+2", "100.0", "0.00000015", "15e-8", "-0e0", "0", "null", '"null"', '"a\\/"', '"a/"']
     texts += ["12345678901234567890123", "12345678901234567890124", '["\\"",1e1]', '["\\u0022",10]', "1e-30", "2e-30"]
+    texts += ["1e21", "1" + "0" * 21, "1e-19", "0." + "0" * 18 + "1", "9" * 40, "9" * 39 + "8", "7" * 1500, "-100"]
+    texts += ["1.2345678901234567890123e25", "1.2345678901234567890124e25", "12345678901234567890123000.0", "1e0002"]
+    texts += [r'"\ud800"', r'"\uD800"', r'"\udc00"', '"?"', r'"\u0000d800"', r'"\\ud800"', r'"\ud83d\uDE00"', '"😀"']
+    texts += [r'["\u0000#1e2"]', r'{"\ud800":1e999,"\ud801":2}', r'{"\ud801":2,"\ud800":10e998}', "[true,false]"]
     canonical = evaluate(spark, json_values.canonical_json("given"), texts)
+    assert None not in canonical.values()
     outline = evaluate(spark, json_values.json_outline("given"), texts)
     for left, right in combinations(texts, 2):
         equal = json.loads(left, parse_float=Decimal) == json.loads(right, parse_float=Decimal)
@@ -50,8 +55,16 @@ def test_canonical_form_is_equal_exactly_for_equal_values(spark):
         assert not equal or outline[left] == outline[right], (left, right)
 
 
+def test_exponents_of_any_length_are_exact(spark):
+    powers = [sign * 10**digits + step for sign in (1, -1) for digits in (18, 50) for step in (-1, 0)]
+    spellings = [(f"1e{power}", f"100e{power - 2}", f"0.01E{power + 2:+}") for power in powers]
+    canonical = evaluate(spark, json_values.canonical_json("given"), sum(spellings, ()))
+    assert all(len({canonical[text] for text in texts}) == 1 for texts in spellings)
+    assert len(set(canonical.values())) == len(powers)
+
+
 def test_invalid_json_has_no_canonical_form(spark):
-    invalid = [None, "", " ", "1 2", "1,2", "01e2", "{} x", "[1"]
+    invalid = [None, "", " ", "1 2", "1,2", "01e2", "{} x", "[1", "{1:2}", "+1", ".5", "1.", "-", '"a', r'"\ud80g"']
     check(spark, json_values.canonical_json("given"), dict.fromkeys(invalid))
 
 
