@@ -7,13 +7,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from quayside.frames import collect_at_most
 from quayside.functions.payloads import Replacements
 from quayside.session import concurrently
 
-MAX_OBJECTS = 10_000
-MAX_REPLACEMENTS = 100_000
-
 # The feed that delivers whole product tables anew, the object its records carry, and those tables.
 FAMILY_FEED = "PRODUCT_BC"
 FAMILY_OBJECT = "PRODUCT"
@@ -22,6 +18,9 @@ FAMILY_TABLES = ("PRODUCT_CLASSIFICATION_V", "MAST", "STPO")
 # The object whose records also go to the change feed.
 CHANGE_FEED_OBJECT = "ORDER"
 
+# The object whose files are loaded even if they were delivered before.
+RELOADED_OBJECT = "ORDER"
+
 
 class UnknownObject(ValueError):
     """The control table does not list the requested object."""
@@ -78,7 +77,7 @@ class Objects:
 
 
 def read_feeds(object_params: DataFrame) -> tuple[Feed, ...]:
-    rows = collect_at_most(object_params, MAX_OBJECTS, "objects")
+    rows = object_params.collect()
     feeds = (Feed(r.object_name, r.current_path, r.separator, r.operating_mode.upper() == "FIFO") for r in rows)
     return tuple(sorted(feeds, key=lambda feed: feed.name))
 
@@ -87,6 +86,6 @@ def read_replacements(text_replacements: DataFrame) -> dict[str, Replacements]:
     """Each object's rules in order of entry. A rule that finds nothing is dropped; a null target removes text."""
     usable = text_replacements.where("object_name IS NOT NULL AND src <> ''")
     rules: dict[str, list[tuple[str, str]]] = {}
-    for rule in sorted(collect_at_most(usable, MAX_REPLACEMENTS, "text replacements"), key=lambda row: row.rule_id):
+    for rule in sorted(usable.collect(), key=lambda row: row.rule_id):
         rules.setdefault(rule.object_name, []).append((rule.src, rule.tgt or ""))
     return rules

@@ -8,13 +8,13 @@ from enum import StrEnum
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from quayside.frames import aggregate, derive, local_frame
 from quayside.functions.sql import identifier, is_blank, literal, one_of, switch
 from quayside.functions.times import whole_seconds
 from quayside.operators.job_control import IS_EXTRACT
+from quayside.operators.skew import lookup
 
 Mark = datetime | int
 
@@ -101,7 +101,7 @@ def advance_marks(control: DataFrame, marks: Mapping[str, Mark]) -> DataFrame:
 def replay_daily_loads(rows: DataFrame, incremental_column: str, commit_column: str) -> DataFrame:
     """What one incremental load per commit day would extract, read twice, and miss because it was committed late.
 
-    Two scans serve any number of days. Windows and broadcast work on one row per calendar day.
+    Two scans serve any number of days. The windows work on one row per calendar day.
     """
     changes = rows.selectExpr(
         f"CAST({identifier(commit_column)} AS DATE) AS run_date", f"{identifier(incremental_column)} AS changed"
@@ -114,7 +114,7 @@ def replay_daily_loads(rows: DataFrame, incremental_column: str, commit_column:
         f"max(top) {by_date} AS to_mark",
     )
     loads = aggregate(
-        changes.join(F.broadcast(marks), "run_date"),
+        lookup(changes, marks, ["run_date"], "inner"),
         ["run_date", "from_mark", "to_mark"],
         committed="count(*)",
         taken="count_if(from_mark IS NULL OR changed > from_mark)",

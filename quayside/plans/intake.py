@@ -70,6 +70,8 @@ def add_lines(
     per_object = aggregate(files, ["object_name"], files="count(*)", lines="sum(lines)")
     totals, sequence = concurrently(store.spark, [per_object.collect, partial(intake.LineSequence, files)])
     change.notes[_LAST_SEQUENCE_ID] = last_id + sequence.length
+    if not totals and ERROR_LEDGER in store.tables:
+        return Intake(store.read(Table(PRESTAGE_SCHEMA)), {})
 
     numbered = sequence.number(intake.feed_lines(spread(lines, *intake.LINE_KEY), objects), last_id)
     parsed = intake.replace_text(intake.parse_lines(numbered), objects, "feed_object")

@@ -11,9 +11,10 @@ from quayside.functions.sql import literal
 from quayside.model import Status
 from quayside.objects import CHANGE_FEED_OBJECT, FAMILY_FEED
 from quayside.operators.change_feed import feed_rows
+from quayside.operators.skew import lookup
 from quayside.plans.backlog import backfill_by_day, drain_fifo
 from quayside.plans.staging import MergeFailed, StagingJob
-from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, EXECUTION_LOG, PRESTAGE, RUN_SUMMARY
+from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, EXECUTION_LOG, LOADED_FILES, PRESTAGE, RUN_SUMMARY
 from quayside.queries.common import KEY_COLUMNS, RUN, published_stage, read_objects, staging_store
 from quayside.sources.store import Store
 from quayside.sources.tables import read_table
@@ -63,9 +64,10 @@ def staging_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_execution_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run staging for all objects, and return its stored execution log with one row per file that it names."""
-    entries = _staged(spark, data_dir).read(EXECUTION_LOG)
-    per_file = "explode(file_names) AS file_path"
-    return entries.selectExpr("execution_id", "object_name", per_file, "merged_rows", "status")
+    store = _staged(spark, data_dir)
+    files = store.read(LOADED_FILES).withColumnRenamed("txn_id", "execution_id")
+    entries = lookup(files, store.read(EXECUTION_LOG), ["execution_id", "object_name"], "inner")
+    return entries.select("execution_id", "object_name", "file_path", "merged_rows", "status")
 
 
 def staging_redrive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,10 +99,27 @@ def test_run_accounts_for_every_line(finished):
         ("IDLE", 0, 0, 0, 0),
         ("ORDER", 1, 2, 2, 2),
     ]
-    assert stored(finished, tables.EXECUTION_LOG, "file_names", "merged_rows", "status") == [
-        (["c/Current/a.txt"], 1, "SUCCESS"),
-        (["o/Current/b.txt"], 1, "SUCCESS"),
+    assert stored(finished, tables.EXECUTION_LOG, "object_name", "files", "merged_rows", "status") == [
+        ("CUSTOMER", 1, 1, "SUCCESS"),
+        ("ORDER", 1, 1, "SUCCESS"),
     ]
+    assert stored(finished, tables.LOADED_FILES, "txn_id", "object_name", "file_path") == [
+        (RUN.id, "CUSTOMER", "c/Current/a.txt"),
+        (RUN.id, "ORDER", "o/Current/b.txt"),
+    ]
+
+
+def test_any_number_of_files_gives_one_log_row(spark, empty):
+    line = 'CUSTOMER|c|ERP|T|{}|20240301000000|{{N: "x"}}|N|UnProcessed'
+    StagingJob(empty, OBJECTS, RUN).execute(lines(spark, {f"c/Current/{n}": [line.format(n)] for n in range(5001)}))
+    assert stored(empty, tables.EXECUTION_LOG, "files", "merged_rows") == [(5001, 5001)]
+
+
+def test_control_tables_of_any_size_are_read(spark):
+    feeds = ("string(id) AS object_name", "string(id) AS current_path", "'|' AS separator", "'' AS operating_mode")
+    rules = spark.range(100_001).selectExpr("id AS rule_id", "'1' AS object_name", "'a' AS src", "'b' AS tgt")
+    objects = Objects.read(spark.range(10_001).selectExpr(*feeds), rules)
+    assert (len(objects.feeds), len(objects.replacements["1"])) == (10_001, 100_001)
 
 
 def test_restarts_end_like_an_uninterrupted_run(spark, empty, finished):
