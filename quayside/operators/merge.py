@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.frames import aggregate, derive
 from quayside.functions.sql import literal, none_null
 from quayside.functions.statuses import PROTECTS_KEY
 from quayside.model import RECORD_KEY, STAGE_KEY, Run, Status
-from quayside.operators.skew import lookup
+from quayside.operators.sizing import is_small
+from quayside.operators.skew import HotKeys, lookup
 
 # What a stage row takes over from a change. In this order the greatest of a key's changes is also its winner.
 _CARRIED = ("source_ts", "record_sequence_id", "payload_json", "deleted")
@@ -26,45 +28,58 @@ def with_guard(changes: DataFrame, stage: DataFrame) -> DataFrame:
 
 
 def upsert(
-    stage: DataFrame, changes: DataFrame, run: Run, *, update_if: str = "true", turn: str | None = None
+    stage: DataFrame, changes: DataFrame, run: Run, *, update_if: str = "true", last_turn: int | None = None
 ) -> DataFrame:
     """The stage after merging `changes`.
 
     Per key the latest source time wins, then the highest sequence id. A change with a null in its key is always
     inserted. `update_if` restricts updates; it sees the stage row's columns and the winner as `change`.
-    `turn` names a number column; the result is then that of one merge per turn, in ascending order.
-
-    Updates and inserts are two joins instead of one full join, so that the stage is not shuffled for a small batch.
+    With `last_turn`, the result is that of one merge per number in the changes' `turn` column, in ascending order,
+    between which the consumer takes the merged rows.
     """
     keyed = none_null(STAGE_KEY)
-    winners = _winners(changes.where(keyed), turn)
-    merged = {
-        **{column: f"change.{column}" for column in _CARRIED},
-        "status": literal(Status.UNPROCESSED),
-        "txn_id": literal(run.id),
-        "last_updated": literal(run.time),
-    }
+    keyless = changes.where(f"NOT {keyed}")
+    if last_turn is None:
+        winners = aggregate(changes.where(keyed), STAGE_KEY, change=f"max({_CHANGE})")
+        status = literal(Status.UNPROCESSED)
+    else:
+        winners = _winners_of_turns(changes.where(keyed))
+        status = f"if(turn = {last_turn}, '{Status.UNPROCESSED}', '{Status.COMPLETED}')"
+    paired = _paired(derive(stage, _staged="true"), winners)
+    paired = paired.unionByName(derive(keyless, change=_CHANGE).select(*winners.columns), allowMissingColumns=True)
+
+    merged = {column: f"change.{column}" for column in _CARRIED}
+    merged |= {"status": status, "txn_id": literal(run.id), "last_updated": literal(run.time)}
+    inserted = {"object_id": "change.object_id", "created_ts": literal(run.time)}
+    return derive(
+        derive(paired, _merge=f"change IS NOT NULL AND (_staged IS NULL OR {update_if})"),
+        **{column: f"if(_merge, {value}, {column})" for column, value in merged.items()},
+        **{column: f"if(_staged, {column}, {value})" for column, value in inserted.items()},
+    ).select(*stage.columns)
+
+
+def _paired(stage: DataFrame, winners: DataFrame) -> DataFrame:
+    """The full outer join of both. Stage rows are not shuffled for a small batch, nor are those of hot keys."""
+    if is_small(winners):
+        return _paired_by_broadcast(stage, winners)
+    skew = HotKeys(stage, STAGE_KEY)
+    paired = skew.ordinary(stage).join(skew.ordinary(winners), list(STAGE_KEY), "full")
+    return paired.unionByName(_paired_by_broadcast(skew.hot(stage), skew.hot(winners))) if skew else paired
+
+
+def _paired_by_broadcast(stage: DataFrame, winners: DataFrame) -> DataFrame:
+    matched = stage.join(F.broadcast(winners), list(STAGE_KEY), "left")
+    # Catalyst would move an anti join below the aggregation, and the winners would then be computed twice.
+    staged_keys = matched.where("change IS NOT NULL").select(*STAGE_KEY, "_staged").distinct()
+    new_keys = winners.join(staged_keys, list(STAGE_KEY), "left").where("_staged IS NULL")
+    return matched.unionByName(new_keys, allowMissingColumns=True)
 
-    matched = derive(lookup(stage, winners, STAGE_KEY), _update=f"change IS NOT NULL AND {update_if}")
-    kept = derive(matched, **{column: f"if(_update, {value}, {column})" for column, value in merged.items()})
 
-    # Catalyst would move an anti join below the aggregation, and the winners would then be computed twice.
-    staged_keys = stage.selectExpr(*STAGE_KEY, "true AS _staged").distinct()
-    new_keys = winners.join(staged_keys, list(STAGE_KEY), "left").where("_staged IS NULL").drop("_staged")
-    keyless = changes.where(f"NOT {keyed}").selectExpr(*STAGE_KEY, f"{_CHANGE} AS change")
-    inserted = derive(
-        new_keys.unionByName(keyless), **merged, object_id="change.object_id", created_ts=literal(run.time)
-    )
-    return kept.selectExpr(*stage.columns).union(inserted.selectExpr(*stage.columns))
-
-
-def _winners(changes: DataFrame, turn: str | None) -> DataFrame:
-    if not turn:
-        return aggregate(changes, STAGE_KEY, change=f"max({_CHANGE})")
+def _winners_of_turns(changes: DataFrame) -> DataFrame:
     # The last turn decides the content of a row, but it was the first that inserted it and gave it its object id.
-    last, first = (f"max(struct({order}, {_CHANGE} AS change)).change" for order in (turn, f"-{turn}"))
+    last, first = (f"max(struct({order}, {_CHANGE} AS change)).change" for order in ("turn", "-turn"))
     content = ", ".join(f"{last}.{column} AS {column}" for column in _CARRIED)
-    return aggregate(changes, STAGE_KEY, change=f"struct({content}, {first}.object_id AS object_id)")
+    return aggregate(changes, STAGE_KEY, change=f"struct({content}, {first}.object_id AS object_id)", turn="max(turn)")
 
 
 def consumed(stage: DataFrame, among: str = "true") -> DataFrame:

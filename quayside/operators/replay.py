@@ -53,7 +53,7 @@ def _replay_in_tasks(rows: DataFrame) -> DataFrame:
         "source_ts AS time",
         "content",
     )
-    ordered = changes.where("key IS NOT NULL").sortWithinPartitions("key", "turn", changes.id.desc())
+    ordered = changes.where("key IS NOT NULL").sortWithinPartitions("key")
     statuses = ", ".join(literal(_STATUS_OF_VERDICT[number]) for number in replay_task.VERDICTS)
     verdicts = ordered.mapInArrow(replay_task.replay_partition, replay_task.VERDICT_SCHEMA)
     return verdicts.selectExpr("record_sequence_id", f"array({statuses})[verdict] AS status")
@@ -62,19 +62,20 @@ def _replay_in_tasks(rows: DataFrame) -> DataFrame:
 def _replay_run_by_run(rows: DataFrame, turns: int, work_table: Callable[[DataFrame], DataFrame]) -> DataFrame:
     columns = ("record_sequence_id", *STAGE_KEY, "source_ts", "deleted", "status", "in_stage", "turn", "content")
     digests = work_table(derive(rows, content=CONTENT).selectExpr(*columns).sortWithinPartitions("turn"))
-    original = held = digests.where("turn = 0")
+    held = digests.where("turn = 0")
     runs: list[DataFrame] = []
     for turn in range(1, turns + 1):
         compared = compare_hot_keys(digests.where(f"turn = {turn}").unionByName(held, allowMissingColumns=True))
         runs.append(work_table(derive(compared, status=verdict()).selectExpr(*columns)))
-        held = _held_after(original, reduce(DataFrame.union, runs).where(f"status = '{Status.IN_PROGRESS}'"))
+        if turn < turns:
+            held = work_table(_held_after(held, runs[-1].where(f"status = '{Status.IN_PROGRESS}'")))
     return reduce(DataFrame.union, runs).select("record_sequence_id", "status")
 
 
-def _held_after(original: DataFrame, accepted: DataFrame) -> DataFrame:
-    """What the stage holds: per key and object the last winner among `accepted`, or else the `original` rows."""
+def _held_after(held: DataFrame, accepted: DataFrame) -> DataFrame:
+    """What the stage holds after one run: per key and object the winner among `accepted`, or else what it `held`."""
     row_key = [*STAGE_KEY, "if(object_name IS NULL, record_sequence_id, NULL)"]
-    winners = aggregate(accepted, row_key, last="max(struct(turn, source_ts, record_sequence_id, content))")
-    untouched = lookup(original, accepted.selectExpr(*STAGE_KEY).distinct(), STAGE_KEY, "left_anti")
-    held = untouched.selectExpr(*RECORD_KEY, "source_ts", "content")
-    return derive(held.union(winners.selectExpr(*RECORD_KEY, "last.source_ts", "last.content")), in_stage="true")
+    winners = aggregate(accepted, row_key, last="max(struct(source_ts, record_sequence_id, content))")
+    untouched = lookup(held, accepted.selectExpr(*STAGE_KEY).distinct(), STAGE_KEY, "left_anti")
+    kept = untouched.selectExpr(*STAGE_KEY, "source_ts", "content")
+    return derive(kept.union(winners.selectExpr(*STAGE_KEY, "last.source_ts", "last.content")), in_stage="true")

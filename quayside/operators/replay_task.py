@@ -1,73 +1,78 @@
-"""The latest-wins rules applied to one key's days in turn, inside a Spark task.
+"""The latest-wins rules applied day by day inside a Spark task, to all keys of a batch at once.
 
 Each day's verdicts depend on what the days before left in the stage, which no window function can express.
-The module is shipped with the tasks, so executors need only pyarrow.
+The module is shipped with the tasks, so executors need only numpy and pyarrow.
 """
 
 from __future__ import annotations
 
-import math
 import sys
-from collections import namedtuple
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import attrgetter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Rows arrive sorted by key, turn and descending id. Turn 0 holds the key's stage rows.
-Change = namedtuple("Change", "key turn id object_name time content")
-
 VERDICTS = RESENT, STAGED, PASSED, ACCEPTED = range(4)
 VERDICT_SCHEMA = "record_sequence_id bigint, verdict bigint"
 
-_BATCH_ROWS = 50_000
+_NO_TIME = np.iinfo(np.int64).min
 
 
 def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    changes = (change for batch in batches for change in _changes(batch))
-    verdicts = (verdict for _, own in groupby(changes, attrgetter("key")) for verdict in _replay_key(own))
-    for chunk in batched(verdicts, _BATCH_ROWS):
-        ids, numbers = (pa.array(column, pa.int64()) for column in zip(*chunk))
-        yield pa.record_batch({"record_sequence_id": ids, "verdict": numbers})
-
-
-def _changes(batch: pa.RecordBatch) -> Iterator[Change]:
-    columns = (batch[name].cast(pa.int64()) if name == "time" else batch[name] for name in Change._fields)
-    return map(Change, *(column.to_pylist() for column in columns))
-
-
-def _replay_key(changes: Iterable[Change]) -> Iterator[tuple[int, int]]:
-    held: dict[str | int | None, list[Change]] = {}
-    for turn, day in groupby(changes, attrgetter("turn")):
-        if turn == 0:
-            for row in day:
-                held.setdefault(row.object_name, []).append(row)
-            continue
-
-        stage = [row for rows in held.values() for row in rows]
-        staged, seen, contenders = {row.content for row in stage}, set(), []
-        for change in day:
-            if change.content and (change.content in seen or change.content in staged):
-                yield change.id, RESENT if change.content in seen else STAGED
-            else:
-                contenders.append(change)
-            seen.add(change.content)
-
-        stage_time = max(map(_time, stage), default=-math.inf)
-        contenders.sort(key=lambda change: (_time(change), change.id))
-        for change in contenders:
-            if change.time is None or stage_time < change.time == contenders[-1].time:
-                # The best change of an object comes last and stays. One without an object gets a row of its own.
-                held[change.id if change.object_name is None else change.object_name] = [change]
-                yield change.id, ACCEPTED
-            else:
-                yield change.id, PASSED
-
-
-def _time(change: Change) -> float:
-    return -math.inf if change.time is None else change.time
+    """Rows (key, turn, id, object_name, time, content) arrive sorted by key. Turn 0 holds a key's stage rows."""
+    unfinished = []
+    for batch in filter(len, batches):
+        keys = batch["key"].to_numpy()
+        if last_key_at := np.searchsorted(keys, keys[-1]):
+            yield _replay(pa.concat_batches([*unfinished, batch[:last_key_at]]))
+            unfinished = []
+        unfinished.append(batch[last_key_at:])
+    if unfinished:
+        yield _replay(pa.concat_batches(unfinished))
+
+
+def _replay(rows: pa.RecordBatch) -> pa.RecordBatch:
+    rows = rows.sort_by([("turn", "ascending"), ("id", "descending")])
+    keys, turns = _numbered(rows["key"]), rows["turn"].to_numpy()
+    times = rows["time"].cast(pa.int64()).fill_null(_NO_TIME).to_numpy()
+    contents, stage_rows = _numbered_per_key(keys, rows["content"]), _numbered_per_key(keys, rows["object_name"])
+
+    def latest(among: np.ndarray) -> np.ndarray:
+        per_key = np.full(keys.max() + 1, _NO_TIME)
+        np.maximum.at(per_key, keys[among], times[among])
+        return per_key
+
+    verdicts = np.zeros(len(rows), np.int64)
+    held, *days = np.split(np.arange(len(rows)), np.flatnonzero(np.diff(turns, prepend=0)))
+    for day in days:
+        resent, staged = ~_is_first(contents[day]), np.isin(contents[day], contents[held])
+        is_newest = (times[day] == latest(day[~resent & ~staged])[keys[day]]) & (times[day] > latest(held)[keys[day]])
+        passed = ~is_newest & (times[day] != _NO_TIME)
+        verdicts[day] = np.select([resent, staged, passed], [RESENT, STAGED, PASSED], ACCEPTED)
+
+        accepted = day[verdicts[day] == ACCEPTED]
+        best_first = accepted[np.argsort(~times[accepted], kind="stable")]
+        winners = best_first[_is_first(stage_rows[best_first])]
+        held = np.concatenate([held[~np.isin(stage_rows[held], stage_rows[winners])], winners])
+    return pa.record_batch({"record_sequence_id": rows["id"], "verdict": verdicts}).filter(turns > 0)
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return pc.dictionary_encode(values).indices.fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _numbered_per_key(keys: np.ndarray, values: pa.Array) -> np.ndarray:
+    """Numbers that are equal where key and value are. A null equals nothing."""
+    numbers = _numbered(values)
+    return np.where(numbers < 0, -1 - np.arange(len(keys)), keys << 32 | numbers)
+
+
+def _is_first(numbers: np.ndarray) -> np.ndarray:
+    first = np.zeros(len(numbers), bool)
+    first[np.unique(numbers, return_index=True)[1]] = True
+    return first
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """Jobs that work off a whole backlog as if the downstream consumer had kept up between runs.
 
-Each publishes once. In the stage it leaves, the rows that it merged are UnProcessed and all others Completed.
+Each publishes once. In the stage it leaves, only the rows that the last of those runs merged are UnProcessed.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ def drain_fifo(store: Store, run: Run) -> DataFrame:
         settled = conclude(drain.take_turns(records, stage.rows, change.work_table), run)
         everything = settled.unionByName(prestage.rows.where(f"{drainable} IS NOT TRUE"), allowMissingColumns=True)
         stored = store.read(prestage.replace(change, everything, run)).where("round_number IS NOT NULL")
-        stage.replace(change, upsert(consumed(stage.rows), stored.where(_ACCEPTED), run, turn="round_number"))
+        last_turn = stored.selectExpr("coalesce(max(round_number), 1)").first()[0]
+        accepted = derive(stored.where(_ACCEPTED), turn="round_number")
+        stage.replace(change, upsert(consumed(stage.rows), accepted, run, last_turn=last_turn))
     return stored
 
 
@@ -70,7 +72,7 @@ def backfill_by_day(store: Store, run: Run) -> DataFrame:
             return change.append(BACKFILL_SUMMARY, local_frame(store.spark, rows, _SUMMARY_SCHEMA))
 
         def merge() -> None:
-            stage.replace(change, upsert(consumed(stage.rows), stored.where(_ACCEPTED), run, turn="turn"))
+            stage.replace(change, upsert(consumed(stage.rows), stored.where(_ACCEPTED), run, last_turn=len(days)))
 
         return concurrently(store.spark, [summarize, merge])[0]
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from quayside.model import RECORD_KEY, STAGE_KEY
 
 WAITING = ("UnProcessed", "Unprocessed", "Deferred")
-STAGE_CONTENT = (*STAGE_KEY, "object_id", "source_ts", "payload_json", "deleted")
+STAGE_CONTENT = (*STAGE_KEY, "object_id", "source_ts", "payload_json", "deleted", "status")
 
 
 def _same(left: dict, right: dict, columns) -> bool:
@@ -61,5 +61,6 @@ def run_once(records: list[dict], stage: list[dict], fifo: bool) -> dict[int, st
         matches = [row for row in stage if _same(row, change, STAGE_KEY)]
         for row in matches:
             row.update({column: change[column] for column in ("source_ts", "payload_json", "deleted")})
-        stage += [] if matches else [dict(change)]
+            row["status"] = "UnProcessed"
+        stage += [] if matches else [change | {"status": "UnProcessed"}]
     return {number: "Completed" if status == "InProgress" else status for number, status in statuses.items()}

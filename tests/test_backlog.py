@@ -1,6 +1,7 @@
 """The shortcuts for whole backlogs give what one run after another would."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -11,7 +12,7 @@ from quayside.plans.staging_tables import PRESTAGE, STAGE, create_staging_tables
 from quayside.queries.common import RUN, read_tables, staging_store
 from tests import brute_force
 from tests.brute_force import STAGE_CONTENT, WAITING
-from tests.support import bag, table_rows
+from tests.support import bag, table_rows, write_table
 
 
 def backlog(data_dir: str) -> tuple[list[dict], list[dict], dict[int, str]]:
@@ -48,9 +49,31 @@ def test_drain_equals_redriving_until_nothing_is_deferred(at_scale, odd_dir):
     assert_published(store, statuses, stage)
 
 
-@pytest.mark.parametrize("session", ["spark", "at_scale"])
-def test_backfill_equals_one_run_per_day(request, session, odd_dir):
-    records, stage, statuses = backlog(odd_dir)
+@pytest.fixture
+def month_dir(odd_dir, tmp_path) -> str:
+    """The odd records over thirty load days, with source times that mostly rise from day to day."""
+    records = table_rows(odd_dir, "prestage_records")
+    for number, record in enumerate(records):
+        record["created_ts"] = record["last_updated"] + timedelta(days=number % 30)
+        record["source_ts"] = record["source_ts"] and record["source_ts"] + timedelta(minutes=15 * (number % 30))
+    write_table(tmp_path, "prestage_records", records)
+    write_table(tmp_path, "stage_records", table_rows(odd_dir, "stage_records"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def short_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    return session
+
+
+@pytest.mark.parametrize(
+    ("session", "tables"),
+    [("spark", "odd_dir"), ("at_scale", "odd_dir"), ("short_batches", "month_dir"), ("at_scale", "month_dir")],
+)
+def test_backfill_equals_one_run_per_day(request, session, tables):
+    records, stage, statuses = backlog(request.getfixturevalue(tables))
     expected = []
     for day in sorted({record["created_ts"].date() for record in records}):
         verdicts = brute_force.run_once([r for r in records if r["created_ts"].date() == day], stage, fifo=False)
@@ -59,7 +82,7 @@ def test_backfill_equals_one_run_per_day(request, session, odd_dir):
         counts = [outcomes[status] for status in ("Passed_Dup_PreStg", "Passed_Dup_Stg", "Passed", "Completed")]
         expected.append((day, len(verdicts), *counts, len(stage)))
 
-    store = staging_store(request.getfixturevalue(session), odd_dir)
+    store = staging_store(*map(request.getfixturevalue, (session, tables)))
     assert sorted(map(tuple, backfill_by_day(store, RUN).drop("txn_id").collect())) == expected
     assert_published(store, statuses, stage)
     assert store.superseded_folders() == []
