@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import ArgumentParser, Namespace
+from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -13,15 +15,15 @@ from pyspark.sql import SparkSession
 from quayside.model import Run, utc_now
 from quayside.objects import Objects, UnknownObject
 from quayside.operators import slicing
-from quayside.operators.catalog import ORACLE_RULE, TERADATA_RULE
+from quayside.operators.catalog import LARGE_THRESHOLD, MAX_STATISTICS_AGE_DAYS, SPLIT_THRESHOLD, SourceCatalog
 from quayside.plans import backlog, intake, landing, load_requests, maintenance, staging_steps
-from quayside.plans.bulk_load import BulkLoader
+from quayside.plans.bulk_load import SLICES_PER_COMMIT, BulkLoader
 from quayside.plans.load_requests import UnknownJob
-from quayside.plans.loads import Load, LoadStatus, Promotion, Slicing, create_job_control
+from quayside.plans.loads import LoadStatus, Slicing, create_job_control
 from quayside.plans.second_layer import SecondLayer
 from quayside.plans.staging import MergeFailed, StagingJob, UnfinishedRun
 from quayside.plans.staging_tables import create_staging_tables
-from quayside.session import build_session
+from quayside.session import Scratch, build_session
 from quayside.sources.databases import Database, JdbcDatabase, ParquetDatabase
 from quayside.sources.folder import Folder
 from quayside.sources.store import ConcurrentCommit, Store
@@ -39,7 +41,7 @@ SLICE_METHODS = {
     "sketch": slicing.by_sketch,
     "equal-width": slicing.by_equal_width,
 }
-SLICE_RULES = {"oracle": ORACLE_RULE, "teradata": TERADATA_RULE}
+CATALOG_TABLES = ("view_schemas", "catalog_columns", "table_stats")
 LINE_STREAMS = {
     "staging": landing_streams.stage_deliveries,
     "intake": landing_streams.load_arrivals,
@@ -116,7 +118,8 @@ def build_parser() -> ArgumentParser:
     follow.add_argument("--column", required=True, help="the time column that selects rows")
     follow.add_argument("--after", required=True, type=datetime.fromisoformat, help="the starting mark")
     watch = add("watch", _watch, inputs=True)
-    watch.add_argument("--landing", required=True, help="the folder below which the landing folders lie")
+    for sub in (watch, add("receive", _receive, inputs=True)):
+        sub.add_argument("--landing", required=True, help="the folder below which the landing folders lie")
     for sub in (stream, follow, watch):
         sub.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
 
@@ -133,14 +136,18 @@ def _add_load_options(load: ArgumentParser) -> None:
     request.add_argument("--table", metavar="DATABASE.SCHEMA.TABLE", help="run the registered job of this table")
     request.add_argument("--job", metavar="JOB_ID", help="run this registered job")
     request.add_argument("--list", metavar="FILE", help="load the tables in this parameter file; needs --inputs")
+    request.add_argument("--schema", metavar="DATABASE.SCHEMA", help="load all its tables in full; needs --inputs")
     request.add_argument("--pending", action="store_true", help="run all pending jobs")
     request.add_argument("--resume", action="store_true", help="finish all stopped loads")
-    load.add_argument("--inputs", help="the folder with catalog_columns and view_schemas")
+    load.add_argument("--inputs", help=f"plan by the catalog in this folder: {', '.join(CATALOG_TABLES)}")
+    load.add_argument("--max-statistics-age", type=int, default=MAX_STATISTICS_AGE_DAYS, metavar="DAYS")
+    load.add_argument("--split-threshold", type=int, default=SPLIT_THRESHOLD, help="rows from which a table is sliced")
+    load.add_argument("--large-threshold", type=int, default=LARGE_THRESHOLD, help="rows from which a table is large")
     load.add_argument("--split-column")
     load.add_argument("--slices", type=int)
     load.add_argument("--method", choices=SLICE_METHODS)
-    load.add_argument("--rule", choices=SLICE_RULES, default="oracle", help="how the size decides the slice count")
-    load.add_argument("--slices-per-commit", type=int)
+    load.add_argument("--rule", choices=["oracle", "teradata"], help="the family whose slice counts apply to all")
+    load.add_argument("--slices-per-commit", type=int, default=SLICES_PER_COMMIT)
     load.add_argument("--second-layer", metavar="NAME", help="push each loaded target on into this layer")
     load.add_argument("--key", action="append", default=[], help="a key column of the second-layer tables")
 
@@ -179,11 +186,17 @@ def _stage(store: Store, run: Run, options: Namespace) -> None:
 def _validate(store: Store, run: Run, options: Namespace) -> None:
     """Report the lines that a load would reject, and load nothing."""
     objects = _objects(store, options)
-    if options.landing:
-        lines = landing.delivered_lines(store, Folder(store.spark, options.landing), objects)
-    else:
-        lines = read_table(store.spark, options.inputs, "landing_lines")
-    intake.validate_lines(store, lines, objects, run).groupBy("category").count().show()
+    with Scratch(store.spark) as work:
+        if options.landing:
+            lines = landing.Arrivals(store, Folder(store.spark, options.landing), objects, run, work).lines
+        else:
+            lines = read_table(store.spark, options.inputs, "landing_lines")
+        intake.validate_lines(store, lines, objects, run).groupBy("category").count().show()
+
+
+def _receive(store: Store, run: Run, options: Namespace) -> None:
+    """Load delivered files into the pre-stage and archive them, leaving the merge to a later run."""
+    landing.load_files(store, Folder(store.spark, options.landing), _objects(store, options), run)
 
 
 def _manifests(store: Store, run: Run, options: Namespace) -> None:
@@ -226,32 +239,38 @@ def _load(store: Store, run: Run, options: Namespace) -> None:
     """Copy source tables to targets, in full or from their stored marks."""
     databases = {name: _database(store.spark, name, location) for name, location in options.database}
     second_layer = SecondLayer(options.second_layer, options.key) if options.second_layer else None
-    loads = _requested_loads(BulkLoader(store, databases, run, options.slices_per_commit, second_layer), options)
-    failed = [load.id for load in loads if load.status != LoadStatus.LOADED or load.promotion == Promotion.FAILED]
-    if failed:
-        raise Unsuccessful(f"not loaded: {', '.join(failed)}")
-
-
-def _requested_loads(loader: BulkLoader, options: Namespace) -> list[Load]:
-    how = Slicing(options.split_column, options.slices, SLICE_METHODS.get(options.method), SLICE_RULES[options.rule])
+    catalog = None
+    if options.inputs:
+        tables = (read_table(store.spark, options.inputs, name) for name in CATALOG_TABLES)
+        catalog = SourceCatalog(*tables, run.time, options.max_statistics_age)
+    loader = BulkLoader(store, databases, run, options.slices_per_commit, second_layer, catalog)
+    outcomes = _run_request(loader, options)
+    if failures := [f"{number} {outcome}" for outcome, number in outcomes.items() if outcome != LoadStatus.LOADED]:
+        raise Unsuccessful(f"{', '.join(failures)}; see request {run.id} in the logs")
+
+
+def _run_request(loader: BulkLoader, options: Namespace) -> Counter[str]:
+    thresholds = {"split_threshold": options.split_threshold, "large_threshold": options.large_threshold}
+    how = Slicing(options.split_column, options.slices, SLICE_METHODS.get(options.method), **thresholds)
+    if options.rule:
+        how = replace(how, rule=how.family_rule(is_teradata=options.rule == "teradata"))
     if options.resume:
         return load_requests.resume_stopped(loader)
     if options.pending:
         return load_requests.load_pending(loader, how)
+    if options.schema:
+        return load_requests.load_schema(loader, options.schema, how)
     if options.list:
-        if not options.inputs:
-            raise ValueError("--list needs --inputs")
         spark = loader.store.spark
         folder, _, name = Folder(spark, options.list).location.rpartition("/")
-        catalog = (read_table(spark, options.inputs, table) for table in ("view_schemas", "catalog_columns"))
-        report, loads = load_requests.load_job_list(loader, read_lines(Folder(spark, folder), [name]), *catalog, how)
+        report, outcomes = load_requests.load_job_list(loader, read_lines(Folder(spark, folder), [name]), how)
         report.orderBy("line_number").show(truncate=False)
-        return loads
+        return outcomes
     if options.table:
         load = load_requests.load_by_table(loader, options.table, how)
     else:
         load = load_requests.load_by_job(loader, options.job, how)
-    return [load] if load else []
+    return load_requests.tally([load] if load else [])
 
 
 def _reopen(store: Store, run: Run, options: Namespace) -> None:

@@ -17,6 +17,10 @@ TABLE = ("db_name", "schema_name", "table_name")
 
 MAX_STATISTICS_AGE_DAYS = 7
 
+# The row counts from which a table is sliced, and from which it counts as large.
+SPLIT_THRESHOLD = 1_000
+LARGE_THRESHOLD = 1_000_000
+
 # The column types that each family of source databases can be sliced on, by the family's own names.
 ORACLE_SPLIT_TYPES = ("DATE", "NUMBER", "VARCHAR2")
 TERADATA_SPLIT_TYPES = ("DA", "I", "I1", "I2", "I8", "TS", "TZ", "D", "CV")
@@ -34,14 +38,14 @@ class SliceRule:
     steps: tuple[tuple[int, int], ...]
 
     @classmethod
-    def oracle(cls, split: int = 1_000, large: int = 1_000_000) -> SliceRule:
+    def oracle(cls, split: int = SPLIT_THRESHOLD, large: int = LARGE_THRESHOLD) -> SliceRule:
         """Many slices. A count of exactly 5 or 10 times `split` belongs to no band and gets the fallback of 10."""
         small = ((split, 2), (5 * split, 10), (5 * split + 1, 3))
         middle = ((10 * split, 10), (10 * split + 1, 5), (50 * split, 10))
         return cls((*small, *middle, (large, 20), (2 * large, 30), (3 * large, 50), (5 * large, 100)))
 
     @classmethod
-    def teradata(cls, split: int = 1_000) -> SliceRule:
+    def teradata(cls, split: int = SPLIT_THRESHOLD) -> SliceRule:
         """Few slices. A count of exactly 100 or 500 times `split` belongs to no band and is not sliced."""
         return cls(((split, 2), (100 * split, 1), (100 * split + 1, 3), (500 * split, 1), (500 * split + 1, 5)))
 
@@ -177,16 +181,26 @@ def _weigh_indexes(columns: DataFrame, whole: str = "count(*)") -> DataFrame:
     )
 
 
-def with_split_columns(sources: DataFrame, view_schemas: DataFrame, columns: DataFrame) -> DataFrame:
-    """Add to rows that name a source table the columns of `describe_tables`, and whether the table `is_present`."""
-    return _with_table_facts(sources, view_schemas, describe_tables(columns), origin=sources)
+@dataclass(frozen=True)
+class SourceCatalog:
+    """What the source databases say about their tables. Statistics older than `max_age_days` at `now` do not count."""
+
+    view_schemas: DataFrame
+    columns: DataFrame
+    stats: DataFrame
+    now: datetime
+    max_age_days: int = MAX_STATISTICS_AGE_DAYS
 
+    def describe(self, sources: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+        """Add to rows that name a source table whether it `is_present`, its `estimated_rows`, and `describe_tables`.
 
-def _with_table_facts(sources: DataFrame, view_schemas: DataFrame, facts: DataFrame, origin: DataFrame) -> DataFrame:
-    """Look facts up through view schemas. Hot tables are sought in `origin`, the input that `sources` come from."""
-    skew = HotKeys(origin, ["source_db_name", "source_table_name"])
-    located = with_base_schema(sources, view_schemas)
-    return _with_presence(lookup(located, _by_base_table(facts), _BASE_TABLE, "left", skew))
+        Hot tables are sought in `origin`, if that is a cheaper input which `sources` come from.
+        """
+        counts = usable_row_counts(self.stats, self.now, self.max_age_days)
+        facts = describe_tables(self.columns).join(counts, list(TABLE), "left")
+        skew = HotKeys(sources if origin is None else origin, ["source_db_name", "source_table_name"])
+        located = with_base_schema(sources, self.view_schemas)
+        return _with_presence(lookup(located, _by_base_table(facts), _BASE_TABLE, "left", skew))
 
 
 def plan_pending_loads(
@@ -194,9 +208,8 @@ def plan_pending_loads(
 ) -> DataFrame:
     """For every job that is ready to start, its size, slices and split column, or the `outcome` that blocks it."""
     jobs = start_decisions(control, [*SOURCE_TABLE, "where_clause", "extract_type"]).where("decision = 'start'")
-    tables = describe_tables(columns).join(usable_row_counts(stats, now), list(TABLE), "left")
     by_rule = [rule.expression("estimated_rows") for rule in (TERADATA_RULE, ORACLE_RULE)]
-    described = _with_table_facts(jobs, view_schemas, tables, control)
+    described = SourceCatalog(view_schemas, columns, stats, now).describe(jobs, origin=control)
     sized = derive(described, slices=f"if(is_teradata, {', '.join(by_rule)})")
     is_whole_table = f"{is_blank('where_clause')} AND coalesce(extract_type, '') IN ('', 'ALL_DATA')"
     outcome = f"""CASE

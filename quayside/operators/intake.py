@@ -142,9 +142,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("_by_position")
 
 
+def readable_by_position(lines: DataFrame) -> DataFrame:
+    """The lines that the first pass accepts, with their record fields."""
+    return where_once(_read_by_position(lines), "_by_position")
+
+
 def first_pass(lines: DataFrame) -> DataFrame:
     """The records that are read by position."""
-    return where_once(_read_by_position(lines), "_by_position").selectExpr(*LINE_KEY, "file_name", *RECORD_FIELDS)
+    return readable_by_position(lines).selectExpr(*LINE_KEY, "file_name", *RECORD_FIELDS)
 
 
 def second_pass(lines: DataFrame) -> DataFrame:

@@ -161,14 +161,17 @@ def sketched_slices(rows: DataFrame, column: str, slices: int) -> DataFrame:
     )
 
 
-def coverage(rows: DataFrame, selection: str | None, conditions: Sequence[str | None]) -> DataFrame:
-    """One row that says how well slice `conditions` cover a `selection`: the rows they miss, repeat or add."""
+def coverage_counts(selection: str | None, conditions: Sequence[str | None]) -> str:
+    """An aggregate that says how well slice `conditions` cover a `selection`: the rows they miss, repeat or add."""
     hits = " + ".join(["0", *(f"if({all_of(condition)}, 1, 0)" for condition in conditions)])
-    return aggregate(
-        rows.selectExpr(f"{all_of(selection)} IS TRUE AS selected", f"{hits} AS hits"),
-        [],
-        selected_rows="count_if(selected)",
-        missed_rows="count_if(selected AND hits = 0)",
-        repeated_rows="count_if(hits > 1)",
-        stray_rows="count_if(NOT selected AND hits > 0)",
-    )
+    selected = f"({all_of(selection)} IS TRUE)"
+    return f"""struct(
+        count_if({selected}) AS selected_rows,
+        count_if({selected} AND {hits} = 0) AS missed_rows,
+        count_if({hits} > 1) AS repeated_rows,
+        count_if(NOT {selected} AND {hits} > 0) AS stray_rows)"""
+
+
+def coverage(rows: DataFrame, selection: str | None, conditions: Sequence[str | None]) -> DataFrame:
+    """The `coverage_counts` of a table, as one row."""
+    return aggregate(rows, [], counts=coverage_counts(selection, conditions)).select("counts.*")

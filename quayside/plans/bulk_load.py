@@ -12,27 +12,28 @@ go through each step side by side and share its commit. A job that fails is logg
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
-from itertools import batched
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from quayside.frames import aggregate, derive, local_frame
 from quayside.functions.sql import all_of, identifier, one_of
 from quayside.model import Run, utc_now
 from quayside.operators import job_control
+from quayside.operators.catalog import SourceCatalog
 from quayside.operators.job_control import JobStatus, retire_slices, set_statuses
 from quayside.operators.marks import advance_marks
 from quayside.operators.sizing import for_partitioned_write
+from quayside.plans.job_batches import JobBatches
 from quayside.plans.load_planning import plan_load
 from quayside.plans.loads import (
     JOB_CONTROL,
     LOG_SCHEMAS,
     SLICE_NUMBER,
+    UNRECONCILED,
     Load,
     LoadJob,
     LoadStatus,
@@ -45,6 +46,7 @@ from quayside.plans.loads import (
     replace_with_backup,
     slices_table,
     target_table,
+    unreconciled_note,
 )
 from quayside.plans.second_layer import SecondLayer
 from quayside.session import concurrently, error_summary
@@ -54,7 +56,7 @@ from quayside.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-JOBS_PER_BATCH = 32
+SLICES_PER_COMMIT = 20
 
 _STATUS_AFTER_PROMOTION = {Promotion.PROMOTED: JobStatus.COMPLETE, Promotion.FAILED: JobStatus.PENDING}
 
@@ -62,8 +64,9 @@ _STATUS_AFTER_PROMOTION = {Promotion.PROMOTED: JobStatus.COMPLETE, Promotion.FAI
 class BulkLoader:
     """Runs loads for one request, from `databases` by name into a store that has job control.
 
-    `slices_per_commit` limits how much work a stop can lose, at the price of one scan of the source per commit.
+    `slices_per_commit` limits how much work a stop or an error costs, at the price of one scan per commit.
     With a `second_layer`, each target goes on into it in the commit that publishes it.
+    With a `catalog`, requests take each table's family, size and split column from there.
     """
 
     def __init__(
@@ -71,14 +74,17 @@ class BulkLoader:
         store: Store,
         databases: Mapping[str, Database],
         run: Run,
-        slices_per_commit: int | None = None,
+        slices_per_commit: int = SLICES_PER_COMMIT,
         second_layer: SecondLayer | None = None,
+        catalog: SourceCatalog | None = None,
     ):
-        if slices_per_commit is not None and slices_per_commit < 1:
+        if slices_per_commit < 1:
             raise ValueError("a commit needs at least one slice")
         self.store = store
         self.databases = databases
         self.run = run
+        self.catalog = catalog
+        self.batches = JobBatches(store)
         self._slices_per_commit = slices_per_commit
         self._second_layer = second_layer
 
@@ -97,34 +103,30 @@ class BulkLoader:
     def interrupted_ids(self) -> list[str]:
         return [key.removeprefix(plan_note("")) for key in self.store.notes if key.startswith(plan_note(""))]
 
-    def load(
-        self, jobs: Iterable[LoadJob], slicing: Slicing = Slicing(), catalog_choices: Mapping[str, str] | None = None
-    ) -> list[Load]:
-        """Load each job, resuming those that were interrupted. `catalog_choices` suggests split columns by job id."""
-
-        def plan(load: Load) -> None:
-            plan_load(load, self._database(load), slicing, self.run, (catalog_choices or {}).get(load.id))
-
-        finished = []
-        for batch in batched(jobs, JOBS_PER_BATCH):
-            resumed = {load.id: load for load in self.stored_loads([job for job in batch if self.is_interrupted(job)])}
-            loads = [resumed.get(job.job_stream_id) or Load(job) for job in batch]
-            fresh = [load for load in loads if load.id not in resumed]
-            self._step("plan", fresh, plan)
-            self._register(_running(fresh))
-            self.extract(loads)
-            self.publish(loads)
-            finished += loads
-        return finished
+    def is_done(self, job: LoadJob) -> bool:
+        """Whether the job is complete, and its last load was published and added up."""
+        is_suspect = self.is_interrupted(job) or unreconciled_note(job.job_stream_id) in self.store.notes
+        return job.run_status == JobStatus.COMPLETE and not is_suspect
+
+    def load(self, jobs: Sequence[LoadJob], slicing: Slicing = Slicing()) -> list[Load]:
+        """Load one batch of jobs side by side, resuming those that were interrupted."""
+        resumed = {load.id: load for load in self.stored_loads([job for job in jobs if self.is_interrupted(job)])}
+        loads = [resumed.get(job.job_stream_id) or Load(job) for job in jobs]
+        fresh = [load for load in loads if load.id not in resumed]
+        self._step("plan", fresh, lambda load: plan_load(load, self._database(load), slicing, self.run))
+        self._register(_running(fresh), [load.id for load in loads])
+        self.extract(loads)
+        self.publish(loads)
+        return loads
 
     def stored_loads(self, jobs: list[LoadJob]) -> list[Load]:
         """The loads of stopped jobs as they stand, with their stored slice conditions and outputs."""
         loads = {job.job_stream_id: Load(job) for job in jobs}
         if not loads:
             return []
-        own = f"{job_control.IS_ACTIVE_EXTRACT} AND {job_control.IS_SLICE} AND {one_of(job_control.JOB_ID, loads)}"
+        own = f"{job_control.IS_ACTIVE_EXTRACT} AND {job_control.IS_SLICE}"
         columns = (job_control.JOB_ID, "job_stream_id", "seq_num", "where_clause", "run_status")
-        for job_id, *values in sorted(self.control.where(own).selectExpr(*columns).collect()):
+        for job_id, *values in sorted(self.batches.rows(loads).where(own).selectExpr(*columns).collect()):
             loads[job_id].slices.append(Slice(*values))
         for load in loads.values():
             load.output = self.store.tables.get(slices_table(load.id))
@@ -138,24 +140,38 @@ class BulkLoader:
     def extract(self, loads: list[Load]) -> None:
         """Write the slices that are open or have lost their output. A job is complete once none is left."""
         queues = {load.id: self._due_slices(load) for load in _running(loads)}
-        while active := [load for load in _running(loads) if load.id in queues]:
-            turn = {load.id: queues[load.id][: self._slices_per_commit] for load in active}
-            queues = {job_id: rest for job_id in turn if (rest := queues[job_id][len(turn[job_id]) :])}
+
+        def write_next(change: Transaction, load: Load) -> None:
+            due, queues[load.id] = queues[load.id][: self._slices_per_commit], queues[load.id][self._slices_per_commit :]
+            self._write_with_retry(change.write, load, due)
+            failed = [part for part in load.slices if part.action == SliceAction.FAILED]
+            if failed and not queues[load.id]:
+                raise RuntimeError(f"gave up on {len(failed)} slices, first slice {failed[0].number}: {failed[0].error}")
+
+        active = _running(loads)
+        while active:
             with self.store.transaction() as change:
-                self._step("extract", active, lambda load: self._write_with_retry(change.write, load, turn[load.id]))
+                self._step("extract", active, partial(write_next, change))
                 change.tables |= {slices_table(load.id): load.output for load in active if load.output}
                 complete = [part.stream_id for load in active for part in load.stored_slices]
-                complete += [load.id for load in _running(active) if load.id not in queues]
-                change.replace(JOB_CONTROL, set_statuses(self.control, dict.fromkeys(complete, JobStatus.COMPLETE)))
+                complete += [load.id for load in _running(active) if not queues[load.id]]
+                edited = partial(set_statuses, statuses=dict.fromkeys(complete, JobStatus.COMPLETE))
+                self.batches.edit(change, [load.id for load in loads], edited)
+            active = [load for load in _running(active) if queues[load.id]]
 
     def publish(self, loads: list[Load]) -> None:
         """Recombine and reconcile the loads, and log them all. Only a load that adds up moves its mark."""
         self._step("measure", [load for load in loads if load.stored_slices], self._measure)
         self._step("reconcile", _running(loads), self._reconcile)
         loaded = [load for load in loads if load.status == LoadStatus.LOADED]
-        control = set_statuses(self.control, {load.id: JobStatus.COMPLETE for load in loaded})
-        control = retire_slices(control, [load.id for load in loaded])
-        control = advance_marks(control, {load.id: load.mark for load in loaded if load.mark is not None})
+
+        def edited(control: DataFrame) -> DataFrame:
+            control = set_statuses(control, {load.id: JobStatus.COMPLETE for load in loaded})
+            control = retire_slices(control, [load.id for load in loaded])
+            control = advance_marks(control, {load.id: load.mark for load in loaded if load.mark is not None})
+            pushed = {load.id: _STATUS_AFTER_PROMOTION[load.promotion] for load in loaded if load.promotion}
+            return set_statuses(control, pushed, job_control.SECOND_LAYER_WORKFLOW) if pushed else control
+
         with self.store.transaction() as change:
             for load in loads:
                 if load.status in (LoadStatus.LOADED, LoadStatus.MISMATCH):
@@ -163,12 +179,14 @@ class BulkLoader:
                     change.notes.pop(plan_note(load.id), None)
                 if load.status == LoadStatus.LOADED:
                     del change.tables[slices_table(load.id)]
+                    change.notes.pop(unreconciled_note(load.id), None)
+                elif load.status in UNRECONCILED or load.slices:
+                    change.notes[unreconciled_note(load.id)] = load.status
             if self._second_layer:
                 self._second_layer.promote(self.store, change, loads, self.run)
-                pushed = {load.id: _STATUS_AFTER_PROMOTION[load.promotion] for load in loaded}
-                control = set_statuses(control, pushed, job_control.SECOND_LAYER_WORKFLOW)
             appends = [partial(change.append, name, rows) for name, rows in self._logs(loads)]
-            concurrently(self.store.spark, [partial(change.replace, JOB_CONTROL, control), *appends])
+            job_ids = [load.id for load in loads]
+            concurrently(self.store.spark, [partial(self.batches.edit, change, job_ids, edited), *appends])
 
     def _step(self, name: str, loads: list[Load], work: Callable[[Load], None]) -> None:
         """Do one step for all loads at once, timing it and keeping each failure to its own load."""
@@ -178,7 +196,8 @@ class BulkLoader:
             try:
                 work(load)
             except Exception as error:
-                load.status, load.message = LoadStatus.FAILED, error_summary(error)
+                load.status = error.status if isinstance(error, UnusableJob) else LoadStatus.FAILED
+                load.message = error_summary(error)
                 log.error("%s failed in step %s: %s", load.id, name, load.message)
             load.steps.append((name, started, utc_now()))
 
@@ -189,7 +208,7 @@ class BulkLoader:
             raise UnusableJob(f"database {load.job.source_db_name} cannot be reached")
         return self.databases[load.job.source_db_name]
 
-    def _register(self, loads: list[Load]) -> None:
+    def _register(self, loads: list[Load], batch_ids: list[str]) -> None:
         if not loads:
             return
         started, rows = utc_now(), []
@@ -202,10 +221,14 @@ class BulkLoader:
                 rows.append(job | own | {"run_status": part.status, "target_table_name": target})
         replaced = f"{job_control.IS_EXTRACT} AND {one_of('job_stream_id', [row['job_stream_id'] for row in rows])}"
         job_ids = [load.id for load in loads]
-        control = retire_slices(self.control.where(f"NOT ({replaced})"), job_ids)
-        control = control.unionByName(local_frame(self.store.spark, rows, SCHEMAS["job_streams"]))
+
+        def edited(control: DataFrame) -> DataFrame:
+            control = retire_slices(control.where(f"NOT ({replaced})"), job_ids)
+            control = control.unionByName(local_frame(self.store.spark, rows, SCHEMAS["job_streams"]))
+            return set_statuses(control, dict.fromkeys(job_ids, JobStatus.AWAITING_SLICES))
+
         with self.store.transaction() as change:
-            change.replace(JOB_CONTROL, set_statuses(control, dict.fromkeys(job_ids, JobStatus.AWAITING_SLICES)))
+            self.batches.edit(change, batch_ids, edited)
             for load in loads:
                 mark = load.mark.isoformat() if isinstance(load.mark, datetime) else load.mark
                 change.notes[plan_note(load.id)] = [load.source_rows, load.split_column, mark]
@@ -219,7 +242,7 @@ class BulkLoader:
         return [part for part in load.slices if part.status in known and part.stream_id not in stored]
 
     def _write_with_retry(self, write: Callable[..., Table], load: Load, slices: list[Slice]) -> None:
-        """Try all slices in one scan. If that fails, give each one more try alone, and keep those that succeed."""
+        """Try a group of slices in one scan. If that fails, give each one more try alone, and keep the good."""
         if not slices:
             return
         if load.output:
@@ -231,14 +254,11 @@ class BulkLoader:
             return
         except Exception as error:
             log.warning("%s: retrying %d slices one by one after: %s", load.id, len(slices), error_summary(error))
-        failures = []
         for part in slices:
             try:
                 self._write(write, load, [part])
             except Exception as error:
-                failures.append(f"slice {part.number}: {error_summary(error)}")
-        if failures:
-            raise RuntimeError(f"gave up on {len(failures)} slices, first {failures[0]}")
+                part.action, part.error = SliceAction.FAILED, error_summary(error)
 
     def _write(self, write: Callable[..., Table], load: Load, slices: list[Slice]) -> None:
         database = self._database(load)
@@ -257,7 +277,7 @@ class BulkLoader:
 
     def _reconcile(self, load: Load) -> None:
         if load.source_rows is None:
-            load.source_rows = self._count_source(load)
+            load.source_rows = self.source(load).where(all_of(load.job.where_clause)).count()
         stored = load.stored_slices
         if not len(stored) == len(load.slices) == load.planned_slices:
             load.status = LoadStatus.INCOMPLETE
@@ -268,15 +288,6 @@ class BulkLoader:
             load.message = f"the source had {load.source_rows} rows and the target has {load.target_rows}"
         log.log(logging.INFO if load.status == LoadStatus.LOADED else logging.WARNING, "%s: %s", load.id, load.message)
 
-    def _count_source(self, load: Load) -> int:
-        """Count for a load that was planned elsewhere. A filter that cannot be evaluated selects nothing."""
-        source = self.source(load)
-        try:
-            return source.where(all_of(load.job.where_clause)).count()
-        except PySparkException as error:
-            log.warning("%s: its filter cannot be evaluated: %s", load.id, error_summary(error))
-            return 0
-
     def _measure(self, load: Load) -> None:
         """Read each slice's rows and bounds back from its files, so that the counts are of what is really stored."""
         outputs = load.recombined

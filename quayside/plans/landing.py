@@ -1,4 +1,8 @@
-"""Jobs on the files in the landing folders: unpack what was delivered, stage it, and put it away."""
+"""Jobs on the files in the landing folders: unpack what was delivered, load or stage it, and put it away.
+
+Senders reuse names, so a file is known by its path and its content. One that equals an earlier file in both is
+archived without being loaded again. Only orders are always reloaded, as far as the first pass can read them.
+"""
 
 from __future__ import annotations
 
@@ -7,58 +11,95 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from quayside.frames import aggregate, derive
-from quayside.functions.paths import archive_path, folder_of
+from quayside.functions.paths import folder_of
 from quayside.functions.sql import literal
-from quayside.model import Run
-from quayside.objects import Objects
-from quayside.operators.intake import feed_lines
+from quayside.model import RECORD_FIELDS, Run
+from quayside.objects import RELOADED_OBJECT, Objects
+from quayside.operators.intake import LINE_KEY, feed_lines, readable_by_position
+from quayside.operators.ledgers import UNCLAIMABLE
+from quayside.operators.sizing import shuffle_partitions
 from quayside.operators.skew import lookup
+from quayside.plans.intake import add_lines
 from quayside.plans.staging import StagingJob, Step
-from quayside.session import work_folder
+from quayside.plans.staging_tables import ERROR_LEDGER, PRESTAGE
+from quayside.session import Scratch, materialize, work_folder
 from quayside.sources import archives
 from quayside.sources.folder import Folder
-from quayside.sources.store import Store
-from quayside.sources.text_files import count_lines, read_lines
+from quayside.sources.store import Store, Transaction
+from quayside.sources.text_files import MeasuredFiles, list_files
 
 ARCHIVE_CONTENTS = "archive_contents"
+# Every file that a run took from a landing folder, and its `outcome`: loaded, skipped, or null if only archived.
 ARCHIVED_FILES = "archived_files"
 
+_LINES_PER_BLOCK = 65_536
 
-def unpack_deliveries(store: Store, root: Folder, folders: Iterable[str] | None = None) -> DataFrame:
-    """Unpack the archives below `root`, record the contents of new ones, and return the lines of all members."""
-    processing = work_folder(store.spark)
-    contents = archives.unpack(archives.find_archives(root, folders), root, processing)
-    listing = contents.drop("unpacked_path")
-    if ARCHIVE_CONTENTS in store.tables:
-        recorded = store.read(ARCHIVE_CONTENTS).select("archive_name").distinct()
-        listing = lookup(listing, recorded, ["archive_name"], "left_anti")
-    store.append(ARCHIVE_CONTENTS, listing)
-    return archives.read_members(contents, processing)
-
-
-def archive_files(store: Store, root: Folder, objects: Objects, run: Run) -> DataFrame:
-    """Move the text files in the folders of `objects` to their archive folders, and return the stored list."""
-    files = count_lines(root, [feed.folder for feed in objects.feeds])
-    listed = _list_for_archive(store, files, objects, run)
-    archives.move(listed, root)
-    return listed
 
-
-def delivered_lines(store: Store, root: Folder, objects: Objects) -> DataFrame:
-    """The lines of the text files and archives in the folders of `objects`, and the file each was `delivered_as`.
+class Arrivals:
+    """What lies in the folders of `objects`: the `files`, and the `lines` to load, which last as long as `work`.
 
     A member's path runs through its archive, so members of one name in two deliveries are different files.
     """
-    folders = [feed.folder for feed in objects.feeds]
-    plain = derive(read_lines(root, folders, skip_names=archives.ARCHIVE_NAME), delivered_as="file_path")
-    packed = unpack_deliveries(store, root, folders).selectExpr(
-        "concat_ws('/', archive_name, member_number, member_name) AS file_path",
-        "line_number",
-        "full_string",
-        "packed_at AS landed_at",
-        "archive_name AS delivered_as",
-    )
-    return derive(plain.unionByName(packed), folder=folder_of("delivered_as"))
+
+    def __init__(self, store: Store, root: Folder, objects: Objects, run: Run, work: Scratch):
+        self._store, self._run = store, run
+        measured = MeasuredFiles(root, waiting_files(root, objects), work.table)
+        self.files = work.table(_with_outcomes(store, _archive_list(measured, root, objects, run)))
+        wanted = self.files.where(f"outcome = 'loaded' OR upper(object_name) = {literal(RELOADED_OBJECT)}")
+        packed, repeated = wanted.selectExpr(f"any({archives.IS_ARCHIVE})", "any(outcome = 'skipped')").first()
+
+        lines = derive(measured.lines(wanted.where(f"NOT {archives.IS_ARCHIVE}")), delivered_as="file_path")
+        self._contents = None
+        if packed:
+            lines = lines.unionByName(self._member_lines(wanted, root, work))
+        self.lines = derive(lines, folder=folder_of("delivered_as"))
+        if repeated:
+            known = lookup(self.lines, wanted.selectExpr("file_path AS delivered_as", "outcome"), ["delivered_as"])
+            again = readable_by_position(feed_lines(known.where("outcome = 'skipped'"), objects))
+            columns = self.lines.columns
+            self.lines = work.table(known.where("outcome = 'loaded'").select(*columns).union(again.select(*columns)))
+
+    def record(self, change: Transaction) -> None:
+        """List the files as taken. This belongs in the commit that loads them, or a stop could make them look loaded."""
+        change.append(ARCHIVED_FILES, self.files, self._run.id)
+        if self._contents is not None:
+            _record_contents(self._store, change, self._contents)
+
+    def _member_lines(self, wanted: DataFrame, root: Folder, work: Scratch) -> DataFrame:
+        processing = work.folder()
+        self._contents = archives.unpack(wanted, root, processing, work.table)
+        members = archives.read_members(self._contents, processing, work.table)
+        counts = aggregate(members, ["archive_name AS file_path"], member_lines="count(*)")
+        counted = derive(self.files.join(counts, "file_path", "left"), lines="coalesce(member_lines, lines)")
+        self.files = counted.select(*self.files.columns)
+        return members.selectExpr(
+            "concat_ws('/', archive_name, member_number, member_name) AS file_path",
+            "line_number",
+            "full_string",
+            "packed_at AS landed_at",
+            "archive_name AS delivered_as",
+        )
+
+
+def waiting_files(root: Folder, objects: Objects) -> DataFrame:
+    """The listing of the files that lie directly in the folders of `objects`."""
+    listing = list_files(root, [feed.folder for feed in objects.feeds])
+    return feed_lines(listing, objects).select(*listing.columns)
+
+
+def load_files(store: Store, root: Folder, objects: Objects, run: Run) -> None:
+    """Load the text files and archives in the folders of `objects` into the pre-stage, then archive them.
+
+    A run that finds no file changes nothing. One that stopped after its commit only has the archiving left to do.
+    """
+    if ARCHIVED_FILES not in store.tables or run.id not in store.tables[ARCHIVED_FILES].partitions:
+        if ARCHIVED_FILES in store.tables and waiting_files(root, objects).isEmpty():
+            return
+        with Scratch(store.spark) as work, store.transaction() as change:
+            arrivals = Arrivals(store, root, objects, run, work)
+            add_lines(store, change, arrivals.lines, objects, run, reload=True)
+            arrivals.record(change)
+    archives.move(_listed(store, run), root)
 
 
 def stage_files(job: StagingJob, root: Folder) -> None:
@@ -67,29 +108,76 @@ def stage_files(job: StagingJob, root: Folder) -> None:
     Only what the run has read is archived, so a file that lands meanwhile waits for the next run.
     """
     if job.step == Step.NEW:
-        lines = delivered_lines(job.store, root, job.objects)
-        files = aggregate(lines, ["delivered_as AS file_path"], lines="count(*)")
-        _list_for_archive(job.store, files, job.objects, job.run)
-        job.load(lines)
+        with Scratch(job.store.spark) as work:
+            arrivals = Arrivals(job.store, root, job.objects, job.run, work)
+            job.load(arrivals.lines, reload=True, receipt=arrivals.record)
     job.merge()
     job.report()
     archives.move(_listed(job.store, job.run), root)
 
 
-def _list_for_archive(store: Store, files: DataFrame, objects: Objects, run: Run) -> DataFrame:
-    """Add files to the run's list. It is stored before anything moves, so an interrupted move can be completed."""
-    listing = feed_lines(files, objects).selectExpr(
-        "file_path",
-        "feed_name AS object_name",
-        f"{archive_path('file_path')} AS archive_path",
-        "lines",
+def line_outcomes(store: Store) -> DataFrame:
+    """What became of every delivered line, by `txn_id`, `file_path` and `line_number`.
+
+    `outcome` is loaded, with the record's fields, or quarantined, or skipped for a line of a repeated text file.
+    """
+    place = ["txn_id", *LINE_KEY]
+    records = derive(store.read(PRESTAGE).where("loaded_by IS NOT NULL"), txn_id="loaded_by")
+    rejected = store.read(ERROR_LEDGER).where(f"reason <> '{UNCLAIMABLE}'")
+    repeats = store.read(ARCHIVED_FILES).where(f"outcome = 'skipped' AND lines > 0 AND NOT {archives.IS_ARCHIVE}")
+    blocks = repeats.selectExpr("*", f"explode(sequence(1L, lines, {_LINES_PER_BLOCK})) AS first")
+    blocks = blocks.repartition(shuffle_partitions(blocks), "file_path", "first")
+    numbers = f"explode(sequence(first, least(first + {_LINES_PER_BLOCK - 1}, lines))) AS line_number"
+    skipped = blocks.selectExpr("txn_id", "file_path", numbers).join(records, place, "left_anti")
+    unloaded = rejected.selectExpr(*place, "'quarantined' AS outcome").union(skipped.selectExpr(*place, "'skipped'"))
+    loaded = records.selectExpr(*place, "'loaded' AS outcome", *RECORD_FIELDS)
+    return loaded.unionByName(unloaded, allowMissingColumns=True)
+
+
+def unpack_deliveries(store: Store, root: Folder, folders: Iterable[str] | None = None) -> DataFrame:
+    """Unpack the archives below `root`, record the contents of new ones, and return the lines of all members."""
+    processing = work_folder(store.spark)
+    contents = archives.unpack(list_files(root, folders), root, processing, materialize)
+    with store.transaction() as change:
+        _record_contents(store, change, contents)
+    return archives.read_members(contents, processing, materialize)
+
+
+def archive_files(store: Store, root: Folder, objects: Objects, run: Run) -> DataFrame:
+    """Move the files in the folders of `objects` to their archive folders, and return the stored list.
+
+    The list is stored before anything moves, so an interrupted move can be completed.
+    """
+    with Scratch(store.spark) as work, store.transaction() as change:
+        files = _archive_list(MeasuredFiles(root, waiting_files(root, objects), work.table), root, objects, run)
+        if ARCHIVED_FILES in store.tables:
+            files = files.join(_listed(store, run), "file_path", "left_anti")
+        change.append(ARCHIVED_FILES, derive(files, outcome="CAST(NULL AS STRING)"), run.id)
+    archives.move(_listed(store, run), root)
+    return _listed(store, run).select("file_path", "object_name", "archive_path", "lines", "txn_id")
+
+
+def _archive_list(measured: MeasuredFiles, root: Folder, objects: Objects, run: Run) -> DataFrame:
+    files = feed_lines(measured.summary(), objects).selectExpr(
+        *("file_path", "digest", "size", "modified_ns", "feed_name AS object_name"),
+        f"if({archives.IS_ARCHIVE}, NULL, lines) AS lines",
         f"{literal(run.id)} AS txn_id",
     )
-    if ARCHIVED_FILES in store.tables:
-        listing = listing.join(_listed(store, run), "file_path", "left_anti")
-    with store.transaction() as change:
-        change.append(ARCHIVED_FILES, listing, run.id)
-    return _listed(store, run)
+    return archives.with_archive_paths(files, root, run)
+
+
+def _with_outcomes(store: Store, files: DataFrame) -> DataFrame:
+    if ARCHIVED_FILES not in store.tables:
+        return derive(files, outcome="'loaded'")
+    earlier = store.read(ARCHIVED_FILES).where("outcome = 'loaded'").select("file_path", "digest", "outcome")
+    return derive(files.join(earlier, ["file_path", "digest"], "left"), outcome="nvl2(outcome, 'skipped', 'loaded')")
+
+
+def _record_contents(store: Store, change: Transaction, contents: DataFrame) -> None:
+    listing = contents.drop("unpacked_path")
+    if ARCHIVE_CONTENTS in store.tables:
+        listing = listing.join(store.read(ARCHIVE_CONTENTS), listing.columns, "left_anti")
+    change.append(ARCHIVE_CONTENTS, listing)
 
 
 def _listed(store: Store, run: Run) -> DataFrame:

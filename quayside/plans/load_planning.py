@@ -5,20 +5,25 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from quayside.functions.sql import all_of, identifier
 from quayside.model import Run
 from quayside.operators.marks import ExtractType, Mark, above, high_water, mark_types
 from quayside.operators.profiling import best_split_column
-from quayside.operators.slicing import by_equal_width, by_sketch
-from quayside.plans.loads import Load, LoadJob, Slice, Slicing, UnusableJob
+from quayside.operators.slicing import SliceMethod, by_equal_count, by_equal_width, by_rank, by_sketch
+from quayside.plans.loads import Load, LoadJob, LoadStatus, Slice, Slicing, UnusableJob
 from quayside.session import concurrently
 from quayside.sources.databases import SLICE_POSITION, Database
 
+_SLICEABLE = (NumericType, StringType, DateType, TimestampType, TimestampNTZType)
 
-def plan_load(load: Load, database: Database, slicing: Slicing, run: Run, catalog_choice: str | None = None) -> None:
-    """Fill in the load's mark, source count and slices. `catalog_choice` is the split column the catalog suggests."""
+
+def plan_load(load: Load, database: Database, slicing: Slicing, run: Run) -> None:
+    """Fill in the load's mark, exact source count and slices."""
     job = load.job
+    if slicing.catalog_only and not job.is_present:
+        raise UnusableJob(f"the catalog has no typed column of {job.source_table_name}", LoadStatus.NO_METADATA)
     table = database.table(job.source_schema, job.source_table_name)
     if not table.columns:
         raise UnusableJob(f"no columns are known for {job.source_table_name}")
@@ -31,13 +36,18 @@ def plan_load(load: Load, database: Database, slicing: Slicing, run: Run, catalo
     probes = [partial(_read_mark, table, job.incremental_column), selected.count]
     load.mark, load.source_rows = concurrently(table.sparkSession, probes)
 
+    # Statistics describe the whole table, so they cannot size a selection from it.
+    if job.estimated_rows is not None and all_of(*selection) == all_of():
+        load.sized_by, load.estimated_rows = "statistics", job.estimated_rows
+    else:
+        load.sized_by, load.estimated_rows = "count", load.source_rows
+
     ranges: list[str | None] = [None]
-    count = slicing.count or slicing.rule.slices(load.source_rows)
+    count = slicing.count or (slicing.rule or slicing.family_rule(job.is_teradata)).slices(load.estimated_rows)
     if count > 1 or slicing.count:
-        load.split_column = slicing.column or _choose_column(selected, database, catalog_choice, job.incremental_column)
+        load.split_column = slicing.column or _choose_column(job, selected, database, slicing)
     if load.split_column:
-        method = slicing.method or (by_equal_width if database.is_remote else by_sketch)
-        plan = method(selected, load.split_column, count)
+        plan = (slicing.method or _choose_method(job, database, slicing))(selected, load.split_column, count)
         ranges = plan.conditions
         if not database.is_remote:
             load.all_slices = selected.selectExpr("*", f"{plan.slice_number} AS {SLICE_POSITION}")
@@ -69,12 +79,21 @@ def _read_mark(table: DataFrame, column: str | None) -> Mark | None:
     return table.selectExpr(high_water(column, kind)).collect()[0][0] if kind else None
 
 
-def _choose_column(rows: DataFrame, database: Database, *suggested: str | None) -> str | None:
-    """An integer or time column to slice on. Without one the load is one slice, still read in parallel."""
+def _choose_method(job: LoadJob, database: Database, slicing: Slicing) -> SliceMethod:
+    if slicing.catalog_only:
+        return by_rank if job.is_teradata else by_equal_count
+    return by_equal_width if database.is_remote else by_sketch
+
+
+def _choose_column(job: LoadJob, rows: DataFrame, database: Database, slicing: Slicing) -> str | None:
+    """The catalog's column, or else an integer or time. Without one the load is one slice, still read in parallel."""
+    if job.split_column in rows.columns and isinstance(rows.schema[job.split_column].dataType, _SLICEABLE):
+        return job.split_column
+    if slicing.catalog_only:
+        raise UnusableJob(f"the catalog has no split column for {job.source_table_name}", LoadStatus.NO_SPLIT_COLUMN)
     candidates = list(mark_types(rows.schema))
-    for column in suggested:
-        if column in candidates:
-            return column
+    if job.incremental_column in candidates:
+        return job.incremental_column
     if database.is_remote:
         return next(iter(candidates), None)
     return best_split_column(rows.selectExpr(*map(identifier, candidates)))

@@ -1,21 +1,27 @@
-"""The ways to ask for bulk loads: by job id, by table, by parameter file, all that are pending, all that stopped."""
+"""The ways to ask for bulk loads: by job, table, schema or parameter file, all that are pending, all that stopped.
+
+A request for many jobs holds one batch of them at a time. It returns a tally; the details are in the stored logs.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import replace
 from functools import reduce
-from itertools import batched, chain
+from itertools import batched, groupby
+from operator import itemgetter
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 
 from quayside.frames import derive, local_frame
 from quayside.functions.sql import literal, one_of
-from quayside.operators import catalog
 from quayside.operators.job_control import (
     IS_ACTIVE_EXTRACT,
     IS_SLICE,
+    JOB_ID_PREFIX,
     SOURCE_TABLE,
     JobStatus,
     main_jobs,
@@ -23,10 +29,10 @@ from quayside.operators.job_control import (
     set_statuses,
 )
 from quayside.operators.skew import lookup
-from quayside.operators.slicing import coverage
-from quayside.plans.bulk_load import JOBS_PER_BATCH, BulkLoader
-from quayside.plans.loads import JOB_CONTROL, REQUEST_LOG, Load, LoadJob, LoadStatus, Slicing, plan_note
-from quayside.session import error_summary, materialize
+from quayside.operators.slicing import coverage, coverage_counts
+from quayside.plans.bulk_load import BulkLoader
+from quayside.plans.loads import JOB_CONTROL, REQUEST_LOG, Load, LoadJob, LoadStatus, Promotion, Slicing, plan_note
+from quayside.session import Scratch, error_summary
 from quayside.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,7 +40,12 @@ log = logging.getLogger(__name__)
 REJECTED_JOB_LINES = "rejected_job_lines"
 JOB_LIST_REPORT = "job_list_report"
 
+# In a tally, a load that was published but did not reach the second layer.
+NOT_PROMOTED = "not_promoted"
+
 _IS_ACTIVE_JOB = f"{IS_ACTIVE_EXTRACT} AND NOT {IS_SLICE}"
+# More aggregates than this make a plan that costs more than another scan.
+_AUDITS_PER_SCAN = 500
 _COVERAGE_SCHEMA = (
     "job_stream_id string, selected_rows bigint, missed_rows bigint, repeated_rows bigint, stray_rows bigint"
 )
@@ -48,6 +59,11 @@ class UnknownJob(LookupError):
     """Job control has no active job for the request."""
 
 
+def tally(loads: Iterable[Load]) -> Counter[str]:
+    """How many loads ended in which way."""
+    return Counter(NOT_PROMOTED if load.promotion == Promotion.FAILED else load.status for load in loads)
+
+
 def load_by_job(loader: BulkLoader, job_id: str, slicing: Slicing = Slicing()) -> Load | None:
     """Run one registered job. Returns None, having done nothing, if it is complete."""
     found = loader.control.where(f"{IS_ACTIVE_EXTRACT} AND job_stream_id = {literal(job_id)}")
@@ -56,69 +72,121 @@ def load_by_job(loader: BulkLoader, job_id: str, slicing: Slicing = Slicing()) -
 
 def load_by_table(loader: BulkLoader, table: str, slicing: Slicing = Slicing()) -> Load | None:
     """Run the job of the source `database.schema.table`. Returns None, having done nothing, if it is complete."""
-    parts = table.split(".")
-    if len(parts) != len(SOURCE_TABLE) or not all(parts):
-        raise ValueError(f"expected database.schema.table, not {table!r}")
-    on_table = " AND ".join(f"{column} = {literal(part)}" for column, part in zip(SOURCE_TABLE, parts))
+    on_table = " AND ".join(f"{column} = {literal(part)}" for column, part in _source_table(table).items())
     return _load_found(loader, main_jobs(loader.control.where(on_table)), slicing, f"no active job loads {table}")
 
 
+def _source_table(name: str) -> dict[str, str]:
+    parts = name.split(".")
+    if len(parts) != len(SOURCE_TABLE) or not all(parts):
+        raise ValueError(f"expected database.schema.table, not {name!r}")
+    return dict(zip(SOURCE_TABLE, parts))
+
+
 def _load_found(loader: BulkLoader, found: DataFrame, slicing: Slicing, complaint: str) -> Load | None:
-    rows = found.collect()
+    rows = _described(loader, found).collect()
     if not rows:
         raise UnknownJob(complaint)
-    job = LoadJob.registered(rows[0])
-    if _is_done(loader, job):
+    job = LoadJob.of(rows[0])
+    if loader.is_done(job):
         log.info("%s is complete; reopen it to load it again", job.job_stream_id)
         return None
     return loader.load([job], slicing)[0]
 
 
-def load_pending(loader: BulkLoader, slicing: Slicing = Slicing(), among: str = "true") -> list[Load]:
+def load_pending(loader: BulkLoader, slicing: Slicing = Slicing(), among: str = "true") -> Counter[str]:
     """Run the pending jobs on the databases that the loader can reach. `among` is a condition on the jobs."""
-    return loader.load(_reachable_jobs(loader, f"run_status = '{JobStatus.PENDING}' AND ({among})"), slicing)
+    return _load_all(loader, _reachable_jobs(loader, f"run_status = '{JobStatus.PENDING}' AND ({among})"), slicing)
+
+
+def load_tables(loader: BulkLoader, targets: dict[str, str], slicing: Slicing = Slicing()) -> Counter[str]:
+    """Register and fully load source tables, each `database.schema.table` to its target, as the catalog plans them.
+
+    A table without metadata, or without the split column that its size calls for, is logged and left out.
+    """
+    if loader.catalog is None:
+        raise ValueError("loading tables as the catalog plans them needs a catalog")
+    rows = (_source_table(source) | {"target_table_name": target} for source, target in targets.items())
+    schema = ", ".join(f"{column} string" for column in (*SOURCE_TABLE, "target_table_name"))
+    job_id = f"concat('{JOB_ID_PREFIX}', source_db_name, '_', source_table_name)"
+    jobs = derive(local_frame(loader.store.spark, rows, schema), job_stream_id=job_id)
+    jobs = derive(jobs, is_new=f"NOT {one_of('job_stream_id', loader.interrupted_ids)}")
+    return _load_all(loader, jobs, replace(slicing, catalog_only=True))
+
+
+def load_schema(loader: BulkLoader, schema: str, slicing: Slicing = Slicing()) -> Counter[str]:
+    """`load_tables` for all tables of the source `database.schema`, each to a target of its own full name."""
+    database, _, name = schema.partition(".")
+    if database not in loader.databases or not name:
+        raise ValueError(f"expected database.schema on one of {sorted(loader.databases)}, not {schema!r}")
+    tables = (f"{schema}.{table}" for table in loader.databases[database].table_names(name))
+    return load_tables(loader, {table: table for table in tables}, slicing)
+
+
+def _load_all(loader: BulkLoader, jobs: DataFrame, slicing: Slicing) -> Counter[str]:
+    batches = loader.batches.of(_described(loader, jobs))
+    return tally(load for rows in batches for load in loader.load([*map(LoadJob.of, rows)], slicing))
+
+
+def _described(loader: BulkLoader, jobs: DataFrame) -> DataFrame:
+    return loader.catalog.describe(jobs) if loader.catalog else jobs
+
+
+def _reachable_jobs(loader: BulkLoader, condition: str) -> DataFrame:
+    return loader.control.where(f"{_IS_ACTIVE_JOB} AND {one_of('source_db_name', loader.databases)} AND {condition}")
+
+
+def _stopped_jobs(loader: BulkLoader, among: str = "true") -> DataFrame:
+    stopped = f"run_status = '{JobStatus.AWAITING_SLICES}' OR {one_of('job_stream_id', loader.interrupted_ids)}"
+    return _reachable_jobs(loader, f"({stopped}) AND ({among})")
 
 
 def stopped_loads(loader: BulkLoader, among: str = "true") -> Iterator[list[Load]]:
     """In batches, the loads that wait on slices or were never published. `among` is a condition on their jobs."""
-    stopped = f"run_status = '{JobStatus.AWAITING_SLICES}' OR {one_of('job_stream_id', loader.interrupted_ids)}"
-    for jobs in batched(_reachable_jobs(loader, f"({stopped}) AND ({among})"), JOBS_PER_BATCH):
-        yield loader.stored_loads(list(jobs))
+    for rows in loader.batches.of(_stopped_jobs(loader, among)):
+        yield loader.stored_loads([*map(LoadJob.of, rows)])
 
 
-def resume_stopped(loader: BulkLoader, among: str = "true") -> list[Load]:
+def resume_stopped(loader: BulkLoader, among: str = "true") -> Counter[str]:
     """Extract the unfinished slices of the `stopped_loads` by their stored conditions, and publish what is whole."""
-    finished = []
+    outcomes = Counter()
     for loads in stopped_loads(loader, among):
         loader.extract(loads)
         loader.publish(loads)
-        finished += loads
-    return finished
+        outcomes += tally(loads)
+    return outcomes
 
 
-def recombine_stopped(loader: BulkLoader, among: str = "true") -> list[Load]:
+def recombine_stopped(loader: BulkLoader, among: str = "true") -> Counter[str]:
     """Publish those of the `stopped_loads` whose slices are all there, without extracting anything."""
-    finished = []
+    outcomes = Counter()
     for loads in stopped_loads(loader, among):
         loader.publish(loads)
-        finished += loads
-    return finished
+        outcomes += tally(loads)
+    return outcomes
 
 
 def check_coverage(loader: BulkLoader) -> DataFrame:
     """For each of the `stopped_loads`, the `coverage` of its stored slices: what resuming it would get wrong.
 
-    The counts are null for a job whose table or conditions cannot be resolved.
+    The jobs on one table share a scan. The counts are null for a job whose table or conditions cannot be resolved.
     """
-    spark, checked, unusable = loader.store.spark, [], []
-    for load in chain.from_iterable(stopped_loads(loader)):
-        try:
-            counts = coverage(loader.source(load), load.job.where_clause, [part.condition for part in load.slices])
-            checked.append(counts.selectExpr(literal(load.id), "*"))
-        except (PySparkException, LookupError) as error:
-            log.warning("%s cannot be checked: %s", load.id, error_summary(error))
-            unusable.append({"job_stream_id": load.id})
-    return reduce(DataFrame.union, checked, local_frame(spark, unusable, _COVERAGE_SCHEMA))
+    scans, unusable = [], []
+    for _, jobs in groupby(_stopped_jobs(loader).orderBy(*SOURCE_TABLE).toLocalIterator(), itemgetter(*SOURCE_TABLE)):
+        for rows in batched(jobs, _AUDITS_PER_SCAN):
+            loads, audits = loader.stored_loads([*map(LoadJob.of, rows)]), []
+            for load in loads:
+                conditions = load.job.where_clause, [part.condition for part in load.slices]
+                try:
+                    coverage(loader.source(load), *conditions)
+                    audits.append(f"struct({literal(load.id)} AS job, {coverage_counts(*conditions)} AS counts)")
+                except (PySparkException, LookupError) as error:
+                    log.warning("%s cannot be checked: %s", load.id, error_summary(error))
+                    unusable.append({"job_stream_id": load.id})
+            if audits:
+                side_by_side = loader.source(loads[0]).selectExpr(f"inline(array({', '.join(audits)}))")
+                scans.append(side_by_side.select("job", "counts.*"))
+    return reduce(DataFrame.union, scans, local_frame(loader.store.spark, unusable, _COVERAGE_SCHEMA))
 
 
 def reopen_jobs(store: Store, job_ids: Collection[str]) -> None:
@@ -129,15 +197,6 @@ def reopen_jobs(store: Store, job_ids: Collection[str]) -> None:
         change.replace(JOB_CONTROL, set_statuses(store.read(JOB_CONTROL), dict.fromkeys(job_ids, JobStatus.PENDING)))
 
 
-def _reachable_jobs(loader: BulkLoader, condition: str) -> Iterator[LoadJob]:
-    jobs = loader.control.where(f"{_IS_ACTIVE_JOB} AND {one_of('source_db_name', loader.databases)} AND {condition}")
-    return map(LoadJob.registered, jobs.toLocalIterator())
-
-
-def _is_done(loader: BulkLoader, job: LoadJob) -> bool:
-    return job.run_status == JobStatus.COMPLETE and not loader.is_interrupted(job)
-
-
 def check_job_list(store: Store, lines: DataFrame) -> DataFrame:
     """Parse parameter files, and append the file and number of each invalid line to the table of rejected lines."""
     parsed = parse_job_lines(lines)
@@ -145,72 +204,68 @@ def check_job_list(store: Store, lines: DataFrame) -> DataFrame:
     return parsed
 
 
-def load_job_list(
-    loader: BulkLoader, lines: DataFrame, view_schemas: DataFrame, columns: DataFrame, slicing: Slicing = Slicing()
-) -> tuple[DataFrame, list[Load]]:
-    """Load the tables in the `lines` of one parameter file. Returns the stored report per entry, and the loads.
+def load_job_list(loader: BulkLoader, lines: DataFrame, slicing: Slicing = Slicing()) -> tuple[DataFrame, Counter[str]]:
+    """Load the tables in the `lines` of one parameter file. Returns the stored report per entry, and the tally.
 
-    Of several lines for one job, the first that loads counts and the later ones are skipped, as are all lines of
-    a job that is complete already. Only lines that can start a load leave the cluster.
+    Targets are named `database.schema.table`. Of several lines for one job, the first that loads counts and the later
+    ones are skipped, as are all lines of a job that is complete already. The loader must have a catalog.
     """
-    parsed = derive(parse_job_lines(lines), source_db_name="source_db", source_table_name="source_table")
-    entries = materialize(catalog.with_split_columns(parsed, view_schemas, columns))
-    runnable = entries.where(f"is_valid AND is_present AND {one_of('source_db_name', loader.databases)}")
-    in_order = sorted(runnable.toLocalIterator(), key=lambda line: line.line_number)
-    loaded, loads = _load_in_turn(loader, in_order, slicing)
-
-    status = """CASE WHEN NOT is_valid THEN 'rejected'
-                     WHEN loaded_line < line_number THEN 'skipped'
-                     WHEN NOT is_present THEN 'no_metadata'
-                     WHEN loaded_line = line_number THEN 'loaded'
-                     ELSE 'failed' END"""
-    results = ("source_rows", "target_rows", "mark_dtm", "mark_id")
-    outcomes = local_frame(loader.store.spark, loaded, _LOADED_LINE_SCHEMA)
-    report = lookup(entries, outcomes, ["job_stream_id"]).selectExpr(
-        f"{literal(loader.run.id)} AS request_id",
-        "file_path",
-        "line_number",
-        "job_stream_id",
-        f"{status} AS status",
-        *(f"if(loaded_line = line_number, {column}, NULL) AS {column}" for column in results),
+    if loader.catalog is None:
+        raise ValueError("loading a parameter file needs a catalog")
+    spark, outcomes = loader.store.spark, Counter()
+    jobs = derive(
+        parse_job_lines(lines),
+        source_db_name="source_db",
+        source_table_name="source_table",
+        target_table_name="concat(target_db, '.', target_schema, '.', target_table)",
+        job_group_id="job_group",
+        is_new="true",
     )
-    return loader.store.append(JOB_LIST_REPORT, report), loads
-
-
-def _load_in_turn(loader: BulkLoader, lines: list[Row], slicing: Slicing) -> tuple[list[dict], list[Load]]:
+    with Scratch(spark) as work:
+        entries, loaded_lines = work.table(loader.catalog.describe(jobs)), work.folder().location
+        runnable = entries.where(f"is_valid AND is_present AND {one_of('source_db_name', loader.databases)}")
+        local_frame(spark, [], _LOADED_LINE_SCHEMA).write.parquet(loaded_lines)
+        for batch in loader.batches.of(runnable):
+            loaded = _load_in_turn(loader, batch, slicing, outcomes)
+            local_frame(spark, loaded, _LOADED_LINE_SCHEMA).write.parquet(loaded_lines, mode="append")
+
+        status = """CASE WHEN NOT is_valid THEN 'rejected'
+                         WHEN loaded_line < line_number THEN 'skipped'
+                         WHEN NOT is_present THEN 'no_metadata'
+                         WHEN loaded_line = line_number THEN 'loaded'
+                         ELSE 'failed' END"""
+        results = ("source_rows", "target_rows", "mark_dtm", "mark_id")
+        report = lookup(entries, spark.read.parquet(loaded_lines), ["job_stream_id"]).selectExpr(
+            f"{literal(loader.run.id)} AS request_id",
+            "file_path",
+            "line_number",
+            "job_stream_id",
+            f"{status} AS status",
+            *(f"if(loaded_line = line_number, {column}, NULL) AS {column}" for column in results),
+        )
+        return loader.store.append(JOB_LIST_REPORT, report), outcomes
+
+
+def _load_in_turn(loader: BulkLoader, lines: list[Row], slicing: Slicing, outcomes: Counter[str]) -> list[dict]:
     """Try the first line of every job at once, then the next line of those that failed, and so on.
 
-    Returns for each loaded job the `loaded_line` with its counts and mark, and all loads that were tried.
+    Adds all tries to `outcomes`, and returns for each loaded job the `loaded_line` with its counts and mark.
     """
-    tried: list[Load] = []
     queues: dict[str, list[Row]] = {}
-    for line in lines:
+    for line in sorted(lines, key=itemgetter("line_number")):
         queues.setdefault(line.job_stream_id, []).append(line)
-    registered = {job.job_stream_id: job for job in _reachable_jobs(loader, one_of("job_stream_id", queues))}
-    done = [job_id for job_id, job in registered.items() if _is_done(loader, job)]
+    known = loader.batches.rows(queues).where(_IS_ACTIVE_JOB)
+    registered = {row.job_stream_id: LoadJob.of(row) for row in _described(loader, known).collect()}
+    done = [job_id for job_id, job in registered.items() if loader.is_done(job)]
     # A job that is complete counts as loaded just before its first line.
     loaded = [{"job_stream_id": job_id, "loaded_line": queues.pop(job_id)[0].line_number - 1} for job_id in done]
     while queues:
         turn = [queue.pop(0) for queue in queues.values()]
-        jobs = [registered.get(line.job_stream_id) or _listed_job(line) for line in turn]
-        choices = {line.job_stream_id: line.split_column for line in turn}
-        for line, load in zip(turn, loader.load(jobs, slicing, choices)):
-            tried.append(load)
+        loads = loader.load([registered.get(line.job_stream_id) or LoadJob.of(line) for line in turn], slicing)
+        outcomes.update(tally(loads))
+        for line, load in zip(turn, loads):
             if load.status == LoadStatus.LOADED:
                 loaded.append(load.log_rows(loader.run)[REQUEST_LOG][0] | {"loaded_line": line.line_number})
             if load.status == LoadStatus.LOADED or not queues[load.id]:
                 del queues[load.id]
-    return loaded, tried
-
-
-def _listed_job(line: Row) -> LoadJob:
-    return LoadJob(
-        job_stream_id=line.job_stream_id,
-        source_db_name=line.source_db,
-        source_schema=line.source_schema,
-        source_table_name=line.source_table,
-        target_table_name=line.target_table,
-        job_group_id=line.job_group,
-        where_clause=line.where_clause,
-        incremental_column=line.incremental_column,
-    )
+    return loaded

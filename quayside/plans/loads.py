@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Row
 
 from quayside.model import Run
-from quayside.operators.catalog import ORACLE_RULE, SliceRule
+from quayside.operators.catalog import LARGE_THRESHOLD, SPLIT_THRESHOLD, SliceRule
 from quayside.operators.job_control import JobStatus
 from quayside.operators.marks import ExtractType, Mark
 from quayside.operators.slicing import SliceMethod
@@ -27,7 +27,8 @@ LOG_SCHEMAS = {
     REQUEST_LOG: (
         "request_id string, job_stream_id string, target_table_name string, load_type string, status string, "
         "planned_slices int, found_slices int, source_rows bigint, target_rows bigint, mark_dtm timestamp_ntz, "
-        "mark_id bigint, message string, started_at timestamp_ntz, ended_at timestamp_ntz"
+        "mark_id bigint, sized_by string, estimated_rows bigint, message string, started_at timestamp_ntz, "
+        "ended_at timestamp_ntz"
     ),
     STEP_LOG: "request_id string, job_stream_id string, step string, started_at timestamp_ntz, ended_at timestamp_ntz",
     SLICE_AUDIT: (
@@ -50,6 +51,11 @@ class LoadStatus(StrEnum):
     FAILED = "failed"
     INCOMPLETE = "incomplete"
     MISMATCH = "mismatch"
+    NO_METADATA = "no_metadata"
+    NO_SPLIT_COLUMN = "no_split_column"
+
+
+UNRECONCILED = (LoadStatus.INCOMPLETE, LoadStatus.MISMATCH)
 
 
 class Promotion(StrEnum):
@@ -61,16 +67,24 @@ class Promotion(StrEnum):
 class SliceAction(StrEnum):
     KEPT = "kept"
     EXTRACTED = "extracted"
+    FAILED = "failed"
     IGNORED = "ignored"
 
 
 class UnusableJob(ValueError):
-    """A job's source, type, column or mark does not allow a load."""
+    """A job's source, type, column or mark does not allow a load, which therefore ends with `status`."""
+
+    def __init__(self, message: str, status: LoadStatus = LoadStatus.FAILED):
+        super().__init__(message)
+        self.status = status
 
 
 @dataclass(frozen=True)
 class LoadJob:
-    """What to load where, under the column names of job control. A job that `is_new` gets registered there."""
+    """What to load where, under the column names of job control. A job that `is_new` gets registered there.
+
+    The last four fields are what a `SourceCatalog` says about the table, if one was asked.
+    """
 
     job_stream_id: str
     source_db_name: str
@@ -85,10 +99,15 @@ class LoadJob:
     to_extract_id: int | None = None
     run_status: str | None = JobStatus.PENDING
     is_new: bool = True
+    is_present: bool | None = None
+    is_teradata: bool | None = None
+    split_column: str | None = None
+    estimated_rows: int | None = None
 
     @classmethod
-    def registered(cls, row: Row) -> LoadJob:
-        return cls(**{f.name: row[f.name] for f in fields(cls) if f.name in row}, is_new=False)
+    def of(cls, row: Row) -> LoadJob:
+        """The job in a row of job control, or in another that says whether it `is_new`."""
+        return cls(**{"is_new": False} | {f.name: row[f.name] for f in fields(cls) if f.name in row})
 
     @property
     def load_type(self) -> str:
@@ -97,17 +116,29 @@ class LoadJob:
 
 @dataclass(frozen=True)
 class Slicing:
-    """How to slice a load. Whatever is left out follows from the table: the count by `rule` from its size."""
+    """How to slice a load. Whatever is left out follows from the catalog or else from the table.
+
+    The count follows from the size by `rule`, by default that of the source's family with the two thresholds.
+    `catalog_only` refuses tables for which the catalog has no plan, and cuts exactly, in the way of the family.
+    """
 
     column: str | None = None
     count: int | None = None
     method: SliceMethod | None = None
-    rule: SliceRule = ORACLE_RULE
+    rule: SliceRule | None = None
+    split_threshold: int = SPLIT_THRESHOLD
+    large_threshold: int = LARGE_THRESHOLD
+    catalog_only: bool = False
 
     def __post_init__(self) -> None:
         if self.count is not None and (type(self.count) is not int or self.count < 1):
             raise ValueError(f"the number of slices must be a whole number from 1, not {self.count!r}")
 
+    def family_rule(self, is_teradata: bool | None) -> SliceRule:
+        if is_teradata:
+            return SliceRule.teradata(self.split_threshold)
+        return SliceRule.oracle(self.split_threshold, self.large_threshold)
+
 
 @dataclass
 class Slice:
@@ -121,6 +152,7 @@ class Slice:
     row_count: int = 0
     min_value: str | None = None
     max_value: str | None = None
+    error: str | None = None
 
 
 @dataclass
@@ -132,6 +164,8 @@ class Load:
     message: str | None = None
     promotion: Promotion | None = None
     split_column: str | None = None
+    sized_by: str | None = None
+    estimated_rows: int | None = None
     source_rows: int | None = None
     target_rows: int | None = None
     mark: Mark | None = None
@@ -172,8 +206,9 @@ class Load:
             "started_at": self.steps[0][1],
             "ended_at": self.steps[-1][2],
         }
-        if self.status != LoadStatus.FAILED:
+        if self.status in (LoadStatus.LOADED, *UNRECONCILED):
             summary |= {"source_rows": self.source_rows, "target_rows": self.target_rows}
+            summary |= {"sized_by": self.sized_by, "estimated_rows": self.estimated_rows}
         if self.status == LoadStatus.LOADED:
             summary["mark_dtm" if isinstance(self.mark, datetime) else "mark_id"] = self.mark
         steps = ({"step": step, "started_at": start, "ended_at": end} for step, start, end in self.steps)
@@ -208,6 +243,11 @@ def plan_note(job_id: str) -> str:
     return f"load/{job_id}"
 
 
+def unreconciled_note(job_id: str) -> str:
+    """The note that a job's last load did not add up, although job control may call it complete."""
+    return f"unreconciled/{job_id}"
+
+
 def replace_with_backup(change: Transaction, name: str, table: Table, run: Run) -> None:
     """Put `table` under `name`. What was there stays readable as `<name>.bak.<run time>`; no row is copied."""
     if name in change.tables:

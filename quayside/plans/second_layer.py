@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from quayside.frames import local_frame
-from quayside.functions.sql import identifier
+from pyspark.sql import DataFrame
+
+from quayside.frames import derive, local_frame
+from quayside.functions.sql import identifier, one_of, switch
 from quayside.model import Run, utc_now
 from quayside.operators.marks import ExtractType
 from quayside.operators.skew import lookup
@@ -17,45 +19,77 @@ from quayside.sources.store import REST, Store, Table, Transaction
 
 log = logging.getLogger(__name__)
 
+# Second-layer tables by name, each with its key columns.
+Keys = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class SecondLayer:
-    """The tables `<name>/<target name>`.
+    """Where loads go on to: the tables that `routes` gives for their job, or else `<name>/<target name>` with `key`.
 
-    A full load replaces its table. An incremental load is added to it and, given a `key`, displaces the older rows
-    with that key. Only that last case rewrites any data.
+    A full load replaces a table. An incremental load is added to it and, given a key, displaces the older rows with
+    that key; a null equals nothing. Only that last case rewrites any data.
     """
 
-    name: str
+    name: str | None = None
     key: Sequence[str] = ()
+    routes: Mapping[str, Keys] = field(default_factory=dict)
+
+    @classmethod
+    def read(cls, layer_tables: DataFrame) -> SecondLayer:
+        """The routes in a control table of `layer_table`, the `job_stream_id` that feeds it, and its `key_columns`."""
+        routes: dict[str, dict[str, Sequence[str]]] = {}
+        for row in layer_tables.collect():
+            routes.setdefault(row.job_stream_id, {})[row.layer_table] = row.key_columns or ()
+        return cls(routes=routes)
+
+    def start_from(self, store: Store, rows: DataFrame) -> None:
+        """Create the routed tables with the existing `rows`, each of which names its `layer_table`."""
+        names = sorted(name for keys in self.routes.values() for name in keys)
+        place = switch("layer_table", {name: str(place) for place, name in enumerate(names)}, "0")
+        with store.transaction() as change:
+            listed = derive(rows.where(one_of("layer_table", names)), layer_table=place)
+            written = change.write(listed, names, "layer_table")
+            change.tables |= {name: Table(written.schema, {REST: written.partitions[name]}) for name in names}
 
     def promote(self, store: Store, change: Transaction, loads: Sequence[Load], run: Run) -> None:
-        """Apply the successful loads, and log for every load whether that worked. A failure spoils no other load."""
+        """Apply the successful loads, and log for every table whether that worked. A failure spoils no other table."""
         entries = []
         for load in loads:
-            table = f"{self.name}/{load.job.target_table_name}"
-            entry = {"request_id": run.id, "job_stream_id": load.id, "table_name": table}
-            load.promotion = Promotion.SKIPPED
-            if load.status == LoadStatus.LOADED:
-                try:
-                    updated = self._updated(store, change, change.tables.get(table), load)
-                    entry["table_rows"] = store.read(updated).count()
-                    change.tables[table], load.promotion = updated, Promotion.PROMOTED
-                except Exception as error:
-                    entry["message"], load.promotion = error_summary(error), Promotion.FAILED
-                    log.error("%s was not promoted: %s", load.id, entry["message"])
-            entries.append(entry | {"status": load.promotion, "staged_rows": load.target_rows, "logged_at": utc_now()})
+            unrouted = {f"{self.name}/{load.job.target_table_name}": self.key} if self.name else {}
+            shared = {"request_id": run.id, "job_stream_id": load.id, "staged_rows": load.target_rows}
+            for table, key in self.routes.get(load.id, unrouted).items():
+                outcome = _push(store, change, load, table, key)
+                entries.append(shared | outcome | {"table_name": table, "logged_at": utc_now()})
+                if load.promotion != Promotion.FAILED:
+                    load.promotion = outcome["status"]
         change.append(PROMOTION_LOG, local_frame(store.spark, entries, LOG_SCHEMAS[PROMOTION_LOG]))
 
-    def _updated(self, store: Store, change: Transaction, table: Table | None, load: Load) -> Table:
-        staged = store.read(load.recombined).drop(SLICE_NUMBER)
-        increment = Table(staged.schema.toDDL(), {REST: load.recombined.folders})
-        if table is None or load.job.load_type == ExtractType.ALL_DATA:
-            return increment
-        existing = store.read(table)
-        if existing.dtypes != staged.dtypes:
-            raise ValueError("the columns of the load differ from those of the second-layer table")
-        if not self.key:
-            return table.plus(increment)
-        changed_keys = staged.selectExpr(*map(identifier, self.key)).distinct()
-        return change.write(lookup(existing, changed_keys, self.key, "left_anti")).plus(increment)
+
+def _push(store: Store, change: Transaction, load: Load, table: str, key: Sequence[str]) -> dict:
+    if load.status != LoadStatus.LOADED:
+        return {"status": Promotion.SKIPPED}
+    try:
+        updated = _updated(store, change, change.tables.get(table), load, key)
+        rows = store.read(updated).count()
+    except Exception as error:
+        log.error("%s did not reach %s: %s", load.id, table, error_summary(error))
+        return {"status": Promotion.FAILED, "message": error_summary(error)}
+    change.tables[table] = updated
+    return {"status": Promotion.PROMOTED, "table_rows": rows}
+
+
+def _updated(store: Store, change: Transaction, table: Table | None, load: Load, key: Sequence[str]) -> Table:
+    staged = store.read(load.recombined).drop(SLICE_NUMBER)
+    if unknown := [column for column in key if column not in staged.columns]:
+        raise ValueError(f"the load has no key columns {unknown}")
+    increment = Table(staged.schema.toDDL(), {REST: load.recombined.folders})
+    if table is None or load.job.load_type == ExtractType.ALL_DATA:
+        return increment
+    existing = store.read(table)
+    if dict(existing.dtypes) != dict(staged.dtypes):
+        raise ValueError("the columns of the load differ from those of the second-layer table")
+    if not key:
+        return table.plus(increment)
+    changed_keys = staged.selectExpr(*map(identifier, key)).distinct()
+    return change.write(lookup(existing, changed_keys, key, "left_anti")).plus(increment)

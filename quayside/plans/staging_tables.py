@@ -8,12 +8,16 @@ rewrite. Newly loaded and adopted rows lie in the rest partition until a run sor
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.frames import aggregate
 from quayside.functions.sql import one_of, switch
 from quayside.functions.statuses import AWAITS_FEED, IS_FINAL
-from quayside.model import Run
+from quayside.model import STAGE_KEY, Run
+from quayside.operators.skew import lookup
 from quayside.sources.store import REST, Store, Table, Transaction
 from quayside.sources.tables import SCHEMAS
 
@@ -37,6 +41,9 @@ PRESTAGE_COLUMNS = tuple(column.split()[0] for column in PRESTAGE_SCHEMA.split("
 _OBJECT = "object/"
 HISTORY = "history/"
 
+# Without a control table, object names come from the data. Those beyond this number share the rest partition.
+_MOST_LEARNT_OBJECTS = 64
+
 
 def create_staging_tables(store: Store, prestage_path: str | None = None, stage_path: str | None = None) -> None:
     """Start pre-stage and stage, empty or from existing Parquet data, which is read in place and never changed."""
@@ -69,14 +76,32 @@ class Rewrite:
         self._table = table
         self._objects = sorted({*present, *known})
         self._replaced = [REST, *(_OBJECT + name for name in (present if only is None else only))]
+        self._untouched = Table(store.tables[table].schema)
         self.rows = store.read(store.tables[table].only(self._replaced))
 
     @classmethod
-    def for_changes(cls, store: Store, table: str, changes: DataFrame) -> Rewrite:
-        """A rewrite of just the objects that occur in `changes`."""
-        present = _partitioned_objects(store, table)
-        named = changes.select("object_name").where(one_of("object_name", present)).distinct()
-        return cls(store, table, [row.object_name for row in named.collect()] if present else [])
+    def for_changes(cls, store: Store, changes: DataFrame) -> Rewrite:
+        """A rewrite of just those stage files that hold a key of `changes`. Finding them reads only key columns.
+
+        The commonest objects among the changes get partitions, so that later changes to others do not search them.
+        """
+        present = _partitioned_objects(store, STAGE)
+        counted = aggregate(changes, ["object_name"], changes="count(*)")
+        ranked = counted.orderBy(F.expr(one_of("object_name", present)).desc(), F.desc("changes"), "object_name")
+        named = [row.object_name for row in ranked.take(max(len(present), _MOST_LEARNT_OBJECTS))]
+        new = [name for name in named if name not in present][: max(_MOST_LEARNT_OBJECTS - len(present), 0)]
+        rewrite = cls(store, STAGE, named, new)
+
+        located = rewrite.rows.selectExpr(*STAGE_KEY, "_metadata.file_path AS file")
+        hits = lookup(located, changes.selectExpr(*STAGE_KEY).distinct(), STAGE_KEY, "left_semi")
+        touched = {urlsplit(row.file).path: unquote(row.file) for row in hits.select("file").distinct().collect()}
+        searched = store.tables[STAGE].only(rewrite._replaced)
+        for name, entries in searched.partitions.items():
+            files = store.read(searched.only([name])).inputFiles()
+            others = [unquote(file) for file in files if urlsplit(file).path not in touched]
+            rewrite._untouched.partitions[name] = entries if len(others) == len(files) else others
+        rewrite.rows = store.read(Table(searched.schema, {REST: sorted(touched.values())}))
+        return rewrite
 
     def replace(self, change: Transaction, rows: DataFrame, settled_by: Run | None = None) -> Table:
         """Write `rows` in place of those read. With `settled_by`, finished records go to that run's history.
@@ -89,6 +114,6 @@ class Rewrite:
             position = f"if({IS_FINAL} AND NOT {AWAITS_FEED}, {len(partitions)}, {position})"
             partitions.append(HISTORY + settled_by.id)
         written = change.write(rows, partitions, position if len(partitions) > 1 else None)
-        kept = change.tables[self._table].without(self._replaced)
+        kept = change.tables[self._table].without(self._replaced).plus(self._untouched)
         change.tables[self._table] = kept.plus(Table(kept.schema, written.partitions))
         return written

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.model import Run
 from quayside.objects import Objects
+from quayside.operators.catalog import SourceCatalog
 from quayside.plans.bulk_load import BulkLoader
 from quayside.plans.loads import create_job_control
 from quayside.plans.second_layer import SecondLayer
@@ -71,8 +72,10 @@ def new_loader(
     registered_jobs: bool,
     tables: Iterable[str] = LOCAL_TABLES,
     second_layer: SecondLayer | None = None,
+    catalog: SourceCatalog | None = None,
 ) -> BulkLoader:
     """A loader for the local `tables` on a new store, whose job control starts from the given one or empty."""
     store = new_store(spark)
     create_job_control(store, table_path(data_dir, "job_streams") if registered_jobs else None)
-    return BulkLoader(store, {LOCAL: ParquetDatabase(spark, data_dir, tables)}, RUN, second_layer=second_layer)
+    databases = {LOCAL: ParquetDatabase(spark, data_dir, tables)}
+    return BulkLoader(store, databases, RUN, second_layer=second_layer, catalog=catalog)

@@ -8,8 +8,10 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StructType
 
-from quayside.operators.catalog import TERADATA_RULE
+from quayside.functions.sql import literal, one_of
+from quayside.operators.catalog import TERADATA_RULE, SourceCatalog
 from quayside.operators.job_control import IS_EXTRACT, JOB_ID_PREFIX
 from quayside.operators.marks import ExtractType
 from quayside.operators.slicing import by_equal_count, by_rank
@@ -19,6 +21,7 @@ from quayside.plans.load_requests import UnknownJob
 from quayside.plans.loads import (
     PROMOTION_LOG,
     REQUEST_LOG,
+    SLICE_AUDIT,
     SLICE_NUMBER,
     Load,
     LoadJob,
@@ -27,8 +30,8 @@ from quayside.plans.loads import (
     target_table,
 )
 from quayside.plans.second_layer import SecondLayer
-from quayside.queries.common import LOCAL, LOCAL_SCHEMA, new_loader, read_tables
-from quayside.sources.tables import read_table
+from quayside.queries.common import LOCAL, LOCAL_SCHEMA, RUN, new_loader, read_tables
+from quayside.sources.tables import empty_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -111,19 +114,59 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_load_job_list(spark: SparkSession, data_dir: str, parameter_file: str = "params/nightly.txt") -> DataFrame:
     """Load every table that a parameter file lists, going on past bad lines, and return the report per line."""
     lines, view_schemas, columns = read_tables(spark, data_dir, "job_lines", "view_schemas", "catalog_columns")
-    loader = new_loader(spark, data_dir, registered_jobs=False)
-    listed = lines.where(lines.file_path == parameter_file)
-    report, _ = load_requests.load_job_list(loader, listed, view_schemas, columns)
+    catalog = SourceCatalog(view_schemas, columns, empty_table(spark, "table_stats"), RUN.time)
+    loader = new_loader(spark, data_dir, registered_jobs=False, catalog=catalog)
+    report, _ = load_requests.load_job_list(loader, lines.where(lines.file_path == parameter_file))
     return report.drop("request_id", "file_path")
 
 
+def bulk_load_from_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = f"{LOCAL}.{LOCAL_SCHEMA}",
+    max_age_days: int = 10,
+    split_threshold: int = 500,
+    large_threshold: int = 500_000,
+) -> DataFrame:
+    """Load a whole source schema as its catalog plans it, and return how each table was sized and sliced.
+
+    There is a row for every slice that has rows, with its bounds if they are integers, and one with slice -1 for
+    every table that needs a split column and has none.
+    """
+    metadata = empty_table(spark, "view_schemas"), *read_tables(spark, data_dir, "catalog_columns", "table_stats")
+    loader = new_loader(spark, data_dir, registered_jobs=False, catalog=SourceCatalog(*metadata, RUN.time, max_age_days))
+    load_requests.load_schema(loader, schema, Slicing(split_threshold=split_threshold, large_threshold=large_threshold))
+
+    integers = [
+        f"{name}.{column.name}"
+        for name, table in loader.store.tables.items()
+        if name.startswith(target_table(schema))
+        for column in StructType.fromDDL(table.schema)
+        if isinstance(column.dataType, IntegralType)
+    ]
+    by_integer = one_of(f"concat({literal(target_table(''))}, target_table_name, '.', split_column)", integers)
+    slices = loader.store.read(SLICE_AUDIT).where("row_count > 0").drop("status")
+    reported = f"status = '{LoadStatus.LOADED}' AND row_count > 0 OR status = '{LoadStatus.NO_SPLIT_COLUMN}'"
+    return loader.store.read(REQUEST_LOG).join(slices, "job_stream_id", "left").where(reported).selectExpr(
+        f"substr(target_table_name, {len(schema) + 2}) AS table_name",
+        "coalesce(seq_num, -1) AS slice_id",
+        *("status", "sized_by AS method", "estimated_rows", "split_column", "row_count"),
+        *(f"if({by_integer}, CAST({end}_value AS BIGINT), NULL) AS {end}_id" for end in ("min", "max")),
+    )
+
+
 def slice_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stopped load, the rows that its stored slice conditions would miss, take twice or take wrongly."""
     return load_requests.check_coverage(new_loader(spark, data_dir, registered_jobs=True))
 
 
-def second_layer_load(spark: SparkSession, data_dir: str, layer: str = "BR") -> DataFrame:
-    """Run the pending jobs on the postings, push each target on into the second layer, and return the log of that."""
-    loader = new_loader(spark, data_dir, registered_jobs=True, second_layer=SecondLayer(layer, key=["posting_id"]))
+def second_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the pending jobs on the postings, merge each target into its second-layer tables, and return the log of that.
+
+    `layer_tables` says which tables those are and by which key, and `layer_postings` holds their earlier rows.
+    """
+    layer = SecondLayer.read(read_table(spark, data_dir, "layer_tables"))
+    loader = new_loader(spark, data_dir, registered_jobs=True, second_layer=layer)
+    layer.start_from(loader.store, read_table(spark, data_dir, "layer_postings"))
     load_requests.load_pending(loader, among="source_table_name = 'source_postings'")
     return loader.store.read(PROMOTION_LOG).drop("logged_at")

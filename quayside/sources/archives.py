@@ -2,47 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.sql import matches
+from quayside.frames import derive
+from quayside.functions.paths import archive_path
+from quayside.functions.sql import literal, matches
+from quayside.model import Run
 from quayside.operators.sizing import shuffle_partitions
 from quayside.operators.skew import lookup
-from quayside.session import materialize
 from quayside.sources import task_files
 from quayside.sources.folder import Folder
-from quayside.sources.text_files import read_lines, relative_path, scan_files
+from quayside.sources.text_files import ARCHIVE_NAME, WorkTable, read_lines
 
-ARCHIVE_NAME = r"(?i)\.(tar|tar\.gz|tar\.bz2|tgz|zip)\z"
+IS_ARCHIVE = matches("file_path", ARCHIVE_NAME)
 
 
-def find_archives(root: Folder, folders: Iterable[str] | None = None) -> DataFrame:
-    """The `archive_name`, a path below `root`, of every archive there. No archive is opened."""
-    files = scan_files(root.spark.read.format("binaryFile"), root, folders)
-    archives = files.where(matches("_metadata.file_name", ARCHIVE_NAME))
-    return archives.selectExpr(f"{relative_path('_metadata.file_path', root)} AS archive_name")
-
-
-def unpack(archives: DataFrame, root: Folder, processing: Folder) -> DataFrame:
-    """Unpack archives into the folder `processing` now, and return their contents, one row per member.
+def unpack(files: DataFrame, root: Folder, processing: Folder, work_table: WorkTable) -> DataFrame:
+    """Unpack the archives among `files` into the folder `processing` now, and return one row per member.
 
     A compressed archive can only be read from its start, so each is streamed by one task. Its members are then
     ordinary files, which any number of tasks can read.
     """
+    names = files.where(IS_ARCHIVE).selectExpr("file_path AS archive_name").repartition(shuffle_partitions(files))
     work = partial(task_files.unpack_archives, root.location, processing.location)
-    return materialize(archives.repartition(shuffle_partitions(archives)).mapInArrow(work, task_files.CONTENTS_SCHEMA))
+    return work_table(names.mapInArrow(work, task_files.CONTENTS_SCHEMA))
 
 
-def read_members(contents: DataFrame, processing: Folder) -> DataFrame:
+def read_members(contents: DataFrame, processing: Folder, work_table: WorkTable) -> DataFrame:
     """The numbered lines of unpacked members, with the columns of their `contents` row."""
-    lines = read_lines(processing).selectExpr("file_path AS unpacked_path", "line_number", "full_string")
-    return lookup(lines, contents, ["unpacked_path"], "inner").drop("unpacked_path")
+    lines = read_lines(processing, None, work_table).withColumnRenamed("file_path", "unpacked_path")
+    return lookup(lines, contents, ["unpacked_path"], "inner").drop("unpacked_path", "landed_at")
+
+
+def with_archive_paths(files: DataFrame, root: Folder, run: Run) -> DataFrame:
+    """Give each file a free `archive_path`. Where the usual one is taken, it is stamped with the run."""
+    usual = derive(files, archive_path=archive_path("file_path")).repartition(shuffle_partitions(files), "archive_path")
+    usual = derive(usual, claim="row_number() OVER (PARTITION BY archive_path ORDER BY file_path)")
+    work = partial(task_files.find_namesakes, root.location)
+    checked = usual.mapInArrow(work, f"{usual.schema.toDDL()}, is_taken boolean")
+    stamped = f"concat(archive_path, '.{run.stamp}-', lower(hex(xxhash64({literal(run.id)}, file_path))))"
+    is_free = "archive_path = file_path OR claim = 1 AND NOT is_taken"
+    return derive(checked, archive_path=f"if({is_free}, archive_path, {stamped})").drop("claim", "is_taken")
 
 
 def move(files: DataFrame, root: Folder) -> None:
-    """Move each `file_path` below `root` to its `archive_path` now, in parallel. Files moved before are skipped."""
-    moves = files.select("file_path", "archive_path").repartition(shuffle_partitions(files), "file_path")
+    """Move listed files below `root` to their `archive_path` now, in parallel. This never replaces a file."""
+    moves = files.select("file_path", "archive_path", "size", "modified_ns")
+    moves = moves.repartition(shuffle_partitions(files), "file_path")
     moved = moves.mapInArrow(partial(task_files.move_files, root.location), moves.schema)
     moved.write.format("noop").mode("append").save()

@@ -21,6 +21,10 @@ class Database(ABC):
     # Whether every scan is one connection, so that only filters and plain aggregates are cheap.
     is_remote = False
 
+    @abstractmethod
+    def table_names(self, schema: str) -> Sequence[str]:
+        """The tables of a schema."""
+
     @abstractmethod
     def table(self, schema: str, name: str) -> DataFrame:
         """A whole table. Raises if it cannot be read."""
@@ -39,6 +43,9 @@ class ParquetDatabase(Database):
         self._data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
 
+    def table_names(self, schema: str) -> Sequence[str]:
+        return self.names
+
     def table(self, schema: str, name: str) -> DataFrame:
         if name not in self.names:
             raise LookupError(f"there is no table {name}")
@@ -74,6 +81,10 @@ class JdbcDatabase(Database):
         for option, value in {"preferTimestampNTZ": "true", "fetchsize": "10000", **options}.items():
             spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
 
+    def table_names(self, schema: str) -> Sequence[str]:
+        listed = self._spark.sql(f"SHOW TABLES IN {identifier(self._catalog)}.{identifier(schema)}")
+        return [row.tableName for row in listed.collect()]
+
     def table(self, schema: str, name: str) -> DataFrame:
         return self._spark.table(".".join(map(identifier, (self._catalog, schema, name))))
 

@@ -30,7 +30,7 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A schema, and the Parquet folders that hold the rows of each partition."""
+    """A schema, and the Parquet folders or single files that hold the rows of each partition."""
 
     schema: str
     partitions: dict[str, list[str]] = field(default_factory=dict)
@@ -118,7 +118,7 @@ class Transaction:
         """Write rows without publishing them. Unless they end up in `tables`, they go when the transaction ends.
 
         `position` is an expression for the place, from 0, of each row's partition in `partitions`. If it is a column
-        of `rows`, that column is not stored.
+        of `rows`, that column is not stored. Without any `partitions`, each is named by that number.
         """
         draft = self._data.draft()
         self._drafts.append(draft)
@@ -132,7 +132,8 @@ class Transaction:
         for subfolder in draft.folder.names():
             if subfolder.startswith("_part="):
                 draft.parts.append(draft.folder.child(subfolder))
-                folders[partitions[int(subfolder.removeprefix("_part="))]].append(draft.parts[-1].location)
+                number = subfolder.removeprefix("_part=")
+                folders[partitions[int(number)] if partitions else number] = [draft.parts[-1].location]
         return Table(placed.drop("_part").schema.toDDL(), folders)
 
     def work_table(self, rows: DataFrame) -> DataFrame:

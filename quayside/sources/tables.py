@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.frames import local_frame
+
 SCHEMAS = {
     "landing_lines": "file_path string, line_number bigint, full_string string, landed_at timestamp_ntz",
     "manifest_lines": "file_path string, line_number bigint, full_string string",
@@ -63,3 +65,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob; as a glob the name also matches a table that is a single file.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table's fixed schema without any rows, for jobs that are run without that table."""
+    return local_frame(spark, [], SCHEMAS[name])

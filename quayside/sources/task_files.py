@@ -1,4 +1,4 @@
-"""File work that runs inside Spark tasks: unpacking archives and moving files.
+"""File work that runs inside Spark tasks: listing, reading, unpacking and moving files.
 
 All of it may be repeated by a retried task. The module is shipped with the tasks, so executors need only pyarrow.
 """
@@ -6,6 +6,7 @@ All of it may be repeated by a retried task. The module is shipped with the task
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
 import shutil
 import sys
@@ -18,9 +19,11 @@ from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
+LISTING_SCHEMA = "file_path string, size bigint, modified_ns bigint"
 CONTENTS_SCHEMA = (
     "archive_name string, member_number bigint, member_name string, packed_at timestamp_ntz, unpacked_path string"
 )
@@ -29,6 +32,7 @@ CONTENTS_SCHEMA = (
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _GZIP_START = b"\x1f\x8b"
 _EPOCH = datetime(1970, 1, 1)
+_BLOCK_BYTES = 2**22
 
 
 def open_location(location: str) -> tuple[FileSystem, str]:
@@ -37,6 +41,68 @@ def open_location(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every file at or below each `place` under `root`, whatever its name. A missing place has none."""
+    files, root_path = open_location(root)
+    for batch in batches:
+        for place in batch["place"].to_pylist():
+            found = [files.get_file_info(f"{root_path}/{place}".rstrip("/"))]
+            if found[0].type == FileType.Directory:
+                found = files.get_file_info(FileSelector(found[0].path, recursive=True))
+            entries = [
+                {"file_path": info.path[len(root_path) + 1 :], "size": info.size, "modified_ns": info.mtime_ns}
+                for info in found
+                if info.type == FileType.File
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+
+def measure_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each piece of a file the number of its `lines` and a `digest` of their bytes."""
+    for batch in batches:
+        lines, digests = [0] * len(batch), [hashlib.sha256() for _ in range(len(batch))]
+        for number, piece in enumerate(batch.to_pylist()):
+            for block in _blocks(root, piece):
+                lines[number] += _with_line_feeds(block).count(b"\n")
+                digests[number].update(block)
+        measured = batch.append_column("lines", pa.array(lines, pa.int64()))
+        yield measured.append_column("digest", pa.array((digest.hexdigest() for digest in digests), pa.string()))
+
+
+def read_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block of each piece, its `lines` as bytes and the number of lines `before` them in the file."""
+    for batch in batches:
+        for number, piece in enumerate(batch.to_pylist()):
+            before = piece["before"]
+            for block in _blocks(root, piece):
+                lines = pc.split_pattern(pa.array([_with_line_feeds(block)[:-1]]), "\n")
+                origin = batch.select(["file_path", "modified_ns"]).slice(number, 1)
+                yield origin.append_column("before", pa.array([before])).append_column("lines", lines)
+                before += len(lines[0])
+
+
+def _blocks(root: str, piece: dict) -> Iterator[bytes]:
+    """In blocks of whole lines, those lines that begin from the piece's `start` to before its `end`, if it has one."""
+    files, path = open_location(f"{root}/{piece['file_path']}")
+    position, end = piece["start"], piece["end"] or sys.maxsize
+    with io.BufferedReader(files.open_input_file(path) if piece["end"] else files.open_input_stream(path)) as stream:
+        if position:
+            stream.seek(position - 1)
+            position += len(stream.readline(end - position + 1)) - 1
+        while position < end and (block := stream.read(min(_BLOCK_BYTES, end - position))):
+            block += b"" if block.endswith(b"\n") else stream.readline()
+            position += len(block)
+            yield block
+
+
+def _with_line_feeds(block: bytes) -> bytes:
+    """The block with every line, the last one too, ended by a line feed alone."""
+    if b"\r" in block:
+        block = block.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+    return block if block.endswith(b"\n") else block + b"\n"
+
+
 def unpack_archives(root: str, processing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream the members of each `archive_name` below `root` into the folder `processing`, and list them.
 
@@ -52,7 +118,7 @@ def unpack_archives(root: str, processing: str, batches: Iterator[pa.RecordBatch
             with source.open_input_file(f"{root_path}/{archive}") as packed:
                 members = _zip_members(packed) if archive.lower().endswith(".zip") else _tar_members(packed)
                 for place, (name, packed_at, content) in enumerate(members, 1):
-                    # Spark's text reader tells a compressed member by its ending.
+                    # The reader tells a compressed member by its ending.
                     unpacked = f"{folder}/{place}{'.gz' if content.peek(2).startswith(_GZIP_START) else ''}"
                     _write_whole(target, f"{processing_path}/{unpacked}", content)
                     entry = {"archive_name": archive, "member_number": place, "member_name": name}
@@ -81,18 +147,26 @@ def _write_whole(files: FileSystem, path: str, content: IO[bytes]) -> None:
     files.move(draft, path)
 
 
+def find_namesakes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add whether each `archive_path` below `root` `is_taken`."""
+    files, root_path = open_location(root)
+    for batch in batches:
+        found = files.get_file_info([f"{root_path}/{path}" for path in batch["archive_path"].to_pylist()])
+        yield batch.append_column("is_taken", pa.array((info.type != FileType.NotFound for info in found), pa.bool_()))
+
+
 def move_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move each `file_path` below `root` to its `archive_path`. Never replaces a file that is there."""
+    """Move each listed `file_path` below `root` to its `archive_path`, unless that has been done.
+
+    A file that is not the listed one any more is a new delivery, and stays.
+    """
     files, root_path = open_location(root)
     for batch in batches:
-        for move in batch.select(["file_path", "archive_path"]).to_pylist():
-            old, new = f"{root_path}/{move['file_path']}", f"{root_path}/{move['archive_path']}"
-            at_old, at_new = (info.type != FileType.NotFound for info in files.get_file_info([old, new]))
-            if not at_new:
-                files.create_dir(posixpath.dirname(new))
-                files.move(old, new)
-            elif at_old and old != new:
-                raise FileExistsError(f"{new} is archived already")
+        for move in batch.to_pylist():
+            old, new = files.get_file_info([f"{root_path}/{move[name]}" for name in ("file_path", "archive_path")])
+            if new.type == FileType.NotFound and (old.size, old.mtime_ns) == (move["size"], move["modified_ns"]):
+                files.create_dir(posixpath.dirname(new.path))
+                files.move(old.path, new.path)
         yield batch
 
 

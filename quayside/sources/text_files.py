@@ -1,69 +1,85 @@
-"""Text files as numbered lines. Spark's text reader splits large files across tasks but does not number lines."""
+"""Text files as numbered lines, byte for byte.
+
+Spark's text reader does not number lines, hides files whose names start with '_' or '.', and cuts off a byte-order
+mark. So tasks list the files themselves and read them in pieces. Counting each piece's lines first tells where its
+numbers start, so no large file passes through one task and no line is sorted.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.readwriter import DataFrameReader
 
-from quayside.frames import aggregate
-from quayside.functions.sql import literal, matches
+from quayside.frames import aggregate, derive, local_frame
+from quayside.functions.sql import matches
 from quayside.functions.times import utc_time
-from quayside.operators.sizing import is_small
-from quayside.operators.skew import lookup
+from quayside.operators.sizing import shuffle_partitions
 from quayside.session import materialize
+from quayside.sources import task_files
 from quayside.sources.folder import Folder
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
-
+ARCHIVE_NAME = r"(?i)\.(tar|tar\.gz|tar\.bz2|tgz|zip)\z"
 
-def relative_path(uri: str, root: Folder) -> str:
-    """The path below `root` of a file that Spark names by its encoded URI."""
-    path = f"url_decode(replace(regexp_replace({uri}, {literal(_SCHEME_AND_HOST)}, ''), '+', '%2B'))"
-    return f"substr({path}, {len(re.sub(_SCHEME_AND_HOST, '', root.location)) + 2})"
+# A file's digest is made from those of its pieces, so stored digests hold only as long as this size does.
+PIECE_BYTES = 32 * 1024 * 1024
 
+_COMPRESSED_NAME = r"\.(gz|bz2|zst)\z"
 
-def scan_files(reader: DataFrameReader, root: Folder, folders: Iterable[str] | None = None) -> DataFrame:
-    """Read all files below `root`, or below those of its `folders` that exist."""
-    wanted = [root] if folders is None else [root.child(folder) for folder in folders]
-    return reader.option("recursiveFileLookup", "true").load([f.location for f in wanted if f.exists()])
+WorkTable = Callable[[DataFrame], DataFrame]
 
 
-def count_lines(root: Folder, folders: Iterable[str] | None = None) -> DataFrame:
-    """The `file_path` and number of `lines` of every text file that has any."""
-    scan = scan_files(root.spark.read.format("text").schema("value string"), root, folders)
-    counted = aggregate(scan, ["_metadata.file_path AS uri"], lines="count(*)")
-    return counted.selectExpr(f"{relative_path('uri', root)} AS file_path", "lines")
+def list_files(root: Folder, folders: Iterable[str] | None = None) -> DataFrame:
+    """The relative `file_path`, `size` and `modified_ns` of all files below `root`, or below some of its `folders`."""
+    places = [{"place": folder} for folder in ([""] if folders is None else folders)]
+    listed = local_frame(root.spark, places, "place string").repartition(max(len(places), 1))
+    found = listed.mapInArrow(partial(task_files.list_files, root.location), task_files.LISTING_SCHEMA)
+    return found.dropDuplicates(["file_path"])
 
 
-def read_lines(root: Folder, folders: Iterable[str] | None = None, skip_names: str | None = None) -> DataFrame:
-    """Lines with their relative `file_path`, their `line_number` from 1 and the time their file `landed_at`.
+class MeasuredFiles:
+    """The files of a listing, each read once to count its lines and digest its content.
 
-    A task sees the lines of each piece of a file in order, and the pieces before tell where its numbers start.
-    So no file passes through one task and no line is sorted. `skip_names` is a pattern for files to leave out.
-    Spark itself leaves out names that start with '_' or '.', which suits uploads in progress, and a byte-order mark.
+    `work_table` stores an intermediate result. A compressed file can only be read from its start, so it is one piece.
     """
-    scan = scan_files(root.spark.read.format("text").schema("value string"), root, folders)
-    if skip_names:
-        scan = scan.where(f"NOT {matches('_metadata.file_name', skip_names)}")
-    # Positions depend on how reading was divided, so they are fixed before they are used twice.
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS piece",
-            "monotonically_increasing_id() AS position",
-            "value AS full_string",
-            f"{utc_time('_metadata.file_modification_time')} AS landed_at",
+
+    def __init__(self, root: Folder, listing: DataFrame, work_table: WorkTable):
+        self._root = root
+        self._work_table = work_table
+        whole = f"{matches('file_path', _COMPRESSED_NAME)} AND NOT {matches('file_path', ARCHIVE_NAME)} AND size > 0"
+        last_start = f"if({whole}, 0, greatest(size - 1, 0))"
+        pieces = listing.selectExpr("*", f"explode(sequence(0L, {last_start}, {PIECE_BYTES})) AS start")
+        pieces = _dealt_out(derive(pieces, end=f"if({whole}, NULL, start + {PIECE_BYTES})"))
+        schema = f"{pieces.schema.toDDL()}, lines bigint, digest string"
+        self._pieces = work_table(pieces.mapInArrow(partial(task_files.measure_pieces, root.location), schema))
+
+    def summary(self) -> DataFrame:
+        """The listing, with each file's `lines` and `digest`."""
+        digest = "sha2(array_join(sort_array(collect_list(struct(start, digest))).digest, ''), 256)"
+        return aggregate(self._pieces, ["file_path", "size", "modified_ns"], lines="sum(lines)", digest=digest)
+
+    def lines(self, wanted: DataFrame | None = None) -> DataFrame:
+        """`file_path`, `line_number` from 1, `full_string` and the time it `landed_at`, of all or the `wanted` files."""
+        pieces = self._pieces if wanted is None else self._pieces.join(wanted, "file_path", "left_semi")
+        pieces = _dealt_out(derive(pieces, before="sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines"))
+        schema = "file_path string, modified_ns bigint, before bigint, lines array<binary>"
+        blocks = pieces.mapInArrow(partial(task_files.read_pieces, self._root.location), schema)
+        numbered = blocks.selectExpr("*", "posexplode(lines) AS (place, line)").selectExpr(
+            "file_path",
+            "before + place + 1 AS line_number",
+            "CAST(line AS STRING) AS full_string",
+            f"{utc_time('timestamp_micros(modified_ns DIV 1000)')} AS landed_at",
         )
-    )
-    pieces = aggregate(lines, ["uri", "piece"], size="count(*)", first="min(position)").selectExpr(
-        "uri",
-        "piece",
-        f"{relative_path('uri', root)} AS file_path",
-        "sum(size) OVER (PARTITION BY uri ORDER BY piece) - size - first + 1 AS shift",
-    )
-    # Writing the pieces out reveals their size, which decides whether they can be broadcast.
-    numbered = lookup(lines, pieces if is_small(pieces) else materialize(pieces), ["uri", "piece"], "inner")
-    return numbered.selectExpr("file_path", "position + shift AS line_number", "full_string", "landed_at")
+        # Writing the lines out reveals their size, which the optimizer would take to be that of the listing.
+        return self._work_table(numbered)
+
+
+def read_lines(root: Folder, folders: Iterable[str] | None = None, work_table: WorkTable = materialize) -> DataFrame:
+    """The `MeasuredFiles.lines` of all files below `root`, or below some of its `folders`."""
+    return MeasuredFiles(root, list_files(root, folders), work_table).lines()
+
+
+def _dealt_out(pieces: DataFrame) -> DataFrame:
+    """A fixed number of tasks, as adaptive execution would take the few bytes that describe the pieces for the work."""
+    return pieces.repartition(shuffle_partitions(pieces), "file_path", "start")

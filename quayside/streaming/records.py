@@ -16,7 +16,7 @@ from quayside.operators.change_feed import feed_rows
 from quayside.operators.classify import waiting
 from quayside.operators.compare import with_copy_group
 from quayside.operators.merge import IS_LATER, upsert
-from quayside.plans.staging_tables import CHANGE_FEED, STAGE, Rewrite
+from quayside.plans.staging_tables import CHANGE_FEED, Rewrite
 from quayside.sources.store import Store, Transaction
 from quayside.streaming.batches import commit_batches
 
@@ -28,10 +28,14 @@ _COPY_GROUP = ("copy_group", *RECORD_KEY, "deleted")
 def keep_stage_current(
     records: DataFrame, store: Store, *, clock: Callable[[], datetime] = utc_now, every: str | None = None
 ) -> StreamingQuery:
-    """Merge waiting changes as they come. The stage is the state: it knows the time and id of what each row holds."""
+    """Merge waiting changes as they come. The stage is the state: it knows the time and id of what each row holds.
+
+    A batch rewrites only the stage files that hold one of its keys.
+    """
 
     def apply(change: Transaction, batch: DataFrame, number: int) -> None:
-        stage = Rewrite.for_changes(store, STAGE, batch)
+        batch = change.work_table(batch)
+        stage = Rewrite.for_changes(store, batch)
         stage.replace(change, upsert(stage.rows, batch, Run(f"upsert-{number}", clock()), update_if=IS_LATER))
 
     changes = waiting(records).where(none_null([*STAGE_KEY, "source_ts"]))

@@ -1,16 +1,18 @@
 """Bulk loads: their results by DuckDB, and what they leave behind when they stop or do not add up."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime
 from unittest.mock import Mock
 
 import duckdb
 import pytest
 
+from quayside.frames import local_frame
 from quayside.model import Run
+from quayside.operators.catalog import SourceCatalog
 from quayside.operators.slicing import by_equal_count, coverage
-from quayside.plans import load_requests
-from quayside.plans.bulk_load import BulkLoader
+from quayside.plans import job_batches, load_requests
+from quayside.plans.bulk_load import SLICES_PER_COMMIT, BulkLoader
 from quayside.plans.loads import (
     JOB_CONTROL,
     PROMOTION_LOG,
@@ -24,10 +26,11 @@ from quayside.plans.loads import (
 )
 from quayside.plans.second_layer import SecondLayer
 from quayside.queries import loads
-from quayside.queries.common import RUN
+from quayside.queries.common import LOCAL_TABLES, RUN
 from quayside.queries.planning_sql import HIGH_WATER_MARKS, JOBS_AND_SLICES
 from quayside.sources.databases import ParquetDatabase
 from quayside.sources.store import Store
+from quayside.sources.tables import SCHEMAS, empty_table
 from tests.support import assert_matches_sql, bag, connect, table_rows, write_table
 
 JOB = LoadJob("J", "DB", "MAIN", "items", "ITEMS", incremental_column="id")
@@ -168,7 +171,7 @@ def test_failing_slice_is_retried_once_and_resumed_alone(loader_of, monkeypatch)
     assert job_state(stopped.store) == ("A", None) and "target/ITEMS" not in stopped.store.tables
 
     resumed = loader_of(range(9), NEXT_RUN)
-    assert [load.status for load in load_requests.resume_stopped(resumed)] == [LoadStatus.LOADED]
+    assert load_requests.resume_stopped(resumed) == {LoadStatus.LOADED: 1}
     assert attempts == [[0, 1, 2], [0], [1], [2], [1]]
     assert set(stopped.store.tables["slices/J"].folders) < set(resumed.store.tables["target/ITEMS"].folders)
     assert column(resumed.store, "target/ITEMS", "id") == list(range(7)) and job_state(resumed.store) == ("C", 6)
@@ -182,6 +185,87 @@ def test_short_target_keeps_its_slices_and_its_mark(loader_of, monkeypatch):
     load = load_requests.load_by_job(shrunk, "J")
     assert (load.status, load.source_rows, load.target_rows) == (LoadStatus.MISMATCH, 7, 2)
     assert job_state(shrunk.store) == ("C", None) and "slices/J" in shrunk.store.tables
+    assert load_requests.load_by_job(shrunk, "J").status == LoadStatus.LOADED
+    assert job_state(shrunk.store) == ("C", 6) and load_requests.load_by_job(shrunk, "J") is None
+
+
+def test_a_stop_loses_only_the_group_of_slices_at_hand(loader_of, monkeypatch):
+    write = BulkLoader._write
+
+    def stops_in_the_second_group(self, change, load, slices):
+        if slices[0].number:
+            raise KeyboardInterrupt
+        write(self, change, load, slices)
+
+    monkeypatch.setattr(BulkLoader, "_write", stops_in_the_second_group)
+    with pytest.raises(KeyboardInterrupt):
+        (loader := loader_of(range(60))).load([JOB], Slicing("id", SLICES_PER_COMMIT + 2, by_equal_count))
+    assert len(loader.store.tables["slices/J"].partitions) == SLICES_PER_COMMIT
+
+
+def test_batches_rewrite_only_their_own_rows_of_job_control(loader_of, store, monkeypatch):
+    monkeypatch.setattr(job_batches, "JOBS_PER_BATCH", 2)
+    usual = asdict(JOB) | {"workflow_type": "SRC2STG", "active_ind": "Y"}
+    jobs = [usual | {"job_stream_id": name, "target_table_name": name} for name in "ABCD"]
+    store.append(JOB_CONTROL, local_frame(store.spark, [*jobs, usual | {"run_status": "C"}], SCHEMAS["job_streams"]))
+    publish, unrelated = BulkLoader.publish, []
+
+    def noting_the_other_rows(self, loads):
+        publish(self, loads)
+        unrelated.append(self.store.tables[JOB_CONTROL].only([""]))
+
+    monkeypatch.setattr(BulkLoader, "publish", noting_the_other_rows)
+    assert load_requests.load_pending(loader := loader_of(range(3))) == {LoadStatus.LOADED: 4}
+    assert len(unrelated) == 2 and unrelated[0] == unrelated[1] and column(store, unrelated[0], "job_stream_id") == ["J"]
+    assert column(loader.store, JOB_CONTROL, "run_status") == ["C"] * 9
+
+
+def catalog_of(spark, family: str, split_column: str, data_type: str, rows: int, databases=("DB",)) -> SourceCatalog:
+    tables = [{"db_name": name, "schema_name": "MAIN", "table_name": "source_postings"} for name in databases]
+    described = {"db_type": family, "column_name": split_column, "data_type": data_type, "nullable": "N"}
+    columns = [table | described | {"indexes": [{"index_type": "P"}]} for table in tables]
+    stats = local_frame(spark, [table | {"row_count": rows} for table in tables], SCHEMAS["table_stats"])
+    no_views = empty_table(spark, "view_schemas")
+    return SourceCatalog(no_views, local_frame(spark, columns, SCHEMAS["catalog_columns"]), stats, RUN.time)
+
+
+@pytest.mark.parametrize(
+    ("family", "split_column", "data_type", "slices"),
+    [("ORACLE", "document_no", "VARCHAR2", 3), ("TERADATA", "amount", "D", 2 + 1)],
+)
+def test_listed_namesakes_follow_the_catalog_into_their_own_targets(
+    spark, store, odd_dir, family, split_column, data_type, slices
+):
+    create_job_control(store)
+    databases = {name: ParquetDatabase(spark, odd_dir, ["source_postings"]) for name in ("SALES", "CRM")}
+    loader = BulkLoader(store, databases, RUN, catalog=catalog_of(spark, family, split_column, data_type, 7000, databases))
+    entries = (f"P~G~{family}~{name}~MAIN~source_postings~DW~{name}~t~C~~" for name in databases)
+    lines = ({"file_path": "f", "line_number": number, "full_string": text} for number, text in enumerate(entries))
+    assert load_requests.load_job_list(loader, local_frame(spark, lines, SCHEMAS["job_lines"]))[1] == {"loaded": 2}
+    assert sorted(name for name in store.tables if "/" in name) == ["target/DW.CRM.t", "target/DW.SALES.t"]
+    assert column(store, SLICE_AUDIT, "split_column") == [split_column] * 2 * slices
+    assert column(store, REQUEST_LOG, "(estimated_rows, source_rows, target_rows)") == [(7000, 1200, 1200)] * 2
+
+
+def test_tables_without_a_plan_in_the_catalog_are_reported(spark, store, odd_dir):
+    create_job_control(store)
+    databases = {"DB": ParquetDatabase(spark, odd_dir, ["source_postings", "orders"])}
+    loader = BulkLoader(store, databases, RUN, catalog=catalog_of(spark, "ORACLE", "memo", "CLOB", 7000))
+    assert load_requests.load_schema(loader, "DB.MAIN") == {"no_metadata": 1, "no_split_column": 1}
+    assert store.read(JOB_CONTROL).isEmpty()
+
+
+def test_schema_load_reports_slices_that_hold_every_row(spark, data_dir):
+    database, found = connect(data_dir), loads.bulk_load_from_catalog(spark, data_dir).collect()
+    assert {row.table_name for row in found} == set(LOCAL_TABLES)
+    assert {row.method for row in found} >= {"statistics", "count"}
+    for row in (row for row in found if row.status == "loaded"):
+        (total,) = database.execute(f"SELECT count(*) FROM {row.table_name}").fetchone()
+        assert sum(other.row_count for other in found if other.table_name == row.table_name) == total
+        assert row.method == "statistics" or row.estimated_rows == total
+        if row.min_id is not None:
+            within = f"SELECT count(*) FROM {row.table_name} WHERE {row.split_column} BETWEEN ? AND ?"
+            assert database.execute(within, [row.min_id, row.max_id]).fetchone() == (row.row_count,)
 
 
 def test_empty_source_gives_an_empty_target(loader_of):
@@ -214,10 +298,20 @@ def test_source_without_columns_stops_the_load_before_anything_is_registered(spa
     assert load.message == "no columns are known for items" and store.read(JOB_CONTROL).isEmpty()
 
 
-def test_second_layer_gets_each_loaded_target(spark, data_dir):
-    jobs = [job for job in pending_jobs(data_dir) if job["source_table_name"] == "source_postings"]
-    log = loads.second_layer_load(spark, data_dir).select("job_stream_id", "status", "table_rows")
-    assert sorted(map(tuple, log.collect())) == sorted((job["job_stream_id"], "promoted", job["rows"]) for job in jobs)
+def test_second_layer_tables_are_merged_by_their_keys(spark, data_dir):
+    database, jobs, expected = connect(data_dir), {job["job_stream_id"]: job for job in pending_jobs(data_dir)}, []
+    for table in (table for table in table_rows(data_dir, "layer_tables") if table["job_stream_id"] in jobs):
+        job, name = jobs[table["job_stream_id"]], table["layer_table"]
+        same_key = " AND ".join(f"o.{key} = n.{key}" for key in table["key_columns"] or []) or "false"
+        kept = f"FROM layer_postings o WHERE layer_table = ? AND NOT EXISTS (FROM ({job['sql']}) n WHERE {same_key})"
+        try:
+            earlier = len(database.execute(kept, [name]).fetchall()) * (job["load_type"] != "ALL_DATA")
+            expected.append((name, "promoted", job["rows"], earlier + job["rows"]))
+        except duckdb.BinderException:
+            expected.append((name, "failed", job["rows"], None))
+    log = loads.second_layer_load(spark, data_dir).select("table_name", "status", "staged_rows", "table_rows")
+    assert sorted(map(tuple, log.collect())) == sorted(expected)
+    assert any(rows and rows > staged for _, _, staged, rows in expected)
 
 
 def test_coverage_counts_missed_repeated_and_stray_rows(spark):

@@ -1,5 +1,7 @@
 """The commands from files on disk to published tables. The delivered lines are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from quayside.cli import main
@@ -48,6 +50,10 @@ def test_watching_stages_what_has_arrived_and_then_rests(quayside, store, odd_di
     version = store.version
     assert quayside("watch", "--inputs", odd_dir, "--landing", root) == 0 and store.version == version
 
+    delivered.write_bytes(b'PRODUCT^p^S^T^2^20240301000000^{N: "2"}^N^UnProcessed\n')
+    assert quayside("watch", "--inputs", odd_dir, "--landing", root) == 0
+    assert values(store, "stage", "table_key") == ["1", "2"] and len(list(root.glob("landing/product/Archive/*"))) == 2
+
 
 def test_parameter_file_is_loaded_once(quayside, store, odd_dir, tmp_path, capsys):
     entries = b"# tables\nP~G~ORACLE~LOCAL~MAIN~orders~L~S~ORDERS~C~o_orderkey~\nshort~line\n"
@@ -56,4 +62,13 @@ def test_parameter_file_is_loaded_once(quayside, store, odd_dir, tmp_path, capsy
     assert quayside("init") == quayside("load", *request, "--second-layer", "BR") == quayside("load", *request) == 0
     assert values(store, "job_list_report", "status") == ["loaded", "rejected", "rejected", "skipped"]
     assert quayside("load", "--database", f"LOCAL={odd_dir}", "--job", "UNKNOWN") == 1
-    assert quayside("show") == 0 and "BR/ORDERS" in capsys.readouterr().out.split()
+    assert quayside("show") == 0 and "BR/L.S.ORDERS" in capsys.readouterr().out.split()
+
+
+@pytest.mark.parametrize(("threshold", "is_sliced"), [(100, True), (10**9, False)])
+def test_thresholds_decide_how_a_schema_is_sliced(quayside, store, data_dir, tmp_path, threshold, is_sliced):
+    put(tmp_path, "source/orders.parquet", Path(data_dir, "orders.parquet").read_bytes())
+    request = ("--database", f"LOCAL={tmp_path}/source", "--schema", "LOCAL.MAIN", "--inputs", data_dir)
+    limits = ("--split-threshold", threshold, "--large-threshold", 1000 * threshold, "--max-statistics-age", 3)
+    assert quayside("init") == quayside("load", *request, *limits) == 0
+    assert "target/LOCAL.MAIN.orders" in store.tables and (store.read("slice_audit").count() > 1) == is_sliced

@@ -5,16 +5,22 @@ import io
 import tarfile
 import zipfile
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from quayside.model import Run
 from quayside.objects import Feed, Objects
-from quayside.plans.landing import ARCHIVE_CONTENTS, archive_files, unpack_deliveries
+from quayside.plans import landing
+from quayside.plans.landing import ARCHIVE_CONTENTS, ARCHIVED_FILES, archive_files, unpack_deliveries
+from quayside.plans.staging_tables import create_staging_tables
 from quayside.queries.common import RUN
-from quayside.sources import archives
+from quayside.sources import text_files
 from quayside.sources.folder import Folder
 from quayside.sources.text_files import read_lines
 
+OBJECTS = Objects((Feed("C", "c/Current", "|"), Feed("Order", "o/Current", "|")))
+
 
 def put(root: Path, name: str, content: bytes) -> Path:
     path = root / name
@@ -33,14 +39,15 @@ def tar_of(members: dict[str, bytes]) -> bytes:
     return packed.getvalue()
 
 
-def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
+def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "PIECE_BYTES", 700)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    texts = ["", "same", "same", "\x00é\u2028\x0b", "x" * 2000, *(f"line {number}" for number in range(400)), ""]
+    texts = ["\ufeffmarked", "", "same", "same", "\x00é\u2028\x0b", "x" * 2000, *(f"line {number}" for number in range(400)), ""]
     content = "".join(f"{text}\n" for text in texts).encode()
     root = tmp_path / "the root"
-    names = {"a b/c+d%20é.txt": content, "packed.gz": gzip.compress(content)}
+    names = {".dot": content, "_hidden/_crlf": content.replace(b"\n", b"\r\n")}
+    names |= {"a b/c+d%20é.txt": content, "packed.gz": gzip.compress(content)}
     for name, stored in names.items():
         put(root, name, stored)
     lines = read_lines(Folder(session, str(root))).drop("landed_at")
@@ -73,8 +80,51 @@ def test_archiving_moves_bytes_unchanged_and_never_replaces_a_file(spark, store,
     assert [tuple(row) for row in listed.collect()] == [("c/Current/aCurrent", "C", "c/Archive/aArchive", 2, RUN.id)]
     assert not moved.exists() and all(path.exists() for path in staying)
 
-    archives.move(listed, folder)
     moved.write_bytes(b"delivered again")
-    with pytest.raises(Exception, match="archived already"):
-        archives.move(listed, folder)
+    archive_files(store, folder, OBJECTS, RUN)
+    assert moved.exists()
+    (again,) = archive_files(store, folder, OBJECTS, Run("next", RUN.time)).collect()
+    assert (root / again.archive_path).read_bytes() == b"delivered again" and not moved.exists()
     assert (root / "c/Archive/aArchive").read_bytes() == content
+
+
+def record(name: str, key: int, payload: str = '{N: "x"}') -> bytes:
+    return f"{name}|o|S|T|{key}|20240301000000|{payload}|N|UnProcessed\n".encode()
+
+
+def test_new_content_under_an_old_name_is_loaded_and_a_repeat_is_not(spark, store, tmp_path):
+    root, shared = tmp_path / "landing", tmp_path / "shared"
+    store.spark = spark.newSession()
+    store.spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    store.spark.conf.set("spark.checkpoint.dir", str(shared))
+    create_staging_tables(store)
+    orders = record("ORDER", 7) + record("ORDER", 8, '{"N": "second pass"}') + b"bad"
+    deliveries = [
+        {"c/Current/_x": record("C", 1), "c/Current/.y": record("C", 2), "c/Current/empty": b"", "o/Current/z": orders},
+        {"c/Current/_x": record("C", 3), "c/Current/.y": record("C", 2), "o/Current/z": orders},
+        {},
+    ]
+    for number, files in enumerate(deliveries):
+        for name, content in files.items():
+            put(root, name, content)
+        landing.load_files(store, Folder(store.spark, str(root)), OBJECTS, Run(str(number), RUN.time))
+        assert list(root.glob("*/Current/*")) == list(shared.iterdir()) == []
+
+    outcomes = landing.line_outcomes(store).orderBy("txn_id", "file_path", "line_number").collect()
+    assert [row.table_key or row.outcome for row in outcomes] == [
+        *("2", "1", "7", "8", "quarantined"),
+        *("skipped", "3", "7", "skipped", "skipped"),
+    ]
+    archived = store.read(ARCHIVED_FILES).collect()
+    assert all((root / row.archive_path).read_bytes() == deliveries[int(row.txn_id)][row.file_path] for row in archived)
+    assert len(archived) == 7 and store.version == 3
+
+
+def test_a_file_does_not_count_as_loaded_if_its_run_stops_before_the_commit(spark, store, tmp_path, monkeypatch):
+    create_staging_tables(store)
+    put(tmp_path, "c/Current/a", record("C", 1))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(landing, "add_lines", Mock(side_effect=KeyboardInterrupt))
+        landing.load_files(store, Folder(spark, str(tmp_path)), OBJECTS, RUN)
+    landing.load_files(store, Folder(spark, str(tmp_path)), OBJECTS, Run("next", RUN.time))
+    assert [row.outcome for row in landing.line_outcomes(store).collect()] == ["loaded"]

@@ -8,9 +8,10 @@ from quayside.model import RECORD_KEY
 from quayside.operators import classify
 from quayside.operators.intake import feed_lines, parse_lines
 from quayside.operators.ledgers import error_ledger, with_line_audit
+from quayside.operators.merge import upsert
 from quayside.operators.skew import HotKeys, lookup, with_key_facts
-from quayside.queries import planning, records
-from quayside.queries.common import RUN, local_database, read_objects, read_tables
+from quayside.queries import loads, planning, records
+from quayside.queries.common import RUN, local_database, read_objects, read_tables, staging_store
 from tests.support import physical_plan
 
 # The JVM does not compile methods with more bytecode than this.
@@ -47,6 +48,17 @@ def test_payloads_of_hot_keys_are_parsed_once(session, odd_dir, fifo):
     assert "ReusedExchange" in physical_plan(classify.classify(*tables, fifo=fifo))
 
 
+def test_large_merge_shuffles_the_stage_and_the_changes_once_each(session, data_dir):
+    store = staging_store(session, data_dir)
+    plan = physical_plan(upsert(store.read("stage"), store.read("prestage"), RUN))
+    assert (plan.count("Exchange"), plan.count("Join")) == (2, 1)
+
+
+def test_coverage_audit_scans_a_table_once_for_all_its_jobs(spark, data_dir):
+    audit = loads.slice_coverage_audit(spark, data_dir)
+    assert physical_plan(audit).count("FileScan") == 1 < audit.count()
+
+
 def test_exact_bounds_need_no_global_sort(at_scale, data_dir):
     plan = physical_plan(planning.equal_count_bounds(at_scale, data_dir))
     assert "SinglePartition" not in plan and "rangepartitioning" not in plan

@@ -9,15 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside.model import RECORD_FIELDS, STAGE_KEY
-from quayside.plans.staging_steps import acknowledge_stage
-from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, PRESTAGE, RUN_SUMMARY, STAGE
+from quayside.plans.staging_tables import CHANGE_FEED, ERROR_LEDGER, PRESTAGE, RUN_SUMMARY, STAGE, create_staging_tables
 from quayside.queries import intake_sql, records_sql, staging_sql, streams_sql
 from quayside.queries.common import read_objects, run_time, staging_store
 from quayside.sources.folder import Folder
 from quayside.sources.store import Store
-from quayside.sources.tables import stream_table
+from quayside.sources.tables import SCHEMAS, stream_table
 from quayside.streaming import incremental, landing, records
-from tests.support import assert_matches_sql, connect, table_rows
+from tests.support import assert_matches_sql, connect, table_rows, write_table
 
 
 class DyingStore(Store):
@@ -64,6 +63,23 @@ def test_stage_upsert(replayed, odd_dir):
     assert_matches_sql(stage.select(*columns), odd_dir, streams_sql.STREAM_STAGE_UPSERT)
 
 
+def test_a_batch_rewrites_only_the_stage_files_of_its_keys(spark, store, tmp_path):
+    create_staging_tables(store)
+    (folder := tmp_path / "prestage_records.parquet").mkdir()
+
+    def files_after(day: int, *keys: tuple[str, str]) -> set[str]:
+        change = {"source": "S", "table_name": "T", "status": "UnProcessed", "source_ts": datetime(2024, 3, day)}
+        rows = [change | {"record_sequence_id": day, "object_name": name, "table_key": key} for name, key in keys]
+        write_table(folder, str(day), rows, SCHEMAS["prestage_records"])
+        records.keep_stage_current(stream_table(spark, str(tmp_path), "prestage_records"), store).awaitTermination()
+        return set(store.read(STAGE).inputFiles())
+
+    first, second, third = files_after(1, ("A", "1"), ("B", "1")), files_after(2, ("A", "2")), files_after(3, ("A", "2"))
+    assert len(first) == 2 and first < second and second & third == first
+    assert sorted(row.source_ts.day for row in store.read(STAGE).collect()) == [1, 1, 3]
+    assert {"object/A", "object/B"} <= set(store.tables[STAGE].partitions)
+
+
 def test_duplicate_suppression(replayed, odd_dir):
     changes = records.distinct_changes(replayed("prestage_records", records.count_copies))
     assert_matches_sql(changes, odd_dir, streams_sql.STREAM_DUPLICATE_SUPPRESSION)
@@ -77,7 +93,7 @@ def test_change_feed(replayed, odd_dir):
 def test_file_log(spark, replayed, odd_dir):
     objects = read_objects(spark, odd_dir)
     store = replayed("landing_lines", lambda rows, store: landing.log_arrivals(rows, store, objects))
-    assert_matches_sql(store.read(landing.ARRIVAL_LOG), odd_dir, streams_sql.STREAM_FILE_LOG)
+    assert_matches_sql(landing.arrival_log(store), odd_dir, streams_sql.STREAM_FILE_LOG)
 
 
 def test_file_intake(spark, replayed, odd_dir):
@@ -99,7 +115,9 @@ def test_incremental_copy_takes_rows_behind_its_moving_mark(replayed, odd_dir):
     assert incremental.stored_mark(store, "T") == latest.replace(microsecond=0)
 
 
-def test_staging_equals_one_run_per_delivery_despite_stops(spark, odd_dir):
+@pytest.mark.parametrize(("files", "stops"), [(1, (3, 2)), (3, (1,))], ids=["one batch", "days cut by batches"])
+def test_staging_equals_one_run_per_delivery_despite_stops(spark, odd_dir, tmp_path, files, stops):
+    """One batch stops after the first delivery's merge and the second's load. Three stop in the middle of both days."""
     database = connect(odd_dir)
     columns = ", ".join(table_rows(odd_dir, "prestage_records")[0])
     days = database.execute("SELECT DISTINCT landed_at::DATE FROM landing_lines ORDER BY 1").fetchall()
@@ -113,12 +131,16 @@ def test_staging_equals_one_run_per_delivery_despite_stops(spark, odd_dir):
 
     folder, objects = staging_store(spark, odd_dir).folder, read_objects(spark, odd_dir, replacements=True)
 
+    rows = pq.read_table(f"{odd_dir}/landing_lines.parquet")
+    (arrivals := tmp_path / "landing_lines.parquet").mkdir()
+    for part in range(files):
+        pq.write_table(rows.take(list(range(part, len(rows), files))), arrivals / f"{part}.parquet")
+
     def stream(store: Store) -> None:
-        lines = stream_table(spark, odd_dir, "landing_lines")
-        landing.stage_deliveries(lines, store, objects, between_runs=acknowledge_stage).awaitTermination()
+        lines = stream_table(spark, str(tmp_path), "landing_lines", files_per_batch=1)
+        landing.stage_deliveries(lines, store, objects, consumer_keeps_up=True).awaitTermination()
 
-    # The first stop comes after the first delivery's merge, the second after the second delivery's load.
-    for commits in (2, 3):
+    for commits in stops:
         with pytest.raises(Exception, match="died"):
             stream(DyingStore(folder, commits))
     stream(Store(folder))
@@ -126,3 +148,14 @@ def test_staging_equals_one_run_per_delivery_despite_stops(spark, odd_dir):
     stage = Store(folder).read(STAGE).select(*STAGE_KEY, "object_id", "source_ts", "payload_json", "deleted", "status")
     assert_matches_sql(stage, database, f"SELECT {', '.join(stage.columns)} FROM stage{number}")
     assert Store(folder).read(RUN_SUMMARY).count() == 2 * len(objects.choose().feeds)
+
+
+def test_a_running_stream_stages_a_day_once_a_later_one_has_begun(spark, odd_dir):
+    store, lines = staging_store(spark, odd_dir), stream_table(spark, odd_dir, "landing_lines")
+    query = landing.stage_deliveries(lines, store, read_objects(spark, odd_dir), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {row.txn_id for row in store.read(RUN_SUMMARY).collect()} == {"delivery-20240310-0"}
+    assert list(store.tables[landing.PENDING_LINES].partitions) == ["20240311"]
