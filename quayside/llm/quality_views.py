@@ -35,7 +35,7 @@ def views(texts: pa.Array, tags: pa.Array) -> dict[str, SparseRows]:
     """The `content` and `page` features of each text. `tags` lists a hash of each of its metadata fields.
 
     Content is the bag of words and of runs of marks, as written. The page view never sees which words those are: it
-    has the metadata and measures of size and layout, each as a number and as the step of its scale that it lies on.
+    has the metadata and measures of size, layout and repetition, each as a number and as a step of its scale.
     """
     data, offsets = flat_bytes(texts)
     sizes = np.diff(offsets)
@@ -45,7 +45,10 @@ def views(texts: pa.Array, tags: pa.Array) -> dict[str, SparseRows]:
     previous[starts] = 0
     hashes = np.add.reduceat(_PAIR_HASHES.take(previous << 8 | data), starts, dtype=np.uint16) % WIDTH
     visible = kinds[starts] != _BLANK
-    tokens = SparseRows.counting(rows[starts[visible]], hashes[visible], len(texts))
+    token_rows, hashes = rows[starts[visible]], hashes[visible]
+    tokens = SparseRows.counting(token_rows, hashes, len(texts))
+    token_counts = np.maximum(tokens.sums(tokens.amounts), 1)
+    unlike_the_one_before = np.bincount(token_rows[run_starts(token_rows, hashes)], minlength=len(texts))
 
     by_kind = np.bincount(rows * 5 + kinds, minlength=5 * len(texts)).reshape(-1, 5)
     words = np.bincount(rows[starts[kinds[starts] >= _DIGIT]], minlength=len(texts))
@@ -57,7 +60,8 @@ def views(texts: pa.Array, tags: pa.Array) -> dict[str, SparseRows]:
             np.log2(1 + sizes) / 24,
             np.log2(1 + sizes / lines) / 16,
             np.log2(1 + word_length) / 6,
-            tokens.sizes / np.maximum(tokens.sums(tokens.amounts), 1),
+            tokens.sizes / token_counts,
+            unlike_the_one_before / token_counts,
             distinct_lines / lines,
             closed_lines / lines,
         ]
