@@ -29,12 +29,14 @@ def test_every_odd_row_equals_brute_force_without_python_or_shuffle(session):
 
 def test_order_does_not_matter_but_number_does(session):
     texts = ["a\nb\nb", " b\r\n\nb\na\n", "a\nb", "a\na\nb", "a b b", "a\n" * 2**16, ""]
-    first, reordered, *others = (row[1] for row in fingerprint_documents(frame(session, map(doc, range(9), texts))).collect())
+    found = fingerprint_documents(frame(session, map(doc, range(9), texts))).collect()
+    first, reordered, *others = (row.fingerprint for row in found)
     assert first == reordered and len({first, *others}) == 6
 
 
 def test_stored_fingerprints_are_updated_and_combined(session):
-    stored = session.createDataFrame([(None, brute_force(text)) for text in ("a\nb", "b\nc")], "k int, fingerprint string")
+    rows = [(None, brute_force(text)) for text in ("a\nb", "b\nc")]
+    stored = session.createDataFrame(rows, "k int, fingerprint string")
     updated = fingerprints.insert(fingerprints.delete(fingerprints.from_hex("fingerprint"), "'b'"), "'d'")
     assert [row[0] for row in stored.selectExpr(fingerprints.to_hex(updated)).collect()] == [
         brute_force("a\nd"),
@@ -55,7 +57,8 @@ def test_an_edit_at_any_place_gives_the_fingerprint_of_the_edited_text(session):
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(session):
-    edits = [(n, text, len(text) * 2 // 3, prose(n + 5000, 150), prose(n + 99, 450)) for n in range(1, 41) for text in [prose(n, 450)]]
+    texts = {n: prose(n, 450) for n in range(1, 41)}
+    edits = [(n, text, len(text) * 2 // 3, prose(n + 5000, 150), prose(n + 99, 450)) for n, text in texts.items()]
     means = fingerprint_edits(session.createDataFrame(edits, EDITS)).selectExpr("avg(near_edited)", "avg(near_other)")
     assert list(means.first()) == pytest.approx([2 / 3, 0], abs=0.08)
 

@@ -52,8 +52,8 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_vectors_equal(distributed
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(session):
-    unusable = [(4, None), (5, []), (6, [0, -0.0]), (7, [1, None]), (8, [1, math.nan]), (9, [-math.inf, 1]), (None, [9])]
-    rows = table(session, [(1, [1, 2]), (2, [-1, 0]), (2, [-1, -5]), (3, [-1]), (3, [-1]), *unusable])
+    unusable = [(4, None), (5, []), (6, [0, -0.0]), (7, [1, None]), (8, [1, math.nan]), (9, [-math.inf, 1])]
+    rows = table(session, [(1, [1, 2]), (2, [-1, 0]), (2, [-1, -5]), (3, [-1]), (3, [-1]), (None, [9]), *unusable])
     found = sorted(map(tuple, VectorIndex(rows).search(rows, 5).collect()))
     assert found == [(1, 1, 2, -1), (1, 2, 3, -1), (2, 1, 3, 1), (2, 2, 1, -1), (3, 1, 2, 1), (3, 2, 1, -1)]
 

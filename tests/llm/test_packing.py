@@ -29,7 +29,8 @@ def both_tokenizers(name: str) -> tuple[WordTokenizer, Tokenizer]:
 
 @pytest.fixture(scope="module")
 def pieces(distributed):
-    return materialize(pack_documents(frame(distributed, ROWS), tokenizer_file(), sequence_length=256, group_pieces=2000))
+    docs = frame(distributed, ROWS)
+    return materialize(pack_documents(docs, tokenizer_file(), sequence_length=256, group_pieces=2000))
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
