@@ -142,11 +142,12 @@ class BulkLoader:
         queues = {load.id: self._due_slices(load) for load in _running(loads)}
 
         def write_next(change: Transaction, load: Load) -> None:
-            due, queues[load.id] = queues[load.id][: self._slices_per_commit], queues[load.id][self._slices_per_commit :]
+            due = queues[load.id][: self._slices_per_commit]
+            del queues[load.id][: len(due)]
             self._write_with_retry(change.write, load, due)
             failed = [part for part in load.slices if part.action == SliceAction.FAILED]
             if failed and not queues[load.id]:
-                raise RuntimeError(f"gave up on {len(failed)} slices, first slice {failed[0].number}: {failed[0].error}")
+                raise RuntimeError(f"gave up on slices {[part.number for part in failed]}: {failed[0].error}")
 
         active = _running(loads)
         while active:

@@ -63,8 +63,8 @@ class JobBatches:
             change.tables[JOB_CONTROL] = table.without(own).plus(written)
         else:
             self._partition, self._job_ids = uuid.uuid4().hex, set(job_ids)
-            position = f"if({_belongs_to(job_ids)}, 0, 1)"
-            change.tables[JOB_CONTROL] = change.write(edited(self._store.read(table)), [self._partition, REST], position)
+            rows, position = edited(self._store.read(table)), f"if({_belongs_to(job_ids)}, 0, 1)"
+            change.tables[JOB_CONTROL] = change.write(rows, [self._partition, REST], position)
 
     def _are_apart(self, job_ids: Collection[str]) -> bool:
         return self._partition in self._store.tables[JOB_CONTROL].partitions and self._job_ids.issuperset(job_ids)

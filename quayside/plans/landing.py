@@ -60,7 +60,7 @@ class Arrivals:
             self.lines = work.table(known.where("outcome = 'loaded'").select(*columns).union(again.select(*columns)))
 
     def record(self, change: Transaction) -> None:
-        """List the files as taken. This belongs in the commit that loads them, or a stop could make them look loaded."""
+        """List the files as taken. In any commit but the one that loads them, a stop could lose them."""
         change.append(ARCHIVED_FILES, self.files, self._run.id)
         if self._contents is not None:
             _record_contents(self._store, change, self._contents)

@@ -134,7 +134,8 @@ def bulk_load_from_catalog(
     every table that needs a split column and has none.
     """
     metadata = empty_table(spark, "view_schemas"), *read_tables(spark, data_dir, "catalog_columns", "table_stats")
-    loader = new_loader(spark, data_dir, registered_jobs=False, catalog=SourceCatalog(*metadata, RUN.time, max_age_days))
+    catalog = SourceCatalog(*metadata, RUN.time, max_age_days)
+    loader = new_loader(spark, data_dir, registered_jobs=False, catalog=catalog)
     load_requests.load_schema(loader, schema, Slicing(split_threshold=split_threshold, large_threshold=large_threshold))
 
     integers = [

@@ -60,7 +60,7 @@ class MeasuredFiles:
         return aggregate(self._pieces, ["file_path", "size", "modified_ns"], lines="sum(lines)", digest=digest)
 
     def lines(self, wanted: DataFrame | None = None) -> DataFrame:
-        """`file_path`, `line_number` from 1, `full_string` and the time it `landed_at`, of all or the `wanted` files."""
+        """`file_path`, `line_number` from 1, `full_string` and when it `landed_at`, of all or the `wanted` files."""
         pieces = self._pieces if wanted is None else self._pieces.join(wanted, "file_path", "left_semi")
         pieces = _dealt_out(derive(pieces, before="sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines"))
         schema = "file_path string, modified_ns bigint, before bigint, lines array<binary>"

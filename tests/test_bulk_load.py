@@ -216,7 +216,8 @@ def test_batches_rewrite_only_their_own_rows_of_job_control(loader_of, store, mo
 
     monkeypatch.setattr(BulkLoader, "publish", noting_the_other_rows)
     assert load_requests.load_pending(loader := loader_of(range(3))) == {LoadStatus.LOADED: 4}
-    assert len(unrelated) == 2 and unrelated[0] == unrelated[1] and column(store, unrelated[0], "job_stream_id") == ["J"]
+    assert len(unrelated) == 2 and unrelated[0] == unrelated[1]
+    assert column(store, unrelated[0], "job_stream_id") == ["J"]
     assert column(loader.store, JOB_CONTROL, "run_status") == ["C"] * 9
 
 
@@ -238,7 +239,8 @@ def test_listed_namesakes_follow_the_catalog_into_their_own_targets(
 ):
     create_job_control(store)
     databases = {name: ParquetDatabase(spark, odd_dir, ["source_postings"]) for name in ("SALES", "CRM")}
-    loader = BulkLoader(store, databases, RUN, catalog=catalog_of(spark, family, split_column, data_type, 7000, databases))
+    catalog = catalog_of(spark, family, split_column, data_type, 7000, databases)
+    loader = BulkLoader(store, databases, RUN, catalog=catalog)
     entries = (f"P~G~{family}~{name}~MAIN~source_postings~DW~{name}~t~C~~" for name in databases)
     lines = ({"file_path": "f", "line_number": number, "full_string": text} for number, text in enumerate(entries))
     assert load_requests.load_job_list(loader, local_frame(spark, lines, SCHEMAS["job_lines"]))[1] == {"loaded": 2}

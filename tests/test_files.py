@@ -43,7 +43,8 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, monk
     monkeypatch.setattr(text_files, "PIECE_BYTES", 700)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    texts = ["\ufeffmarked", "", "same", "same", "\x00é\u2028\x0b", "x" * 2000, *(f"line {number}" for number in range(400)), ""]
+    texts = ["\ufeffmarked", "", "same", "same", "\x00é\u2028\x0b", "x" * 2000]
+    texts += [*(f"line {number}" for number in range(400)), ""]
     content = "".join(f"{text}\n" for text in texts).encode()
     root = tmp_path / "the root"
     names = {".dot": content, "_hidden/_crlf": content.replace(b"\n", b"\r\n")}

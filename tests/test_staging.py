@@ -150,11 +150,10 @@ def test_next_run_loads_only_new_files_and_rewrites_only_their_objects(spark, co
         assert continued.tables[table].only(partitions).folders == finished.tables[table].only(partitions).folders != []
 
 
-def test_changes_reach_only_the_stage_partitions_of_their_objects(finished):
-    changes = finished.read(tables.PRESTAGE).where("object_name = 'ORDER'")
-    assert [row.object_name for row in tables.Rewrite.for_changes(finished, tables.STAGE, changes).rows.collect()] == [
-        "ORDER"
-    ]
+def test_changes_reach_only_the_stage_partitions_of_their_objects(spark, finished):
+    key = {"source": "ERP", "table_name": "T", "table_key": "1"}
+    changes = local_frame(spark, [key | {"object_name": name} for name in ("ORDER", "NEW")], SCHEMAS["stage_records"])
+    assert [row.object_name for row in tables.Rewrite.for_changes(finished, changes).rows.collect()] == ["ORDER"]
 
 
 def test_deferred_change_proceeds_once_the_consumer_is_done_even_if_claimed_ahead(continued):

@@ -74,7 +74,8 @@ def test_a_batch_rewrites_only_the_stage_files_of_its_keys(spark, store, tmp_pat
         records.keep_stage_current(stream_table(spark, str(tmp_path), "prestage_records"), store).awaitTermination()
         return set(store.read(STAGE).inputFiles())
 
-    first, second, third = files_after(1, ("A", "1"), ("B", "1")), files_after(2, ("A", "2")), files_after(3, ("A", "2"))
+    first = files_after(1, ("A", "1"), ("B", "1"))
+    second, third = files_after(2, ("A", "2")), files_after(3, ("A", "2"))
     assert len(first) == 2 and first < second and second & third == first
     assert sorted(row.source_ts.day for row in store.read(STAGE).collect()) == [1, 1, 3]
     assert {"object/A", "object/B"} <= set(store.tables[STAGE].partitions)
