@@ -51,6 +51,10 @@ class Table:
         return Table(later.schema, {n: self.partitions.get(n, []) + later.partitions.get(n, []) for n in names})
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class Store:
     """The tables of one folder as of its latest commit, and the notes in which jobs keep their progress."""
 
@@ -58,15 +62,24 @@ class Store:
         self.folder = folder
         self.spark = folder.spark
         self._commits = folder.child("commits")
-        self.refresh()
+        self.version = 0
+        self.tables: dict[str, Table] = {}
+        self.notes: dict[str, Any] = {}
+        if latest := self._commits.last_name("[0-9]*.json"):
+            self._open(latest)
 
     def refresh(self) -> None:
-        """Catch up with what other jobs have committed."""
-        latest = self._commits.last_name("[0-9]*.json")
-        state = json.loads(self._commits.read_text(latest)) if latest else {"version": 0, "tables": {}, "notes": {}}
-        self.version: int = state["version"]
+        """Catch up with what other jobs have committed. Commits are numbered without gaps, so this lists nothing."""
+        latest = self.version
+        while self._commits.child(_commit_name(latest + 1)).exists():
+            latest += 1
+        if latest > self.version:
+            self._open(_commit_name(latest))
+
+    def _open(self, commit: str) -> None:
+        state = json.loads(self._commits.read_text(commit))
+        self.version, self.notes = state["version"], state["notes"]
         self.tables = {name: Table(**table) for name, table in state["tables"].items()}
-        self.notes: dict[str, Any] = state["notes"]
 
     def read(self, table: str | Table) -> DataFrame:
         found = self.tables[table] if isinstance(table, str) else table
@@ -96,7 +109,7 @@ class Store:
         tables = {name: asdict(table) for name, table in change.tables.items()}
         state = {"version": version, "tables": tables, "notes": change.notes}
         try:
-            self._commits.create_text(f"{version:012d}.json", json.dumps(state))
+            self._commits.create_text(_commit_name(version), json.dumps(state))
         except FileExistsError as taken:
             change.discard_unused({})
             raise ConcurrentCommit(f"{taken} was written by another job") from taken

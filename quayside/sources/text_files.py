@@ -49,7 +49,8 @@ class MeasuredFiles:
         self._work_table = work_table
         whole = f"{matches('file_path', _COMPRESSED_NAME)} AND NOT {matches('file_path', ARCHIVE_NAME)} AND size > 0"
         last_start = f"if({whole}, 0, greatest(size - 1, 0))"
-        pieces = listing.selectExpr("*", f"explode(sequence(0L, {last_start}, {PIECE_BYTES})) AS start")
+        # Once stored, the listing cannot gain a file through a retried task, of which only some pieces would be read.
+        pieces = work_table(listing).selectExpr("*", f"explode(sequence(0L, {last_start}, {PIECE_BYTES})) AS start")
         pieces = _dealt_out(derive(pieces, end=f"if({whole}, NULL, start + {PIECE_BYTES})"))
         schema = f"{pieces.schema.toDDL()}, lines bigint, digest string"
         self._pieces = work_table(pieces.mapInArrow(partial(task_files.measure_pieces, root.location), schema))

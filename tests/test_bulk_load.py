@@ -25,7 +25,7 @@ from quayside.plans.loads import (
     create_job_control,
 )
 from quayside.plans.second_layer import SecondLayer
-from quayside.queries import loads
+from quayside.queries import loads, planning_sql
 from quayside.queries.common import LOCAL_TABLES, RUN
 from quayside.queries.planning_sql import HIGH_WATER_MARKS, JOBS_AND_SLICES
 from quayside.sources.databases import ParquetDatabase
@@ -257,17 +257,43 @@ def test_tables_without_a_plan_in_the_catalog_are_reported(spark, store, odd_dir
     assert store.read(JOB_CONTROL).isEmpty()
 
 
-def test_schema_load_reports_slices_that_hold_every_row(spark, data_dir):
-    database, found = connect(data_dir), loads.bulk_load_from_catalog(spark, data_dir).collect()
-    assert {row.table_name for row in found} == set(LOCAL_TABLES)
-    assert {row.method for row in found} >= {"statistics", "count"}
-    for row in (row for row in found if row.status == "loaded"):
-        (total,) = database.execute(f"SELECT count(*) FROM {row.table_name}").fetchone()
-        assert sum(other.row_count for other in found if other.table_name == row.table_name) == total
-        assert row.method == "statistics" or row.estimated_rows == total
-        if row.min_id is not None:
-            within = f"SELECT count(*) FROM {row.table_name} WHERE {row.split_column} BETWEEN ? AND ?"
-            assert database.execute(within, [row.min_id, row.max_id]).fetchone() == (row.row_count,)
+def catalog_slices(data_dir: str) -> list[tuple]:
+    """What loading the local schema should report. Half the usual thresholds act like twice the rows."""
+    database, expected = connect(data_dir), []
+    for table in LOCAL_TABLES:
+        own = f"(db_name, schema_name, table_name) = ('LOCAL', 'MAIN', '{table}')"
+        typed, by_statistics, counted, is_teradata, primary, unique = database.execute(f"""SELECT
+            (SELECT count(data_type) FROM catalog_columns WHERE {own}),
+            (SELECT row_count FROM ({planning_sql.LATEST_TABLE_STATISTICS})
+             WHERE {own} AND coalesce(age_days, 0) <= 10),
+            (SELECT count(*) FROM {table}),
+            (SELECT max(db_type = 'TERADATA') FROM catalog_columns WHERE {own}),
+            (SELECT split_column FROM ({planning_sql.SPLIT_COLUMN_PRIMARY_INDEX}) WHERE {own}),
+            (SELECT split_column FROM ({planning_sql.SPLIT_COLUMN_UNIQUE_INDEX}) WHERE {own})""").fetchone()
+        sizing = ("count", counted) if by_statistics is None else ("statistics", by_statistics)
+        rule = planning_sql.teradata_slices if is_teradata else planning_sql.oracle_slices
+        split = primary if is_teradata else unique
+        (count,) = database.execute(f"SELECT {rule(str(2 * sizing[1]))}").fetchone()
+        if typed and count == 1 and counted:
+            expected.append((table, 0, "loaded", *sizing, None, counted, None, None))
+        elif typed and count > 1 and not split:
+            expected.append((table, -1, "no_split_column", *[None] * 6))
+        elif typed and count > 1:
+            bucket = f"(rank() OVER (ORDER BY {split} NULLS LAST) - 1) * {count} // count({split}) OVER ()"
+            bucketed = f"(SELECT *, {bucket} AS bucket FROM {table})"
+            ranked = f"(SELECT *, dense_rank() OVER (ORDER BY bucket) - 1 AS slice_id FROM {bucketed})"
+            rows = ranked if is_teradata else planning_sql.sliced(table, split, count)
+            measured = f"SELECT slice_id, count(*), min({split}), max({split}) FROM {rows} GROUP BY 1"
+            for number, size, *bounds in database.execute(measured).fetchall():
+                ids = [bound if isinstance(bound, int) else None for bound in bounds]
+                expected.append((table, number, "loaded", *sizing, split, size, *ids))
+    return sorted(expected)
+
+
+def test_schema_is_sized_and_sliced_as_its_catalog_says(spark, data_dir):
+    expected = catalog_slices(data_dir)
+    assert sorted(map(tuple, loads.bulk_load_from_catalog(spark, data_dir).collect())) == expected
+    assert {row[0] for row in expected} == set(LOCAL_TABLES) and {row[3] for row in expected} >= {"statistics", "count"}
 
 
 def test_empty_source_gives_an_empty_target(loader_of):
