@@ -87,6 +87,7 @@ class Segment:
         The vectors are taken in growing strides, and after each one a query's floor rises to its k-th best score.
         """
         lengths = np.linalg.norm(queries, axis=1)
+        lengths[lengths == 0] = 1
         columns, limits = rotation.column_blocks(queries / lengths[:, None]), rotation.limits(deviations)
         best, floors, low = Matches.none(), floors.copy(), 0
         while low < len(self.vec_ids):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +21,7 @@ from quayside.llm.documents import VALID_TEXT, bounded_sample, label_sample
 from quayside.llm.quality_views import WIDTH, views
 from quayside.llm.sparse import SPARSE_TYPE, Logistic, SparseRows
 from quayside.llm.tasks import Batches, map_batches, ship_package, slabs
-from quayside.session import Scratch
+from quayside.session import Scratch, concurrently
 
 # Each view, and the one that labels documents for it.
 _TEACHERS = {"content": "page", "page": "content"}
@@ -98,7 +98,7 @@ def train_quality_model(
         classifiers = _fit(lessons, held_out)
         for _ in range(rounds):
             unlabelled = features.where("label IS NULL").select("key", *_TEACHERS)
-            verdicts = work.table(map_batches(unlabelled, _VERDICTS, _judge, classifiers))
+            verdicts = work.table(map_batches(unlabelled, _VERDICTS, _judge, classifiers).distinct())
             picks = _confident_picks(verdicts, lessons, {1: good, 0: per_round - good}, confidence)
             taught = features.drop("label").join(F.broadcast(picks), "key").dropDuplicates(["key", "pupil"]).toArrow()
             for view, known in lessons.items():
@@ -136,14 +136,15 @@ def _confident_picks(
 
     They are drawn evenly from all that the teacher is sure of; its very surest ones would teach the least.
     """
-    picks = []
+    draws = []
     for pupil, teacher in _TEACHERS.items():
         known = verdicts.sparkSession.createDataFrame(lessons[pupil].select(["key"]), "key bigint")
         fresh = verdicts.join(F.broadcast(known), "key", "left_anti")
         for label, quota in quotas.items():
-            sure = fresh.where(f"abs({teacher} - {label}) <= {1 - confidence}D").orderBy("key").limit(quota)
-            picks.append(sure.selectExpr("key", f"{literal(pupil)} AS pupil", f"{label} AS label"))
-    return reduce(DataFrame.union, picks)
+            sure = fresh.where(f"abs({teacher} - {label}) <= {1 - confidence}D")
+            offered = sure.selectExpr("key", f"{literal(pupil)} AS pupil", f"{label} AS label")
+            draws.append(partial(bounded_sample, offered, quota, "key"))
+    return reduce(DataFrame.union, concurrently(verdicts.sparkSession, draws))
 
 
 def _featurize(batches: Batches) -> Batches:

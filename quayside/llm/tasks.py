@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -32,7 +33,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for path in _PACKAGE.rglob("*.py"):
             archive.writestr(path.relative_to(_PACKAGE.parent).as_posix(), path.read_bytes())
-    folder, name = work_folder(spark), f"{_PACKAGE.name}-tasks.zip"
+    folder, name = work_folder(spark), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     folder.create_file(name, content.getvalue())
     context.addPyFile(folder.child(name).location)
     _supplied_contexts.add(context)

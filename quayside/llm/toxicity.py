@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine, with those examples as evidence.
 
-Over all words, a text is nearest to others in its language and on its topic, whatever its few toxic words. The
-vectors therefore span the terms that the examples show to go with toxicity. Within them the search is exact.
+Over all words, language and topic dilute a text's few toxic ones, and common words put every block of the index within
+reach. The vectors therefore span the terms that the examples show to go with toxicity. Within them the search is exact.
 """
 
 from __future__ import annotations
