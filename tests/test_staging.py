@@ -150,6 +150,12 @@ def test_next_run_loads_only_new_files_and_rewrites_only_their_objects(spark, co
         assert continued.tables[table].only(partitions).folders == finished.tables[table].only(partitions).folders != []
 
 
+def test_an_earlier_run_stays_finished_without_a_note_in_every_commit(continued):
+    StagingJob(continued, OBJECTS, NEXT_RUN).load(None)
+    assert StagingJob(Store(continued.folder), OBJECTS, RUN).step == Step.FINISHED
+    assert not any(RUN.id in note for note in continued.notes)
+
+
 def test_changes_reach_only_the_stage_partitions_of_their_objects(spark, finished):
     key = {"source": "ERP", "table_name": "T", "table_key": "1"}
     changes = local_frame(spark, [key | {"object_name": name} for name in ("ORDER", "NEW")], SCHEMAS["stage_records"])
