@@ -7,6 +7,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OBJECT_START = rf"^ *+\{{ *+(?:\}}|{_STRING} *+:)"
 _NUMBERS_AND_REST = rf'(?s)(?:{_STRING}|[^-"0-9])++|[-+.0-9eE]++|.'
 _NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
+_MAY_HAVE_NUMBER = r"(?:^|[:,\[])\s*+[-0-9]"
 _ESCAPES_AND_REST = r"(?s)\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w|\\u\w{4}|\\.?|[^\\]++"
 _NUL_OR_SURROGATE = r"^\\u(?:0000|[dD][89a-fA-F]\p{XDigit}{2})\z"
 
@@ -56,7 +57,8 @@ def _with_marked_numbers(text: str) -> str:
     # Inside an array, the string cannot pass for a member name.
     opening, closing = literal(f'["{_MARK}#'), literal('"]')
     marked = let("parts", "split(lower(token), 'e')", f"concat({opening}, {normal}, {closing})")
-    return _with_tokens_replaced(text, _NUMBERS_AND_REST, _NUMBER, marked)
+    rewritten = _with_tokens_replaced(text, _NUMBERS_AND_REST, _NUMBER, marked)
+    return f"if({matches(text, _MAY_HAVE_NUMBER)}, {rewritten}, {text})"
 
 
 def _integer_sum(text: str, small: str) -> str:
@@ -73,7 +75,8 @@ def _integer_sum(text: str, small: str) -> str:
 def canonical_json(text: str) -> str:
     """One spelling per JSON value, whatever its member order, spacing, escapes or number format; null if invalid."""
     spelled = f"CASE WHEN {_is_whole('parsed', 'plain')} THEN to_json(variant_get(parsed, '$[0]')) END"
-    return let("plain", _with_marked_numbers(_with_marked_surrogates(text)), let("parsed", _parsed("plain"), spelled))
+    marked = let("escaped", _with_marked_surrogates(text), _with_marked_numbers("escaped"))
+    return let("plain", marked, let("parsed", _parsed("plain"), spelled))
 
 
 def json_outline(text: str) -> str:
