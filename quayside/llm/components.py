@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quayside.frames import aggregate
 from quayside.operators.sizing import compacted
-from quayside.operators.skew import lookup, with_key_facts
+from quayside.operators.skew import lookup
 from quayside.session import Scratch
 
 
@@ -31,7 +31,8 @@ def connected_components(links: DataFrame, work: Scratch) -> DataFrame:
     for names in reversed(renamings):
         followed = lookup(names, final.toDF("name", "later"), ["name"])
         final = work.table(compacted(followed.selectExpr("node", "coalesce(later, name) AS name"), like=names))
-    return with_key_facts(final, ["name"], component_id="min(node)").select("node", "component_id")
+    smallest = aggregate(final, ["name"], component_id="min(node)")
+    return lookup(final, smallest, ["name"], "inner").select("node", "component_id")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
