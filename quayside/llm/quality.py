@@ -20,7 +20,7 @@ from quayside.functions.sql import identifier, literal
 from quayside.llm.documents import VALID_TEXT, bounded_sample, label_sample
 from quayside.llm.quality_views import WIDTH, views
 from quayside.llm.sparse import SPARSE_TYPE, Logistic, SparseRows
-from quayside.llm.tasks import Batches, map_batches, ship_package, slabs
+from quayside.llm.tasks import Batches, map_batches, prepare_tasks, slabs
 from quayside.session import Scratch, concurrently
 
 # Each view, and the one that labels documents for it.
@@ -55,7 +55,7 @@ class QualityModel:
         def scores(texts: pa.Array, tags: pa.Array) -> pa.Array:
             return pa.concat_arrays([*map(self._score_slab, slabs([pa.record_batch({"text": texts, "tags": tags})]))])
 
-        ship_package(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         function = F.arrow_udf(scores, "score double, content_score double, page_score double")
         return function(F.expr(VALID_TEXT), F.expr(_tags(self.metadata)))
 

@@ -28,8 +28,8 @@ from quayside.llm.tasks import (
     flat_bytes,
     map_batches,
     offsets_of,
+    prepare_tasks,
     ranges,
-    ship_package,
     slabs,
     whole_groups,
 )
@@ -75,7 +75,7 @@ def _cut(docs: DataFrame, window: int, bucket_bytes: int, whole_characters: bool
         parts = slabs([pa.record_batch({"text": texts, "spans": spans})])
         return pa.concat_arrays([_without_spans(part["text"], part["spans"], whole_characters) for part in parts])
 
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "struct(*) AS doc")
     rows = rows.join(_repeated_spans(docs, window, bucket_bytes), "doc_id", "left")
     content, touched = F.expr("CAST(coalesce(doc.text, '') AS BINARY)"), F.col("spans").isNotNull()

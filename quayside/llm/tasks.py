@@ -20,11 +20,23 @@ from quayside.session import work_folder
 Batches = Iterator[pa.RecordBatch]
 
 _SLAB_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parent.parent
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make a session ready to run this library's code in tasks.
+
+    Unless it has a limit of its own, its Arrow batches get one that suits documents. Executors and their Python
+    workers hold on to buffers of several times the largest batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLAB_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library. One that was submitted as an archive has reached them already."""
     context = spark.sparkContext
     if context in _supplied_contexts or not _PACKAGE.is_dir():
@@ -41,8 +53,15 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, schema: str, task: Callable[..., Batches], *arguments) -> DataFrame:
     """The rows that `task(batches, *arguments)` yields for each partition."""
-    ship_package(frame.sparkSession)
-    return frame.mapInArrow(lambda batches: task(batches, *arguments), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches, *arguments)
+        # The worker outlives the task, and its memory counts towards the executor's.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    prepare_tasks(frame.sparkSession)
+    return frame.mapInArrow(run, schema)
 
 
 def slabs(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _SLAB_BYTES) -> Batches:

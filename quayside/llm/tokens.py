@@ -18,8 +18,10 @@ from quayside.llm.tasks import cut_bytes, flat_bytes
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 2**20
+_REMEMBERED_CALLS = 512
 _REMEMBERED_LENGTH = 48
 _WORDS_AT_ONCE = 2048
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -57,7 +59,7 @@ class WordTokenizer:
             and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
         )
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _NO_WORDS
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,20 +84,25 @@ class WordTokenizer:
         cuts[offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = pc.dictionary_encode(cut_bytes(data, word_offsets).view(pa.string()))
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(distinct.take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(word_offsets, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for low in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[low : low + _WORDS_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encoded):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= _REMEMBERED_LENGTH:
-                    self._remembered[words[place]] = found[place]
-        return pa.array(found, pa.binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        if len(self._remembered) > _REMEMBERED_WORDS or self._remembered["word"].num_chunks > _REMEMBERED_CALLS:
+            self._remembered = _NO_WORDS
+        # Looking the remembered words up among the few at hand needs no lasting hash table.
+        places = pc.index_in(self._remembered["word"], words)
+        unknown = np.ones(len(words), bool)
+        unknown[known := places.drop_null().to_numpy()] = False
+        new = pa.table({"word": (asked := words.filter(unknown)), "ids": self._encoded(asked)})
+        found = pa.concat_arrays([*self._remembered["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
+        short = new.filter(pc.less_equal(pc.binary_length(asked), _REMEMBERED_LENGTH))
+        self._remembered = pa.concat_tables([self._remembered, short])
+        return found.take(np.argsort(np.concatenate([known, np.flatnonzero(unknown)])))
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        portions = (words[low : low + _WORDS_AT_ONCE] for low in range(0, len(words), _WORDS_AT_ONCE))
+        listed = (portion.to_numpy(zero_copy_only=False).tolist() for portion in portions)
+        encodings = (self._tokenizer.encode_batch_fast(portion, add_special_tokens=False) for portion in listed)
+        return pa.array([array("I", word.ids).tobytes() for portion in encodings for word in portion], pa.binary())
