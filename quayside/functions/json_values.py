@@ -1,64 +1,78 @@
-"""Strict validation and value comparison of JSON text, on Spark's VARIANT parser."""
+"""Strict validation and value comparison of JSON text, on Spark's VARIANT parser.
+
+The parser rounds long numbers and replaces lone surrogates. For comparisons, both are first rewritten as text that
+starts with a NUL, and a real NUL is doubled. Payloads that have none of these go to the parser as they are.
+"""
 
 from quayside.functions.sql import let, literal, matches
 
+# The parser keeps a number exactly if it has no exponent and at most this many digits on each side of its point.
+_EXACT_DIGITS = 18
+
 _BACKSLASH = "\\"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _OBJECT_START = rf"^ *+\{{ *+(?:\}}|{_STRING} *+:)"
-_NUMBERS_AND_REST = rf'(?s)(?:{_STRING}|[^-"0-9])++|[-+.0-9eE]++|.'
+# A string that is never closed matches too, or the search would start over at every quote in it.
+_STRING_OR_TAIL = f"{_STRING}?"
+_NUMBERS_AND_REST = rf'(?s)(?:{_STRING_OR_TAIL}|[^-"0-9])++|[-+.0-9eE]++'
 _NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
-_MAY_HAVE_NUMBER = r"(?:^|[:,\[])\s*+[-0-9]"
-_ESCAPES_AND_REST = r"(?s)\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w|\\u\w{4}|\\.?|[^\\]++"
-_NUL_OR_SURROGATE = r"^\\u(?:0000|[dD][89a-fA-F]\p{XDigit}{2})\z"
+_MAY_HAVE_LONG_NUMBER = rf"(?:^|[:,\[])\s*+-?+(?:[\d.]++[eE]|(?:\d++\.)?\d{{{_EXACT_DIGITS + 1}}})"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w"
+_OTHER_ESCAPE = r"\\(?!u0000|u[dD][89a-fA-F])."
+_UP_TO_NUL_OR_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|{_OTHER_ESCAPE})*+)\\u[0dD]"
 
-# In the canonical form, NUL introduces what the parser would not keep exactly: a code unit, or after '#' a number.
-_MARK = r"\u0000"
-_MARKED_NUMBER = r'\["\\u0000#[^"]*+"\]'
 
-
-def _parsed(text: str) -> str:
-    """A VARIANT array that starts with the value of `text`. Check it with `_is_whole`.
+def _parsed(text: str, original: str) -> str:
+    """A VARIANT array that starts with the value of `text`, a spelling of `original`. Check it with `_is_whole`.
 
     The parser rejects repeated member names but ignores whatever follows the first value. So the text is parsed
-    inside an array, followed by its own hash, which is found in second place only if nothing came between.
+    inside an array, followed by the original's hash, which is found in second place only if nothing came between.
     """
-    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({original}), ']'))"
 
 
-def _is_whole(parsed: str, text: str) -> str:
-    return f"try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text})"
+def _is_whole(parsed: str, original: str) -> str:
+    return f"try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({original})"
 
 
 def is_json_object(text: str) -> str:
     """Whether printable `text` is exactly one JSON object with no repeated member name; never null."""
     # A failed parse costs an exception, so text that does not even start like an object is turned away first.
-    return f"(CASE WHEN {matches(text, _OBJECT_START)} THEN {_is_whole(_parsed(text), text)} END IS TRUE)"
-
-
-def _with_tokens_replaced(text: str, tokens: str, chosen: str, replacement: str) -> str:
-    pieces = f"regexp_extract_all({text}, {literal(tokens)}, 0)"
-    return f"array_join(transform({pieces}, token -> if({matches('token', chosen)}, {replacement}, token)), '')"
+    return f"(CASE WHEN {matches(text, _OBJECT_START)} THEN {_is_whole(_parsed(text, text), text)} END IS TRUE)"
 
 
 def _with_marked_surrogates(text: str) -> str:
-    """Spell out lone surrogates, which the parser would turn into question marks, and NUL, which marks them."""
-    spelled = f"concat({literal(_MARK)}, lower(substr(token, 3)))"
-    marked = _with_tokens_replaced(text, _ESCAPES_AND_REST, _NUL_OR_SURROGATE, spelled)
+    """Put a NUL before every NUL and lone surrogate, and make the first of its four hexadecimal digits 0."""
+    replacement = literal(r"$1\\u0000\\u0")
+    marked = f"regexp_replace({text}, {literal(_UP_TO_NUL_OR_LONE_SURROGATE)}, {replacement})"
     return f"if(contains({text}, {literal(_BACKSLASH + 'u')}), {marked}, {text})"
 
 
-def _with_marked_numbers(text: str) -> str:
-    """Write each number as text: its sign, its significant digits and their power of ten. Nothing is ever rounded."""
-    digits = "replace(ltrim('-', parts[0]), '.', '')"
-    shift = f"length({digits}) - length(rtrim('0', {digits})) - length(split_part(parts[0], '.', 2))"
-    power = _integer_sum("coalesce(get(parts, 1), '0')", shift)
-    sign, significant = "if(startswith(token, '-'), '-', '')", f"btrim({digits}, '0')"
-    normal = f"if({significant} = '', '0', concat({sign}, {significant}, 'e', {power}))"
+def _with_exact_numbers(text: str) -> str:
+    tokens = f"regexp_extract_all({text}, {literal(_NUMBERS_AND_REST)}, 0)"
+    respelled = f"if({matches('token', _NUMBER)}, {_exact_number('token')}, token)"
+    return f"array_join(transform({tokens}, token -> {respelled}), '')"
+
+
+def _exact_number(token: str) -> str:
+    """A spelling that the parser keeps: plain if the value has a short one, or else its digits and power as text."""
+    sign, power = f"if(startswith({token}, '-'), '-', '')", "try_cast(number.power AS INT)"
+    is_short = f"{power} >= -{_EXACT_DIGITS} AND {power} <= {_EXACT_DIGITS} - length(number.digits)"
+    padded = f"concat('{'0' * _EXACT_DIGITS}', number.digits, repeat('0', {power} + {_EXACT_DIGITS}))"
+    plain = f"concat({sign}, regexp_replace({padded}, '^0*(.+)(.{{{_EXACT_DIGITS}}})', '$1.$2'))"
     # Inside an array, the string cannot pass for a member name.
-    opening, closing = literal(f'["{_MARK}#'), literal('"]')
-    marked = let("parts", "split(lower(token), 'e')", f"concat({opening}, {normal}, {closing})")
-    rewritten = _with_tokens_replaced(text, _NUMBERS_AND_REST, _NUMBER, marked)
-    return f"if({matches(text, _MAY_HAVE_NUMBER)}, {rewritten}, {text})"
+    opening, closing = literal(r'["\u0000#'), literal('"]')
+    marked = f"concat({opening}, {sign}, number.digits, 'e', number.power, {closing})"
+    spelled = f"CASE WHEN number.digits = '' THEN '0' WHEN {is_short} THEN {plain} ELSE {marked} END"
+    return let("number", _digits_and_power(token), spelled)
+
+
+def _digits_and_power(token: str) -> str:
+    """The significant `digits` of a number, none for zero, and the `power` of ten of the last one; both as text."""
+    shift = "length(substring_index(parts[0], '.', 1)) - length(rtrim('0', replace(parts[0], '.', '')))"
+    power = _integer_sum("coalesce(get(parts, 1), '0')", shift)
+    digits = "btrim(replace(parts[0], '.', ''), '-0')"
+    return let("parts", f"split(lower({token}), 'e')", f"struct({digits} AS digits, {power} AS power)")
 
 
 def _integer_sum(text: str, small: str) -> str:
@@ -74,19 +88,24 @@ def _integer_sum(text: str, small: str) -> str:
 
 def canonical_json(text: str) -> str:
     """One spelling per JSON value, whatever its member order, spacing, escapes or number format; null if invalid."""
-    spelled = f"CASE WHEN {_is_whole('parsed', 'plain')} THEN to_json(variant_get(parsed, '$[0]')) END"
-    marked = let("escaped", _with_marked_surrogates(text), _with_marked_numbers("escaped"))
-    return let("plain", marked, let("parsed", _parsed("plain"), spelled))
+    marked = _with_marked_surrogates(text)
+    exact = f"if({matches(text, _MAY_HAVE_LONG_NUMBER)}, {_with_exact_numbers(marked)}, {marked})"
+    spelled = f"CASE WHEN {_is_whole('_parsed', text)} THEN to_json(variant_get(_parsed, '$[0]')) END"
+    return let("_parsed", _parsed(exact, text), spelled)
 
 
 def json_outline(text: str) -> str:
     """A hash that equal JSON values share and most others do not, at a fraction of the cost of `canonical_json`.
 
-    It covers the quoted strings in any order. Only text with escapes has to be parsed to find those.
+    It covers the quoted strings in any order, and parses them only if one has an escape. It stays in generated code.
     """
-    parsed = f"regexp_replace({canonical_json(text)}, {literal(_MARKED_NUMBER)}, '')"
-    unescaped = f"if(contains({text}, {literal(_BACKSLASH)}), {parsed}, {text})"
-    return f"""xxhash64(sort_array(regexp_extract_all({unescaped}, '"[^"]*+"', 0)))"""
+
+    def strings_in(json: str) -> str:
+        return f"regexp_extract_all({json}, {literal(_STRING_OR_TAIL)}, 0)"
+
+    respelled = f"to_json(try_parse_json(concat('[', array_join({strings_in(text)}, ','), ']')))"
+    uniform = f"if(contains({text}, {literal(_BACKSLASH)}), {respelled}, {text})"
+    return f"xxhash64(sort_array({strings_in(uniform)}))"
 
 
 def same_json(left: str, right: str) -> str:

@@ -3,11 +3,12 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, product
 
 from quayside.frames import local_frame
 from quayside.functions import json_values, paths, payloads, times
 from quayside.functions.sql import all_of, literal
+from tests.support import physical_plan
 
 
 def evaluate(spark, expression: str, texts) -> dict:
@@ -55,6 +56,34 @@ def test_canonical_form_is_equal_exactly_for_equal_values(spark):
         assert not equal or outline[left] == outline[right], (left, right)
 
 
+def assert_same_classes(spark, values: dict) -> None:
+    """Texts share a canonical form exactly if they have the same one of `values`, and then also an outline."""
+    canonical = evaluate(spark, json_values.canonical_json("given"), values)
+    outline = evaluate(spark, json_values.json_outline("given"), values)
+    classes = {(value, canonical[text], outline[text]) for text, value in values.items()}
+    assert len(classes) == len(set(values.values())) == len(set(canonical.values()) - {None})
+
+
+def test_numbers_agree_on_both_sides_of_the_length_that_the_parser_keeps(spark):
+    values = {}
+    for sign, digits, power in product(("", "-"), ("0", "1", "105", "9" * 18, "9" * 19, "9" * 36), range(-40, 22)):
+        plain = f"{(value := Decimal(f'{sign}{digits}e{power}')):f}"
+        padded = plain + ("0" if "." in plain else ".0") + "0" * 20
+        values |= {f'{{"n": {spelling}}}': value for spelling in (f"{sign}{digits}e{power}", plain, padded)}
+    assert_same_classes(spark, values)
+
+
+def test_every_short_run_of_escapes_is_read_as_python_reads_it(spark):
+    parts = [r"\ud83d", r"\uD83D", r"\ude00", r"\u0000", r"\u083d", r"\\", r"\"", r"\u005c", "ud83d", "😀", ""]
+    texts = {f'"{"".join(run)}"' for run in product(parts, repeat=3)}
+    assert_same_classes(spark, {text: json.loads(text) for text in texts})
+
+
+def test_the_outline_stays_in_generated_code(spark):
+    outlines = spark.range(9).selectExpr(json_values.json_outline("string(id)"))
+    assert physical_plan(outlines).startswith("*(1) Project")
+
+
 def test_exponents_of_any_length_are_exact(spark):
     powers = [sign * 10**digits + step for sign in (1, -1) for digits in (18, 50) for step in (-1, 0)]
     spellings = [(f"1e{power}", f"100e{power - 2}", f"0.01E{power + 2:+}") for power in powers]
