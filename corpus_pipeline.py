@@ -6,6 +6,8 @@ are passed on under any name, a null text is an empty one, and an empty table st
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.frames import derive
@@ -15,9 +17,13 @@ from quayside.llm.quality import train_quality_model
 from quayside.llm.queries import GOOD_FROM, production_plan, tokenizer_file
 from quayside.llm.repeats import strip_repeats
 from quayside.llm.simhash import drop_near_duplicates
-from quayside.session import Scratch, materialize
+from quayside.session import Scratch, build_session, materialize
+from quayside.sources.folder import Folder
+from quayside.sources.store import Store
 from quayside.sources.tables import read_table
 
+_INPUTS_NOTE = "corpus_inputs"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects, which includes blank texts. Each row is judged on its own."""
@@ -65,3 +71,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = work.table(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def publish(store: Store, sf_dir: str) -> DataFrame:
+    """Like `run`, but commit each stage's result to `store` under the stage's name, where it outlives the job.
+
+    Started again after a stop, it goes on after the last committed stage. A store serves one folder of inputs.
+    """
+    if store.notes.get(_INPUTS_NOTE, sf_dir) != sf_dir:
+        raise ValueError(f"{store.folder.location} holds the stages of {store.notes[_INPUTS_NOTE]}")
+    docs = read_table(store.spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in store.tables:
+            with store.transaction() as change:
+                change.replace(name, stage(store.spark, docs, sf_dir))
+                change.notes[_INPUTS_NOTE] = sf_dir
+        docs = store.read(name)
+    return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack documents. Start it again after a stop.")
+    parser.add_argument("--inputs", required=True, help="the folder of the tables documents and labels")
+    parser.add_argument("--store", required=True, help="the folder in which each stage's result is kept")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    options = parser.parse_args()
+    publish(Store(Folder(build_session(options.master), options.store)), options.inputs)
+
+
+if __name__ == "__main__":
+    main()
