@@ -6,8 +6,9 @@ import pytest
 
 import corpus_pipeline
 from quayside.session import materialize
-from tests.llm.corpus import CLASHING, ODD_ROWS, doc, frame, listed, prose
-from tests.support import write_table
+from quayside.sources.store import Store
+from tests.llm.corpus import CLASHING, LONG_ID, ODD_ROWS, doc, frame, listed, prose, texts_by_id
+from tests.support import bag, write_table
 
 PASSAGE = prose(777, 60)
 JUNK = [doc(n, prose(n).upper().replace(" ", "!! ")) for n in range(200, 260)]
@@ -66,3 +67,55 @@ def test_the_mix_is_what_gets_packed(outputs):
 def test_an_empty_table_passes_all_stages(session, tmp_path):
     write_table(tmp_path, "documents", [], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     assert corpus_pipeline.run(session, write_labels(tmp_path, [])).collect() == []
+
+
+def one_row_per_id(docs) -> list[dict]:
+    chosen = texts_by_id(rows := listed(docs))
+    return list({row["doc_id"]: row for row in rows if (row["text"] or "") == chosen.get(row["doc_id"])}.values())
+
+
+def test_near_dedup_of_odd_rows_keeps_one_text_without_words(session):
+    docs = frame(session, ODD_ROWS)
+    expected = [row for row in one_row_per_id(docs) if row["doc_id"] not in (9002, 9003)]
+    assert bag(corpus_pipeline.keep_one_per_group(session, docs, ""), docs.columns) == bag(expected, docs.columns)
+
+
+def test_passage_removal_leaves_odd_texts_as_they_are(session):
+    docs = frame(session, ODD_ROWS)
+    found = corpus_pipeline.cut_repeated_passages(session, docs, "")
+    assert bag(found, docs.columns) == bag(one_row_per_id(docs), docs.columns)
+
+
+def test_the_mix_takes_odd_rows_unchanged_and_at_most_twice(session):
+    docs = frame(session, ODD_ROWS)
+    mixed = listed(corpus_pipeline.mix_sources(session, docs, ""))
+    assert bag(docs, docs.columns) < bag(mixed, docs.columns) <= bag(listed(docs) * 2, docs.columns)
+    assert ids([row for row in mixed if row["source"] is None]) == {9001: 2, -(2**63): 2}
+
+
+def test_every_odd_row_is_packed_whole(session):
+    pieces = listed(corpus_pipeline.pack_sequences(session, frame(session, ODD_ROWS), ""))
+    firsts = [piece for piece in pieces if piece["start"] == 0]
+    tokens = {piece["doc_id"]: piece["doc_tokens"] for piece in firsts}
+    assert ids(firsts) == ids(ODD_ROWS) and tokens[9001] == tokens[9002] == 1 and tokens[LONG_ID] > 200_000
+    assert sum(piece["length"] for piece in pieces) == sum(piece["doc_tokens"] for piece in firsts)
+
+
+def test_publishing_goes_on_after_the_last_committed_stage(store, tmp_path, monkeypatch):
+    write_table(tmp_path, "documents", [{"doc_id": n} for n in range(5)], "doc_id bigint")
+    given = []
+
+    def drop_smallest(spark, docs, sf_dir):
+        given.append(docs.count())
+        if len(given) == 2:
+            raise RuntimeError("stopped")
+        return docs.where(f"doc_id > {5 - given[-1]}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_smallest) for name in "abc"])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.publish(store, str(tmp_path))
+    for _ in range(2):
+        assert ids(listed(corpus_pipeline.publish(Store(store.folder), str(tmp_path)))) == {3: 1, 4: 1}
+    assert given == [5, 4, 4, 3]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.publish(Store(store.folder), str(tmp_path / "other"))
