@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quayside.model import RECORD_KEY
-from quayside.operators import classify
+from quayside.operators import classify, drain
 from quayside.operators.intake import feed_lines, parse_lines
 from quayside.operators.ledgers import error_ledger, with_line_audit
 from quayside.operators.merge import upsert
@@ -99,3 +99,19 @@ def test_small_inputs_are_not_sampled_and_large_ones_reveal_their_hot_key(spark,
     assert not HotKeys(small, RECORD_KEY)
     hot_keys = HotKeys(large, RECORD_KEY).hot(large).select("source", "table_name", "table_key").distinct()
     assert [tuple(row) for row in hot_keys.collect()] == [("ERP", "T", "1")]
+
+
+def test_a_larger_backlog_is_sorted_in_more_tasks(spark):
+    session = spark.newSession()
+    # Where everything counts as small nothing is sampled, so these rows are only planned and never made.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000g")
+
+    def tasks(size: int) -> int:
+        names = (*RECORD_KEY, "object_name", "payload_json", "deleted", "status")
+        texts = (f"string(id) AS {name}" for name in names)
+        rows = session.range(size).selectExpr("id AS record_sequence_id", "timestamp_seconds(id) AS source_ts", *texts)
+        plan = physical_plan(drain.take_turns(rows, rows, work_table=lambda frame: frame))
+        (partitions,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)
+        return int(partitions)
+
+    assert tasks(10**8) > 8 * tasks(10**7)
