@@ -6,7 +6,9 @@ import json
 import os
 import string
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ _REMEMBERED_WORDS = 2**20
 _REMEMBERED_CALLS = 512
 _REMEMBERED_LENGTH = 48
 _WORDS_AT_ONCE = 2048
+# The byte-level split pattern leaves such a word whole: these are letters in every version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u017f\u0391-\u03a1\u03a3-\u03ce\u0410-\u044f]+$"
 _NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
 
@@ -34,11 +38,18 @@ def _word_edges() -> tuple[np.ndarray, np.ndarray]:
     blank, mark = _byte_set(string.whitespace.encode()), _byte_set(string.punctuation.encode())
     # All white space in Unicode begins with one of these bytes.
     maybe_blank = _byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
-    between = np.outer(in_word, blank | mark) | np.outer(mark, blank)
-    return between.ravel(), np.outer(_byte_set(b" "), ~maybe_blank).ravel()
+    between = np.outer(in_word, blank | mark) | np.outer(mark, blank) | np.outer(_byte_set(b"\n"), ~maybe_blank)
+    return between.ravel(), np.outer(_byte_set(b" \n"), ~maybe_blank).ravel()
+
+
+def _byte_characters() -> np.ndarray:
+    """The character that stands for each byte in a byte-level vocabulary. Invisible ones are numbered from 256."""
+    visible = _byte_set(bytes([*range(33, 127), *range(161, 173), *range(174, 256)]))
+    return np.where(visible, np.arange(256), 255 + np.cumsum(~visible)).astype("<u2")
 
 
 _CUT_BETWEEN, _CUT_BEFORE = _word_edges()
+_BYTE_CHARACTERS = _byte_characters()
 
 
 class WordTokenizer:
@@ -78,7 +89,8 @@ class WordTokenizer:
             pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
             cuts[1:-1] = _CUT_BETWEEN.take(pairs)
             cuts[:-2] |= _CUT_BEFORE.take(pairs)
-            for special in self._specials:
+            content = data.tobytes()
+            for special in (special for special in self._specials if special.encode() in content):
                 for row in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
                     cuts[offsets[row] : offsets[row + 1]] = False
         cuts[offsets] = True
@@ -99,10 +111,40 @@ class WordTokenizer:
         found = pa.concat_arrays([*self._remembered["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
         short = new.filter(pc.less_equal(pc.binary_length(asked), _REMEMBERED_LENGTH))
         self._remembered = pa.concat_tables([self._remembered, short])
-        return found.take(np.argsort(np.concatenate([known, np.flatnonzero(unknown)])))
+        return found.take(_inverse(np.concatenate([known, np.flatnonzero(unknown)])))
 
     def _encoded(self, words: pa.Array) -> pa.Array:
-        portions = (words[low : low + _WORDS_AT_ONCE] for low in range(0, len(words), _WORDS_AT_ONCE))
-        listed = (portion.to_numpy(zero_copy_only=False).tolist() for portion in portions)
-        encodings = (self._tokenizer.encode_batch_fast(portion, add_special_tokens=False) for portion in listed)
-        return pa.array([array("I", word.ids).tobytes() for portion in encodings for word in portion], pa.binary())
+        """Plain words go straight to the tokenizer's model, as the steps around it cost more than its merges."""
+        plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), bool(self._by_word))
+        for special in self._specials:
+            plain = pc.and_not(plain, pc.match_substring(words, special))
+        ids, ends, tokenize = array("I"), [0], self._tokenizer.model.tokenize
+        for portion in _portions(words.filter(pc.invert(plain))):
+            listed = portion.to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(listed, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        for portion in _portions(words.filter(plain)):
+            for tokens in map(tokenize, _as_in_vocabulary(portion)):
+                ids.fromlist([token.id for token in tokens])
+                ends.append(len(ids))
+        encoded = cut_bytes(ids.tobytes(), np.array(ends) * ID_TYPE.itemsize)
+        return encoded.take(_inverse(pc.sort_indices(plain).to_numpy()))
+
+
+def _portions(words: pa.Array) -> Iterator[pa.Array]:
+    return (words[low : low + _WORDS_AT_ONCE] for low in range(0, len(words), _WORDS_AT_ONCE))
+
+
+def _as_in_vocabulary(words: pa.Array) -> list[str]:
+    """The words with one character for each byte."""
+    data, offsets = flat_bytes(words)
+    spelled = _BYTE_CHARACTERS.take(data).tobytes().decode("utf-16-le")
+    return [spelled[start:end] for start, end in pairwise(offsets.tolist())]
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    """Where each of the numbers from 0 stands in `order`."""
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,24 @@ def test_ids_are_those_of_encoding_each_text_whole(name, texts):
     assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_plain_words_need_only_the_merges():
+    whole = both_tokenizers(TOKENIZER_FILE)[1]
+    by_word = WordTokenizer(whole.to_str())
+    by_word._tokenizer = spy = Mock(wraps=whole)
+    text = "Quays größer\nétaient причал 42"
+    assert by_word.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert [word for call in spy.encode_batch_fast.call_args_list for word in call.args[0]] == ["\n", " 42"]
+
+
+def test_words_with_any_letter_or_an_added_token_keep_their_ids():
+    whole = Tokenizer.from_str(both_tokenizers(TOKENIZER_FILE)[1].to_str())
+    whole.add_tokens(["quay"])
+    texts = ["quay", " quayside", *(f"{c} a{c}b \n{c}\n\n{c}s {c}{c}\n" for c in map(chr, range(0x500)))]
+    ids, offsets = WordTokenizer(whole.to_str()).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=70))
 def test_tournament_tree_equals_trying_the_bins_in_turn(lengths):
