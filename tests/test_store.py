@@ -4,6 +4,7 @@ import pytest
 
 from quayside.plans.maintenance import compact
 from quayside.session import work_folder
+from quayside.sources.folder import Folder
 from quayside.sources.store import ConcurrentCommit, Store
 
 
@@ -80,3 +81,17 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (Path(work_folder(spark).location.removeprefix("file:")) for _ in range(2))
     shared = spark.conf.get("spark.checkpoint.dir", str(first.parent))
     assert first != second and first.is_dir() and first.parent == Path(shared.removeprefix("file:"))
+
+
+@pytest.mark.parametrize(("own_limit", "sorts"), [(None, False), ("0", True)])
+def test_partitioned_write_sorts_only_if_the_session_asks_for_it(spark, tmp_path, own_limit, sorts):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", own_limit)
+    store = Store(Folder(session, str(tmp_path)))
+    with store.transaction() as change:
+        change.add("a", change.write(session.range(9), ["even", "odd"], "id % 2"))
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = session._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and ("Sort" in plan) == sorts
+    assert ids(store, "a") == list(range(9))
