@@ -15,7 +15,7 @@ from quayside.functions.paths import folder_of
 from quayside.functions.sql import literal
 from quayside.model import RECORD_FIELDS, Run
 from quayside.objects import RELOADED_OBJECT, Objects
-from quayside.operators.intake import LINE_KEY, feed_lines, readable_by_position
+from quayside.operators.intake import LINE_KEY, evenly_dealt, feed_lines, readable_by_position
 from quayside.operators.ledgers import UNCLAIMABLE
 from quayside.operators.sizing import shuffle_partitions
 from quayside.operators.skew import lookup
@@ -54,10 +54,14 @@ class Arrivals:
             lines = lines.unionByName(self._member_lines(wanted, root, work))
         self.lines = derive(lines, folder=folder_of("delivered_as"))
         if repeated:
-            known = lookup(self.lines, wanted.selectExpr("file_path AS delivered_as", "outcome"), ["delivered_as"])
-            again = readable_by_position(feed_lines(known.where("outcome = 'skipped'"), objects))
+            known = wanted.selectExpr("file_path AS delivered_as", "outcome")
+            new, skipped = (
+                lookup(self.lines, known.where(f"outcome = '{outcome}'"), ["delivered_as"], "left_semi")
+                for outcome in ("loaded", "skipped")
+            )
+            again = readable_by_position(feed_lines(evenly_dealt(skipped), objects))
             columns = self.lines.columns
-            self.lines = work.table(known.where("outcome = 'loaded'").select(*columns).union(again.select(*columns)))
+            self.lines = work.table(new.select(*columns).union(again.select(*columns)))
 
     def record(self, change: Transaction) -> None:
         """List the files as taken. In any commit but the one that loads them, a stop could lose them."""

@@ -10,6 +10,8 @@ from quayside.operators.intake import feed_lines, parse_lines
 from quayside.operators.ledgers import error_ledger, with_line_audit
 from quayside.operators.merge import upsert
 from quayside.operators.skew import HotKeys, lookup, with_key_facts
+from quayside.plans.intake import load_lines
+from quayside.plans.staging_tables import create_staging_tables
 from quayside.queries import loads, planning, records
 from quayside.queries.common import RUN, local_database, read_objects, read_tables, staging_store
 from tests.support import physical_plan
@@ -115,3 +117,18 @@ def test_a_larger_backlog_is_sorted_in_more_tasks(spark):
         return int(partitions)
 
     assert tasks(10**8) > 8 * tasks(10**7)
+
+
+def test_one_large_file_among_small_ones_is_parsed_by_several_tasks(spark, store, odd_dir, tmp_path):
+    # The change records are made up for the test.
+    line = """concat('CUSTOMER|C|ERP|T|', id, '|20240301000000|{A: "', sha2(string(id), 256), '"}|N|UnProcessed')"""
+    lines = spark.range(20_000).selectExpr(
+        "concat('landing/customer/Current/', least(id, 8), '.txt') AS file_path",
+        "id AS line_number",
+        f"{line} AS full_string",
+    )
+    lines.coalesce(1).write.partitionBy("file_path").parquet(str(tmp_path / "lines"))
+    create_staging_tables(store)
+    stored = load_lines(store, spark.read.parquet(str(tmp_path / "lines")), read_objects(spark, odd_dir), RUN).records
+    per_task = [rows for _, rows in stored.selectExpr("_metadata.file_path AS part").groupBy("part").count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 14_000
