@@ -87,6 +87,8 @@ class WordTokenizer:
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_word and len(data):
             pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+            # The first byte of a text says nothing about how the text before it ends.
+            pairs[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
             cuts[1:-1] = _CUT_BETWEEN.take(pairs)
             cuts[:-2] |= _CUT_BEFORE.take(pairs)
             content = data.tobytes()

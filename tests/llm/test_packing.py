@@ -1,7 +1,7 @@
 import os
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -44,6 +44,14 @@ def test_ids_are_those_of_encoding_each_text_whole(name, texts):
     assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_by_the_next_text():
+    by_word, whole = both_tokenizers(TOKENIZER_FILE)
+    texts = ["".join(text) for length in range(6) for text in product("\n \t\xa0s'.é", repeat=length)]
+    ids, offsets = by_word.encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_plain_words_need_only_the_merges():
     whole = both_tokenizers(TOKENIZER_FILE)[1]
     by_word = WordTokenizer(whole.to_str())
